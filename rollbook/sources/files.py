@@ -1,0 +1,69 @@
+"""Small-file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+from rollbook.plans.lineage import scratch_folder
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system and path object for `path`."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return `path` as an absolute location with its scheme."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = _locate(spark, path)
+    return system.exists(located)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the qualified paths that match a glob pattern."""
+    system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(located) or ()]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, located = _locate(spark, path)
+    stream = system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear complete or not at all. Raise `FileExistsError` if it is there already."""
+    system, located = _locate(spark, path)
+    draft = located.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(located) or not system.rename(draft, located):
+        raise FileExistsError(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder that all executors share, and remove it at the end of the block."""
+    folder = scratch_folder(spark, label)
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    try:
+        yield folder
+    finally:
+        system.delete(located, True)
