@@ -134,7 +134,8 @@ def roster_by_title(db: Database, term: str) -> DataFrame:
 def all_rosters(db: Database) -> DataFrame:
     """Return every course's class list, numbered alphabetically by `line_no`, with its `roster_size`."""
     alphabetical = ("last_name", "first_name", "student_id", "enrollment_id")
-    lines = _with_student_details(db.enrollment, db).select("course_id", *alphabetical, "status", "final_grade")
+    enrollment = db.enrollment.join(db.keyed("course"), "course_id", "left_semi")
+    lines = _with_student_details(enrollment, db).select("course_id", *alphabetical, "status", "final_grade")
     rosters = OrderedGroups.of(lines, "course_id", alphabetical, hot_keys(db.enrollment, "course_id"))
     numbered = rosters.with_position("line_no").with_size("roster_size").rows()
     return numbered.select(

@@ -141,5 +141,5 @@ class OrderedGroups:
             keys = [self._group, "_slice"]
             summaries = self._rows.where("_slice >= 0").groupBy(*keys).agg(F.expr(f"{per_slice} AS _summary"))
             carried = F.broadcast(summaries.selectExpr(*keys, f"{across} AS _carried"))
-            rows = rows.join(carried, keys, "left").withColumn(name, F.expr(combined)).drop("_carried")
+            rows = rows.join(carried, keys, "left").withColumn(name, F.expr(combined)).select(*rows.columns)
         return replace(self, _rows=rows)

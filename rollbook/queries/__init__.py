@@ -4,3 +4,24 @@ They use the parameters in `presets`. One that stores something gets a new store
 folder and leaves the data folder as it is. Beside each module, `<module>_sql` states the same
 results in plain DuckDB SQL, and the tests hold the queries to it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.queries import analysis, dashboard, extracts, reporting, requests, streams, transfer
+
+SavedQuery = Callable[[SparkSession, str], DataFrame]
+
+
+def saved_queries() -> dict[str, SavedQuery]:
+    """Return every saved query under its name."""
+    return {
+        name: query
+        for module in (dashboard, reporting, extracts, requests, transfer, analysis, streams)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -54,7 +54,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(located) or not system.rename(draft, located):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(located) else OSError(f"Could not create {path}")
 
 
 @contextmanager

@@ -5,7 +5,7 @@ folders of each table. Readers start from the newest manifest, so they see all o
 none of it, and a job that stops halfway changes nothing. Existing files are never touched.
 
     <root>/manifests/00000002.json
-    <root>/data/00000002-<run>/<table>/part-*.parquet
+    <root>/data/<time>-<run>/<table>/part-*.parquet
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ ISSUED_IDS = "issued_ids"
 
 
 class ConcurrentPublicationError(RuntimeError):
-    """Another job published first. Nothing has changed, and the job can be run again."""
+    """Another job changed the same tables first. Nothing was published, and the job can be run again."""
 
 
 @dataclass(frozen=True)
@@ -73,13 +74,17 @@ class Store:
         }
         return Snapshot(self, 0, tables).commit()
 
-    def superseded_folders(self) -> list[str]:
-        """List the data folders that the newest version no longer needs, for a retention job to remove."""
-        latest = self.latest()
-        needed = {folder for entry in latest.tables.values() for folder in entry.folders}
-        still_being_written = f"{self.root}/data/{latest.version + 1:08d}"
+    def superseded_folders(self, written_before: datetime) -> list[str]:
+        """List the old data folders that the newest version does not need, for a retention job to remove.
+
+        `written_before` must lie before the start of every job that is still running.
+        """
+        needed = {folder for entry in self.latest().tables.values() for folder in entry.folders}
         written = files.matching(self.spark, f"{self.root}/data/*/*")
-        return sorted(folder for folder in written if folder not in needed and folder < still_being_written)
+        return sorted(folder for folder in set(written) - needed if folder < self.run_prefix(written_before))
+
+    def run_prefix(self, moment: datetime) -> str:
+        return f"{self.root}/data/{moment.astimezone(UTC):%Y%m%dT%H%M%S}"
 
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:08d}.json"
@@ -147,7 +152,7 @@ class Snapshot:
         """
         append = append or {}
         written = {**(replace or {}), **append}
-        run_folder = f"{self.store.root}/data/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        run_folder = f"{self.store.run_prefix(datetime.now(UTC))}-{uuid.uuid4().hex[:12]}"
 
         def write_table(name: str) -> StoredTable:
             rows, folder, earlier = written[name], f"{run_folder}/{name}", []
@@ -165,16 +170,34 @@ class Snapshot:
         return self._with_tables(dict(zip(written, map_concurrently(self.store.spark, write_table, written))))
 
     def commit(self, properties: Mapping[str, Any] | None = None) -> Snapshot:
-        """Publish this draft as the next version, with `properties` added to those it inherited."""
-        published = Snapshot(self.store, self.version + 1, self.tables, {**self.properties, **(properties or {})})
-        tables = {name: asdict(entry) for name, entry in published.tables.items()}
-        manifest = json.dumps({"tables": tables, "properties": published.properties}, indent=1)
-        try:
-            files.create_text(self.store.spark, self.store.manifest_path(published.version), manifest)
-        except FileExistsError as error:
-            message = f"{self.store.root} already has version {published.version}"
-            raise ConcurrentPublicationError(message) from error
-        return published
+        """Publish this draft as the next version, with `properties` added to those it inherited.
+
+        Jobs that write different tables, such as a stream and the nightly run, may overlap in time.
+        """
+        draft = self
+        while True:
+            published = Snapshot(self.store, draft.version + 1, draft.tables, {**draft.properties, **(properties or {})})
+            tables = {name: asdict(entry) for name, entry in published.tables.items()}
+            manifest = json.dumps({"tables": tables, "properties": published.properties}, indent=1)
+            try:
+                files.create_text(self.store.spark, self.store.manifest_path(published.version), manifest)
+            except FileExistsError:
+                draft = draft._moved_onto(self.store.latest())
+            else:
+                return published
+
+    def _moved_onto(self, newer: Snapshot) -> Snapshot:
+        """Repeat this draft's changes on a newer version. The rules tie the four tables into one."""
+        base = self.store.at(self.version)
+        ours, theirs = self._changed_since(base), newer._changed_since(base)
+        if ours & theirs or (ours & set(TABLES) and theirs & set(TABLES)):
+            raise ConcurrentPublicationError(f"Another job changed {', '.join(sorted(theirs))} in {self.store.root}")
+        tables = {name: entry for name, entry in newer.tables.items() if name not in ours}
+        tables |= {name: entry for name, entry in self.tables.items() if name in ours}
+        return Snapshot(self.store, newer.version, tables, newer.properties)
+
+    def _changed_since(self, base: Snapshot) -> set[str]:
+        return {name for name in {*self.tables, *base.tables} if self.tables.get(name) != base.tables.get(name)}
 
     def _with_tables(self, entries: Mapping[str, StoredTable]) -> Snapshot:
         return Snapshot(self.store, self.version, {**self.tables, **entries}, self.properties)
