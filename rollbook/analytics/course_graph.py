@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.overlap import courses_taken_together
+from rollbook.analytics.overlap import strongest_overlaps
 from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.plans.joins import lookup, repeated_join
 from rollbook.plans.lineage import iterate, pin
-from rollbook.plans.ordering import OrderedGroups
+from rollbook.plans.ordering import OrderedGroups, first_rows_per_group
 from rollbook.plans.skew import hot_keys
 
 
@@ -53,7 +53,8 @@ def _moves(db: Database, everywhere: str, courses: int, damping: float) -> DataF
     """Return the `chance` of each move from `source` to `target`, those of the extra node included."""
     transitions = pin(course_transitions(db))
     totals = transitions.groupBy("source").agg(F.expr("sum(steps) AS total"))
-    follows = lookup(transitions, totals, "source").selectExpr("source", "target", f"{damping}D * steps / total AS chance")
+    chance = f"{damping}D * steps / total AS chance"
+    follows = lookup(transitions, totals, "source").selectExpr("source", "target", chance)
     jumps = (
         db.course.selectExpr("id AS source")
         .join(totals, "source", "left")
@@ -72,11 +73,9 @@ def course_communities(db: Database, neighbours: int = 10, iterations: int = 8)
     together. Returns `course_id`, `community_id` (the community's lowest course id) and
     `community_size`; a course that shares no student is a community of its own.
     """
-    known = db.replace(enrollment=db.enrollment.join(db.keyed("course"), "course_id", "left_semi"))
-    closest = pin(courses_taken_together(known, neighbours))
-    nearest = closest.groupBy("course_id").agg(
-        *exprs("max(similarity) AS similarity", "-max(struct(similarity, -other_course_id AS id)).id AS other_course_id")
-    )
+    memberships = db.enrollment.select("student_id", "course_id").distinct().join(db.keyed("course"), "course_id")
+    closest = pin(strongest_overlaps(memberships, neighbours))
+    nearest = first_rows_per_group(closest, "course_id", ["-similarity", "other_course_id"], 1, "place")
     # A course also votes for itself and starts out with its nearest, so pairs do not swap forever.
     votes = closest.selectExpr("other_course_id AS voter", "course_id", "similarity AS weight").union(
         nearest.selectExpr("course_id AS voter", "course_id", "similarity / 2 AS weight")

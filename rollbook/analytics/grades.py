@@ -10,7 +10,7 @@ from rollbook.functions.sql import exprs
 from rollbook.model import STATUSES, Database
 from rollbook.operators.grading import net_changes
 from rollbook.plans.joins import repeated_join
-from rollbook.plans.lineage import iterate, pin
+from rollbook.plans.lineage import iterate
 
 _TOTALS = (*(f"{status}_count" for status in STATUSES), "graded_count", "grade_points")
 

@@ -23,21 +23,17 @@ _MOST_SHARED_FIRST = ("-shared_students", "other_course_id")
 
 
 def courses_taken_together(db: Database, limit: int = 5) -> DataFrame:
-    """Return for each course the `limit` others with which it shares the most students.
-
-    `similarity` is the shared students' share of those who take either course.
-    """
-    overlaps = strongest_overlaps(pin(db.enrollment.select("student_id", "course_id").distinct()), limit)
-    similarity = "shared_students / (audience + other_audience - shared_students) AS similarity"
-    return overlaps.selectExpr("course_id", "position", "other_course_id", "shared_students", similarity)
+    """Return for each course the `limit` others with which it shares the most students."""
+    return strongest_overlaps(db.enrollment.select("student_id", "course_id").distinct(), limit)
 
 
 def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MOST_LISTED_COURSES) -> DataFrame:
-    """Rank each course's partners, given pinned, distinct rows of `student_id` and `course_id`.
+    """Rank each course's partners, given distinct rows of `student_id` and `course_id`.
 
-    Returns `course_id`, `position`, `other_course_id`, `shared_students` and both courses' numbers
-    of students as `audience` and `other_audience`. Ties go to the lower id.
+    Returns `course_id`, `position`, `other_course_id`, `shared_students` and `similarity`, which is
+    the shared students' part of those who take either course. Ties go to the lower id.
     """
+    memberships = pin(memberships)
     heavy_students = pin(memberships.groupBy("student_id").count().where(f"count > {most_listed:d}"))
     if heavy_students.isEmpty():
         shared = _count_shared(memberships)
@@ -48,7 +44,9 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     best = first_rows_per_group(shared, "course_id", _MOST_SHARED_FIRST, limit)
     audiences = memberships.groupBy("course_id").agg(F.expr("count(*) AS audience"))
     other_audiences = audiences.selectExpr("course_id AS other_course_id", "audience AS other_audience")
-    return lookup(best.join(audiences, "course_id"), other_audiences, "other_course_id")
+    sized = lookup(best.join(audiences, "course_id"), other_audiences, "other_course_id")
+    similarity = "shared_students / (audience + other_audience - shared_students) AS similarity"
+    return sized.selectExpr("course_id", "position", "other_course_id", "shared_students", similarity)
 
 
 def _count_shared(memberships: DataFrame) -> DataFrame:
@@ -80,7 +78,8 @@ def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> Da
     )
     # One more than the limit, because a course may find itself among its kind's partners.
     lowest_ids = first_rows_per_group(other_kinds, "other_kind", ["other_course_id"], limit + 1, "place")
-    partners = first_rows_per_group(lookup(between_kinds, lowest_ids, "other_kind"), "kind", _MOST_SHARED_FIRST, limit + 1)
+    candidates = lookup(between_kinds, lowest_ids, "other_kind")
+    partners = first_rows_per_group(candidates, "kind", _MOST_SHARED_FIRST, limit + 1)
     heavy_alone = lookup(kinds, partners, "kind").where("course_id <> other_course_id").select(*with_ordinary.columns)
     pairs = with_ordinary.union(heavy_alone).groupBy("course_id", "other_course_id")
     return pairs.agg(F.expr("max(shared_students) AS shared_students"))

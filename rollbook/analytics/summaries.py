@@ -1,4 +1,4 @@
-"""Totals per teacher, student and filter combination."""
+"""Totals per course, teacher and student, exact and estimated."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from rollbook.functions.measures import (
 from rollbook.functions.sql import exprs
 from rollbook.functions.text import FULL_NAME
 from rollbook.model import Database
-from rollbook.operators.overview import status_counts_per_course
-from rollbook.plans.frames import union_all
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 
@@ -32,7 +30,9 @@ def course_totals(db: Database) -> DataFrame:
     extras = ("count(final_grade) AS graded_count", "max(id) AS last_enrollment_id")
     counts = db.enrollment.groupBy("course_id").agg(*exprs(*STATUS_COUNTS, *extras))
     totals = db.keyed("course").join(counts, "course_id", "left")
-    return totals.selectExpr("course_id AS id", *zero_if_missing(*STATUS_COUNT_NAMES, "graded_count"), "last_enrollment_id")
+    return totals.selectExpr(
+        "course_id AS id", *zero_if_missing(*STATUS_COUNT_NAMES, "graded_count"), "last_enrollment_id"
+    )
 
 
 def teacher_scorecard(db: Database) -> DataFrame:
@@ -63,33 +63,6 @@ def teacher_scorecard(db: Database) -> DataFrame:
     )
 
 
-def overview_cube(db: Database) -> DataFrame:
-    """Return the overview's totals for every combination of teacher, level and start month.
-
-    A null in one of those columns means all. The counts that add up are rolled up from one row per
-    course; only the exact `distinct_students` needs the students themselves.
-    """
-    axes = ("teacher_id", "level", "start_month")
-    counts = ("course_count", *STATUS_COUNT_NAMES)
-    courses = (
-        db.keyed("course", "teacher_id", "level", "trunc(start_date, 'month') AS start_month", "1L AS course_count")
-        .where("start_date IS NOT NULL")
-        .join(db.keyed("teacher"), "teacher_id", "left_semi")
-    )
-    additive = courses.join(status_counts_per_course(db.enrollment), "course_id", "left")
-    students = db.enrollment.select("course_id", "student_id").join(courses, "course_id")
-    cells = union_all(
-        [
-            additive.cube(*axes).agg(*exprs(*sums(*counts))),
-            students.repartition("student_id", *axes)
-            .cube(*axes)
-            .agg(F.expr("count(DISTINCT student_id) AS distinct_students")),
-        ]
-    )
-    merged = (f"coalesce(sum({column}), 0) AS {column}" for column in (*counts, "distinct_students"))
-    return cells.groupBy(*axes).agg(*exprs(*merged))
-
-
 def student_standing(db: Database) -> DataFrame:
     """Return each graded student's credit-weighted average and rank in their registration year.
 

@@ -33,8 +33,8 @@ def student_peak_load(db: Database) -> DataFrame:
     held = (
         db.enrollment.where("status <> 'dropped'")
         .select("student_id", "course_id")
-        .join(_dated_courses(db, "credits"), "course_id")
         .distinct()
+        .join(_dated_courses(db, "credits"), "course_id")
     )
     steps = _running_sums(held, "student_id", courses="1", credits="credits")
     peak = "min(struct(-courses AS fewer, day, courses, credits)) AS peak"
@@ -48,11 +48,13 @@ def cohort_retention(db: Database) -> DataFrame:
     """Return what share of the students who registered in one month enroll in each other month."""
     students = db.keyed("student", "trunc(registration_date, 'month') AS cohort_month")
     sizes = students.groupBy("cohort_month").agg(F.expr("count(*) AS cohort_size"))
-    months_later = "12 * (year(enrollment_date) - year(cohort_month)) + month(enrollment_date) - month(cohort_month)"
+    months_later = "12 * (year(enrolled_in) - year(cohort_month)) + month(enrolled_in) - month(cohort_month)"
     return (
-        db.enrollment.join(students, "student_id")
+        db.enrollment.selectExpr("student_id", "trunc(enrollment_date, 'month') AS enrolled_in")
+        .distinct()
+        .join(students, "student_id")
         .groupBy("cohort_month", F.expr(f"{months_later} AS month_offset"))
-        .agg(F.expr("count(DISTINCT student_id) AS enrolling_students"))
+        .agg(F.expr("count(*) AS enrolling_students"))
         .join(sizes, "cohort_month")
         .selectExpr("*", "enrolling_students / cohort_size AS share")
     )

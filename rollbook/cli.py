@@ -93,7 +93,8 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge one table of an extract into the database."""
-    merged = maintenance.merge_staged(Store(spark, args.store), args.table, read_extract(spark, args.extract)[args.table])
+    staged = read_extract(spark, args.extract)[args.table]
+    merged = maintenance.merge_staged(Store(spark, args.store), args.table, staged)
     _show(merged.groupBy("outcome").count(), args)
 
 
@@ -152,7 +153,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         "overview": lambda: counts.stream_course_overview(rows, _database(spark, args), store, args.every),
         "hourly": lambda: counts.stream_enroll_requests_hourly(rows, _database(spark, args), store, args.every),
         "ingest": lambda: ingest.stream_csv_ingest(rows, store, args.every),
-        "registrations": lambda: registrations.stream_registrations(rows, _database(spark, args), store, every=args.every),
+        "registrations": lambda: registrations.stream_registrations(
+            rows, _database(spark, args), store, every=args.every
+        ),
         "grades": lambda: grades.stream_update_grades(rows, store, args.every),
     }
     streams[args.name]().awaitTermination()
@@ -165,8 +168,7 @@ def _write_through(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SELECT over the four tables."""
-    parameters = {name: _parameter_value(text) for name, text in args.param}
-    _show(run_sql(_database(spark, args), args.statement, parameters), args)
+    _show(run_sql(_database(spark, args), args.statement, _parameters(args)), args)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -179,8 +181,11 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a saved query on a data folder."""
-    _show(saved_queries()[args.name](spark, args.data), args)
+    """Run a saved query on a data folder. Pages, reports and analyses also run on a store."""
+    result = saved_queries()[args.name](spark, args.data, **_parameters(args))
+    if args.output is not None:
+        result = reporting.publish_table(Store(spark, args.output), args.name, result)
+    _show(result, args)
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
@@ -215,8 +220,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _parameters(args: Namespace) -> dict[str, Any]:
+    return {name: _parameter_value(text) for name, text in args.param}
+
+
 def _parameter_value(text: str) -> Any:
-    """Read a SQL parameter as JSON, else as a date, else as text."""
+    """Read a parameter as JSON, else as a date, else as text."""
     for read in (json.loads, date.fromisoformat):
         try:
             return read(text)
@@ -239,6 +248,7 @@ def _parser() -> ArgumentParser:
         "--queue": {"required": True, "help": "the Parquet file or folder of the requests"},
         "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
         "--seed": {"type": int, "default": generate.DEFAULT_SEED},
+        "--param": {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"},
     }
 
     def command(name: str, run: Command, *options: str) -> ArgumentParser:
@@ -309,10 +319,10 @@ def _add_reading_commands(command: Callable[..., ArgumentParser]) -> None:
     learn.add_argument("model", choices=("dropout", "grade", "course-size", "suggestions", "segments"))
     learn.add_argument("--cutoff", type=date.fromisoformat, help="the first day to predict; by default today")
 
-    sql = command("sql", _sql, "--store")
-    sql.add_argument("statement")
-    sql.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
-
+    command("sql", _sql, "--store", "--param").add_argument("statement")
     command("inspect", _inspect, "--store").add_argument("table", nargs="?")
+
     names = list(saved_queries())
-    command("query", _query, "--data").add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query = command("query", _query, "--data", "--param")
+    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query.add_argument("--output", help="a store in which to publish the whole result")

@@ -9,8 +9,6 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from rollbook.plans.lineage import scratch_folder
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and path object for `path`."""
@@ -58,9 +56,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder that all executors share, and remove it at the end of the block."""
-    folder = scratch_folder(spark, label)
+def temporary_folder(spark: SparkSession, inside: str) -> Iterator[str]:
+    """Make a folder with a new random name, and remove that folder at the end of the block."""
+    folder = f"{inside}/temporary-{uuid.uuid4().hex}"
     system, located = _locate(spark, folder)
     system.mkdirs(located)
     try:

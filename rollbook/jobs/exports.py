@@ -50,7 +50,9 @@ def inspect_dataset(db: Database) -> DataFrame:
 
     numbered = dict(zip(TABLES, map_concurrently(db.teacher.sparkSession, with_row_numbers, TABLES)))
     spans_its_count = "coalesce(min(id) = 1 AND max(id) = count(*), true) AS spans_its_count"
-    sizes = stack({table: rows.selectExpr("count(*) AS row_count", spans_its_count) for table, rows in numbered.items()})
+    sizes = stack(
+        {table: rows.selectExpr("count(*) AS row_count", spans_its_count) for table, rows in numbered.items()}
+    )
     faults = (
         all_violations(Database.of(**numbered))
         .groupBy("table_name")

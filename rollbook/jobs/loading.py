@@ -36,7 +36,7 @@ def bulk_load_database(records: DataFrame, store: Store, database_name: str | No
     """
     load = load_whole_files(records)
     draft = store.latest().emptied().write({**load.database.tables(), "load_report": load.verdicts})
-    measures = ("count(*) AS table_rows", "coalesce(max(id), 0) + 1 AS next_id")
+    measures = ("count(*) AS table_rows", "coalesce(max(id), 0) AS last_id", "try_add(last_id, 1) AS next_id")
     draft = draft.write({"table_totals": stack({table: draft.table(table).selectExpr(*measures) for table in TABLES})})
     totals, report = draft.table("table_totals"), draft.table("load_report")
 
@@ -44,8 +44,8 @@ def bulk_load_database(records: DataFrame, store: Store, database_name: str | No
     checked = totals.join(expected, "table_name", "left").fillna({"records": 0}).collect()
     for table in checked:
         if table.table_rows != table.records:
-            raise RuntimeError(f"{table.table_name} has {table.table_rows} rows, but {table.records} records were loaded")
-    published = draft.commit({ISSUED_IDS: {table.table_name: table.next_id - 1 for table in checked}})
+            raise RuntimeError(f"{table.table_name} has {table.table_rows} rows from {table.records} loaded records")
+    published = draft.commit({ISSUED_IDS: {table.table_name: table.last_id for table in checked}})
     if database_name is not None:
         register_tables(published, database_name)
     return report.join(F.broadcast(totals), "table_name")

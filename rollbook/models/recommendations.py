@@ -1,13 +1,13 @@
-"""Suggesting courses from what other students took together."""
+"""Suggesting courses from what other students went on to take."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.overlap import strongest_overlaps
 from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.operators.reports import count_per_course
@@ -15,7 +15,7 @@ from rollbook.plans.frames import union_all
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import OrderedGroups, first_rows_per_group, number_rows
-from rollbook.plans.skew import hot_keys
+from rollbook.plans.skew import hot_keys, salted
 from rollbook.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,12 @@ logger = logging.getLogger(__name__)
 SUGGESTIONS = "course_suggestions"
 QUALITY = "course_suggestions_quality"
 
-_NEIGHBOURS = 10
+# The model: a course leads to those taken within the next few steps, of which the commonest are
+# its successors. A student's latest courses speak for their successors, each half as loudly as the
+# one after it.
+_STEPS_AHEAD = 3
+_SUCCESSORS = 8
+_LATEST_COURSES = 2
 # Imagined extra students in every course, so that a tiny course gives only weak evidence.
 _PRIOR_STUDENTS = 5
 # Scores are added up in whole millionths, which gives the same sum in any order.
@@ -36,63 +41,66 @@ def recommend_courses(db: Database, store: Store, limit: int = 5, hold_out: bool
     With `hold_out`, the latest course of each student who has several is hidden from the model,
     and the share of those that it then suggests is stored as its quality.
     """
-    history = _course_history(db)
-    hidden = "place = courses AND place > 1" if hold_out else "false"
-    suggestions = _suggest(db, history.where(f"NOT ({hidden})"), limit)
-    draft = store.latest().write({SUGGESTIONS: suggestions})
+    hot_students = hot_keys(db.enrollment, "student_id")
+    shown = "greatest(courses - 1, 1)" if hold_out else "courses"
+    history = _course_history(db, hot_students).selectExpr("*", f"{shown} - place AS steps_since")
+    taken, hidden = history.where("steps_since >= 0"), history.where("steps_since < 0")
 
-    checked = history.where(hidden).join(draft.table(SUGGESTIONS), ["student_id", "course_id"], "left")
+    sized = db.keyed("course").join(count_per_course(taken, "students"), "course_id", "left")
+    courses = number_rows(sized, ["-coalesce(students, 0)", "course_id"], "popularity_rank")
+    offers = union_all([_successor_offers(taken, courses), _popular_offers(db, taken, courses, limit)])
+    draft = store.latest().write({SUGGESTIONS: _best_untaken(offers, taken, limit, hot_students)})
+
+    checked = hidden.join(draft.table(SUGGESTIONS), ["student_id", "course_id"], "left")
     quality = checked.selectExpr("count(*) AS held_out", "try_divide(count(position), count(*)) AS hit_rate").first()
     logger.info("Held-out quality of the course suggestions: %s", quality.asDict())
     return draft.commit({QUALITY: quality.asDict()}).table(SUGGESTIONS)
 
 
-def _course_history(db: Database) -> DataFrame:
+def _course_history(db: Database, hot_students: Sequence[int]) -> DataFrame:
     """Return each student's distinct courses, with their `place` in time among that student's `courses`."""
     pairs = (
-        db.enrollment.join(db.keyed("student"), "student_id", "left_semi")
-        .join(db.keyed("course"), "course_id", "left_semi")
-        .groupBy("student_id", "course_id")
+        db.enrollment.groupBy("student_id", "course_id")
         .agg(F.expr("min(enrollment_date) AS since"))
+        .join(db.keyed("course"), "course_id")
+        .join(db.keyed("student"), "student_id")
     )
-    in_order = OrderedGroups.of(pairs, "student_id", ["since", "course_id"], hot_keys(db.enrollment, "student_id"))
+    in_order = OrderedGroups.of(pairs, "student_id", ["since", "course_id"], hot_students)
     return pin(in_order.with_position("place").with_size("courses").rows().drop("since"))
 
 
-def _suggest(db: Database, taken: DataFrame, limit: int) -> DataFrame:
-    """Score a course by the shares of the student's courses' students who also took it.
-
-    Popular courses fill up the list with a score of 0. A student with n courses is offered the
-    n + `limit` most popular ones, which always leaves `limit` that they have not taken.
-    """
-    memberships = taken.select("student_id", "course_id")
-    neighbours = strongest_overlaps(memberships, _NEIGHBOURS).selectExpr(
-        "course_id",
-        "other_course_id",
-        f"ceil({_SCORE_UNIT} * shared_students / (audience + {_PRIOR_STUDENTS})) AS evidence",
-    )
-    related = lookup(memberships, neighbours, "course_id").selectExpr(
-        "student_id", "other_course_id AS course_id", "evidence"
-    )
-
-    sized = db.keyed("course").join(count_per_course(memberships, "size"), "course_id", "left")
-    by_popularity = number_rows(sized, ["-coalesce(size, 0)", "course_id"], "popularity_rank").drop("size")
-    ranks = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS popularity_rank").union(
-        taken.selectExpr("student_id", f"place + {limit:d}")
+def _successor_offers(taken: DataFrame, courses: DataFrame) -> DataFrame:
+    """Offer the successors of each student's latest courses, with the share who took them as `evidence`."""
+    ahead = taken.where("steps_since > 0").selectExpr(
+        "student_id", "course_id", f"explode(sequence(place + 1, place + least(steps_since, {_STEPS_AHEAD}))) AS place"
     )
-    popular = ranks.join(by_popularity, "popularity_rank")
-
-    candidates = (
-        union_all([related, popular, memberships.selectExpr("*", "true AS taken")])
-        .groupBy("student_id", "course_id")
-        .agg(
-            *exprs(
-                f"coalesce(sum(evidence), 0) / {_SCORE_UNIT} AS score",
-                "min(popularity_rank) AS popularity_rank",
-                "count(taken) AS times_taken",
-            )
-        )
-        .where("times_taken = 0")
+    steps = ahead.join(taken.selectExpr("student_id", "place", "course_id AS successor"), ["student_id", "place"])
+    counted = steps.groupBy("course_id", "successor").count()
+    successors = first_rows_per_group(counted, "course_id", ["-count", "successor"], _SUCCESSORS)
+
+    evidence = f"ceil({_SCORE_UNIT} * count / (students + {_PRIOR_STUDENTS}) / pow(2, steps_since)) AS evidence"
+    latest = taken.where(f"steps_since < {_LATEST_COURSES}")
+    offers = lookup(latest, successors.join(courses, "course_id"), "course_id")
+    return offers.selectExpr("student_id", "successor AS course_id", evidence)
+
+
+def _popular_offers(db: Database, taken: DataFrame, courses: DataFrame, limit: int) -> DataFrame:
+    """Offer a student with n courses the n + `limit` most popular, of which at least `limit` are new."""
+    first_ranks = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS popularity_rank")
+    further_ranks = taken.selectExpr("student_id", f"place + {limit:d} AS popularity_rank")
+    return first_ranks.union(further_ranks).join(courses.select("popularity_rank", "course_id"), "popularity_rank")
+
+
+def _best_untaken(offers: DataFrame, taken: DataFrame, limit: int, hot_students: Sequence[int]) -> DataFrame:
+    """Rank each student's offers by their summed evidence, then by popularity."""
+    rows = union_all([offers, taken.selectExpr("student_id", "course_id", "true AS taken")])
+    rows, student = salted(rows, "student_id", hot_students, spread_by="course_id")
+    measures = (
+        f"coalesce(sum(evidence), 0) / {_SCORE_UNIT} AS score",
+        "min(popularity_rank) AS popularity_rank",
+        "count(taken) AS times_taken",
     )
-    best = first_rows_per_group(candidates, "student_id", ["-score", "popularity_rank", "course_id"], limit)
+    scored = rows.repartition(*student).groupBy(*student, "course_id").agg(*exprs(*measures))
+    best_first = ["-score", "popularity_rank IS NULL", "popularity_rank", "course_id"]
+    best = first_rows_per_group(scored.where("times_taken = 0"), "student_id", best_first, limit)
     return best.select("student_id", "position", "course_id", "score")

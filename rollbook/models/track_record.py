@@ -20,6 +20,8 @@ from rollbook.plans.lineage import pin
 from rollbook.sources.store import Snapshot
 
 _RIDGE = 1e-5
+_TOLERANCE = 0.01
+_GRID_STEPS = 50
 # Sums over partitions differ in their last bits from run to run. Rounding keeps the model the same.
 _WEIGHT_DIGITS = 6
 
@@ -100,9 +102,17 @@ class TrackRecordModel:
 
     def _fit(self, featured: DataFrame) -> dict[str, object]:
         names = [signal.name for signal in self.signals]
-        training = VectorAssembler(inputCols=names, outputCol="features").transform(pin(featured.select("outcome", *names)))
-        family = "binomial" if self.binary else "gaussian"
-        model = GeneralizedLinearRegression(family=family, labelCol="outcome", regParam=_RIDGE, tol=1e-2).fit(training)
+        if self.binary:
+            # Chances take several passes to fit, so examples are first pooled on a grid of bounded size.
+            on_grid = (f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}" for name in names)
+            cells = featured.groupBy(*exprs(*on_grid))
+            family, rows = "binomial", pin(cells.agg(*exprs("avg(outcome) AS outcome", "count(*) AS weight")))
+        else:
+            family, rows = "gaussian", featured.selectExpr(*names, "outcome", "1 AS weight")
+        regression = GeneralizedLinearRegression(
+            family=family, labelCol="outcome", weightCol="weight", regParam=_RIDGE, tol=_TOLERANCE
+        )
+        model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(rows))
         weights = (round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients)
         return {"intercept": round(model.intercept, _WEIGHT_DIGITS), "weights": dict(zip(names, weights))}
 

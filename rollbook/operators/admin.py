@@ -83,16 +83,17 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
     verdicts = [
         enrolled.selectExpr("request_id", "'applied' AS verdict", "enrollment_id"),
         teacher_deletes.where("restricted").selectExpr("request_id", "'restricted' AS verdict"),
-        *(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict") for table, rows in deleted.items()),
     ]
+    remaining = {"enrollment": as_table(enrollment.where(f"{_REMOVED_BY} IS NULL"), "enrollment")}
+    for table, rows in deleted.items():
+        verdicts.append(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict"))
+        remaining[table] = db[table].join(rows.selectExpr(f"{table}_id AS id"), "id", "left_anti")
+
     judged = pin(_judge_requests(requests, union_all(verdicts), enrollment))
-    remaining = {
-        table: db[table].join(rows.selectExpr(f"{table}_id AS id"), "id", "left_anti") for table, rows in deleted.items()
-    }
     return Change(
         outcomes=judged.select("request_id", "kind", "outcome", "enrollment_id", "removed_enrollments"),
         refused=judged.where("outcome <> 'applied'").selectExpr(*_REQUEST_COLUMNS, "outcome AS reason"),
-        rewritten={**remaining, "enrollment": as_table(enrollment.where(f"{_REMOVED_BY} IS NULL"), "enrollment")},
+        rewritten=remaining,
         issued_ids={**last_ids, "enrollment": last_ids["enrollment"] + enrolled.count()},
     )
 

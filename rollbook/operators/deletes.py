@@ -58,7 +58,8 @@ def _delete_with_enrollments(db: Database, parent: str, targets: DataFrame) -> C
         parent: db[parent].join(doomed, "id", "left"),
         "enrollment": db.enrollment.join(doomed.withColumnRenamed("id", f"{parent}_id"), f"{parent}_id", "left"),
     }
-    fates = {table: rows.selectExpr("id", "IF(deleted, 'deleted', 'kept') AS outcome") for table, rows in marked.items()}
+    fate = "IF(deleted, 'deleted', 'kept') AS outcome"
+    fates = {table: rows.selectExpr("id", fate) for table, rows in marked.items()}
     fates[parent] = fates[parent].union(unknown.selectExpr("id", "'unknown' AS outcome"))
     return Change(
         outcomes=stack(fates),

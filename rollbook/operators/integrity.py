@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook import rules
 from rollbook.functions.measures import zero_if_missing
-from rollbook.functions.sql import exprs, text_list
+from rollbook.functions.sql import exprs, first_match, text_list
 from rollbook.model import TABLES, Database
 from rollbook.plans.frames import stack, union_all
 from rollbook.plans.joins import lookup
@@ -50,17 +50,21 @@ def check_unique_emails(extract: Database) -> DataFrame:
 def check_foreign_keys(extract: Database) -> DataFrame:
     """Find the courses and enrollments that name a parent which the extract lacks."""
     return union_all(
-        orphans(extract[key.table], key, extract).selectExpr(
+        _orphans(extract[key.table], key, extract).selectExpr(
             f"'{key.table}' AS table_name", f"'{key.name}' AS rule", *_ROW
         )
         for key in rules.FOREIGN_KEYS
     )
 
 
-def orphans(rows: DataFrame, key: rules.ForeignKey, parents: Database) -> DataFrame:
-    """Keep the rows that break a foreign key. Repeated parent ids are merged before the join."""
-    known = parents.keyed(key.parent).distinct()
-    return lookup(rows.where(f"{key.column} IS NOT NULL"), known, key.column, "left_anti")
+def with_missing_parent(rows: DataFrame, table: str, parents: Database) -> DataFrame:
+    """Add `missing_parent`: the first foreign key that finds no row in `parents`, whose ids are unique."""
+    keys = rules.foreign_keys_of(table)
+    matched = rows
+    for key in keys:
+        matched = matched.join(parents.keyed(key.parent, f"true AS has_{key.parent}"), key.column, "left")
+    first_missing = first_match({key.name: f"has_{key.parent} IS NULL" for key in keys})
+    return matched.selectExpr(*rows.columns, f"{first_missing} AS missing_parent")
 
 
 def all_violations(extract: Database) -> DataFrame:
@@ -113,3 +117,9 @@ def _repeated_values(extract: Database, keys: Sequence[rules.UniqueKey]) -> Data
     ).where("value IS NOT NULL")
     repeated = holders.groupBy("table_name", "value").count().where("count > 1")
     return lookup(holders, repeated, ["table_name", "value"]).select(*_VIOLATION_COLUMNS)
+
+
+def _orphans(rows: DataFrame, key: rules.ForeignKey, parents: Database) -> DataFrame:
+    """Keep the rows that break a foreign key. Repeated parent ids are merged before the join."""
+    known = parents.keyed(key.parent).distinct()
+    return lookup(rows.where(f"{key.column} IS NOT NULL"), known, key.column, "left_anti")

@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, first_match, set_fingerprint
 from rollbook.model import COLUMNS, Database, as_table
+from rollbook.operators.integrity import with_missing_parent
 from rollbook.plans.claims import losing_claimants
 from rollbook.plans.frames import map_concurrently, union_all
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
-from rollbook.rules import foreign_keys_of, unique_keys_of
+from rollbook.rules import unique_keys_of
 from rollbook.sources.csv_records import IS_HEADER, RECORD_COLUMNS, screen_records
 
 # The tables of one step depend only on those of earlier steps.
@@ -55,26 +57,19 @@ def load_single_records(records: DataFrame) -> Load:
     return _load(records, _judge_records)
 
 
-def _load(records: DataFrame, judge: Callable[[DataFrame, str, Database], tuple[DataFrame, DataFrame]]) -> Load:
+def _load(records: DataFrame, judge: Callable[..., tuple[DataFrame, DataFrame]]) -> Load:
     """Have `judge` turn each table's records and the loaded parents into accepted rows and verdicts."""
     tables, verdicts = {}, []
     for step in _STEPS:
-        judged = map_concurrently(records.sparkSession, lambda table: judge(records, table, Database.of(**tables)), step)
+        judged = map_concurrently(records.sparkSession, partial(judge, records, parents=Database.of(**tables)), step)
         for table, (accepted, verdict) in zip(step, judged):
             tables[table] = as_table(accepted, table)
             verdicts.append(verdict)
     return Load(Database.of(**tables), union_all(verdicts))
 
 
-def _with_missing_parent(rows: DataFrame, table: str, parents: Database) -> DataFrame:
-    """Add `missing_parent`: the first foreign key that a row breaks, or null."""
-    keys = foreign_keys_of(table)
-    for key in keys:
-        rows = rows.join(parents.keyed(key.parent, f"true AS has_{key.parent}"), key.column, "left")
-    return rows.selectExpr("*", f"{first_match({key.name: f'has_{key.parent} IS NULL' for key in keys})} AS missing_parent")
-
-
 def _judge_records(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
+    """Return one table's loaded rows and the verdict on each record. Only valid records hold a key."""
     rows = screened = pin(screen_records(records, table))
     keys = unique_keys_of(table)
     for key in keys:
@@ -82,9 +77,15 @@ def _judge_records(records: DataFrame, table: str, parents: Database) -> tuple[D
         repeated = holders.agg(*exprs(f"min(record_id) AS first_with_{key.column}", "count(*) AS holders"))
         rows = lookup(rows, repeated.where("holders > 1").drop("holders"), key.column, "left")
     repeated_key = first_match({key.name: f"record_id > first_with_{key.column}" for key in keys})
-    rows = _with_missing_parent(rows.selectExpr("*", f"{repeated_key} AS repeated_key"), table, parents)
-
-    findings = {"unreadable": "unreadable", "invalid": "reason", "duplicate": "repeated_key", "orphan": "missing_parent"}
+    rows = with_missing_parent(rows.selectExpr("*", f"{repeated_key} AS repeated_key"), table, parents)
+
+    # Each outcome, in order of precedence, and the column that explains it.
+    findings = {
+        "unreadable": "unreadable",
+        "invalid": "reason",
+        "duplicate": "repeated_key",
+        "orphan": "missing_parent",
+    }
     outcome = first_match({outcome: f"{column} IS NOT NULL" for outcome, column in findings.items()}, "loaded")
     reason = f"coalesce({', '.join(findings.values())}) AS reason"
     judged = pin(rows.selectExpr(*RECORD_COLUMNS, *COLUMNS[table], f"{outcome} AS outcome", reason))
@@ -93,8 +94,13 @@ def _judge_records(records: DataFrame, table: str, parents: Database) -> tuple[D
 
 
 def _judge_files(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
-    screened = _with_missing_parent(screen_records(records, table), table, parents)
-    rows = pin(screened.selectExpr("file_name", "record_no", "coalesce(reason, missing_parent) AS reason", *COLUMNS[table]))
+    """Return one table's loaded rows and the verdict on each file.
+
+    Files with a defect of their own drop out first. The sound ones then compete for ids and emails.
+    """
+    screened = with_missing_parent(screen_records(records, table), table, parents)
+    reason = "coalesce(reason, missing_parent) AS reason"
+    rows = pin(screened.selectExpr("file_name", "record_no", reason, *COLUMNS[table]))
     key_values = union_all(
         rows.where("reason IS NULL").selectExpr(
             "file_name", "record_no", f"'{key.name}' AS rule", f"CAST({key.column} AS string) AS value"

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exprs, first_match
 from rollbook.model import COLUMNS, Database, as_table
 from rollbook.operators.changes import Change
+from rollbook.operators.integrity import with_missing_parent
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
-from rollbook.rules import cut_to_limits, first_broken_rule, foreign_keys_of
+from rollbook.rules import cut_to_limits, first_broken_rule
 
 
 def reconcile(db: Database, staged: DataFrame, table: str) -> DataFrame:
@@ -80,12 +81,8 @@ def _compare(rows: DataFrame, db: Database, table: str) -> DataFrame:
 
 def _screen(db: Database, staged: DataFrame, table: str) -> DataFrame:
     """Add `reason`: the first row rule or foreign key that a staged row breaks, or null."""
-    keys = foreign_keys_of(table)
-    for key in keys:
-        staged = staged.join(db.keyed(key.parent, f"true AS has_{key.parent}"), key.column, "left")
-    missing_parent = first_match({key.name: f"has_{key.parent} IS NULL" for key in keys})
-    reason = f"coalesce({first_broken_rule(table)}, {missing_parent}) AS reason"
-    return staged.selectExpr("row_no", *COLUMNS[table], reason)
+    reason = f"coalesce({first_broken_rule(table)}, missing_parent) AS reason"
+    return with_missing_parent(staged, table, db).selectExpr("row_no", *COLUMNS[table], reason)
 
 
 def _settle_emails(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.plans.frames import literal_rows, union_all
 from rollbook.plans.joins import lookup
-from rollbook.plans.lineage import pin
+from rollbook.plans.lineage import pin, scratch_tables
 
 MOST_COLLECTED_CLAIMS = 200_000
 
@@ -23,27 +23,24 @@ def losing_claimants(claims: DataFrame, most_collected: int = MOST_COLLECTED_CLA
     all their prizes, together with their rivals. A chain of overlaps needs many such passes, so
     once at most `most_collected` claims are open they are collected and finished in order.
     """
-    losers = []
+    spark, losers = claims.sparkSession, []
     claims = pin(claims)
-    while len(open_claims := claims.take(most_collected + 1)) > most_collected:
-        beaten, claims = _settle_front_of_line(claims)
-        losers.append(beaten)
+    with scratch_tables(spark) as spill:
+        while len(open_claims := claims.take(most_collected + 1)) > most_collected:
+            waiting = spill(_waiting_claimants(claims))
+            losers.append(pin(waiting.where("beaten").select("claimant")))
+            claims = spill(claims.join(waiting.where("NOT beaten"), "claimant", "left_semi"))
     last_losers = [{"claimant": claimant} for claimant in _settle_in_order(open_claims)]
-    return union_all([*losers, literal_rows(claims.sparkSession, last_losers, "claimant bigint")])
+    return union_all([*losers, literal_rows(spark, last_losers, "claimant bigint")])
 
 
-def _settle_front_of_line(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the claimants who lose to a certain winner, and the claims that remain open."""
+def _waiting_claimants(claims: DataFrame) -> DataFrame:
+    """Return who is not first in line everywhere, and whether they are `beaten` by someone who is."""
     fronts = claims.groupBy("prize").agg(F.expr("min(claimant) AS front"))
-    waiting = pin(lookup(claims, fronts, "prize").where("claimant > front").select("claimant", "front").distinct())
-    also_waiting = waiting.selectExpr("claimant AS front", "true AS front_waits").distinct()
-    prospects = pin(
-        lookup(waiting, also_waiting, "front", "left")
-        .groupBy("claimant")
-        .agg(F.expr("bool_or(front_waits IS NULL) AS beaten"))
-    )
-    still_open = claims.join(prospects.where("NOT beaten"), "claimant", "left_semi")
-    return prospects.where("beaten").select("claimant"), pin(still_open)
+    behind = lookup(claims, fronts, "prize").where("claimant > front").select("claimant", "front").distinct()
+    also_behind = behind.selectExpr("claimant AS front", "true AS front_waits").distinct()
+    prospects = lookup(behind, also_behind, "front", "left").groupBy("claimant")
+    return prospects.agg(F.expr("bool_or(front_waits IS NULL) AS beaten"))
 
 
 def _settle_in_order(claims: Iterable[Row]) -> list[int]:

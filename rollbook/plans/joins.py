@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import one_of_ids
-from rollbook.plans.skew import hot_keys, shuffle_partitions
+from rollbook.plans.skew import hot_keys, salted, shuffle_partitions
 
 MOST_PUSHED_IDS = 10_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+# With fewer rows than this per partition, a fixed layout costs more in tasks than it saves.
+_ROWS_WORTH_A_PARTITION = 10_000
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -43,21 +45,22 @@ def repeated_join(rows: DataFrame, key: str, spread_by: str) -> Iterator[Callabl
 
     The rows stay partitioned and sorted by the key, so an iteration moves only the values. The
     rows of a hot key are salted by `spread_by`, and that key's value is copied to each salt.
-    Pin `rows` first, so that partitions lost with an executor are cheap to rebuild, and pin the
-    result before leaving the block.
+    `rows` should be pinned or read straight from files, so that partitions lost with an executor
+    are cheap to rebuild. Pin the result before leaving the block.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     hot = hot_keys(rows, key)
-    is_hot = one_of_ids(key, hot)
-    on = [key, "_salt"] if hot else [key]
-    if hot:
-        rows = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({spread_by}), {partitions}), 0) AS _salt")
+    if not hot and rows.count() < partitions * _ROWS_WORTH_A_PARTITION:
+        yield lambda values: lookup(rows, values, key)
+        return
+
+    rows, on = salted(rows, key, hot, spread_by)
     laid_out = rows.repartition(partitions, *on).sortWithinPartitions(*on).persist()
+    every_salt = f"explode(sequence(0, IF({one_of_ids(key, hot)}, {partitions - 1}, 0))) AS _salt"
 
     def join(values: DataFrame) -> DataFrame:
-        if hot:
-            values = values.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {partitions - 1}, 0))) AS _salt")
-        return laid_out.join(values.hint("merge"), on)
+        copies = values.selectExpr("*", every_salt) if hot else values
+        return laid_out.join(copies.hint("merge"), on)
 
     try:
         yield join

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.files import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,6 +44,23 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `pin` that writes tables, which last until the end of the block.
+
+    Spark knows the true size of a written table, whereas a checkpoint inherits the estimate of its
+    plan. In a loop that joins a result to itself, that estimate would be squared again and again.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def spill(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield spill
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, pin_every: int = 5) -> DataFrame:
     """Apply `step` repeatedly, pinning at intervals and at the end so that the plan stays short."""
     for done in range(1, times + 1):

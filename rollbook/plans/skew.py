@@ -1,10 +1,14 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding and spreading the keys that hold too many rows for one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import one_of_ids
+
 HOT_ROWS_SETTING = "spark.rollbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 
@@ -28,3 +32,15 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
     counts = rows.select(key).sample(fraction=sampled_rows / hot_rows, seed=0).groupBy(key).count()
     largest = counts.where(f"count >= {sampled_rows} AND {key} IS NOT NULL").orderBy(F.desc("count"))
     return [row[key] for row in largest.take(shuffle_partitions(spark))]
+
+
+def salted(rows: DataFrame, key: str, hot: Sequence[int], spread_by: str) -> tuple[DataFrame, list[str]]:
+    """Return `rows` and the columns to partition them by: `key`, and a `_salt` if any key is hot.
+
+    The salt is 0 for ordinary keys. For a hot one it follows from the column `spread_by` and takes
+    as many values as there are shuffle partitions.
+    """
+    if not hot:
+        return rows, [key]
+    salt = f"pmod(hash({spread_by}), {shuffle_partitions(rows.sparkSession)})"
+    return rows.selectExpr("*", f"IF({one_of_ids(key, hot)}, {salt}, 0) AS _salt"), [key, "_salt"]

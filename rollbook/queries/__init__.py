@@ -1,8 +1,9 @@
 """Saved queries: every operator and job, ready to run on a data folder as `query(spark, data_dir)`.
 
-They use the parameters in `presets`. One that stores something gets a new store in the shared
-folder and leaves the data folder as it is. Beside each module, `<module>_sql` states the same
-results in plain DuckDB SQL, and the tests hold the queries to it.
+They use the values in `presets`, which the pages and reports let a caller override by keyword. A
+query that stores something gets a new store in the shared folder and leaves the data folder as it
+is. Beside each module, `<module>_sql` states the same results in plain DuckDB SQL, and the tests
+hold the queries to it.
 """
 
 from __future__ import annotations

@@ -4,111 +4,112 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.analytics import course_graph, duplicates, grades, overlap, summaries, timelines
+from rollbook.analytics import course_graph, cube, duplicates, grades, overlap, summaries, timelines
 from rollbook.models import predictions, recommendations, segments
 from rollbook.queries import presets
-from rollbook.sources.parquet import read_database, read_table
+from rollbook.sources.parquet import read_table
+from rollbook.sources.store import open_database
 
 
 def teacher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teacher's workload, reach, status counts and mean grade."""
-    return summaries.teacher_scorecard(read_database(spark, data_dir))
+    return summaries.teacher_scorecard(open_database(spark, data_dir))
 
 
 def overview_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview's totals for every combination of teacher, level and start month."""
-    return summaries.overview_cube(read_database(spark, data_dir))
+    return cube.overview_cube(open_database(spark, data_dir))
 
 
 def student_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's credit-weighted average and rank within their registration year."""
-    return summaries.student_standing(read_database(spark, data_dir))
+    return summaries.student_standing(open_database(spark, data_dir))
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different students each teacher, level and month reaches."""
-    return summaries.approx_distinct_students(read_database(spark, data_dir))
+    return summaries.approx_distinct_students(open_database(spark, data_dir))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how long before the start students enroll, by level and status."""
-    return summaries.approx_lead_time_quantiles(read_database(spark, data_dir))
+    return summaries.approx_lead_time_quantiles(open_database(spark, data_dir))
 
 
 def ongoing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running courses and their enrollments for every day and level."""
-    return timelines.ongoing_by_day(read_database(spark, data_dir))
+    return timelines.ongoing_by_day(open_database(spark, data_dir))
 
 
 def student_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most courses that each student has running at once, and when."""
-    return timelines.student_peak_load(read_database(spark, data_dir))
+    return timelines.student_peak_load(open_database(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many students of each registration month enroll in each other month."""
-    return timelines.cohort_retention(read_database(spark, data_dir))
+    return timelines.cohort_retention(open_database(spark, data_dir))
 
 
 def repeat_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students enrolled more than once in a course: retakes and double submissions."""
-    return duplicates.repeat_enrollments(read_database(spark, data_dir))
+    return duplicates.repeat_enrollments(open_database(spark, data_dir))
 
 
 def duplicate_student_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that probably belong to one person."""
-    return duplicates.duplicate_student_groups(read_database(spark, data_dir))
+    return duplicates.duplicate_student_groups(open_database(spark, data_dir))
 
 
 def search_registrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pending registration, the students whose name contains the applicant's."""
     requests = read_table(spark, data_dir, "registration_request")
-    return duplicates.search_registrants(read_database(spark, data_dir), requests)
+    return duplicates.search_registrants(open_database(spark, data_dir), requests)
 
 
 def courses_taken_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each course, the five with which it shares the most students."""
-    return overlap.courses_taken_together(read_database(spark, data_dir))
+    return overlap.courses_taken_together(open_database(spark, data_dir))
 
 
 def course_path_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly students' paths from course to course lead to each course."""
-    return course_graph.course_path_rank(read_database(spark, data_dir))
+    return course_graph.course_path_rank(open_database(spark, data_dir))
 
 
 def course_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog split into the programmes that students actually follow."""
-    return course_graph.course_communities(read_database(spark, data_dir))
+    return course_graph.course_communities(open_database(spark, data_dir))
 
 
 def adjusted_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's mean grade, corrected for the strength of its students."""
-    return grades.adjusted_course_grades(read_database(spark, data_dir))
+    return grades.adjusted_course_grades(open_database(spark, data_dir))
 
 
 def predict_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each newer enrollment is dropped, learned from the older ones."""
-    db = read_database(spark, data_dir)
+    db = open_database(spark, data_dir)
     return predictions.predict_dropout(db, presets.TRAINING_CUTOFF, presets.empty_store(spark))
 
 
 def predict_final_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected grade points of each newer enrollment, learned from the older ones."""
-    db = read_database(spark, data_dir)
+    db = open_database(spark, data_dir)
     return predictions.predict_final_grade(db, presets.TRAINING_CUTOFF, presets.empty_store(spark))
 
 
 def forecast_course_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected size of each newer course, learned from the older ones."""
-    db, store = read_database(spark, data_dir), presets.empty_store(spark)
+    db, store = open_database(spark, data_dir), presets.empty_store(spark)
     return predictions.forecast_course_enrollments(db, presets.TRAINING_CUTOFF, presets.TODAY, store)
 
 
 def recommend_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five suggested courses for every student, learned without each student's latest course."""
-    return recommendations.recommend_courses(read_database(spark, data_dir), presets.empty_store(spark))
+    return recommendations.recommend_courses(open_database(spark, data_dir), presets.empty_store(spark))
 
 
 def segment_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of students, by how much they enroll, complete and drop."""
-    return segments.segment_students(read_database(spark, data_dir), presets.empty_store(spark))
+    return segments.segment_students(open_database(spark, data_dir), presets.empty_store(spark))

@@ -103,7 +103,8 @@ _RANK_ITERATIONS = ",".join(
             SELECT coalesce(sum(score), 0) FROM scores_{done} WHERE id NOT IN (SELECT source FROM edges)
         ) / (FROM size)) AS score
         FROM course LEFT JOIN (
-            SELECT target AS id, sum(score * share) AS received FROM edges JOIN scores_{done} ON id = source GROUP BY target
+            SELECT target AS id, sum(score * share) AS received
+            FROM edges JOIN scores_{done} ON id = source GROUP BY target
         ) USING (id))"""
     for done in range(20)
 )
@@ -113,7 +114,8 @@ COURSE_PATH_RANK = f"""
     edges AS MATERIALIZED (
         SELECT source, target, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
         FROM (
-            SELECT course_id AS source, lead(course_id) OVER (PARTITION BY student_id ORDER BY enrollment_date, id) AS target
+            SELECT course_id AS source,
+                lead(course_id) OVER (PARTITION BY student_id ORDER BY enrollment_date, id) AS target
             FROM enrollment WHERE course_id IN (SELECT id FROM course))
         WHERE source <> target GROUP BY source, target),
     scores_0 AS (SELECT id, 1 / (FROM size) AS score FROM course), {_RANK_ITERATIONS}

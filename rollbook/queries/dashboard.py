@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,82 +12,91 @@ from rollbook.operators import listings, overview, reports, search
 from rollbook.operators.overview import CourseFilter
 from rollbook.plans.frames import stack
 from rollbook.queries import presets
-from rollbook.sources.parquet import read_database
+from rollbook.sources.store import open_database
 
 
-def course_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrollment totals and status breakdown of each dated course, as the overview first shows them."""
-    return overview.course_overview(read_database(spark, data_dir), CourseFilter(levels=LEVELS, dated_only=True))
+def course_overview(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    teacher_id: int | None = None,
+    levels: Sequence[str] = LEVELS,
+    start_from: date | None = None,
+    start_to: date | None = None,
+) -> DataFrame:
+    """Enrollment totals and status breakdown of each dated course."""
+    show = CourseFilter(teacher_id, levels, start_from, start_to, dated_only=True)
+    return overview.course_overview(open_database(spark, data_dir), show)
 
 
-def course_overview_for_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_overview_for_teacher(spark: SparkSession, data_dir: str, *, name: str = presets.TEACHER_NAME) -> DataFrame:
     """One teacher's beginner and advanced courses of 2024, with the ten largest ranked for the chart."""
     show = CourseFilter(levels=("Beginner", "Advanced"), start_from=date(2024, 1, 1), start_to=date(2024, 12, 31))
-    return overview.course_overview_for_teacher(read_database(spark, data_dir), presets.TEACHER_NAME, show)
+    return overview.course_overview_for_teacher(open_database(spark, data_dir), name, show)
 
 
 def top_courses_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest courses that started in 2023 or 2024."""
     show = CourseFilter(start_from=date(2023, 1, 1), start_to=date(2024, 12, 31))
-    return overview.top_courses_by_enrollment(read_database(spark, data_dir), show)
+    return overview.top_courses_by_enrollment(open_database(spark, data_dir), show)
 
 
 def course_start_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest course start."""
-    return overview.course_start_bounds(read_database(spark, data_dir))
+    return overview.course_start_bounds(open_database(spark, data_dir))
 
 
 def teacher_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every teacher's full name, for the teacher picker."""
-    return listings.teacher_directory(read_database(spark, data_dir))
+    return listings.teacher_directory(open_database(spark, data_dir))
 
 
 def resolve_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teacher that each name in the picker selects."""
-    return listings.resolve_teacher(read_database(spark, data_dir))
+    return listings.resolve_teacher(open_database(spark, data_dir))
 
 
 def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course with its label on the enrollment form."""
-    return listings.course_catalog(read_database(spark, data_dir))
+    return listings.course_catalog(open_database(spark, data_dir))
 
 
 def sample_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten example students to search for."""
-    return listings.sample_students(read_database(spark, data_dir))
+    return listings.sample_students(open_database(spark, data_dir))
 
 
-def search_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_students(spark: SparkSession, data_dir: str, *, terms: Sequence[str] = presets.SEARCH_TERMS) -> DataFrame:
     """The first page of matching students for each of several search terms."""
-    return search.search_students_by_terms(read_database(spark, data_dir), presets.SEARCH_TERMS)
+    return search.search_students_by_terms(open_database(spark, data_dir), terms)
 
 
-def student_search_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_search_with_history(spark: SparkSession, data_dir: str, *, term: str = presets.HISTORY_TERM) -> DataFrame:
     """The students that one search finds, each with their enrollments."""
-    return search.student_search_with_history(read_database(spark, data_dir), presets.HISTORY_TERM)
+    return search.student_search_with_history(open_database(spark, data_dir), term)
 
 
-def student_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_enrollments(spark: SparkSession, data_dir: str, *, student_id: int = presets.STUDENT_ID) -> DataFrame:
     """One student's enrollments, newest first."""
-    return listings.student_enrollments(read_database(spark, data_dir), presets.STUDENT_ID)
+    return listings.student_enrollments(open_database(spark, data_dir), student_id)
 
 
-def students_for_grading(spark: SparkSession, data_dir: str) -> DataFrame:
+def students_for_grading(spark: SparkSession, data_dir: str, *, term: str = presets.GRADING_TERM) -> DataFrame:
     """The grading form's list of matching students."""
-    return search.students_for_grading(read_database(spark, data_dir), presets.GRADING_TERM)
+    return search.students_for_grading(open_database(spark, data_dir), term)
 
 
-def enrollments_for_grading(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrollments_for_grading(spark: SparkSession, data_dir: str, *, student_id: int = presets.STUDENT_ID) -> DataFrame:
     """The grading form's list of one student's enrollments."""
-    return listings.enrollments_for_grading(read_database(spark, data_dir), presets.STUDENT_ID)
+    return listings.enrollments_for_grading(open_database(spark, data_dir), student_id)
 
 
-def grading_worksheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def grading_worksheet(spark: SparkSession, data_dir: str, *, term: str = presets.GRADING_TERM) -> DataFrame:
     """Both lists of the grading form at once: matching students and all their enrollments."""
-    return search.grading_worksheet(read_database(spark, data_dir), presets.GRADING_TERM)
+    return search.grading_worksheet(open_database(spark, data_dir), term)
 
 
 def insight_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows and the full size of each of the four insight reports."""
-    db = read_database(spark, data_dir)
+    db = open_database(spark, data_dir)
     return stack({name: reports.insight_preview(db, name) for name in reports.INSIGHTS}, "report")

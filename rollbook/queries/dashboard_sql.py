@@ -11,7 +11,8 @@ from rollbook.queries.shared_sql import STATUS_COUNTS
 _NAMED_TEACHERS = "(SELECT id, concat_ws(' ', first_name, last_name) AS name FROM teacher)"
 
 _HISTORIES = """(
-    SELECT student_id, enrollment.id AS enrollment_id, title AS course_title, level, enrollment_date, status, final_grade
+    SELECT student_id, enrollment.id AS enrollment_id, title AS course_title, level,
+        enrollment_date, status, final_grade
     FROM enrollment JOIN course ON course.id = course_id)"""
 
 _ENROLLMENT_LABEL = "course_title || ' | ' || status || ' | ' || coalesce(final_grade, '—')"

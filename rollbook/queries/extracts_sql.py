@@ -86,7 +86,8 @@ def _reconciled(table: str) -> str:
     )
     return f"""
         SELECT '{table}' AS table_name, staged.id, row_no,
-            CASE WHEN held.id IS NULL THEN 'new' WHEN coalesce({differing}) IS NULL THEN 'same' ELSE 'changed' END AS state,
+            CASE WHEN held.id IS NULL THEN 'new'
+                WHEN coalesce({differing}) IS NULL THEN 'same' ELSE 'changed' END AS state,
             CASE WHEN state = 'changed' THEN concat_ws(',', {differing}) END AS changed_columns
         FROM (FROM staged_{table} WHERE id IS NOT NULL {_LATEST_PER_ID}) staged
         LEFT JOIN {table} held ON held.id = staged.id"""

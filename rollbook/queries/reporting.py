@@ -10,7 +10,7 @@ from rollbook.jobs import reporting
 from rollbook.operators import listings, reports
 from rollbook.queries import presets
 from rollbook.sources import catalog
-from rollbook.sources.parquet import read_database
+from rollbook.sources.store import open_database
 
 _ENROLLMENTS_OF_A_FAMILY = """
     SELECT course.level, enrollment.status, count(*) AS enrollments, count(DISTINCT teacher.id) AS teachers
@@ -27,83 +27,83 @@ _ENROLLMENTS_OF_A_FAMILY = """
 
 def students_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments of every course, most popular first."""
-    return reports.students_per_course(read_database(spark, data_dir))
+    return reports.students_per_course(open_database(spark, data_dir))
 
 
-def course_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_roster(spark: SparkSession, data_dir: str, *, course_id: int = presets.COURSE_ID) -> DataFrame:
     """All students of one course, with status and grade."""
-    return listings.course_roster(read_database(spark, data_dir), presets.COURSE_ID)
+    return listings.course_roster(open_database(spark, data_dir), course_id)
 
 
-def roster_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_by_title(spark: SparkSession, data_dir: str, *, term: str = presets.TITLE_TERM) -> DataFrame:
     """The students of all courses whose title contains a term."""
-    return listings.roster_by_title(read_database(spark, data_dir), presets.TITLE_TERM)
+    return listings.roster_by_title(open_database(spark, data_dir), term)
 
 
-def transcript_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+def transcript_by_email(spark: SparkSession, data_dir: str, *, email: str = presets.STUDENT_EMAIL) -> DataFrame:
     """The courses, statuses and grades of the student with a given email."""
-    return listings.transcript_by_email(read_database(spark, data_dir), presets.STUDENT_EMAIL)
+    return listings.transcript_by_email(open_database(spark, data_dir), email)
 
 
 def status_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments per course and status."""
-    return reports.status_by_course(read_database(spark, data_dir))
+    return reports.status_by_course(open_database(spark, data_dir))
 
 
-def status_by_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_by_teacher(spark: SparkSession, data_dir: str, *, teacher_id: int = presets.TEACHER_ID) -> DataFrame:
     """Enrollments per status over one teacher's courses."""
-    return reports.status_by_teacher(read_database(spark, data_dir), presets.TEACHER_ID)
+    return reports.status_by_teacher(open_database(spark, data_dir), teacher_id)
 
 
-def upcoming_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_courses(spark: SparkSession, data_dir: str, *, today: date = presets.TODAY) -> DataFrame:
     """The courses that have not started yet, with their teachers."""
-    return listings.upcoming_courses(read_database(spark, data_dir), presets.TODAY)
+    return listings.upcoming_courses(open_database(spark, data_dir), today)
 
 
-def ongoing_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def ongoing_courses(spark: SparkSession, data_dir: str, *, today: date = presets.TODAY) -> DataFrame:
     """The running courses with their numbers of enrollments."""
-    return reports.ongoing_courses(read_database(spark, data_dir), presets.TODAY)
+    return reports.ongoing_courses(open_database(spark, data_dir), today)
 
 
 def top_courses_by_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten courses with the most completed enrollments."""
-    return reports.top_courses_by_completion(read_database(spark, data_dir))
+    return reports.top_courses_by_completion(open_database(spark, data_dir))
 
 
 def average_grade_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's mean grade in points."""
-    return reports.average_grade_by_course(read_database(spark, data_dir))
+    return reports.average_grade_by_course(open_database(spark, data_dir))
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollments per status over the whole school."""
-    return reports.status_distribution(read_database(spark, data_dir))
+    return reports.status_distribution(open_database(spark, data_dir))
 
 
 def active_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active enrollments per course level."""
-    return reports.active_by_level(read_database(spark, data_dir))
+    return reports.active_by_level(open_database(spark, data_dir))
 
 
 def courses_per_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of courses of every teacher."""
-    return reports.courses_per_teacher(read_database(spark, data_dir))
+    return reports.courses_per_teacher(open_database(spark, data_dir))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table."""
-    return reports.table_counts(read_database(spark, data_dir))
+    return reports.table_counts(open_database(spark, data_dir))
 
 
 def all_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's transcript, stored as one table."""
-    transcripts = listings.all_transcripts(read_database(spark, data_dir))
+    transcripts = listings.all_transcripts(open_database(spark, data_dir))
     return reporting.publish_table(presets.empty_store(spark), "transcripts", transcripts)
 
 
 def all_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course's numbered class list, stored as one table."""
-    rosters = listings.all_rosters(read_database(spark, data_dir))
+    rosters = listings.all_rosters(open_database(spark, data_dir))
     return reporting.publish_table(presets.empty_store(spark), "rosters", rosters)
 
 
@@ -112,10 +112,10 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     about = reporting.ReportParameters(
         presets.COURSE_ID, presets.TITLE_TERM, presets.STUDENT_EMAIL, presets.TEACHER_ID, presets.TODAY
     )
-    return reporting.publish_reports(read_database(spark, data_dir), presets.empty_store(spark), about)
+    return reporting.publish_reports(open_database(spark, data_dir), presets.empty_store(spark), about)
 
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement with bound parameters: one family's recent enrollments by level and status."""
     parameters = {"last_name": "O'Quarn", "levels": ["Beginner", "Advanced"], "since": date(2023, 6, 1)}
-    return catalog.run_sql(read_database(spark, data_dir), _ENROLLMENTS_OF_A_FAMILY, parameters)
+    return catalog.run_sql(open_database(spark, data_dir), _ENROLLMENTS_OF_A_FAMILY, parameters)

@@ -105,7 +105,8 @@ ENROLL_STUDENTS = f"""
 
 def _delete_outcomes(table: str) -> str:
     return f"""
-        SELECT id, CASE WHEN target.id IS NULL THEN 'kept' WHEN {table}.id IS NULL THEN 'unknown' ELSE 'deleted' END AS outcome
+        SELECT id,
+            CASE WHEN target.id IS NULL THEN 'kept' WHEN {table}.id IS NULL THEN 'unknown' ELSE 'deleted' END AS outcome
         FROM {table} FULL JOIN (
             SELECT DISTINCT {table}_id AS id FROM admin_request WHERE kind = 'delete_{table}' AND {table}_id IS NOT NULL
         ) target USING (id)"""

@@ -65,7 +65,8 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
     """Add `line_no`, whether the line starts `inside` a quoted field, and the record it belongs to."""
-    earlier_lines = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_lines = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY place {before})"
     return (
         lookup(lines, _block_starts(lines), _BLOCK)
         .selectExpr("*", "place + line_offset AS line_no")

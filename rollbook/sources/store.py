@@ -20,11 +20,11 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook import files
 from rollbook.model import TABLES, Database, schema_of
 from rollbook.plans.frames import map_concurrently
-from rollbook.sources import files
 from rollbook.sources.csv_tables import read_csv, write_csv
-from rollbook.sources.parquet import table_path
+from rollbook.sources.parquet import read_database, table_path
 
 FileFormat = Literal["parquet", "csv"]
 
@@ -174,9 +174,9 @@ class Snapshot:
 
         Jobs that write different tables, such as a stream and the nightly run, may overlap in time.
         """
-        draft = self
+        draft, added = self, properties or {}
         while True:
-            published = Snapshot(self.store, draft.version + 1, draft.tables, {**draft.properties, **(properties or {})})
+            published = Snapshot(self.store, draft.version + 1, draft.tables, {**draft.properties, **added})
             tables = {name: asdict(entry) for name, entry in published.tables.items()}
             manifest = json.dumps({"tables": tables, "properties": published.properties}, indent=1)
             try:
@@ -201,3 +201,9 @@ class Snapshot:
 
     def _with_tables(self, entries: Mapping[str, StoredTable]) -> Snapshot:
         return Snapshot(self.store, self.version, {**self.tables, **entries}, self.properties)
+
+
+def open_database(spark: SparkSession, location: str) -> Database:
+    """Open the newest version of a store or, if `location` is none, the four tables of a data folder."""
+    snapshot = Store(spark, location).latest()
+    return snapshot.database() if snapshot.version else read_database(spark, location)

@@ -38,7 +38,9 @@ HOURLY_REQUESTS = LiveTable(
 )
 
 
-def stream_course_overview(enrollments: DataFrame, db: Database, store: Store, every: str | None = None) -> StreamingQuery:
+def stream_course_overview(
+    enrollments: DataFrame, db: Database, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep `LIVE_OVERVIEW` current: the status counts of every course that has an enrollment."""
     measures = exprs(*STATUS_COUNTS, "max(enrollment_date) AS last_enrollment_date")
     counts = enrollments.groupBy("course_id").agg(*measures)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.sql import exprs
 from rollbook.plans.frames import literal_rows
-from rollbook.sources.files import temporary_folder
+from rollbook.plans.lineage import scratch_tables
 from rollbook.sources.store import Snapshot, Store
 
 # This many folders of similar age are folded into one, so their number grows only logarithmically.
@@ -61,13 +61,12 @@ def keep_current(
     progress = f"{name}_batches"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Spooling runs the batch exactly once, as its state stores require even on a replay. Read
-        # back, it has a known size and adaptive execution, which a streaming plan lacks.
-        with temporary_folder(store.spark, name) as spool:
-            batch.write.parquet(f"{spool}/batch")
+        # Writing the batch out runs it exactly once, as its state stores require even on a replay.
+        # Read back, it has a known size and adaptive execution, which a streaming plan lacks.
+        with scratch_tables(store.spark) as spill:
+            rows = spill(batch)
             snapshot = store.latest()
             if batch_id >= snapshot.properties.get(progress, 0):
-                rows = store.spark.read.schema(batch.schema).parquet(f"{spool}/batch")
                 _append(snapshot, route(rows), _folders_to_fold(batch_id + 1)).commit({progress: batch_id + 1})
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)

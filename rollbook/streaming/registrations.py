@@ -17,7 +17,8 @@ from rollbook.streaming.live import LiveTable, keep_current
 
 SIGN_UPS = LiveTable(
     "sign_ups",
-    schema="email string, request_id bigint, first_name string, last_name string, registration_date date, attempts bigint",
+    schema="email string, request_id bigint, first_name string, last_name string,"
+    " registration_date date, attempts bigint",
     key=("email",),
     fold=(
         "min(request_id) AS request_id",

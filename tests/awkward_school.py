@@ -16,14 +16,18 @@ from tests.helpers import TODAY, Row, Tables, csv_records
 _BIG = 2**40
 _MISSING = 987_654
 
-_FIRST_NAMES = ["Tavik", "Mirel", "mirel ", " Mirel", "Élodra", "Élodra", "ÉLODRA", "Ivan", "𠮷岚", "An na", "a%_\\", ""]
+_FIRST_NAMES = [
+    "Tavik", "Mirel", "mirel ", " Mirel", "Élodra", "E\u0301lodra", "ÉLODRA", "Ivan", "𠮷岚", "An na", "a%_\\", ""
+]
 _LAST_NAMES = ["Orlund", "orlund ", "ORLUNDSEN", "O'Quarn", "van Dijk", "Åker", 'Say "hi", ok', "Жук", "na na na", " "]
 _TITLES = ["Python Lab", "PYTHON lab", "Knots 100%s", " Knots", "Ünder (#3)", "Monty\npython", "Ｚed", "𠮷 Class", ""]
 _FREE_TEXTS = [
     None, "", " ", "NULL", '"', '""', '"a"b"', ",", "\\", '\\"', "\\N", "#note", "\ttab\t", "a\nb", "a\rb", "a\r\nb",
-    "\n", "\r", "end\r\n", "﻿mark", "a b\x85c", 'long "text", ' * 3000,
+    "\n", "\r", "end\r\n", "\ufeffmark", "a\u2028b\x85c", 'long "text", ' * 3000,
+]
+_TYPED_GRADES = [
+    *GRADES * 3, "\tA ", "\xa0B", "C\u3000", "D\r\n", "\u2028E\x85", "\u200bA", "a", "A+", "A B", "Pass", "", " ", None
 ]
-_TYPED_GRADES = [*GRADES * 3, "\tA ", "\xa0B", "C　", "D\r\n", " E\x85", "​A", "a", "A+", "A B", "Pass", "", " ", None]
 
 
 def build_awkward_school(seed: int = 7) -> Tables:
@@ -57,7 +61,8 @@ def _refer(random: Random, rows: list[Row], hot: int) -> int:
 def _person(random: Random, person_id: int) -> Row:
     mailbox = random.choice(["mirel_x", "mirelx", "van", "p"]) + str(random.randrange(90))
     email = random.choice(["{}@example.org", "{}@EXAMPLE.org", " {}@example.org "]).format(mailbox)
-    return {"id": person_id, "first_name": random.choice(_FIRST_NAMES), "last_name": random.choice(_LAST_NAMES), "email": email}
+    names = {"first_name": random.choice(_FIRST_NAMES), "last_name": random.choice(_LAST_NAMES)}
+    return {"id": person_id, **names, "email": email}
 
 
 def _teachers(random: Random) -> list[Row]:
@@ -121,7 +126,9 @@ def _spoiled(random: Random, table: str, row: Row) -> Row:
     column, kind = random.choice(list(COLUMNS[table].items()))
     limit = random.choice([5, 20, 50, 100])
     replacements = {
-        "string": ["", "same@example.org", "Expert", "𠮷" * limit, "x" * (limit + 1), "y" * limit + "  ", "z" * limit + "\t"],
+        "string": [
+            "", "same@example.org", "Expert", "𠮷" * limit, "x" * (limit + 1), "y" * limit + "  ", "z" * limit + "\t"
+        ],
         "date": [date(1999, 12, 31), date(2000, 1, 1), date(2030, 1, 1)],
         "int": [0, 1, -4],
         "bigint": [1, 5, _MISSING],
@@ -159,7 +166,9 @@ def _registrations(random: Random, tables: Tables) -> list[Row]:
     for n in range(200):
         emails = [f"applicant{n}@example.org", "test@example.org", random.choice(tables["student"])["email"]]
         emails += ["w" * 100 + " " * random.randrange(3), f"pad{n % 5}" + " " * random.randrange(95, 99)]
-        courses = [random.choice([None, *[_refer(random, tables["course"], hot=42)] * 8]) for _ in range(random.randrange(9))]
+        courses = [
+            random.choice([None, *[_refer(random, tables["course"], hot=42)] * 8]) for _ in range(random.randrange(9))
+        ]
         form = {
             **_person(random, n),
             "email": random.choices(emails, [5, 3, 1, 1, 1])[0],
@@ -206,11 +215,12 @@ def _campus(random: Random, number: int) -> Tables:
     """Return valid tables whose first ids and emails overlap with the last of the campus before."""
     ids = range(10 * number, 10 * number + random.choice([6, 6, 11]))
     person = {"first_name": "Ada", "last_name": 'Park, "Jr"'}
+    course = {"title": "", "level": "Advanced", "credits": 4, "start_date": TODAY, "end_date": None}
     return {
         "teacher": [{"id": n, **person, "email": f"t{n}".ljust(101), "bio": random.choice(_FREE_TEXTS)} for n in ids],
         "student": [{"id": n, **person, "email": f"s{n % 195}", "registration_date": TODAY} for n in ids],
         "course": [
-            dict(zip(COLUMNS["course"], (n, "", random.choice(_FREE_TEXTS), "Advanced", 4, TODAY, None, random.choice(ids))))
+            {"id": n, **course, "description": random.choice(_FREE_TEXTS), "teacher_id": random.choice(ids)}
             for n in ids
         ],
         "enrollment": [
@@ -234,8 +244,12 @@ def _csv_line(random: Random, fields: list[object]) -> str:
 def _garbled(random: Random, line: str) -> str:
     """Corrupt a record, or respell it in a way that only looks corrupt."""
     rest = line.partition(",")[2]
-    numbers = ["1.0", "1e3", '""', " ", "١٢", "9223372036854775808", "7\n", "\t7", "7L", "+0007001", "-9223372036854775808"]
-    dates = ["2025-1-15", "2025-02-30", "0000-01-01", "2025-01-15T00:00", "2025-01-15 x", "20250115", "1500-03-01", "NULL"]
+    numbers = [
+        "1.0", "1e3", '""', " ", "١٢", "9223372036854775808", "7\n", "\t7", "7L", "+0007001", "-9223372036854775808"
+    ]
+    dates = [
+        "2025-1-15", "2025-02-30", "0000-01-01", "2025-01-15T00:00", "2025-01-15 x", "20250115", "1500-03-01", "NULL"
+    ]
     return random.choice(
         [
             random.choice(["", line + ",", rest, line + '"', '"' + line, ' "1",' + rest, '"1"x,' + rest]),

@@ -77,7 +77,9 @@ def write_tables(tables: Tables, folder: Path, files_per_table: int = 2) -> str:
     for name, rows in tables.items():
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(files_per_table):
-            pq.write_table(arrow_table(name, rows[part::files_per_table]), folder / f"{name}.parquet" / f"{part}.parquet")
+            pq.write_table(
+                arrow_table(name, rows[part::files_per_table]), folder / f"{name}.parquet" / f"{part}.parquet"
+            )
     return str(folder)
 
 

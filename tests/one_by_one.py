@@ -134,7 +134,9 @@ class School:
         files = defaultdict(list)
         for record in sorted(records, key=lambda record: record["record_id"]):
             files[record["table_name"], record["file_name"]] += [record["record_text"]] * (record["record_no"] != 1)
-        return {file: self._load_file(table, lines) for table in TABLES for file, lines in files.items() if file[0] == table}
+        return {
+            file: self._load_file(table, lines) for table in TABLES for file, lines in files.items() if file[0] == table
+        }
 
     def _insert(self, table: str, row: Row) -> int:
         self._last_ids[table] += 1

@@ -25,7 +25,9 @@ def test_distinct_students_are_estimated_within_five_percent(spark, data_dir):
             FROM enrollment JOIN course ON course.id = course_id)
         GROUP BY ALL""")
     estimates = sorted(tuples(summaries.approx_distinct_students(read_database(spark, data_dir))))
-    assert estimates == [(*group, pytest.approx(students, rel=0.05, abs=2)) for *group, students in sorted(exact.fetchall())]
+    assert estimates == [
+        (*group, pytest.approx(students, rel=0.05, abs=2)) for *group, students in sorted(exact.fetchall())
+    ]
 
 
 def test_lead_time_quantiles_are_within_one_percent_in_rank(spark, data_dir):
@@ -51,27 +53,37 @@ def test_overlaps_are_exact_however_many_students_count_as_heavy(spark, most_lis
     expected = []
     for course_id, audience in sorted(audiences.items()):
         ranked = sorted((-len(audience & theirs), other) for other, theirs in audiences.items() if other != course_id)
-        expected += [(course_id, position, other, -shared) for position, (shared, other) in enumerate(ranked[:5], 1) if shared]
+        expected += [
+            (course_id, position, other, -shared) for position, (shared, other) in enumerate(ranked[:5], 1) if shared
+        ]
 
-    rows = [{"course_id": course, "student_id": student} for course, audience in audiences.items() for student in audience]
-    found = overlap.strongest_overlaps(frame(spark, "enrollment", rows).select("student_id", "course_id"), 5, most_listed)
+    rows = [
+        {"course_id": course, "student_id": student} for course, audience in audiences.items() for student in audience
+    ]
+    found = overlap.strongest_overlaps(
+        frame(spark, "enrollment", rows).select("student_id", "course_id"), 5, most_listed
+    )
     assert sorted(tuples(found, "course_id", "position", "other_course_id", "shared_students")) == expected
 
 
 def test_applicants_are_found_at_any_place_in_names_full_of_spaces(spark):
     random = Random(5)
 
+    def name(longest):
+        return "".join(random.choices("aAb 𠮷%", [4, 1, 3, 3, 1, 1], k=random.randint(1, longest)))
+
     def people(count, longest):
-        texts = ["".join(random.choices("aAb 𠮷%", [4, 1, 3, 3, 1, 1], k=random.randint(1, longest))) for _ in range(2 * count)]
-        return [{"first_name": first, "last_name": last} for first, last in zip(texts[::2], texts[1::2])]
+        return [{"first_name": name(longest), "last_name": name(longest)} for _ in range(count)]
 
     students, forms = people(400, 7), people(200, 3)
     names = ["{first_name} {last_name}".format(**student).lower() for student in students]
     expected = []
     for request_id, form in enumerate(forms, 1):
-        ids = [n for n, name in enumerate(names, 1) if "{first_name} {last_name}".format(**form).lower() in name]
+        ids = [n for n, full in enumerate(names, 1) if "{first_name} {last_name}".format(**form).lower() in full]
         expected.append((request_id, len(ids), min(ids, default=None)))
-    found = duplicates.search_registrants(database(spark, student=students), frame(spark, "registration_request", forms))
+    found = duplicates.search_registrants(
+        database(spark, student=students), frame(spark, "registration_request", forms)
+    )
     assert sorted(tuples(found)) == expected
 
 

@@ -5,7 +5,7 @@ import pytest
 from rollbook import Store
 from rollbook.cli import main
 from rollbook.model import TABLES
-from tests.helpers import by_id
+from tests.helpers import by_id, values
 
 
 def run(*words) -> int:
@@ -20,7 +20,7 @@ def test_a_generated_database_loads_and_answers_sql(spark, tmp_path, capsys):
     assert all(by_id(loaded[table]) == by_id(generated[table]) for table in TABLES)
 
     statement = "SELECT concat(:text, count(*)) FROM course WHERE array_contains(:ids, id) AND start_date > :day"
-    run("sql", "--store", school, statement, "--param", "text=found ", "--param", "ids=[1, 2]", "--param", "day=2020-01-01")
+    run("sql", "--store", school, statement, "--param=text=found ", "--param=ids=[1, 2]", "--param=day=2020-01-01")
     assert "found 2" in capsys.readouterr().out
 
 
@@ -39,6 +39,12 @@ def test_the_daily_jobs_publish_one_version_each(spark, small_dir, tmp_path, cap
     assert not outcomes.where("outcome = 'enrolled' AND stored_date = '2025-02-03'").isEmpty()
 
 
+def test_a_saved_query_takes_parameters_reads_a_store_and_publishes_its_result(spark, awkward_store, tmp_path):
+    run("query", "status_by_teacher", "--data", awkward_store.root, "--param", "teacher_id=2", "--output", tmp_path)
+    result = Store(spark, tmp_path).latest().table("status_by_teacher")
+    assert set(values(result, "teacher_id")) == {2}
+
+
 def test_the_exit_status_of_an_audit_is_its_verdict(spark, small_dir, empty_dir, tmp_path):
     assert run("audit", "--extract", small_dir, "--output", tmp_path) == 1
     assert run("audit", "--extract", empty_dir, "--output", tmp_path) == 0

@@ -67,7 +67,9 @@ def test_each_failed_file_is_reported_with_its_first_unreadable_record(spark, st
 
 
 def test_credits_default_only_where_the_header_omits_them(spark, store):
-    files = [("course", "a", ["title,id", "x,1"]), ("course", "b", ['"credits",id', ",2"]), ("course", "c", ["id,id", "3,3"])]
+    files = [
+        ("course", "a", ["title,id", "x,1"]), ("course", "b", ['"credits",id', ",2"]), ("course", "c", ["id,id", "3,3"])
+    ]
     conformed = loading.conform(frame(spark, "csv_record", csv_records(files)), "course", store)
     expected = [("ok", 1, 3), ("ok", 2, None), ("rejected", None, None)]
     assert tuples(conformed.orderBy("record_id"), "outcome", "id", "credits") == expected
@@ -85,13 +87,18 @@ def test_a_load_of_whole_files_equals_loading_them_one_at_a_time(spark, awkward,
     expected = school.load_files(awkward["csv_record"])
     assert all(school.tables.values())
 
-    report = dicts(loading.bulk_load_database(frame(spark, "csv_record", awkward["csv_record"]), awkward_store, "loaded"))
+    report = dicts(
+        loading.bulk_load_database(frame(spark, "csv_record", awkward["csv_record"]), awkward_store, "loaded")
+    )
     assert {(file["table_name"], file["file_name"]): file["loaded"] for file in report} == expected
-    assert {table: by_id(rows) for table, rows in open_catalog_database(spark, "loaded").tables().items()} == school.tables
+    loaded = open_catalog_database(spark, "loaded")
+    assert {table: by_id(loaded[table]) for table in TABLES} == school.tables
     for file in report:
         rows = school.tables[file["table_name"]]
-        assert (file["table_rows"], file["next_id"], file["reason"] is None) == (len(rows), max(rows) + 1, file["loaded"])
-    assert {"repeats_loaded_key", "primary_key", "fk_course_teacher", "field_count"} <= {file["reason"] for file in report}
+        assert (file["table_rows"], file["next_id"]) == (len(rows), max(rows) + 1)
+        assert file["loaded"] == (file["reason"] is None)
+    reasons = {file["reason"] for file in report}
+    assert reasons >= {"repeats_loaded_key", "primary_key", "fk_course_teacher", "field_count"}
 
 
 def test_a_refused_file_blocks_no_later_file(spark, store):
@@ -126,7 +133,9 @@ def test_an_export_reads_back_exactly_both_directly_and_as_a_delivery(spark, sto
 def test_exported_files_spell_null_empty_text_and_quotes_in_the_standard_way(spark, store):
     db = database(spark, teacher=[{"first_name": "", "last_name": ' a\\b, "c" ', "email": " d"}])
     folder = Path(urlparse(exports.export_csv(db, store).tables["teacher"].folders[0]).path)
-    assert [file.read_text() for file in folder.glob("*.csv")] == ['id,first_name,last_name,email,bio\n1,""," a\\b, ""c"" ", d,\n']
+    assert [file.read_text() for file in folder.glob("*.csv")] == [
+        'id,first_name,last_name,email,bio\n1,""," a\\b, ""c"" ", d,\n'
+    ]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

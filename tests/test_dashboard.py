@@ -48,7 +48,8 @@ def test_overview_filters_combine_and_undated_courses_come_last(four_courses, sh
 
 def test_overview_counts_unknown_statuses_only_in_the_total_and_shows_zeros(four_courses):
     counts = ("id", "total_enrollments", "active_count", "completed_count", "dropped_count")
-    assert tuples(overview.top_courses_by_enrollment(four_courses, limit=2), *counts) == [(2, 4, 1, 0, 2), (1, 0, 0, 0, 0)]
+    largest = overview.top_courses_by_enrollment(four_courses, limit=2)
+    assert tuples(largest, *counts) == [(2, 4, 1, 0, 2), (1, 0, 0, 0, 0)]
 
 
 def test_a_shared_name_selects_the_teacher_with_the_lowest_id(four_courses):

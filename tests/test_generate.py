@@ -33,7 +33,9 @@ def evenly(options):
 def test_people_have_varied_names_unique_emails_and_uniform_dates(spark):
     students = dicts(generate.generate_students(spark, 20_000))
     assert [student["id"] for student in students] == list(range(1, 20_001))
-    assert all(s["email"] == f"{s['first_name']}.{s['last_name']}{s['id']}@student.example.com".lower() for s in students)
+    assert all(
+        s["email"] == f"{s['first_name']}.{s['last_name']}{s['id']}@student.example.com".lower() for s in students
+    )
     assert len({(student["first_name"], student["last_name"]) for student in students}) > 3900
     days = [student["registration_date"] for student in students]
     assert (min(days), max(days)) == (date(2021, 1, 1), date(2025, 1, 1))
@@ -46,7 +48,9 @@ def test_people_have_varied_names_unique_emails_and_uniform_dates(spark):
 
 def test_course_attributes_are_uniform_and_independent(spark):
     courses = dicts(generate.generate_courses(spark, 15_000, teachers=7))
-    assert_shares([(c["level"], c["credits"]) for c in courses], evenly({(c["level"], n) for c in courses for n in (3, 4, 5)}))
+    assert_shares(
+        [(c["level"], c["credits"]) for c in courses], evenly({(c["level"], n) for c in courses for n in (3, 4, 5)})
+    )
     assert_shares([course["teacher_id"] for course in courses], evenly(range(1, 8)))
     assert_shares([(course["end_date"] - course["start_date"]).days for course in courses], evenly(range(30, 91)))
     assert_shares([course["start_date"].year for course in courses], evenly([2023, 2024, 2025]))
@@ -74,7 +78,9 @@ def test_enrollments_pick_distinct_courses_evenly_and_follow_each_phase(spark):
     picks = {student_id: [] for student_id in range(8000)}
     for row in rows:
         picks[row["student_id"]].append(row["course_id"])
-    subsets = {subset: chance / 4 for size in range(1, 5) for subset, chance in evenly(combinations(periods, size)).items()}
+    subsets = {
+        subset: chance / 4 for size in range(1, 5) for subset, chance in evenly(combinations(periods, size)).items()
+    }
     assert_shares([tuple(sorted(picked)) for picked in picks.values()], subsets)
 
     for course_id, (start, end, chances) in periods.items():
@@ -116,7 +122,9 @@ def test_a_sample_holds_exactly_what_its_students_refer_to(store, awkward, awkwa
     courses = [row for row in awkward["course"] if row["id"] in {each["course_id"] for each in enrollments}]
     teachers = [row for row in awkward["teacher"] if row["id"] in {each["teacher_id"] for each in courses}]
     assert teachers
-    assert [by_id(sample[table]) for table in ("enrollment", "course", "teacher")] == list(map(by_id, (enrollments, courses, teachers)))
+    assert by_id(sample.enrollment) == by_id(enrollments)
+    assert by_id(sample.course) == by_id(courses)
+    assert by_id(sample.teacher) == by_id(teachers)
 
 
 def test_the_sampled_share_is_right_whatever_the_input_order(spark, medium_dir):

@@ -19,7 +19,9 @@ def test_deletes_store_the_tables_that_one_at_a_time_would(spark, awkward, awkwa
     school.administer([request for request in awkward["admin_request"] if request["kind"] == f"delete_{table}"])
     assert len(school.tables[table]) < len(awkward[table])
 
-    maintenance.delete_rows(awkward_store, table, delete_targets(read_table(spark, awkward_dir, "admin_request"), table))
+    maintenance.delete_rows(
+        awkward_store, table, delete_targets(read_table(spark, awkward_dir, "admin_request"), table)
+    )
     assert {name: by_id(awkward_store.latest().table(name)) for name in TABLES} == school.tables
 
 

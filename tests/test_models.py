@@ -30,7 +30,8 @@ def sql(medium_dir):
 def other_outcomes(db):
     """The same school, in which every enrollment from the cutoff on was dropped with an F."""
     later = F.col("enrollment_date") >= CUTOFF
-    changed = {column: F.when(later, value).otherwise(F.col(column)) for column, value in (("status", "dropped"), ("final_grade", "F"))}
+    worst = {"status": "dropped", "final_grade": "F"}
+    changed = {column: F.when(later, value).otherwise(F.col(column)) for column, value in worst.items()}
     return db.replace(enrollment=db.enrollment.withColumns(changed))
 
 
@@ -60,13 +61,15 @@ def test_predicted_grades_beat_the_training_mean(db, other_outcomes, sql, store)
     reported = store.latest().properties["final_grade_quality"]
     assert reported == pytest.approx({"rows": len(graded), "rmse": error, "constant_rmse": constant_error})
     again = predictions.predict_final_grade(other_outcomes, CUTOFF, store)
-    assert dict(tuples(again, "enrollment_id", "predicted_points")) == dict(zip(grades.enrollment_id, grades.predicted_points))
+    assert dict(tuples(again.drop("actual_points"))) == dict(zip(grades.enrollment_id, grades.predicted_points))
 
 
 def test_forecast_sizes_beat_the_training_mean(db, sql, store):
     forecast = predictions.forecast_course_enrollments(db, CUTOFF, TODAY, store)
     sizes = forecast.toPandas().set_index("course_id")
-    started = sizes.loc[[row[0] for row in sql("SELECT id FROM course WHERE start_date BETWEEN '2024-07-01' AND '2025-01-15'")]]
+    started = sizes.loc[
+        [row[0] for row in sql("SELECT id FROM course WHERE start_date BETWEEN '2024-07-01' AND '2025-01-15'")]
+    ]
     [(mean,)] = sql("""
         SELECT avg(ln(1 + (SELECT count(*) FROM enrollment WHERE course_id = course.id)))
         FROM course WHERE start_date < '2024-07-01'""")
@@ -97,7 +100,8 @@ def test_hardly_any_training_data_still_gives_a_prediction(spark, store, earlier
 def test_suggestions_find_hidden_courses_more_often_than_popularity_does(db, sql, store):
     histories = dict(sql("""
         SELECT student_id, list(course_id ORDER BY since, course_id)
-        FROM (SELECT student_id, course_id, min(enrollment_date) AS since FROM enrollment GROUP BY ALL) GROUP BY ALL"""))
+        FROM (SELECT student_id, course_id, min(enrollment_date) AS since FROM enrollment GROUP BY ALL)
+        GROUP BY ALL"""))
     hidden = {student_id: courses.pop() for student_id, courses in histories.items() if len(courses) > 1}
     sizes = Counter(course_id for courses in histories.values() for course_id in courses)
     popular = sorted(sizes, key=lambda course_id: (-sizes[course_id], course_id))[:60]
@@ -110,9 +114,12 @@ def test_suggestions_find_hidden_courses_more_often_than_popularity_does(db, sql
 
     assert len(suggested) == db.student.count() and {len(courses) for courses in suggested.values()} == {5}
     hits = sum(course_id in suggested[student_id] for student_id, course_id in hidden.items())
-    popular_hits = sum(course in [c for c in popular if c not in histories[student]][:5] for student, course in hidden.items())
+    popular_hits = sum(
+        course in [c for c in popular if c not in histories[student]][:5] for student, course in hidden.items()
+    )
     assert hits > 2 * popular_hits
-    assert store.latest().properties[recommendations.QUALITY] == {"held_out": len(hidden), "hit_rate": hits / len(hidden)}
+    reported = store.latest().properties[recommendations.QUALITY]
+    assert reported == {"held_out": len(hidden), "hit_rate": hits / len(hidden)}
 
 
 def test_a_student_who_has_taken_nearly_everything_gets_what_is_left(strained_spark, store):

@@ -86,8 +86,8 @@ def test_a_table_is_narrowed_only_to_few_ids(spark):
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):
-    nodes = Random(1).sample(range(-500, 500), 400)
-    chain, star, cycle = nodes[:200], nodes[200:390], nodes[390:]
+    nodes = Random(1).sample(range(-50_000, 50_000), 3200)
+    chain, star, cycle = nodes[:3000], nodes[3000:3190], nodes[3190:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle[:1])]
     found = connected_components(literal_rows(spark, [{"a": a, "b": b} for a, b in links], "a bigint, b bigint"))
     expected = [(node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group)]

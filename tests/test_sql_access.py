@@ -94,7 +94,8 @@ def test_one_refused_row_appends_nothing(spark, connection):
     with pytest.raises(Py4JJavaError):
         jdbc.write_jdbc(frame(spark, "enrollment", [{}] * 20 + [{"status": "x" * 21}]), connection, "enrollment")
     assert jdbc.read_jdbc(spark, connection, "enrollment").isEmpty()
-    assert values(spark.read.jdbc(connection.url, "sys.systables").where("tabletype = 'T'"), "TABLENAME") == ["ENROLLMENT"]
+    tables_left = spark.read.jdbc(connection.url, "sys.systables").where("tabletype = 'T'")
+    assert values(tables_left, "TABLENAME") == ["ENROLLMENT"]
 
 
 def test_rows_that_tasks_commit_twice_are_appended_once(spark, connection, monkeypatch):
