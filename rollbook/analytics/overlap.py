@@ -38,8 +38,8 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     if heavy_students.isEmpty():
         shared = _count_shared(memberships)
     else:
-        ordinary = _count_shared(memberships.join(heavy_students, "student_id", "left_anti"))
-        shared = _add_heavy_students(ordinary, memberships.join(heavy_students, "student_id", "left_semi"), limit)
+        ordinary = _count_shared(lookup(memberships, heavy_students, "student_id", "left_anti"))
+        shared = _add_heavy_students(ordinary, lookup(memberships, heavy_students, "student_id", "left_semi"), limit)
 
     best = first_rows_per_group(shared, "course_id", _MOST_SHARED_FIRST, limit)
     audiences = memberships.groupBy("course_id").agg(F.expr("count(*) AS audience"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 FULL_NAME = "concat(first_name, ' ', last_name)"
 
-_ESCAPED_CHARACTER = re.compile(r"\\(.?)", re.DOTALL)
+# One character of a search term, with the backslash before it if there is one.
+_TOKEN = re.compile(r"\\?.", re.DOTALL)
 
 
 def fold_case(text: str) -> str:
@@ -21,21 +22,21 @@ def fold_case(text: str) -> str:
     return f"replace(lower(replace({text}, 'İ', 'i')), 'ς', 'σ')"
 
 
-def like_pattern(term: str) -> str:
-    """Turn a typed term into a LIKE pattern that finds it anywhere in case-folded text.
+def contains_term(folded_text: str, term: str) -> Column:
+    """Test whether a typed term occurs anywhere in a SQL expression that has been through `fold_case`.
 
-    `%` and `_` stay wildcards. A backslash makes the next character literal, and stands for itself
-    at the end of the term. Spark accepts one only before those three characters.
+    `%` and `_` are wildcards. A backslash makes the next character literal, and stands for itself at
+    the end of the term.
     """
-
-    def literal(match: re.Match[str]) -> str:
-        character = match.group(1) or "\\"
-        return "\\" + character if character in "%_\\" else character
-
-    folded = term.replace("İ", "i").lower().replace("ς", "σ")
-    return f"%{_ESCAPED_CHARACTER.sub(literal, folded)}%"
-
-
-def contains_term(folded_text: str, term: str) -> Column:
-    """Test whether `term` occurs in a SQL expression that has been through `fold_case`."""
-    return F.expr(folded_text).like(like_pattern(term))
+    text = F.expr(folded_text)
+    pattern, pieces = "", [""]
+    for token in _TOKEN.findall(term.replace("İ", "i").lower().replace("ς", "σ")):
+        if token in ("%", "_"):
+            pattern += token
+            pieces.append("")
+        else:
+            # Spark accepts a backslash only before a wildcard or another backslash.
+            pattern += "\\" + token[-1] if token[-1] in "%_\\" else token[-1]
+            pieces[-1] += token[-1]
+    # A pattern with wildcards becomes a regular expression, so a plain search rules most rows out first.
+    return text.contains(max(pieces, key=len)) & text.like(f"%{pattern}%")

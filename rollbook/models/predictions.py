@@ -19,6 +19,7 @@ from rollbook.model import Database
 from rollbook.models.quality import area_under_curve, error_against_constant
 from rollbook.models.track_record import Signal, TrackRecordModel
 from rollbook.operators.reports import count_per_course
+from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 from rollbook.sources.store import Snapshot, Store
 
@@ -114,7 +115,7 @@ def forecast_course_enrollments(db: Database, cutoff: date, today: date, store:
 def _enrollment_examples(db: Database, outcome: str) -> DataFrame:
     """Return what is known on the day of enrolling, and the SQL expression `outcome`."""
     enrollment = db.enrollment.selectExpr("id", "student_id", "course_id", "enrollment_date", f"{outcome} AS outcome")
-    return enrollment.join(db.keyed("course", "teacher_id", "level", "start_date"), "course_id", "left")
+    return lookup(enrollment, db.keyed("course", "teacher_id", "level", "start_date"), "course_id", "left")
 
 
 def _publish(

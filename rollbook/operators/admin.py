@@ -112,9 +112,10 @@ def _judge_teacher_deletes(db: Database, requests: DataFrame, deleted_courses: D
         .groupBy("id")
         .agg(*exprs("bool_or(course_deleted_by IS NULL) AS keeps_a_course", "max(course_deleted_by) AS freed_by"))
     )
-    existing = distinct_requests(delete_targets(requests, "teacher")).join(db.teacher, "id", "left_semi")
+    teachers = db.teacher.select("id").join(workload, "id", "left")
+    deletes = lookup(distinct_requests(delete_targets(requests, "teacher")), teachers, "id")
     restricted = "coalesce(keeps_a_course OR request_id < freed_by, false) AS restricted"
-    return pin(lookup(existing, workload, "id", "left").selectExpr("request_id", "id", restricted))
+    return pin(deletes.selectExpr("request_id", "id", restricted))
 
 
 def _judge_requests(requests: DataFrame, verdicts: DataFrame, enrollment: DataFrame) -> DataFrame:

@@ -14,18 +14,18 @@ MOST_PUSHED_IDS = 10_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 # With fewer rows than this per partition, a fixed layout costs more in tasks than it saves.
-_ROWS_WORTH_A_PARTITION = 10_000
+_ROWS_WORTH_A_PARTITION = 50_000
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be hot, to an aggregate with one row per key.
+    """Join `rows`, in which one key may be hot, to a `summary` with few rows per key.
 
     Adaptive execution broadcasts `summary` if it turns out small, and otherwise splits the hot
-    partitions of `rows`. It only splits a join whose sides both come straight from a shuffle,
-    which an aggregate that is already partitioned by the key does not. The `coalesce` merges
-    nothing, but makes Spark forget that partitioning.
+    partitions of `rows`. It does so for any plain join of two tables, but not if one side is
+    already partitioned by the key, as an aggregate is, or if the next step groups by that key.
+    The two `coalesce` calls merge nothing; they only make Spark forget those partitionings.
     """
-    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how)
+    return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how).coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -51,7 +51,7 @@ def repeated_join(rows: DataFrame, key: str, spread_by: str) -> Iterator[Callabl
     partitions = shuffle_partitions(rows.sparkSession)
     hot = hot_keys(rows, key)
     if not hot and rows.count() < partitions * _ROWS_WORTH_A_PARTITION:
-        yield lambda values: lookup(rows, values, key)
+        yield lambda values: rows.join(values, key)
         return
 
     rows, on = salted(rows, key, hot, spread_by)

@@ -53,15 +53,24 @@ def reconcile_staged_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack({table: merge.reconcile(db, extract[table], table) for table in TABLES})
 
 
+def merge_staged_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract's valid teachers in, keeping emails unique."""
+    return _merge(spark, data_dir, "teacher")
+
+
 def merge_staged_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract's valid students in, keeping emails unique."""
-    return maintenance.merge_staged(presets.store_of(spark, data_dir), "student", read_extract(spark, data_dir).student)
+    return _merge(spark, data_dir, "student")
+
+
+def merge_staged_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge in the extract's valid courses whose teacher is in the database."""
+    return _merge(spark, data_dir, "course")
 
 
 def merge_staged_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract's valid enrollments in."""
-    staged = read_extract(spark, data_dir).enrollment
-    return maintenance.merge_staged(presets.store_of(spark, data_dir), "enrollment", staged)
+    """Merge in the extract's valid enrollments whose student and course are in the database."""
+    return _merge(spark, data_dir, "enrollment")
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +79,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = ("enrollment_date IS NULL", "enrollment_date", "row_no")
     numbered = changes.assign_ids(staged.select("row_no", "enrollment_date"), existing, in_order, name="new_id")
     return numbered.select("row_no", "new_id")
+
+
+def _merge(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return maintenance.merge_staged(presets.store_of(spark, data_dir), table, read_extract(spark, data_dir)[table])

@@ -1,7 +1,14 @@
 """The results of the `extracts` queries, stated in DuckDB SQL."""
 
 from rollbook.model import COLUMNS, TABLES
-from rollbook.queries.shared_sql import DATE_ALLOWED, GRADE_ALLOWED, LEVEL_ALLOWED, PERSON_FITS, STATUS_ALLOWED
+from rollbook.queries.shared_sql import (
+    COURSE_IS_VALID,
+    DATE_ALLOWED,
+    GRADE_ALLOWED,
+    LEVEL_ALLOWED,
+    PERSON_FITS,
+    STATUS_ALLOWED,
+)
 
 # Each rule is its table, its name, and the condition under which a staged row breaks it.
 _Rule = tuple[str, str, str]
@@ -103,15 +110,26 @@ def _merged(table: str, accepted: str) -> str:
         UNION ALL SELECT *, 'unchanged' FROM {table} ANTI JOIN changes USING (id)"""
 
 
-MERGE_STAGED_STUDENTS = _merged(
-    "student",
-    f"""
+def _accepted_people(table: str, valid: str) -> str:
+    return f"""
     FROM (
         SELECT * REPLACE (first_name[:50] AS first_name, last_name[:50] AS last_name, email[:100] AS email)
-        FROM staged_student WHERE COLUMNS(*) IS NOT NULL AND {PERSON_FITS} AND {DATE_ALLOWED} {_LATEST_PER_ID}
+        FROM staged_{table} WHERE {valid} AND {PERSON_FITS} {_LATEST_PER_ID}
     ) candidate
-    WHERE NOT EXISTS (FROM student WHERE student.email = candidate.email AND student.id <> candidate.id)
-    QUALIFY row_no = min(row_no) OVER (PARTITION BY email)""",
+    WHERE NOT EXISTS (FROM {table} held WHERE held.email = candidate.email AND held.id <> candidate.id)
+    QUALIFY row_no = min(row_no) OVER (PARTITION BY email)"""
+
+
+MERGE_STAGED_TEACHERS = _merged("teacher", _accepted_people("teacher", "COLUMNS(* EXCLUDE (bio)) IS NOT NULL"))
+
+MERGE_STAGED_STUDENTS = _merged("student", _accepted_people("student", f"COLUMNS(*) IS NOT NULL AND {DATE_ALLOWED}"))
+
+MERGE_STAGED_COURSES = _merged(
+    "course",
+    f"""
+    SELECT * REPLACE (title[:100] AS title) FROM staged_course
+    WHERE id IS NOT NULL AND {COURSE_IS_VALID} AND teacher_id IN (SELECT id FROM teacher)
+    {_LATEST_PER_ID}""",
 )
 
 MERGE_STAGED_ENROLLMENTS = _merged(

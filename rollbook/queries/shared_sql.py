@@ -19,6 +19,9 @@ LEVEL_ALLOWED = "(level IN ('Beginner', 'Intermediate', 'Advanced')) IS NOT FALS
 STATUS_ALLOWED = "(status IN ('active', 'completed', 'dropped')) IS NOT FALSE"
 GRADE_ALLOWED = "(final_grade IN ('A', 'B', 'C', 'D', 'E', 'F')) IS NOT FALSE"
 
+COURSE_IS_VALID = f"""length(rtrim(title, ' ')) <= 100 AND level IS NOT NULL AND {LEVEL_ALLOWED} AND credits > 0
+    AND (start_date <= end_date) IS NOT FALSE AND teacher_id IS NOT NULL"""
+
 # The distinct grade requests with the grade stripped, and whether each is `valid`.
 GRADE_REQUESTS = rf"""
     SELECT *, final_grade IS NOT NULL AND {GRADE_ALLOWED} AND {STATUS_ALLOWED} AS valid

@@ -2,7 +2,7 @@
 
 from rollbook.model import COLUMNS, TABLES
 from rollbook.queries.reporting_sql import TABLE_COUNTS
-from rollbook.queries.shared_sql import DATE_ALLOWED, GRADE_ALLOWED, LEVEL_ALLOWED, PERSON_FITS, STATUS_ALLOWED
+from rollbook.queries.shared_sql import COURSE_IS_VALID, DATE_ALLOWED, GRADE_ALLOWED, PERSON_FITS, STATUS_ALLOWED
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
@@ -17,8 +17,7 @@ _NAMED = "first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL
 _KEEPS_ROW_RULES = {
     "teacher": f"{_NAMED} AND {PERSON_FITS}",
     "student": f"{_NAMED} AND {PERSON_FITS} AND registration_date IS NOT NULL AND {DATE_ALLOWED}",
-    "course": f"""length(rtrim(title, ' ')) <= 100 AND level IS NOT NULL AND {LEVEL_ALLOWED} AND credits > 0
-        AND (start_date <= end_date) IS NOT FALSE AND teacher_id IS NOT NULL""",
+    "course": COURSE_IS_VALID,
     "enrollment": f"""student_id IS NOT NULL AND course_id IS NOT NULL AND enrollment_date IS NOT NULL
         AND status IS NOT NULL AND {STATUS_ALLOWED} AND {GRADE_ALLOWED}""",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only affect speed and housekeeping.
 RECOMMENDED_SETTINGS = {
-    # Split a skewed join even where the next step then has to shuffle again.
+    # In a caller's own SQL too, split a skewed join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop the checkpoint of a DataFrame that is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -7,16 +7,18 @@ field, so one summary row per block is enough to tell whether the next block sta
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs
+from rollbook.model import COLUMNS, require_table
 from rollbook.plans.frames import stack
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import number_rows
+from rollbook.sources.csv_records import IS_HEADER, conform_records
 
 LONGEST_RECORD_BYTES = 16 * 2**20
 
@@ -26,6 +28,20 @@ _BLOCK = [*_FILE, "block"]
 _RECORD = ["record_id", *_FILE, "record_no"]
 
 
+def read_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read files into typed rows of `table`, raising `ValueError` at the first unreadable record.
+
+    Headers are skipped. Fields are those of `columns`, by default all of the table's in their order.
+    """
+    records = read_csv_records(spark, {table: path})
+    header = F.when(F.expr(IS_HEADER), ",".join(columns or COLUMNS[table])).otherwise(F.col("record_text"))
+    rows = pin(conform_records(records.withColumn("record_text", header), table))
+    unreadable = rows.where("reason IS NOT NULL").orderBy("record_id").first()
+    if unreadable is not None:
+        raise ValueError(f"{unreadable.file_name}, line {unreadable.record_no}: {unreadable.reason}")
+    return rows.select(*COLUMNS[table])
+
+
 def read_csv_records(
     spark: SparkSession, paths: Mapping[str, str], longest_record: int = LONGEST_RECORD_BYTES
 ) -> DataFrame:
@@ -35,6 +51,8 @@ def read_csv_records(
     A stray quote would swallow the rest of its file, so lines that would make a record of more
     than `longest_record` bytes are returned as separate records.
     """
+    for table in paths:
+        require_table(table)
     lines = pin(stack({table: _read_lines(spark, path) for table, path in paths.items()}))
     placed = _place_in_records(lines)
     continued = pin(placed.where("inside OR toggles").select(*_RECORD, "line_no", "line"))
@@ -68,7 +86,7 @@ def _place_in_records(lines: DataFrame) -> DataFrame:
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier_lines = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY place {before})"
     return (
-        lookup(lines, _block_starts(lines), _BLOCK)
+        lines.join(_block_starts(lines), _BLOCK)
         .selectExpr("*", "place + line_offset AS line_no")
         .selectExpr(
             "*",

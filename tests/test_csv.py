@@ -12,7 +12,7 @@ import pytest
 from rollbook.jobs import exports, loading
 from rollbook.model import COLUMNS, TABLES
 from rollbook.sources.catalog import open_catalog_database
-from rollbook.sources.csv_files import read_csv_records
+from rollbook.sources.csv_files import read_csv_records, read_csv_table
 from rollbook.sources.csv_records import conform_records, parse_records
 from tests.helpers import by_id, csv_records, database, dicts, frame, tuples, values
 from tests.one_by_one import School, UnreadableRecord, read_record
@@ -156,3 +156,12 @@ def test_a_stray_quote_does_not_gather_the_rest_of_its_file(small_blocks, tmp_pa
     (tmp_path / "a.csv").write_text("\n".join(lines))
     read = read_csv_records(small_blocks, {"teacher": str(tmp_path / "a.csv")}, longest_record=100)
     assert tuples(read.orderBy("record_id"), "record_no", "record_text") == list(enumerate(lines, 1))
+
+
+def test_a_table_is_read_from_a_file_with_the_given_columns_or_not_at_all(spark, tmp_path):
+    path = tmp_path / "courses.csv"
+    path.write_text('any header\n"Knots,\nand more",7\nOptics,x\n')
+    rows = read_csv_table(spark, "course", str(path), ["title", "level"])
+    assert sorted(tuples(rows, "title", "level", "credits")) == [("Knots,\nand more", "7", 3), ("Optics", "x", 3)]
+    with pytest.raises(ValueError, match="courses.csv, line 4: bad_bigint:id"):
+        read_csv_table(spark, "course", str(path), ["title", "id"])

@@ -61,14 +61,16 @@ def test_sliced_groups_give_the_results_of_whole_windows(strained_spark, hot):
     assert sorted(tuples(result)) == sorted(expected)
 
 
-def test_a_lookup_in_an_aggregate_has_its_hot_partition_split(spark):
+def test_a_lookup_between_two_aggregations_on_its_key_has_the_hot_partition_split(spark):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = skewed(session, 200_000)
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), "key").selectExpr("max(id + count)"))
+    totals = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.expr("sum(id + count) AS total"))
+    assert "skew=true" in final_plan(totals.selectExpr("max(total)"))
 
 
 def test_a_repeated_join_spreads_a_hot_key_and_loses_no_row(strained_spark):
