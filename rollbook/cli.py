@@ -8,7 +8,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from rollbook.jobs import exports, loading, maintenance, queues, reporting
 from rollbook.model import TABLES, Database
 from rollbook.models import predictions, recommendations, segments
 from rollbook.operators import generate, reports
-from rollbook.queries import saved_queries
+from rollbook.queries import SavedQuery, saved_queries
 from rollbook.session import build_session
 from rollbook.sources.catalog import run_sql
 from rollbook.sources.csv_files import read_csv_records
@@ -24,6 +24,7 @@ from rollbook.sources.jdbc import Connection, open_jdbc_database
 from rollbook.sources.parquet import read_extract, read_parquet, read_stream
 from rollbook.sources.store import Snapshot, Store
 from rollbook.streaming import counts, grades, ingest, registrations
+from rollbook.streaming.live import LiveTable
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -34,14 +35,24 @@ _STREAM_INPUTS = {
     "registrations": "registration_request",
     "grades": "grade_request",
 }
+_LIVE_TABLES = {
+    table.name: table
+    for stream in (counts, grades, ingest, registrations)
+    for table in vars(stream).values()
+    if isinstance(table, LiveTable)
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("rollbook").setLevel(logging.INFO)
-    return args.run(build_session(args.master, dict(args.conf)), args) or 0
+    try:
+        return args.run(build_session(args.master, dict(args.conf)), args) or 0
+    except ArgumentTypeError as error:
+        parser.error(str(error))
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -168,7 +179,8 @@ def _write_through(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SELECT over the four tables."""
-    _show(run_sql(_database(spark, args), args.statement, _parameters(args)), args)
+    parameters = {name: _sql_value(text) for name, text in args.param}
+    _show(run_sql(_database(spark, args), args.statement, parameters), args)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -177,12 +189,14 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     if args.table is None:
         _describe(snapshot)
     else:
-        _show(snapshot.table(args.table), args)
+        live = _LIVE_TABLES.get(args.table)
+        _show(snapshot.table(args.table) if live is None else live.read(snapshot), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a saved query on a data folder. Pages, reports and analyses also run on a store."""
-    result = saved_queries()[args.name](spark, args.data, **_parameters(args))
+    query = saved_queries()[args.name]
+    result = query(spark, args.data, **_query_arguments(query, args.param))
     if args.output is not None:
         result = reporting.publish_table(Store(spark, args.output), args.name, result)
     _show(result, args)
@@ -220,12 +234,20 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parameters(args: Namespace) -> dict[str, Any]:
-    return {name: _parameter_value(text) for name, text in args.param}
+def _query_arguments(query: SavedQuery, assignments: Sequence[tuple[str, str]]) -> dict[str, Any]:
+    """Convert each value to the type that the query declares. A list is given by repeating its name."""
+    types, arguments = get_type_hints(query), {}
+    for name, text in assignments:
+        if name not in (query.__kwdefaults__ or ()):
+            raise ArgumentTypeError(f"{query.__name__} takes {', '.join(query.__kwdefaults__ or ['no parameters'])}")
+        allowed = get_args(types[name]) or (types[name],)
+        value = int(text) if int in allowed else date.fromisoformat(text) if date in allowed else text
+        arguments[name] = [*arguments.get(name, ()), value] if get_origin(types[name]) is Sequence else value
+    return arguments
 
 
-def _parameter_value(text: str) -> Any:
-    """Read a parameter as JSON, else as a date, else as text."""
+def _sql_value(text: str) -> Any:
+    """Read a SQL parameter as JSON, else as a date, else as text."""
     for read in (json.loads, date.fromisoformat):
         try:
             return read(text)

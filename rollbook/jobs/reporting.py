@@ -21,7 +21,7 @@ DAILY_TOTALS = "course_totals_by_day"
 
 _MOVEMENTS = "course_total_movements"
 _COUNTED = "counted_grade_requests"
-_OPENING_VERSION = "course_totals_opening_version"
+_OPENING = "course_totals_opening_enrollment"
 
 
 @dataclass(frozen=True)
@@ -67,23 +67,20 @@ def refresh_course_counts(store: Store, requests: DataFrame) -> DataFrame:
     not yet counted are worked through. One that comes late for its day may change what later days
     did to its enrollment, so the movements of the enrollments concerned are cancelled and booked anew.
     """
-    snapshot = store.latest()
-    opening_version = snapshot.properties.get(_OPENING_VERSION, snapshot.version)
-    enrollment = store.at(opening_version).table("enrollment")
-
-    if _COUNTED in snapshot.tables:
-        counted = snapshot.table(_COUNTED)
-        new = _countable(requests.join(counted, "request_id", "left_anti"), enrollment)
+    draft = store.latest()
+    if _COUNTED in draft.tables:
+        counted = draft.table(_COUNTED)
+        new = _countable(lookup(requests, counted, "request_id", "left_anti"), draft.table(_OPENING))
         earlier = pin(lookup(counted, new.select("enrollment_id").distinct(), "enrollment_id", "left_semi"))
         cancelled = grades.reversed_movements(grades.daily_movements(earlier))
         movements = cancelled.unionByName(grades.daily_movements(earlier.unionByName(new)))
     else:
-        new = _countable(requests, enrollment)
-        movements = grades.opening_movements(enrollment).unionByName(grades.daily_movements(new))
+        draft = draft.with_copy("enrollment", _OPENING)
+        new = _countable(requests, draft.table(_OPENING))
+        movements = grades.opening_movements(draft.table(_OPENING)).unionByName(grades.daily_movements(new))
 
-    draft = snapshot.write(append={_COUNTED: new, _MOVEMENTS: movements})
-    draft = draft.write({DAILY_TOTALS: grades.totals_by_day(draft.table(_MOVEMENTS))})
-    return draft.commit({_OPENING_VERSION: opening_version}).table(DAILY_TOTALS)
+    draft = draft.write(append={_COUNTED: new, _MOVEMENTS: movements})
+    return draft.write({DAILY_TOTALS: grades.totals_by_day(draft.table(_MOVEMENTS))}).commit().table(DAILY_TOTALS)
 
 
 def _countable(requests: DataFrame, enrollment: DataFrame) -> DataFrame:

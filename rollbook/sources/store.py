@@ -59,7 +59,7 @@ class Store:
         """Return the tables as they were in an earlier version."""
         if version == 0:
             return Snapshot(self, 0)
-        manifest = json.loads(files.read_text(self.spark, self.manifest_path(version)))
+        manifest = self._manifest(version)
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self, version, tables, manifest["properties"])
 
@@ -74,21 +74,30 @@ class Store:
         }
         return Snapshot(self, 0, tables).commit()
 
-    def superseded_folders(self, written_before: datetime) -> list[str]:
-        """List the old data folders that the newest version does not need, for a retention job to remove.
+    def superseded_folders(self, since: datetime) -> list[str]:
+        """List the data folders that no version has needed `since` then, for a retention job to remove.
 
-        `written_before` must lie before the start of every job that is still running.
+        Choose a time before the start of every job and query that is still running.
         """
-        needed = {folder for entry in self.latest().tables.values() for folder in entry.folders}
+        needed = set()
+        for version in range(self._newest_version(), 0, -1):
+            manifest = self._manifest(version)
+            needed.update(folder for entry in manifest["tables"].values() for folder in entry["folders"])
+            if datetime.fromisoformat(manifest["published_at"]) < since.astimezone(UTC):
+                break
         written = files.matching(self.spark, f"{self.root}/data/*/*")
-        return sorted(folder for folder in set(written) - needed if folder < self.run_prefix(written_before))
+        return sorted(folder for folder in set(written) - needed if folder < self.run_prefix(since))
 
     def run_prefix(self, moment: datetime) -> str:
+        """Return how the paths of the data folders written at `moment` begin. They sort by time."""
         return f"{self.root}/data/{moment.astimezone(UTC):%Y%m%dT%H%M%S}"
 
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:08d}.json"
 
+    def _manifest(self, version: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self.manifest_path(version)))
+
     def _newest_version(self) -> int:
         """Search by doubling and halving: versions have no gaps, and a stream leaves very many."""
         present, absent = 0, 1
@@ -107,8 +116,8 @@ class Store:
 class Snapshot:
     """One unchanging version of a store: its tables, and small facts such as id counters.
 
-    `emptied`, `with_folders` and `write` derive a draft. A draft can be read and checked like any
-    snapshot, but nobody else sees it until `commit` makes it the next version.
+    Methods such as `write` derive a draft. A draft can be read and checked like any snapshot, but
+    nobody else sees it until `commit` makes it the next version.
     """
 
     store: Store
@@ -134,6 +143,10 @@ class Snapshot:
         """Return a draft without any table or property."""
         return Snapshot(self.store, self.version)
 
+    def with_copy(self, name: str, copy_name: str) -> Snapshot:
+        """Return a draft in which a second name keeps a table's present rows. No data is copied."""
+        return self._with_tables({copy_name: self.tables[name]})
+
     def with_folders(self, name: str, which: slice) -> Snapshot:
         """Return a draft in which one table consists of only some of its folders."""
         entry = self.tables[name]
@@ -177,15 +190,21 @@ class Snapshot:
         draft, added = self, properties or {}
         while True:
             published = Snapshot(self.store, draft.version + 1, draft.tables, {**draft.properties, **added})
-            tables = {name: asdict(entry) for name, entry in published.tables.items()}
-            manifest = json.dumps({"tables": tables, "properties": published.properties}, indent=1)
             try:
-                files.create_text(self.store.spark, self.store.manifest_path(published.version), manifest)
+                files.create_text(self.store.spark, self.store.manifest_path(published.version), published._as_json())
             except FileExistsError:
                 draft = draft._moved_onto(self.store.latest())
             else:
                 return published
 
+    def _as_json(self) -> str:
+        manifest = {
+            "published_at": datetime.now(UTC).isoformat(),
+            "tables": {name: asdict(entry) for name, entry in self.tables.items()},
+            "properties": self.properties,
+        }
+        return json.dumps(manifest, indent=1)
+
     def _moved_onto(self, newer: Snapshot) -> Snapshot:
         """Repeat this draft's changes on a newer version. The rules tie the four tables into one."""
         base = self.store.at(self.version)
@@ -204,6 +223,6 @@ class Snapshot:
 
 
 def open_database(spark: SparkSession, location: str) -> Database:
-    """Open the newest version of a store or, if `location` is none, the four tables of a data folder."""
+    """Open the newest version of a store or, if `location` is no store, the four tables of a data folder."""
     snapshot = Store(spark, location).latest()
     return snapshot.database() if snapshot.version else read_database(spark, location)

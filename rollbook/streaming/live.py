@@ -66,8 +66,11 @@ def keep_current(
         with scratch_tables(store.spark) as spill:
             rows = spill(batch)
             snapshot = store.latest()
-            if batch_id >= snapshot.properties.get(progress, 0):
-                _append(snapshot, route(rows), _folders_to_fold(batch_id + 1)).commit({progress: batch_id + 1})
+            published = snapshot.properties.get(progress, 0)
+            if batch_id == published:
+                _append(snapshot, route(rows), _folders_to_fold(published + 1)).commit({progress: published + 1})
+            elif batch_id != published - 1:
+                raise RuntimeError(f"The stream {name} is at batch {batch_id}, but {store.root} holds {published}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from rollbook import Store
 from rollbook.cli import main
 from rollbook.model import TABLES
-from tests.helpers import by_id, values
+from tests.helpers import by_id, tuples, values
 
 
 def run(*words) -> int:
@@ -39,10 +41,17 @@ def test_the_daily_jobs_publish_one_version_each(spark, small_dir, tmp_path, cap
     assert not outcomes.where("outcome = 'enrolled' AND stored_date = '2025-02-03'").isEmpty()
 
 
-def test_a_saved_query_takes_parameters_reads_a_store_and_publishes_its_result(spark, awkward_store, tmp_path):
-    run("query", "status_by_teacher", "--data", awkward_store.root, "--param", "teacher_id=2", "--output", tmp_path)
-    result = Store(spark, tmp_path).latest().table("status_by_teacher")
-    assert set(values(result, "teacher_id")) == {2}
+def test_a_saved_query_reads_a_store_with_typed_parameters_and_publishes_its_result(spark, awkward_store, tmp_path):
+    def result(name, *parameters):
+        run("query", name, "--data", awkward_store.root, "--output", tmp_path, *(f"--param={p}" for p in parameters))
+        return Store(spark, tmp_path).latest().table(name)
+
+    courses = result("course_overview", "teacher_id=5", "levels=Advanced", "levels=beginner", "start_from=2024-02-01")
+    assert set(tuples(courses, "teacher_name", "level")) == {("Tavik Orlund", "Advanced"), ("Tavik Orlund", "beginner")}
+    assert min(values(courses, "start_date")) >= date(2024, 2, 1)
+    assert 23 in values(result("students_for_grading", "term=23"), "id")
+    with pytest.raises(SystemExit):
+        result("course_roster", "course=1")
 
 
 def test_the_exit_status_of_an_audit_is_its_verdict(spark, small_dir, empty_dir, tmp_path):

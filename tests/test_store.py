@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+import time
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -57,12 +58,13 @@ def test_a_job_that_was_overtaken_on_its_tables_publishes_nothing(spark, store,
     assert store.latest() == winner
 
 
-def test_only_old_folders_that_no_table_needs_are_superseded(spark, store):
-    first = store.latest().write({"a": spark.range(1), "b": spark.range(1)}).commit()
-    first.write({"a": spark.range(2)}).commit()
-    now, hour = datetime.now(UTC), timedelta(hours=1)
-    assert store.superseded_folders(now + hour) == first.tables["a"].folders
-    assert store.superseded_folders(now - hour) == []
+def test_a_folder_is_superseded_only_from_the_time_it_was_replaced(spark, store):
+    first = store.latest().write({"a": spark.range(1), "b": spark.range(1)}).with_copy("b", "kept").commit()
+    time.sleep(1)
+    while_in_use = datetime.now(UTC)
+    first.write({"a": spark.range(2), "b": spark.range(2)}).commit()
+    assert store.superseded_folders(while_in_use) == []
+    assert store.superseded_folders(datetime.now(UTC)) == first.tables["a"].folders
 
 
 def test_only_an_empty_store_adopts_a_data_folder(store, awkward, awkward_dir):

@@ -101,3 +101,15 @@ def test_a_stream_that_has_had_no_input_reads_as_empty(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     ingest.stream_csv_ingest(read_stream(spark, "csv_record", str(tmp_path / "inbox")), store).awaitTermination()
     assert ingest.INGESTED.read(store.latest()).select("id", "record_id").isEmpty()
+
+
+def test_a_stream_refuses_to_continue_in_a_store_that_has_lost_its_earlier_batches(spark, store, tmp_path):
+    def deliver_and_catch_up(file_name):
+        pq.write_table(arrow_table("csv_record", []), tmp_path / "inbox" / file_name)
+        ingest.stream_csv_ingest(read_stream(spark, "csv_record", str(tmp_path / "inbox")), store).awaitTermination()
+
+    (tmp_path / "inbox").mkdir()
+    deliver_and_catch_up("first.parquet")
+    store.latest().emptied().commit()
+    with pytest.raises(StreamingQueryException, match="is at batch 1"):
+        deliver_and_catch_up("second.parquet")
