@@ -151,7 +151,7 @@ def _learn(spark: SparkSession, args: Namespace) -> None:
         "dropout": lambda: predictions.predict_dropout(db, cutoff, output),
         "grade": lambda: predictions.predict_final_grade(db, cutoff, output),
         "course-size": lambda: predictions.forecast_course_enrollments(db, cutoff, args.today, output),
-        "suggestions": lambda: recommendations.recommend_courses(db, output),
+        "suggestions": lambda: recommendations.recommend_courses(db, output, hold_out=not args.use_all),
         "segments": lambda: segments.segment_students(db, output),
     }
     _show(models[args.model](), args)
@@ -340,6 +340,7 @@ def _add_reading_commands(command: Callable[..., ArgumentParser]) -> None:
     learn = command("learn", _learn, "--store", "--output", "--today")
     learn.add_argument("model", choices=("dropout", "grade", "course-size", "suggestions", "segments"))
     learn.add_argument("--cutoff", type=date.fromisoformat, help="the first day to predict; by default today")
+    learn.add_argument("--use-all", action="store_true", help="hold no course out of the suggestions' training data")
 
     command("sql", _sql, "--store", "--param").add_argument("statement")
     command("inspect", _inspect, "--store").add_argument("table", nargs="?")

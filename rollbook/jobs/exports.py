@@ -58,6 +58,7 @@ def inspect_dataset(db: Database) -> DataFrame:
         .groupBy("table_name")
         .agg(*exprs("count(DISTINCT row_no) AS bad_rows", "bool_or(rule = 'primary_key') AS bad_ids"))
     )
+    # At most one row per table.
     return sizes.join(F.broadcast(faults), "table_name", "left").selectExpr(
         "table_name",
         "row_count",

@@ -32,7 +32,7 @@ def bulk_load_database(records: DataFrame, store: Store, database_name: str | No
 
     Stores the four tables, `load_report` with the verdict and reason for each file, and
     `table_totals` with each table's counted rows and next id. If `database_name` is given, that
-    catalog database is recreated over the new tables. Returns the report joined with the totals.
+    catalog database is recreated over the new tables. Returns the report with the four totals.
     """
     load = load_whole_files(records)
     draft = store.latest().emptied().write({**load.database.tables(), "load_report": load.verdicts})

@@ -8,20 +8,19 @@ stored with the predictions as the property `<model name>_quality`.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.measures import POINTS, grade_points
 from rollbook.model import Database
-from rollbook.models.quality import area_under_curve, error_against_constant
+from rollbook.models.quality import Quality, area_under_curve, error_against_constant
 from rollbook.models.track_record import Signal, TrackRecordModel
 from rollbook.operators.reports import count_per_course
-from rollbook.plans.joins import lookup
-from rollbook.plans.lineage import pin
-from rollbook.sources.store import Snapshot, Store
+from rollbook.plans.lineage import scratch_tables
+from rollbook.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -63,26 +62,27 @@ COURSE_SIZE_MODEL = TrackRecordModel(
 
 def predict_dropout(db: Database, cutoff: date, store: Store) -> DataFrame:
     """Return the `risk` of being dropped for each enrollment dated `cutoff` or later."""
-    examples = _enrollment_examples(db, "IF(status = 'dropped', 1, 0)")
-    stored = DROPOUT_MODEL.train(examples.where(F.col("enrollment_date") < cutoff), store.latest())
-    scored = DROPOUT_MODEL.predict(examples.where(F.col("enrollment_date") >= cutoff), store.at(stored.version))
-    risks = scored.selectExpr("id AS enrollment_id", "outcome = 1 AS dropped", "round(prediction, 6) AS risk")
-    return _publish(stored, DROPOUT_MODEL, risks, lambda rows: area_under_curve(rows, "dropped", "risk"))
+    return _train_and_score(
+        DROPOUT_MODEL,
+        store,
+        examples=_enrollment_examples(db, "IF(status = 'dropped', 1, 0)"),
+        is_earlier=F.col("enrollment_date") < cutoff,
+        shown=("id AS enrollment_id", "outcome = 1 AS dropped", "round(prediction, 6) AS risk"),
+        measure=lambda rows, _: area_under_curve(rows, "dropped", "risk"),
+    )
 
 
 def predict_final_grade(db: Database, cutoff: date, store: Store) -> DataFrame:
     """Return the expected grade points of each enrollment dated `cutoff` or later, graded or not."""
-    examples = _enrollment_examples(db, grade_points())
-    earlier = examples.where("outcome IS NOT NULL").where(F.col("enrollment_date") < cutoff)
-    stored = GRADE_MODEL.train(earlier, store.latest())
-    scored = GRADE_MODEL.predict(examples.where(F.col("enrollment_date") >= cutoff), store.at(stored.version))
     on_scale = f"least(greatest(round(prediction, 6), {min(POINTS.values())}), {max(POINTS.values())})"
-    grades = scored.selectExpr("id AS enrollment_id", "outcome AS actual_points", f"{on_scale} AS predicted_points")
-
-    def measure(rows: DataFrame) -> dict[str, float | None]:
-        return error_against_constant(rows, "actual_points", "predicted_points", GRADE_MODEL.training_mean(stored))
-
-    return _publish(stored, GRADE_MODEL, grades, measure)
+    return _train_and_score(
+        GRADE_MODEL,
+        store,
+        examples=_enrollment_examples(db, grade_points()),
+        is_earlier=F.col("enrollment_date") < cutoff,
+        shown=("id AS enrollment_id", "outcome AS actual_points", f"{on_scale} AS predicted_points"),
+        measure=lambda rows, mean: error_against_constant(rows, "actual_points", "predicted_points", mean),
+    )
 
 
 def forecast_course_enrollments(db: Database, cutoff: date, today: date, store: Store) -> DataFrame:
@@ -91,41 +91,50 @@ def forecast_course_enrollments(db: Database, cutoff: date, today: date, store:
     Sizes span orders of magnitude, so the model works on ln(1 + size). It is measured on the courses
     that have started by `today`, since the others are still filling up.
     """
-    examples = (
-        db.keyed("course", "id", "title", "level", "teacher_id", "start_date")
-        .join(count_per_course(db.enrollment, "size"), "course_id", "left")
-        .fillna({"size": 0})
-        .selectExpr("*", "log1p(size) AS outcome")
-    )
-    examples = pin(examples)
-    stored = COURSE_SIZE_MODEL.train(examples.where(F.col("start_date") < cutoff), store.latest())
-    scored = COURSE_SIZE_MODEL.predict(examples.where(F.col("start_date") >= cutoff), store.at(stored.version))
-    forecasts = scored.selectExpr(
-        "course_id", "size AS actual_enrollments", "round(greatest(expm1(prediction), 0), 4) AS predicted_enrollments"
-    )
+    courses = db.keyed("course", "id", "title", "level", "teacher_id", "start_date")
+    sized = courses.join(count_per_course(db.enrollment, "size"), "course_id", "left").fillna({"size": 0})
+    predicted_size = "round(greatest(expm1(prediction), 0), 4)"
 
-    def measure(rows: DataFrame) -> dict[str, float | None]:
-        started = rows.join(examples.where(F.col("start_date") <= today), "course_id", "left_semi")
-        mean = COURSE_SIZE_MODEL.training_mean(stored)
+    def measure(rows: DataFrame, mean: float) -> Quality:
+        started = rows.join(courses.where(F.col("start_date") <= today), "course_id", "left_semi")
         return error_against_constant(started, "log1p(actual_enrollments)", "log1p(predicted_enrollments)", mean)
 
-    return _publish(stored, COURSE_SIZE_MODEL, forecasts, measure)
+    return _train_and_score(
+        COURSE_SIZE_MODEL,
+        store,
+        examples=sized.selectExpr("*", "log1p(size) AS outcome"),
+        is_earlier=F.col("start_date") < cutoff,
+        shown=("course_id", "size AS actual_enrollments", f"{predicted_size} AS predicted_enrollments"),
+        measure=measure,
+    )
 
 
 def _enrollment_examples(db: Database, outcome: str) -> DataFrame:
     """Return what is known on the day of enrolling, and the SQL expression `outcome`."""
     enrollment = db.enrollment.selectExpr("id", "student_id", "course_id", "enrollment_date", f"{outcome} AS outcome")
-    return lookup(enrollment, db.keyed("course", "teacher_id", "level", "start_date"), "course_id", "left")
+    return enrollment.join(db.keyed("course", "teacher_id", "level", "start_date"), "course_id", "left")
 
 
-def _publish(
-    stored: Snapshot,
+def _train_and_score(
     model: TrackRecordModel,
-    predictions: DataFrame,
-    measure: Callable[[DataFrame], dict[str, float | None]],
+    store: Store,
+    *,
+    examples: DataFrame,
+    is_earlier: Column,
+    shown: Sequence[str],
+    measure: Callable[[DataFrame, float], Quality],
 ) -> DataFrame:
+    """Train on the earlier examples, then publish the `shown` columns of the later ones.
+
+    `measure` gets those rows and the mean training outcome. The examples are read once per signal,
+    so they are joined once and kept as a table meanwhile.
+    """
     name = f"{model.name}_predictions"
-    draft = stored.write({name: predictions})
-    quality = measure(draft.table(name))
+    with scratch_tables(store.spark) as spill:
+        examples = spill(examples)
+        trained = model.train(examples.where(is_earlier).where("outcome IS NOT NULL"), store.latest())
+        stored = store.at(trained.version)
+        draft = stored.write({name: model.predict(examples.where(~is_earlier), stored).selectExpr(*shown)})
+    quality = measure(draft.table(name), model.training_mean(stored))
     logger.info("Held-out quality of the %s model: %s", model.name, quality)
     return draft.commit({f"{model.name}_quality": quality}).table(name)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.sql import exprs
 
+Quality = dict[str, float | None]
+
 _CHANCE_STEPS = 10_000
 
 
-def area_under_curve(rows: DataFrame, happened: str, chance: str) -> dict[str, float | None]:
+def area_under_curve(rows: DataFrame, happened: str, chance: str) -> Quality:
     """Return how often a row where the event `happened` got a higher `chance` than one where it did not.
 
     Ties count half. Chances are compared to four decimals, which bounds the collected histogram.
@@ -27,7 +29,7 @@ def area_under_curve(rows: DataFrame, happened: str, chance: str) -> dict[str, f
     return {"rows": positives + negatives, "auc": ordered_pairs / pairs if pairs else None}
 
 
-def error_against_constant(rows: DataFrame, actual: str, predicted: str, constant: float) -> dict[str, float | None]:
+def error_against_constant(rows: DataFrame, actual: str, predicted: str, constant: float) -> Quality:
     """Return the root mean squared error of `predicted`, and that of always predicting `constant`."""
     errors = rows.selectExpr(
         f"count({actual}) AS rows",

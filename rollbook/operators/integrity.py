@@ -92,6 +92,7 @@ def audit_summary(extract: Database, violations: DataFrame) -> DataFrame:
     found = violations.groupBy("table_name", "rule").agg(
         *exprs("count(*) AS violations", "min(row_no) AS first_row_no")
     )
+    # At most one row per rule, however large the extract.
     summary = checked.join(F.broadcast(found), ["table_name", "rule"], "left")
     return summary.selectExpr("table_name", "rule", "rows_checked", *zero_if_missing("violations"), "first_row_no")
 

@@ -14,6 +14,7 @@ from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.operators.listings import COURSE_HEADING, resolve_teacher, with_teacher_name
 from rollbook.plans.joins import narrow
+from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows
 
 _LARGEST_FIRST = ("-total_enrollments", "id")
@@ -79,7 +80,7 @@ def course_overview_for_teacher(
     if teacher is None:
         statistics = _course_statistics(db, show).limit(0)
     else:
-        statistics = _course_statistics(db, replace(show, teacher_id=teacher["id"]))
+        statistics = pin(_course_statistics(db, replace(show, teacher_id=teacher["id"])))
     chart = first_rows(statistics, _LARGEST_FIRST, chart_size, "chart_rank").select("id", "chart_rank")
     return _by_start_date(statistics.join(F.broadcast(chart), "id", "left"))
 

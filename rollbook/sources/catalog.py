@@ -15,7 +15,8 @@ from rollbook.sources.store import Snapshot
 def register_tables(snapshot: Snapshot, database_name: str) -> Database:
     """Create the catalog database if it is missing, and recreate its tables over one stored version.
 
-    The tables are external, so dropping them again leaves the store's files alone.
+    Existing tables of the same names are dropped. The new ones are external, so dropping them in
+    turn leaves the store's files alone.
     """
     if not re.fullmatch(r"\w+", database_name, re.ASCII):
         raise ValueError(f"Not a plain database name: {database_name!r}")
