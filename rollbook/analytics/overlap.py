@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import set_fingerprint
 from rollbook.model import Database
+from rollbook.plans.frames import union_all
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows_per_group
@@ -36,7 +37,7 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     memberships = pin(memberships)
     heavy_students = pin(memberships.groupBy("student_id").count().where(f"count > {most_listed:d}"))
     if heavy_students.isEmpty():
-        shared = _count_shared(memberships)
+        shared = _both_ways(_count_shared(memberships))
     else:
         ordinary = _count_shared(lookup(memberships, heavy_students, "student_id", "left_anti"))
         shared = _add_heavy_students(ordinary, lookup(memberships, heavy_students, "student_id", "left_semi"), limit)
@@ -50,38 +51,52 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
 
 
 def _count_shared(memberships: DataFrame) -> DataFrame:
-    """Count over students with short lists. Each pair is counted in one direction and then mirrored."""
+    """Count the students, all with short lists, that a `low` and a `high` course id share."""
     lists = memberships.groupBy("student_id").agg(F.expr("sort_array(collect_list(course_id)) AS courses"))
     pairs = lists.selectExpr("courses", "posexplode(courses) AS (index, high)").selectExpr(
         "high", "explode(slice(courses, 1, index)) AS low"
     )
-    counted = pairs.groupBy("low", "high").agg(F.expr("count(*) AS shared_students"))
-    return counted.selectExpr("stack(2, low, high, high, low) AS (course_id, other_course_id)", "shared_students")
+    return pairs.groupBy("low", "high").agg(F.expr("count(*) AS shared_students"))
 
 
 def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> DataFrame:
     """Complete the counts of every pair that can be among a course's first `limit`.
 
-    Courses with the same heavy students are of one `kind`, and heavy students are counted between
-    kinds instead of courses. A pair without ordinary students can only rank if it ranks by heavy
-    students alone, and within a kind the lowest ids win, so few such pairs need to be formed.
+    Courses with the same heavy students are of one `kind`, named after the lowest of them, and heavy
+    students are counted between kinds instead of courses. A pair without ordinary students can only
+    rank if it ranks by heavy students alone, and within a kind the lowest ids win, so few such pairs
+    need to be formed.
     """
-    kinds = pin(heavy.groupBy("course_id").agg(F.expr(f"{set_fingerprint('student_id')} AS kind")))
-    other_kinds = kinds.selectExpr("course_id AS other_course_id", "kind AS other_kind")
-    between_kinds = pin(_count_between_kinds(heavy.join(kinds, "course_id").select("student_id", "kind").distinct()))
-
-    with_ordinary = (
-        ordinary.join(kinds, "course_id", "left")
-        .join(other_kinds, "other_course_id", "left")
-        .join(between_kinds.withColumnRenamed("shared_students", "heavy"), ["kind", "other_kind"], "left")
-        .selectExpr("course_id", "other_course_id", "shared_students + coalesce(heavy, 0) AS shared_students")
+    audiences = heavy.groupBy("course_id").agg(F.expr(f"{set_fingerprint('student_id')} AS audience"))
+    kinds = pin(lookup(audiences, audiences.groupBy("audience").agg(F.expr("min(course_id) AS kind")), "audience"))
+    kinds, other_kinds = kinds.drop("audience"), kinds.selectExpr("course_id AS other_course_id", "kind AS other_kind")
+    between_kinds = _count_between_kinds(heavy.join(kinds.where("course_id = kind"), "course_id"))
+
+    kind_pairs = (
+        ordinary.join(kinds.selectExpr("course_id AS low", "kind"), "low")
+        .join(kinds.selectExpr("course_id AS high", "kind AS other_kind"), "high")
+        .selectExpr(
+            "low AS course_id",
+            "high AS other_course_id",
+            "shared_students AS ordinary",
+            "least(kind, other_kind) AS low",
+            "greatest(kind, other_kind) AS high",
+        )
     )
+    needed = between_kinds.join(kind_pairs.select("low", "high").distinct(), ["low", "high"])
+    with_both = lookup(kind_pairs, needed, ["low", "high"]).selectExpr(
+        "course_id AS low", "other_course_id AS high", "ordinary + shared_students AS shared_students"
+    )
+
     # One more than the limit, because a course may find itself among its kind's partners.
-    lowest_ids = first_rows_per_group(other_kinds, "other_kind", ["other_course_id"], limit + 1, "place")
-    candidates = lookup(between_kinds, lowest_ids, "other_kind")
-    partners = first_rows_per_group(candidates, "kind", _MOST_SHARED_FIRST, limit + 1)
-    heavy_alone = lookup(kinds, partners, "kind").where("course_id <> other_course_id").select(*with_ordinary.columns)
-    pairs = with_ordinary.union(heavy_alone).groupBy("course_id", "other_course_id")
+    keep = limit + 1
+    mirrored = _both_ways(between_kinds).toDF("kind", "other_kind", "shared_students")
+    closest_kinds = first_rows_per_group(mirrored, "kind", ["-shared_students", "other_kind"], keep, "kind_place")
+    lowest_ids = first_rows_per_group(other_kinds, "other_kind", ["other_course_id"], keep, "id_place")
+    partners = first_rows_per_group(lookup(closest_kinds, lowest_ids, "other_kind"), "kind", _MOST_SHARED_FIRST, keep)
+    heavy_alone = lookup(kinds, partners, "kind").where("course_id <> other_course_id")
+
+    pairs = union_all([_both_ways(ordinary.union(with_both)), heavy_alone]).groupBy("course_id", "other_course_id")
     return pairs.agg(F.expr("max(shared_students) AS shared_students"))
 
 
@@ -89,9 +104,15 @@ def _count_between_kinds(takers: DataFrame) -> DataFrame:
     """Count the students who take both of two kinds. A student with many kinds is dealt to many tasks."""
     per_student = takers.groupBy("student_id").agg(F.expr(f"ceil(count(*) / {MOST_LISTED_COURSES}) AS tiles"))
     tiled = pin(lookup(takers, per_student, "student_id"))
-    dealt = tiled.selectExpr("student_id", "pmod(xxhash64(kind), tiles) AS tile", "kind")
-    copied = tiled.selectExpr("student_id", "explode(sequence(0L, tiles - 1)) AS tile", "kind AS other_kind")
+    dealt = tiled.selectExpr("student_id", "pmod(xxhash64(kind), tiles) AS tile", "kind AS low")
+    copied = tiled.selectExpr("student_id", "explode(sequence(0L, tiles - 1)) AS tile", "kind AS high")
     tile = ["student_id", "tile"]
     # A fixed number of partitions: the input is small, so Spark would otherwise merge them.
     pairs = copied.repartition(shuffle_partitions(takers.sparkSession), *tile).join(dealt, tile)
-    return pairs.groupBy("kind", "other_kind").agg(F.expr("count(*) AS shared_students"))
+    return pairs.where("low <= high").groupBy("low", "high").agg(F.expr("count(*) AS shared_students"))
+
+
+def _both_ways(counted: DataFrame) -> DataFrame:
+    """List a pair that was counted once, as `low` and `high`, from each of its two sides."""
+    sides = counted.selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS course_id")
+    return sides.selectExpr("course_id", "IF(course_id = low, high, low) AS other_course_id", "shared_students")

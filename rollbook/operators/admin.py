@@ -12,7 +12,7 @@ from rollbook.functions.sql import exprs, first_match, one_of
 from rollbook.model import COLUMNS, TABLES, Database, as_table
 from rollbook.operators.changes import Change, distinct_requests, new_enrollments, number_accepted
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import number_rows
 
@@ -67,9 +67,10 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
     deleted = {table: _first_deletes(delete_targets(requests, table), db, table) for table in ("student", "course")}
     teacher_deletes = _judge_teacher_deletes(db, requests, deleted["course"])
     deleted["teacher"] = _first_deletes(teacher_deletes.where("NOT restricted"), db, "teacher")
+    gone = {table: broadcast_if_small(rows) for table, rows in deleted.items()}
 
     def with_deletes(rows: DataFrame) -> DataFrame:
-        return rows.join(deleted["student"], "student_id", "left").join(deleted["course"], "course_id", "left")
+        return rows.join(gone["student"], "student_id", "left").join(gone["course"], "course_id", "left")
 
     possible = (
         distinct_requests(requests.where("kind = 'enroll'").select("request_id", "student_id", "course_id"))
@@ -87,7 +88,7 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
     remaining = {"enrollment": as_table(enrollment.where(f"{_REMOVED_BY} IS NULL"), "enrollment")}
     for table, rows in deleted.items():
         verdicts.append(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict"))
-        remaining[table] = db[table].join(rows.selectExpr(f"{table}_id AS id"), "id", "left_anti")
+        remaining[table] = db[table].join(gone[table].selectExpr(f"{table}_id AS id"), "id", "left_anti")
 
     judged = pin(_judge_requests(requests, union_all(verdicts), enrollment))
     return Change(
@@ -101,7 +102,7 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
 def _first_deletes(targets: DataFrame, db: Database, table: str) -> DataFrame:
     """Return `<table>_id` and `<table>_deleted_by`, the earliest request, for the targets that exist."""
     earliest = targets.groupBy(F.expr(f"id AS {table}_id")).agg(F.expr(f"min(request_id) AS {table}_deleted_by"))
-    return pin(earliest.join(db.keyed(table), f"{table}_id", "left_semi"))
+    return pin(earliest.join(db.keyed(table), f"{table}_id"))
 
 
 def _judge_teacher_deletes(db: Database, requests: DataFrame, deleted_courses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rollbook.functions.sql import first_match
 from rollbook.model import Database, as_table
 from rollbook.operators.changes import Change
 from rollbook.plans.frames import stack
+from rollbook.plans.joins import broadcast_if_small
 from rollbook.plans.lineage import pin
 
 
@@ -52,7 +53,7 @@ def _find(targets: DataFrame, table: DataFrame) -> DataFrame:
 
 def _delete_with_enrollments(db: Database, parent: str, targets: DataFrame) -> Change:
     found = pin(_find(targets, db[parent]))
-    doomed = found.where("present").selectExpr("id", "true AS deleted")
+    doomed = broadcast_if_small(found.where("present").selectExpr("id", "true AS deleted"))
     unknown = found.where("present IS NULL")
     marked = {
         parent: db[parent].join(doomed, "id", "left"),

@@ -19,7 +19,7 @@ from rollbook.model import COLUMNS, Database, as_table
 from rollbook.operators.integrity import with_missing_parent
 from rollbook.plans.claims import losing_claimants
 from rollbook.plans.frames import map_concurrently, union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.rules import unique_keys_of
 from rollbook.sources.csv_records import IS_HEADER, RECORD_COLUMNS, screen_records
@@ -122,7 +122,8 @@ def _judge_files(records: DataFrame, table: str, parents: Database) -> tuple[Dat
             "record_no",
         )
     )
-    return rows.join(verdicts.where("loaded"), "file_name", "left_semi"), verdicts
+    refused = broadcast_if_small(verdicts.where("NOT loaded").select("file_name"))
+    return rows.join(refused, "file_name", "left_anti"), verdicts
 
 
 def _list_files(records: DataFrame, table: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rollbook.functions.sql import exprs, first_match
 from rollbook.model import COLUMNS, Database, as_table
 from rollbook.operators.changes import Change
 from rollbook.operators.integrity import with_missing_parent
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.rules import cut_to_limits, first_broken_rule
 
@@ -46,10 +46,11 @@ def merge_staged(db: Database, staged: DataFrame, table: str) -> Change:
         accepted = claims.where("reason IS NULL")
 
     changes = pin(_compare(accepted, db, table).where("state <> 'same'"))
+    outcomes = broadcast_if_small(changes.selectExpr("id", "IF(state = 'new', 'inserted', 'updated') AS outcome"))
     return Change(
-        outcomes=changes.selectExpr("id", "IF(state = 'new', 'inserted', 'updated') AS outcome"),
+        outcomes=outcomes,
         refused=refused,
-        rewritten={table: db[table].join(changes, "id", "left_anti").unionByName(as_table(changes, table))},
+        rewritten={table: db[table].join(outcomes, "id", "left_anti").unionByName(as_table(changes, table))},
     )
 
 

@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.sql import one_of_ids
 from rollbook.plans.skew import hot_keys, salted, shuffle_partitions
 
+MOST_BROADCAST_ROWS = 1_000_000
 MOST_PUSHED_IDS = 10_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -28,6 +30,16 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.coalesce(_ANY_NUMBER_OF_PARTITIONS), on, how).coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow rows that come from a pinned result, and mark them for broadcast if they are few.
+
+    Spark takes a pinned result to be as large as the tables that it came from. It would find out
+    better only after shuffling the other side of the join, which may be the largest table.
+    """
+    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows if switched_off or rows.count() > MOST_BROADCAST_ROWS else F.broadcast(rows)
+
+
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Prepare a large table for a join with `wanted` on the id column `key`.
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs
 from rollbook.model import COLUMNS, require_table
-from rollbook.plans.frames import stack
-from rollbook.plans.joins import lookup
+from rollbook.plans.frames import stack, union_all
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import number_rows
 from rollbook.sources.csv_records import IS_HEADER, conform_records
@@ -25,7 +25,7 @@ LONGEST_RECORD_BYTES = 16 * 2**20
 _IDS_PER_FILE = 2**38
 _FILE = ["table_name", "file_name"]
 _BLOCK = [*_FILE, "block"]
-_RECORD = ["record_id", *_FILE, "record_no"]
+_NUMBERED_FILE = [*_FILE, "file_no"]
 
 
 def read_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -54,20 +54,19 @@ def read_csv_records(
     for table in paths:
         require_table(table)
     lines = pin(stack({table: _read_lines(spark, path) for table, path in paths.items()}))
-    placed = _place_in_records(lines)
-    continued = pin(placed.where("inside OR toggles").select(*_RECORD, "line_no", "line"))
-    sizes = continued.groupBy("record_id").agg(F.expr(f"sum(octet_length(line) + 1) > {longest_record:d} AS runaway"))
-    continued = lookup(continued, sizes, "record_id")
-
-    whole = placed.where("NOT (inside OR toggles)").select(*_RECORD, "line")
-    joined = (
-        continued.where("NOT runaway")
-        .groupBy(*_RECORD)
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"))
+    blocks = broadcast_if_small(pin(_block_starts(lines)))
+    lines = lines.join(blocks, _BLOCK).selectExpr("*", "place + line_offset AS line_no")
+    placed = pin(_place_in_records(lines.where("has_line_breaks")))
+    single = union_all([lines.where("NOT has_line_breaks"), placed.where("NOT continued")])
+    records = single.selectExpr(*_NUMBERED_FILE, "line_no AS record_no", "line").union(
+        _join_lines(placed.where("continued"), longest_record)
+    )
+    return records.selectExpr(
+        f"file_no * {_IDS_PER_FILE} + record_no AS record_id",
+        *_FILE,
+        "record_no",
+        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text",
     )
-    apart = continued.where("runaway").selectExpr("record_id + line_no - record_no", *_FILE, "line_no", "line")
-    without_line_end = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text"
-    return whole.union(joined).union(apart).selectExpr(*_RECORD, without_line_end)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -82,37 +81,48 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Add `line_no`, whether the line starts `inside` a quoted field, and the record it belongs to."""
+    """Add each line's `record_no`, and whether that record is `continued` over several lines."""
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_lines = f"OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY place {before})"
-    return (
-        lines.join(_block_starts(lines), _BLOCK)
-        .selectExpr("*", "place + line_offset AS line_no")
-        .selectExpr(
-            "*",
-            f"(toggles_before + count_if(toggles) {earlier_lines}) % 2 = 1 AS inside",
-            f"coalesce(max(IF(toggles, line_no, NULL)) {earlier_lines}, last_toggle_before) AS last_toggle",
-        )
-        .selectExpr("*", "IF(inside, last_toggle, line_no) AS record_no")
-        .selectExpr("*", f"file_no * {_IDS_PER_FILE} + record_no AS record_id")
+    earlier_lines = f"OVER (PARTITION BY file_no, block ORDER BY line_no {before})"
+    return lines.selectExpr(
+        "*",
+        f"(toggles_before + count_if(toggles) {earlier_lines}) % 2 = 1 AS inside",
+        f"coalesce(max(IF(toggles, line_no, NULL)) {earlier_lines}, last_toggle_before) AS last_toggle",
+    ).selectExpr(
+        *_NUMBERED_FILE,
+        "line_no",
+        "line",
+        "IF(inside, last_toggle, line_no) AS record_no",
+        "inside OR toggles AS continued",
     )
 
 
+def _join_lines(continued: DataFrame, longest_record: int) -> DataFrame:
+    """Join the lines of each record, unless it would be too long. It is measured before it is gathered."""
+    record = [*_NUMBERED_FILE, "record_no"]
+    too_long = F.expr(f"sum(octet_length(line) + 1) > {longest_record:d} AS runaway")
+    measured = lookup(continued, continued.groupBy(*record).agg(too_long), record)
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line")
+    joined = measured.where("NOT runaway").groupBy(*record).agg(text)
+    return joined.union(measured.where("runaway").select(*_NUMBERED_FILE, "line_no", "line"))
+
+
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Return for each block what the earlier blocks of its file amount to."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        *exprs(
-            "count(*) AS lines",
-            "min(place) AS first_place",
-            "count_if(toggles) AS toggle_count",
-            "max(IF(toggles, place, NULL)) AS last_toggle_place",
-        )
+    """Return for each block what the earlier ones of its file amount to, and if its fields have line breaks."""
+    summary = exprs(
+        "count(*) AS lines",
+        "min(place) AS first_place",
+        "count_if(toggles) AS toggle_count",
+        "max(IF(toggles, place, NULL)) AS last_toggle_place",
     )
+    blocks = pin(lines.groupBy(*_BLOCK).agg(*summary))
     so_far = f"OVER (PARTITION BY {', '.join(_FILE)} ORDER BY block)"
     starts = blocks.selectExpr("*", f"sum(lines) {so_far} - lines + 1 - first_place AS line_offset").selectExpr(
         *_BLOCK,
         "line_offset",
+        "toggle_count",
         f"sum(toggle_count) {so_far} - toggle_count AS toggles_before",
         f"lag(last_toggle_place + line_offset) IGNORE NULLS {so_far} AS last_toggle_before",
     )
-    return starts.join(number_rows(lines.select(*_FILE).distinct(), _FILE, "file_no"), _FILE)
+    numbered = starts.join(number_rows(blocks.select(*_FILE).distinct(), _FILE, "file_no"), _FILE)
+    return numbered.selectExpr("*", "toggle_count > 0 OR toggles_before % 2 = 1 AS has_line_breaks")

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from rollbook.operators.deletes import delete_students
+from rollbook.operators.grading import update_grades
 from rollbook.queries import analysis, dashboard, reporting
+from rollbook.sources.parquet import read_database, read_table
 from tests.helpers import final_plan
 
 
@@ -50,6 +53,15 @@ def test_a_search_is_cut_to_its_page_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of(dashboard.students_for_grading)
 
 
+def test_a_short_queue_changes_a_large_table_without_shuffling_it(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    db = read_database(session, small_dir)
+    regraded = update_grades(db, read_table(session, small_dir, "grade_request"))
+    for change in (regraded, delete_students(db, session.range(9))):
+        assert not re.search(r"hashpartitioning\((student_)?id#", final_plan(change.rewritten["enrollment"]))
+
+
 def test_the_cube_shuffles_the_students_once(plan_of):
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*student_id", plan_of(analysis.overview_cube))) == 1
 
