@@ -26,8 +26,10 @@ def course_transitions(db: Database) -> DataFrame:
 def course_path_rank(db: Database, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Return each course's PageRank `score` over the transitions between courses.
 
-    What PageRank spreads evenly over all courses is parked on one extra node, which moves on like
-    the average course. That gives the same scores, and an iteration needs no global sum.
+    PageRank spreads some mass evenly over all courses: the part beyond `damping`, and all that
+    reaches a dead end. Here that mass is parked on one extra node, whose moves are the average of all
+    courses' moves, and is shared out only at the end. The scores are the same, but an iteration is
+    a single join and needs no global sum.
     """
     courses, lowest_id = db.course.selectExpr("count(*)", "min(id)").first()
     if courses == 0:

@@ -26,7 +26,7 @@ def rounded_average(total: str, count: str) -> str:
     """Return SQL for `total / count` rounded once to two places, halves up; null if `count` is 0.
 
     The division is done in whole hundredths. A floating-point mean gets halves such as 41/40
-    wrong, and a decimal mean rounds twice.
+    wrong, and a decimal mean would be rounded twice.
     """
     hundredths = f"(200 * CAST({total} AS decimal(20, 0)) + {count}) DIV (2 * nullif({count}, 0))"
     return f"CAST(({hundredths}) * 0.01 AS decimal(3, 2))"

@@ -41,6 +41,14 @@ def first_match(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {fallback} END" if branches else fallback
 
 
+def computed_once(expression: str) -> str:
+    """Return SQL for a costly column that Spark must not copy into the filters and columns that use it.
+
+    Exploding a single element changes no row, but Spark does not move expressions across it.
+    """
+    return f"explode(array({expression}))"
+
+
 def set_fingerprint(member: str) -> str:
     """Return an aggregate that identifies a group's set of distinct members by 128 hash bits.
 

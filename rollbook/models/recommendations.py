@@ -12,7 +12,7 @@ from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.operators.reports import count_per_course
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import OrderedGroups, first_rows_per_group, number_rows
 from rollbook.plans.skew import hot_keys, salted
@@ -88,7 +88,8 @@ def _popular_offers(db: Database, taken: DataFrame, courses: DataFrame, limit: i
     """Offer a student with n courses the n + `limit` most popular, of which at least `limit` are new."""
     first_ranks = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS popularity_rank")
     further_ranks = taken.selectExpr("student_id", f"place + {limit:d} AS popularity_rank")
-    return first_ranks.union(further_ranks).join(courses.select("popularity_rank", "course_id"), "popularity_rank")
+    ranking = broadcast_if_small(courses.select("popularity_rank", "course_id"))
+    return first_ranks.union(further_ranks).join(ranking, "popularity_rank")
 
 
 def _best_untaken(offers: DataFrame, taken: DataFrame, limit: int, hot_students: Sequence[int]) -> DataFrame:

@@ -19,8 +19,11 @@ from rollbook.functions.sql import exprs
 from rollbook.plans.lineage import pin
 from rollbook.sources.store import Snapshot
 
+# A slight penalty keeps the regression solvable when a feature is constant or repeats another.
 _RIDGE = 1e-5
+# Fitting chances stops once no weight moves by more than this.
 _TOLERANCE = 0.01
+# Steps per unit of the grid on which examples are pooled for fitting chances.
 _GRID_STEPS = 50
 # Sums over partitions differ in their last bits from run to run. Rounding keeps the model the same.
 _WEIGHT_DIGITS = 6

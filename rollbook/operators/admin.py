@@ -37,13 +37,13 @@ def enroll_students(db: Database, requests: DataFrame, today: date) -> Change:
     outcome = first_match(
         {"unknown_student": "known_student IS NULL", "unknown_course": "known_course IS NULL"}, "enrolled"
     )
-    judged = (
+    decided = (
         distinct_requests(requests.where("kind = 'enroll'").drop("kind"))
         .join(db.keyed("student", "true AS known_student"), "student_id", "left")
         .join(db.keyed("course", "true AS known_course"), "course_id", "left")
         .selectExpr("request_id", f"{outcome} AS outcome", "student_id", "course_id")
     )
-    numbered = number_accepted(judged, _ENROLLED, ["request_id"], "enrollment_id", db.last_id("enrollment"))
+    numbered = number_accepted(decided, _ENROLLED, ["request_id"], "enrollment_id", db.last_id("enrollment"))
     enrolled = F.expr(_ENROLLED)
     return Change(
         outcomes=numbered.withColumns(
@@ -65,7 +65,7 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
     """
     last_ids = db.last_ids(*TABLES)
     deleted = {table: _first_deletes(delete_targets(requests, table), db, table) for table in ("student", "course")}
-    teacher_deletes = _judge_teacher_deletes(db, requests, deleted["course"])
+    teacher_deletes = _decide_teacher_deletes(db, requests, deleted["course"])
     deleted["teacher"] = _first_deletes(teacher_deletes.where("NOT restricted"), db, "teacher")
     gone = {table: broadcast_if_small(rows) for table, rows in deleted.items()}
 
@@ -90,10 +90,10 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
         verdicts.append(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict"))
         remaining[table] = db[table].join(gone[table].selectExpr(f"{table}_id AS id"), "id", "left_anti")
 
-    judged = pin(_judge_requests(requests, union_all(verdicts), enrollment))
+    decided = pin(_decide_requests(requests, union_all(verdicts), enrollment))
     return Change(
-        outcomes=judged.select("request_id", "kind", "outcome", "enrollment_id", "removed_enrollments"),
-        refused=judged.where("outcome <> 'applied'").selectExpr(*_REQUEST_COLUMNS, "outcome AS reason"),
+        outcomes=decided.select("request_id", "kind", "outcome", "enrollment_id", "removed_enrollments"),
+        refused=decided.where("outcome <> 'applied'").selectExpr(*_REQUEST_COLUMNS, "outcome AS reason"),
         rewritten=remaining,
         issued_ids={**last_ids, "enrollment": last_ids["enrollment"] + enrolled.count()},
     )
@@ -105,7 +105,7 @@ def _first_deletes(targets: DataFrame, db: Database, table: str) -> DataFrame:
     return pin(earliest.join(db.keyed(table), f"{table}_id"))
 
 
-def _judge_teacher_deletes(db: Database, requests: DataFrame, deleted_courses: DataFrame) -> DataFrame:
+def _decide_teacher_deletes(db: Database, requests: DataFrame, deleted_courses: DataFrame) -> DataFrame:
     """Mark as `restricted` the deletes of existing teachers that come while a course of theirs remains."""
     workload = (
         db.keyed("course", "teacher_id AS id")
@@ -119,7 +119,7 @@ def _judge_teacher_deletes(db: Database, requests: DataFrame, deleted_courses: D
     return pin(deletes.selectExpr("request_id", "id", restricted))
 
 
-def _judge_requests(requests: DataFrame, verdicts: DataFrame, enrollment: DataFrame) -> DataFrame:
+def _decide_requests(requests: DataFrame, verdicts: DataFrame, enrollment: DataFrame) -> DataFrame:
     """Give every request its outcome. One without a verdict named something that was not there."""
     removed = (
         enrollment.selectExpr(f"{_REMOVED_BY} AS request_id")

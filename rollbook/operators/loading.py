@@ -45,7 +45,7 @@ def load_whole_files(records: DataFrame) -> Load:
     The verdicts have one row per file: `table_name`, `file_name`, `records`, `loaded`, and for a
     refused file its `reason` and, where one record is to blame, `record_no`.
     """
-    return _load(records, _judge_files)
+    return _load(records, _decide_files)
 
 
 def load_single_records(records: DataFrame) -> Load:
@@ -54,21 +54,21 @@ def load_single_records(records: DataFrame) -> Load:
     The verdicts have one row per record: its raw columns, `row_id`, the `outcome` ('unreadable',
     'invalid', 'duplicate', 'orphan' or 'loaded') and the broken rule as `reason`.
     """
-    return _load(records, _judge_records)
+    return _load(records, _decide_records)
 
 
-def _load(records: DataFrame, judge: Callable[..., tuple[DataFrame, DataFrame]]) -> Load:
-    """Have `judge` turn each table's records and the loaded parents into accepted rows and verdicts."""
+def _load(records: DataFrame, decide: Callable[..., tuple[DataFrame, DataFrame]]) -> Load:
+    """Have `decide` turn each table's records and the loaded parents into accepted rows and verdicts."""
     tables, verdicts = {}, []
     for step in _STEPS:
-        judged = map_concurrently(records.sparkSession, partial(judge, records, parents=Database.of(**tables)), step)
-        for table, (accepted, verdict) in zip(step, judged):
+        decided = map_concurrently(records.sparkSession, partial(decide, records, parents=Database.of(**tables)), step)
+        for table, (accepted, verdict) in zip(step, decided):
             tables[table] = as_table(accepted, table)
             verdicts.append(verdict)
     return Load(Database.of(**tables), union_all(verdicts))
 
 
-def _judge_records(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
+def _decide_records(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
     """Return one table's loaded rows and the verdict on each record. Only valid records hold a key."""
     rows = screened = pin(screen_records(records, table))
     keys = unique_keys_of(table)
@@ -88,12 +88,12 @@ def _judge_records(records: DataFrame, table: str, parents: Database) -> tuple[D
     }
     outcome = first_match({outcome: f"{column} IS NOT NULL" for outcome, column in findings.items()}, "loaded")
     reason = f"coalesce({', '.join(findings.values())}) AS reason"
-    judged = pin(rows.selectExpr(*RECORD_COLUMNS, *COLUMNS[table], f"{outcome} AS outcome", reason))
+    decided = pin(rows.selectExpr(*RECORD_COLUMNS, *COLUMNS[table], f"{outcome} AS outcome", reason))
     row_id = "IF(outcome = 'unreadable', NULL, id) AS row_id"
-    return judged.where("outcome = 'loaded'"), judged.selectExpr(*RECORD_COLUMNS, row_id, "outcome", "reason")
+    return decided.where("outcome = 'loaded'"), decided.selectExpr(*RECORD_COLUMNS, row_id, "outcome", "reason")
 
 
-def _judge_files(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
+def _decide_files(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
     """Return one table's loaded rows and the verdict on each file.
 
     Files with a defect of their own drop out first. The sound ones then compete for ids and emails.
@@ -109,7 +109,7 @@ def _judge_files(records: DataFrame, table: str, parents: Database) -> tuple[Dat
     )
     files = pin(_list_files(records, table).join(_first_defects(rows, key_values), "file_name", "left"))
 
-    sound_files = files.where("reason IS NULL").select("file_name", "arrival")
+    sound_files = broadcast_if_small(files.where("reason IS NULL").select("file_name", "arrival"))
     losers = losing_claimants(_claims(key_values.join(sound_files, "file_name")))
     clashes = losers.selectExpr("claimant AS arrival", "'repeats_loaded_key' AS clash")
     verdicts = pin(

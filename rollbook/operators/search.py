@@ -88,8 +88,8 @@ def _matching(db: Database, term: str) -> DataFrame:
 
 def _page_with_history(db: Database, term: str, limit: int) -> DataFrame:
     """Search once, then broadcast the page of at most `limit` ids past the enrollments."""
-    numbered = first_rows(_matching(db, term), _BY_NAME, limit).withColumnRenamed("id", "student_id")
-    page = pin(numbered.selectExpr("*", "CAST(count(*) OVER () AS int) AS found"))
+    numbered = first_rows(_matching(db, term), _BY_NAME, limit)
+    page = pin(numbered.withColumnsRenamed({"id": "student_id", "kept": "found"}))
     enrollment = db.enrollment.join(F.broadcast(page.select("student_id")), "student_id", "left_semi")
     with_history = page.join(with_course_details(enrollment, db), "student_id", "left")
     return with_history.orderBy("position", *exprs(*NEWEST_FIRST))

@@ -47,7 +47,7 @@ def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     If `wanted` has few ids they become a filter that reaches the scan. Otherwise the table is
     returned as it is, and the join does all the work.
     """
-    ids = [row[key] for row in wanted.select(key).take(MOST_PUSHED_IDS + 1)]
+    ids = [row[key] for row in wanted.select(key).dropna().take(MOST_PUSHED_IDS + 1)]
     return table if len(ids) > MOST_PUSHED_IDS else table.where(one_of_ids(key, ids))
 
 

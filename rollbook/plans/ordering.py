@@ -20,9 +20,14 @@ _ROW_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int, name: str = "position") -> DataFrame:
-    """Keep the first `limit` rows and number them from 1. Only those rows meet in one task."""
-    kept = rows.orderBy(*exprs(*order_by)).limit(limit)
-    return kept.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(order_by)}) AS {name}")
+    """Keep the first `limit` rows, number them from 1, and add how many were `kept`.
+
+    Every task cuts its rows down to the limit, so only that many are gathered into the list.
+    """
+    sortable = f"struct({', '.join(order_by)}, struct({', '.join(rows.columns)}) AS row)"
+    first = rows.orderBy(*exprs(*order_by)).limit(limit).selectExpr(f"sort_array(collect_list({sortable})).row AS rows")
+    numbered = first.selectExpr("posexplode(rows) AS (index, row)", "size(rows) AS kept")
+    return numbered.selectExpr("row.*", f"index + 1 AS {name}", "kept")
 
 
 def first_rows_per_group(

@@ -31,7 +31,7 @@ REGISTER_AND_ENROLL = f"""
         SELECT request_id, list_position(course_ids, course_id) AS item, student_id, course_id,
             course_id NOT IN (SELECT id FROM course) AS missing
         FROM (SELECT *, unnest(list_distinct(course_ids)) AS course_id FROM forms WHERE outcome = 'created')),
-    judged AS (
+    decided AS (
         SELECT *, CASE
             WHEN bool_or(missing) OVER earlier THEN 'skipped'
             WHEN missing THEN 'unknown_course'
@@ -41,7 +41,7 @@ REGISTER_AND_ENROLL = f"""
     SELECT request_id, item, outcome, student_id, course_id,
         {_next_id("enrollment", "outcome = 'enrolled'", "request_id, item")} AS enrollment_id,
         CASE WHEN outcome = 'enrolled' THEN DATE '2025-01-15' END AS stored_date
-    FROM judged
+    FROM decided
     UNION ALL
     SELECT request_id, 0, outcome, student_id, NULL, NULL, CASE WHEN outcome = 'created' THEN registration_date END
     FROM forms"""

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.csv_fields import broken_quoting, field_text, split_fields, typed_value
-from rollbook.functions.sql import exprs, first_match, text_list
+from rollbook.functions.sql import computed_once, exprs, first_match, text_list
 from rollbook.model import COLUMNS, DEFAULTS, TABLES, Database, require_table
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small
+from rollbook.plans.lineage import pin
 from rollbook.rules import cut_to_limits, first_broken_rule
 
 RECORD_COLUMNS = tuple(COLUMNS["csv_record"])
@@ -57,7 +58,7 @@ def unreadable_files(records: DataFrame) -> DataFrame:
 
 def load_csv(records: DataFrame, failed_files: DataFrame) -> Database:
     """Return the typed rows, led by `record_id`, of every file that `unreadable_files` did not list."""
-    readable = lookup(records, failed_files, ["table_name", "file_name"], "left_anti")
+    readable = records.join(failed_files, ["table_name", "file_name"], "left_anti")
     return Database(lambda table: parse_records(readable, table).select("record_id", *COLUMNS[table]))
 
 
@@ -67,21 +68,21 @@ def conform_records(records: DataFrame, table: str) -> DataFrame:
     A column that the header omits gets its default, or null. Adds the typed columns and `reason`;
     where that is not null the record is rejected and all typed columns are null.
     """
+    data, layouts = records_of(records, table), pin(_layouts(records, table))
     columns = COLUMNS[table]
-    with_layout = lookup(records_of(records, table), _layouts(records, table), "file_name", "left")
+    with_layout = data.join(broadcast_if_small(layouts), "file_name", "left")
     parsed = _read_fields(with_layout, table, {column: f"{column}_at" for column in columns}, "width")
-    judged = parsed.selectExpr("*", "IF(width IS NULL, 'bad_header', unreadable) AS reason")
+    decided = parsed.selectExpr("*", "IF(width IS NULL, 'bad_header', unreadable) AS reason")
 
     def value(column: str) -> str:
         default = DEFAULTS.get((table, column), "NULL")
         return f"IF(reason IS NULL, IF({column}_at < 0, {default}, {column}), NULL) AS {column}"
 
-    return judged.selectExpr(*RECORD_COLUMNS, "reason", *map(value, columns))
+    return decided.selectExpr(*RECORD_COLUMNS, "reason", *map(value, columns))
 
 
 def _with_fields(records: DataFrame) -> DataFrame:
-    """Add `fields`. Exploding a single element keeps Spark from copying the split into every filter."""
-    return records.selectExpr("*", f"explode(array({split_fields('record_text')})) AS fields")
+    return records.selectExpr("*", f"{computed_once(split_fields('record_text'))} AS fields")
 
 
 def _read_fields(records: DataFrame, table: str, positions: Mapping[str, str], width: str) -> DataFrame:
@@ -99,7 +100,7 @@ def _read_fields(records: DataFrame, table: str, positions: Mapping[str, str], w
         },
     }
     typed = _with_fields(records).selectExpr("*", *texts).selectExpr("*", *values)
-    return typed.selectExpr(*records.columns, *kinds, f"{first_match(defects)} AS unreadable")
+    return typed.selectExpr(*records.columns, *kinds, f"{computed_once(first_match(defects))} AS unreadable")
 
 
 def _layouts(records: DataFrame, table: str) -> DataFrame:

@@ -43,10 +43,10 @@ def stream_registrations(
         screened = screen_forms(batch, today or date.today()).selectExpr("*", "student.email AS stored_email")
         emails = db.student.selectExpr("email AS stored_email", "'email_taken' AS conflict")
         taken = lookup(emails, screened.select("stored_email").distinct(), "stored_email", "left_semi").distinct()
-        judged = lookup(screened, taken, "stored_email", "left").withColumn("reason", F.coalesce("reason", "conflict"))
+        decided = lookup(screened, taken, "stored_email", "left").withColumn("reason", F.coalesce("reason", "conflict"))
         return {
-            SIGN_UPS: judged.where("reason IS NULL").selectExpr("request_id", "student.*", "1L AS attempts"),
-            REFUSED_SIGN_UPS: judged.where("reason IS NOT NULL").select(*FORM_COLUMNS, "reason"),
+            SIGN_UPS: decided.where("reason IS NULL").selectExpr("request_id", "student.*", "1L AS attempts"),
+            REFUSED_SIGN_UPS: decided.where("reason IS NOT NULL").select(*FORM_COLUMNS, "reason"),
         }
 
     return keep_current(distinct_requests(forms), store, "registrations", route, every=every)
