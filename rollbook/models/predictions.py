@@ -31,8 +31,8 @@ _TITLE_WORDS = r"array_distinct(regexp_extract_all(lower(title), r'\p{L}+', 0))"
 DROPOUT_MODEL = TrackRecordModel(
     "dropout",
     (
-        Signal("by_level", "level", prior=20),
-        Signal("by_lead_time", _WEEKS_AHEAD, prior=50),
+        Signal("by_level", "level", prior=20, few_keys=True),
+        Signal("by_lead_time", _WEEKS_AHEAD, prior=50, few_keys=True),
         Signal("by_teacher", "teacher_id", prior=50),
         Signal("by_course", "course_id", prior=50),
         Signal("by_student", "student_id", prior=5),
@@ -43,8 +43,8 @@ DROPOUT_MODEL = TrackRecordModel(
 GRADE_MODEL = TrackRecordModel(
     "final_grade",
     (
-        Signal("by_level", "level", prior=20),
-        Signal("by_lead_time", _WEEKS_AHEAD, prior=50),
+        Signal("by_level", "level", prior=20, few_keys=True),
+        Signal("by_lead_time", _WEEKS_AHEAD, prior=50, few_keys=True),
         Signal("by_teacher", "teacher_id", prior=20),
         Signal("by_student", "student_id", prior=2),
     ),
@@ -53,7 +53,7 @@ GRADE_MODEL = TrackRecordModel(
 COURSE_SIZE_MODEL = TrackRecordModel(
     "course_size",
     (
-        Signal("by_level", "level", prior=5),
+        Signal("by_level", "level", prior=5, few_keys=True),
         Signal("by_teacher", "teacher_id", prior=5),
         Signal("by_title_word", _TITLE_WORDS, prior=10, several=True),
     ),

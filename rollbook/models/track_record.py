@@ -27,6 +27,7 @@ _TOLERANCE = 0.01
 _GRID_STEPS = 50
 # Sums over partitions differ in their last bits from run to run. Rounding keeps the model the same.
 _WEIGHT_DIGITS = 6
+_FEW_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,14 @@ class Signal:
         key: SQL for the key, or for an array of keys if `several` is set.
         prior: How many average outcomes are added to each record, so that short records say little.
         several: Whether a row has several keys, of which the most telling one is used.
+        few_keys: Whether to expect too few keys to shuffle on. They are counted, then broadcast.
     """
 
     name: str
     key: str
     prior: int
     several: bool = False
+    few_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,8 @@ class TrackRecordModel:
         featured = examples
         for signal in self.signals:
             records = stored.table(self._table(signal))
+            if signal.few_keys and records.count() <= _FEW_KEYS:
+                records = F.broadcast(records)
             effect = f"coalesce((total - {own_total}) / (count - {own_count} + {signal.prior}), 0)"
             if signal.several:
                 per_key = examples.selectExpr("*", f"explode_outer({signal.key}) AS key").join(records, "key", "left")

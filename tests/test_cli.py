@@ -41,6 +41,23 @@ def test_the_daily_jobs_publish_one_version_each(spark, small_dir, tmp_path, cap
     assert not outcomes.where("outcome = 'enrolled' AND stored_date = '2025-02-03'").isEmpty()
 
 
+def test_samples_exports_reports_and_models_go_to_their_own_stores(spark, small_dir, tmp_path):
+    school, sample, files, copy, out = (tmp_path / name for name in ("school", "sample", "files", "copy", "out"))
+    run("adopt", "--data", small_dir, "--store", school)
+    run("grade", "--store", school, "--queue", f"{small_dir}/grade_request.parquet")
+    run("sample", "--store", school, "--output", sample, "--fraction", 0.5)
+    run("export", "--store", sample, "--output", files)
+    teachers = Store(spark, files).latest().tables["teacher"].folders[0]
+    run("load-records", "--csv", f"teacher={teachers}", "--store", copy)
+    run("reports", "--store", sample, "--output", out, "--course-id=42", "--teacher-id=5", "--title=a", "--email=x")
+    run("learn", "course-size", "--store", sample, "--output", out, "--cutoff", "2024-07-01")
+
+    sampled, copied, results = (Store(spark, root).latest() for root in (sample, copy, out))
+    assert by_id(copied.table("teacher")) == by_id(sampled.table("teacher"))
+    assert {"course_roster", "course_size_predictions"} <= set(results.tables)
+    assert results.properties["course_size_quality"]["rows"] > 0
+
+
 def test_a_saved_query_reads_a_store_with_typed_parameters_and_publishes_its_result(spark, awkward_store, tmp_path):
     def result(name, *parameters):
         run("query", name, "--data", awkward_store.root, "--output", tmp_path, *(f"--param={p}" for p in parameters))

@@ -81,6 +81,15 @@ def test_a_repeated_join_spreads_a_hot_key_and_loses_no_row(strained_spark):
         assert largest_share(joined) < 0.4
 
 
+def test_a_repeated_join_of_a_large_table_shuffles_only_the_values(spark):
+    rows = spark.range(500_000).selectExpr("id", "id % 1000 AS key")
+    with repeated_join(rows, "key", spread_by="id") as join:
+        total = join(spark.range(1000).selectExpr("999 - id AS key", "2 AS value")).selectExpr("sum(value)")
+        below_the_join = final_plan(total).partition("SortMergeJoin")[2]
+        assert "Exchange" not in below_the_join[: below_the_join.index("InMemoryTableScan")]
+        assert total.first()[0] == 1_000_000
+
+
 def test_a_table_is_narrowed_only_to_few_ids(spark):
     table = spark.range(2 * MOST_PUSHED_IDS)
     assert values(narrow(table, spark.range(3), "id"), "id") == [0, 1, 2]
