@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import os
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
@@ -345,7 +345,8 @@ def _add_reading_commands(command: Callable[..., ArgumentParser]) -> None:
     command("sql", _sql, "--store", "--param").add_argument("statement")
     command("inspect", _inspect, "--store").add_argument("table", nargs="?")
 
-    names = list(saved_queries())
     query = command("query", _query, "--data", "--param")
-    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:31}{saved.__doc__}" for name, saved in saved_queries().items())
+    query.add_argument("name", choices=saved_queries(), metavar="NAME", help="one of the queries below")
     query.add_argument("--output", help="a store in which to publish the whole result")

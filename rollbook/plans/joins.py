@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import one_of_ids
 from rollbook.plans.skew import hot_keys, salted, shuffle_partitions
 
-MOST_BROADCAST_ROWS = 1_000_000
+MOST_BROADCAST_BYTES = 32 * 2**20
 MOST_PUSHED_IDS = 10_000
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
@@ -31,13 +31,16 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count narrow rows that come from a pinned result, and mark them for broadcast if they are few.
+    """Measure flat rows that come from a pinned result, and mark them for broadcast if they are small.
 
-    Spark takes a pinned result to be as large as the tables that it came from. It would find out
-    better only after shuffling the other side of the join, which may be the largest table.
+    Spark takes a pinned result to be as large as the tables that it came from. It would learn the
+    true size only after shuffling the other side of the join, which may be the largest table.
     """
-    switched_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return rows if switched_off or rows.count() > MOST_BROADCAST_ROWS else F.broadcast(rows)
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    widths = (f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in rows.dtypes)
+    size = rows.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0]
+    return F.broadcast(rows) if size <= MOST_BROADCAST_BYTES else rows
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -6,6 +6,7 @@ is published together with the rows, so a batch that Spark replays after a stop
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from rollbook.sources.store import Snapshot, Store
 # This many folders of similar age are folded into one, so their number grows only logarithmically.
 FOLDERS_PER_FOLD = 8
 
+# PySpark sets up its callbacks in the first `foreachBatch`, which two threads must not do at once.
+_FIRST_CALLBACK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -72,7 +76,8 @@ def keep_current(
             elif batch_id != published - 1:
                 raise RuntimeError(f"The stream {name} is at batch {batch_id}, but {store.root} holds {published}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
+    with _FIRST_CALLBACK:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.option("checkpointLocation", f"{store.root}/streams/{name}").start()
 

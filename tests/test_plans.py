@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from rollbook.plans.claims import losing_claimants
 from rollbook.plans.components import connected_components
 from rollbook.plans.frames import literal_rows
-from rollbook.plans.joins import MOST_BROADCAST_ROWS, MOST_PUSHED_IDS, broadcast_if_small, lookup, narrow, repeated_join
+from rollbook.plans.joins import (
+    MOST_BROADCAST_BYTES,
+    MOST_PUSHED_IDS,
+    broadcast_if_small,
+    lookup,
+    narrow,
+    repeated_join,
+)
 from rollbook.plans.lineage import shared_folder
 from rollbook.plans.ordering import OrderedGroups, number_rows
 from rollbook.plans.skew import hot_keys
@@ -96,9 +103,11 @@ def test_a_table_is_narrowed_only_to_few_ids(spark):
     assert narrow(table, spark.range(MOST_PUSHED_IDS + 1), "id").count() == 2 * MOST_PUSHED_IDS
 
 
-def test_only_few_rows_are_broadcast_and_none_if_the_session_forbids_it(spark, strained_spark):
-    few, many, forbidden = spark.range(5), spark.range(MOST_BROADCAST_ROWS + 1), strained_spark.range(5)
-    assert [broadcast_if_small(rows) is rows for rows in (few, many, forbidden)] == [False, True, True]
+def test_only_small_results_are_broadcast_and_none_if_the_session_forbids_it(spark, strained_spark):
+    small = spark.range(5)
+    assert broadcast_if_small(small) is not small
+    many, wide = spark.range(MOST_BROADCAST_BYTES // 8), spark.range(40).selectExpr("repeat('x', 1000000) AS text")
+    assert all(broadcast_if_small(rows) is rows for rows in (many, wide, strained_spark.range(5)))
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):

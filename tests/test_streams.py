@@ -49,9 +49,10 @@ def feed(spark, awkward, tmp_path, monkeypatch):
 
 
 @pytest.fixture
-def assert_equals_sql(awkward_dir):
-    def check(rows, statement):
-        stated = duckdb_over(awkward_dir).sql(statement)
+def assert_equals_sql(awkward_dir, store):
+    def check(table, statement):
+        rows, stated = table.read(store.latest()), duckdb_over(awkward_dir).sql(statement)
+        assert rows.dtypes == table.read(store.at(0)).dtypes
         assert in_any_order(tuples(rows, *stated.columns)) == in_any_order(stated.fetchall())
 
     return check
@@ -59,27 +60,27 @@ def assert_equals_sql(awkward_dir):
 
 def test_course_overview(feed, assert_equals_sql, awkward_db, store):
     feed("enrollment", lambda rows: counts.stream_course_overview(rows, awkward_db, store))
-    assert_equals_sql(counts.LIVE_OVERVIEW.read(store.latest()), streams_sql.STREAM_COURSE_OVERVIEW)
+    assert_equals_sql(counts.LIVE_OVERVIEW, streams_sql.STREAM_COURSE_OVERVIEW)
     assert store.latest().version == FILES
     assert len(store.latest().tables[counts.LIVE_OVERVIEW.name].folders) == 2
 
 
 def test_hourly_requests(feed, assert_equals_sql, awkward_db, store):
     feed("admin_request", lambda rows: counts.stream_enroll_requests_hourly(rows, awkward_db, store))
-    assert_equals_sql(counts.HOURLY_REQUESTS.read(store.latest()), streams_sql.STREAM_ENROLL_REQUESTS_HOURLY)
+    assert_equals_sql(counts.HOURLY_REQUESTS, streams_sql.STREAM_ENROLL_REQUESTS_HOURLY)
 
 
 def test_csv_ingest(feed, assert_equals_sql, store):
     feed("csv_record", lambda rows: ingest.stream_csv_ingest(rows, store))
-    assert_equals_sql(ingest.INGESTED.read(store.latest()), streams_sql.STREAM_CSV_INGEST)
+    assert_equals_sql(ingest.INGESTED, streams_sql.STREAM_CSV_INGEST)
     bad_records = f"SELECT record_id, record_text FROM {streams_sql.screened_records('enrollment')} WHERE NOT valid"
-    assert_equals_sql(ingest.QUARANTINE.read(store.latest()), bad_records)
+    assert_equals_sql(ingest.QUARANTINE, bad_records)
 
 
 def test_registrations(feed, assert_equals_sql, awkward, awkward_db, store):
     feed("registration_request", lambda rows: registrations.stream_registrations(rows, awkward_db, store, TODAY))
     sign_ups, refused = registrations.SIGN_UPS.read(store.latest()), registrations.REFUSED_SIGN_UPS.read(store.latest())
-    assert_equals_sql(sign_ups, streams_sql.STREAM_REGISTRATIONS)
+    assert_equals_sql(registrations.SIGN_UPS, streams_sql.STREAM_REGISTRATIONS)
     assert set(values(refused, "reason")) == {"missing_field", "invalid", "email_taken"}
     distinct_forms = {form["request_id"] for form in awkward["registration_request"]}
     assert sum(values(sign_ups, "attempts")) + refused.count() == len(distinct_forms)
@@ -91,7 +92,7 @@ def test_grade_changes(feed, assert_equals_sql, awkward, awkward_store):
     refused = school.grade(awkward["grade_request"])
     caught_up = awkward_store.latest()
 
-    assert_equals_sql(grades.REGRADED.read(caught_up), streams_sql.STREAM_UPDATE_GRADES)
+    assert_equals_sql(grades.REGRADED, streams_sql.STREAM_UPDATE_GRADES)
     assert set(by_id(grades.REFUSED_GRADES.read(caught_up), "request_id")) == refused
     assert by_id(grades.current_enrollments(caught_up)) == school.tables["enrollment"]
     assert by_id(grades.write_through(awkward_store).table("enrollment")) == school.tables["enrollment"]
