@@ -14,6 +14,8 @@ from rollbook.files import temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
@@ -61,6 +63,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield spill
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, pin_every: int = 5) -> DataFrame:
     """Apply `step` repeatedly, pinning at intervals and at the end so that the plan stays short."""
     for done in range(1, times + 1):

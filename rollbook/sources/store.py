@@ -191,7 +191,8 @@ class Snapshot:
         while True:
             published = Snapshot(self.store, draft.version + 1, draft.tables, {**draft.properties, **added})
             try:
-                files.create_text(self.store.spark, self.store.manifest_path(published.version), published._as_json())
+                path = self.store.manifest_path(published.version)
+                files.create_file(self.store.spark, path, published._as_json().encode())
             except FileExistsError:
                 draft = draft._moved_onto(self.store.latest())
             else:
