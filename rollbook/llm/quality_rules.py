@@ -1,6 +1,6 @@
 """Quality rules for documents and for the hosts that they come from. It runs no Python on executors.
 
-Each document is held to four rules, and the failures are counted per host. A host's failure rate
+Each document is held to five rules, and the failures are counted per host. A host's failure rate
 is shrunk towards the corpus's by a beta prior fitted to all hosts, so a small host is not condemned
 on a few documents. The verdict on a host then applies to all of its documents.
 """
@@ -35,10 +35,10 @@ class Limits:
     """Where the rules draw their lines.
 
     A document is rejected if it has fewer than `least_words`, if more than `repeated_word_percent`
-    of its words lie in repeated windows, or if it has more than `symbols_per_100_words`. More than
-    `duplicate_line_percent` of repeated lines is also found in good text, and only counts against
-    the host. A host is blocked if its shrunk share of faultless documents is below
-    `host_pass_ratio` times that of the whole corpus.
+    of its words lie in repeated windows or echo the word before, or if it has more than
+    `symbols_per_100_words`. More than `duplicate_line_percent` of repeated lines is also found in
+    good text, and only counts against the host. A host is blocked if its shrunk share of faultless
+    documents is below `host_pass_ratio` times that of the whole corpus.
     """
 
     least_words: int = 20
@@ -62,7 +62,8 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     - `n_words`, `word_chars` and `n_symbols` count words, their characters, and `#*$%&|<>`.
     - `n_lines` counts lines with a word, and `n_dup_lines` those equal to an earlier one.
     - `n_repeat_words` counts words in eight-word windows that occur twice or more in the text.
-    - `base_failed` says that the text is too short or too repetitive, `failed` that it breaks any rule.
+    - `n_echo_words` counts words equal to the one before.
+    - `base_failed` says that the text fails on length or repeated windows, `failed` that it breaks any rule.
     - `host_failure_rate` and `host_blocked` are as in `judge_hosts`, and `kept` is the outcome.
 
     A null or empty text has no words and is rejected. A row without a source has no host and is
@@ -111,7 +112,8 @@ def fit_prior(hosts: DataFrame) -> BetaPrior:
 def _verdicts(docs: DataFrame, limits: Limits) -> DataFrame:
     repetitive = f"100 * n_repeat_words > {limits.repeated_word_percent} * n_words"
     base_failed = f"n_words < {limits.least_words} OR {repetitive}"
-    rejected = f"{base_failed} OR 100 * n_symbols > {limits.symbols_per_100_words} * n_words"
+    echoing = f"100 * n_echo_words > {limits.repeated_word_percent} * n_words"
+    rejected = f"{base_failed} OR {echoing} OR 100 * n_symbols > {limits.symbols_per_100_words} * n_words"
     failed = f"{rejected} OR 100 * n_dup_lines > {limits.duplicate_line_percent} * n_lines"
     outcomes = pin(_measure(docs)).selectExpr("*", f"{base_failed} AS base_failed", f"{failed} AS failed")
     blocked = "coalesce(host_blocked, false)"
@@ -138,6 +140,7 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"aggregate({covered}, 0, (total, more) -> total + more)",
+        "n_echo_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
     }
     return _with_repeat_starts(parts).selectExpr(
         "doc_id", "host", "fingerprint", *(f"CAST({value} AS bigint) AS {name}" for name, value in measures.items())
