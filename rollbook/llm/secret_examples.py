@@ -88,7 +88,8 @@ class _Examples:
         )
 
     def _look_alike(self) -> tuple[str, str, str]:
-        words = [self._word() for _ in range(self._draws.randint(3, 6))]
+        # Names also hold words that no dictionary has, for which reversed ones stand in.
+        words = [self._word()[:: self._one(1, 1, -1)] for _ in range(self._draws.randint(3, 6))]
         name = self._one("", "", "_", "-", "/").join(self._one(words, words, [word.title() for word in words]))
         hint = self._one("_", "-", "").join([self._one(*PLACEHOLDER_WORDS), self._one(*CREDENTIAL_WORDS)])
         placeholder = self._one(
@@ -100,7 +101,7 @@ class _Examples:
         digest = self._one(self._uuid(), *(self._string(_HEX, length, length) for length in (32, 40, 64)))
         return self._one(
             ("", self._one(name, name.upper()), ""),
-            ("", self._one(name, name.upper()), ""),
+            ("", self._one(words[0], words[0].title()) + "".join(word.title() for word in words[1:]), ""),
             (f"https://{self._word()}.", f"example/{name}/{self._string(string.digits, 1, 8)}", ""),
             ("", self._one(digest, self._string(string.digits, 20, 30), self._one("-", "_") * len(digest)), ""),
             (f"{self._one(*HARMLESS_WORDS)} ", self._one(digest, self._opaque()), ""),
