@@ -10,12 +10,14 @@ Token ids are kept as trainers read them: binary, as little-endian unsigned 32-b
 from __future__ import annotations
 
 import math
-import struct
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,14 +25,17 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.columns import unwrap, wrap
 from rollbook.llm.corpus import corpus_size
-from rollbook.llm.tasks import Memo, as_bytes, map_column, ship_package
+from rollbook.llm.tasks import Memo, as_bytes, as_lists, map_column, ship_package
+from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
 
 POOL_PIECES = 8192
 
-_ID_BYTES = 4
+_ID = np.dtype("<u4")
+_SEPARATOR = b" \x01 "
+_WORDS_PER_CALL = 256
 # A tokenizer that encodes this as it encodes its words one by one takes no notice of white space.
-_PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e ́. New York  "
+_PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e ́. New York  ".encode()
 
 
 @dataclass(frozen=True)
@@ -48,9 +53,9 @@ class Capacity:
 
 
 class DocumentEncoder:
-    """Turns a text into the ids of a `tokenizers` model, followed by the id that ends a document.
+    """Turns texts into the ids of a `tokenizers` model, each followed by the id that ends a document.
 
-    If the model drops white space, it is asked once for each distinct word rather than for each text.
+    If the model drops white space, it is asked only about words that it has not met before.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -58,9 +63,9 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = struct.pack("<I", end_id)
-        self._words = Memo(self._whole)
-        self._encode = self._by_word if self._by_word(_PROBE.encode()) == self._whole(_PROBE.encode()) else self._whole
+        self._end = np.array(end_id, _ID).tobytes()
+        self._known = Memo(self._whole)
+        self._drops_white_space = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
     def __reduce__(self) -> tuple:
         return type(self), self._arguments
@@ -69,15 +74,28 @@ class DocumentEncoder:
     def load(cls, path: str | Path, end_id: int) -> DocumentEncoder:
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def encode(self, text: bytes) -> bytes:
-        return self._encode(text) + self._end
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self._drops_white_space:
+            return [self._whole(text) + self._end for text in as_bytes(texts)]
+        words = Words.of(texts, lower=False)
+        distinct = pa.array(self._known.get_all(as_bytes(words.distinct), self._each), pa.binary())
+        joined = pc.binary_join(as_lists(distinct.take(words.codes), words.counts), b"")
+        return [ids + self._end for ids in as_bytes(joined)]
+
+    def _each(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """Encode words many to a call, which is twice as fast, with a separator to tell their ids apart."""
+        mark = self._whole(_SEPARATOR)
+        for some in batched(words, _WORDS_PER_CALL):
+            ids = self._whole(b"".join(word + _SEPARATOR for word in some))
+            ends = np.flatnonzero(np.isin(np.frombuffer(ids, _ID), np.frombuffer(mark, _ID))) * _ID.itemsize
+            if len(ends) == len(some):
+                yield from (ids[before + len(mark) : end] for before, end in pairwise([-len(mark), *ends.tolist()]))
+            else:
+                yield from map(self._whole, some)
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, _ID).tobytes()
 
 
 def pack_documents(
@@ -102,14 +120,10 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, longest: int) -> DataF
     ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-
-    def encode(texts: pa.Array) -> tuple[list[bytes]]:
-        return ([shared.value.encode(text) for text in as_bytes(texts)],)
-
-    encoded = map_column(docs.select("doc_id", "text"), "text", encode, "ids binary")
-    tokens = f"(octet_length(ids) DIV {_ID_BYTES})"
+    encoded = map_column(docs.select("doc_id", "text"), "text", lambda rows: [shared.value.encode(rows)], "ids binary")
+    tokens = f"(octet_length(ids) DIV {_ID.itemsize})"
     starts = encoded.selectExpr("*", f"posexplode(sequence(0L, {tokens} - 1, {longest:d}L)) AS (piece, start)")
-    ids = f"substring(ids, CAST(start * {_ID_BYTES} + 1 AS int), {longest * _ID_BYTES})"
+    ids = f"substring(ids, CAST(start * {_ID.itemsize} + 1 AS int), {longest * _ID.itemsize})"
     length = f"least({tokens} - start, {longest})"
     pieces = starts.selectExpr("doc_id", "piece", "start", f"{length} AS length", f"{ids} AS token_ids")
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -101,7 +101,17 @@ class Memo(dict):
         self._function = function
 
     def __missing__(self, key: Any) -> Any:
-        value = self._function(key)
+        return self._remember(key, self._function(key))
+
+    def get_all(self, keys: Sequence[Any], compute_all: Callable[[list], Iterable[Any]]) -> list:
+        """Return the value of each key, with one call of `compute_all` for all that are missing."""
+        values = list(map(self.get, keys))
+        missing = [index for index, value in enumerate(values) if value is None]
+        for index, value in zip(missing, compute_all([keys[index] for index in missing]), strict=True):
+            values[index] = self._remember(keys[index], value)
+        return values
+
+    def _remember(self, key: Any, value: Any) -> Any:
         if len(key) <= self.LONGEST_KEY:
             if len(self) >= self.MOST_ENTRIES:
                 for _ in range(self.MOST_ENTRIES // 2):

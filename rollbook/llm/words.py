@@ -19,7 +19,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in order, with A-Z lowered.
+    """The words of several texts in order, by default with A-Z lowered.
 
     Word `i` is `distinct[codes[i]]` and stands in text `owners[i]`. Text `t` has `counts[t]` words.
     """
@@ -30,8 +30,8 @@ class Words:
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    def of(cls, texts: pa.Array, lower: bool = True) -> Words:
+        split = pc.ascii_split_whitespace((pc.ascii_lower(texts) if lower else texts).fill_null(""))
         is_word = pc.not_equal(split.flatten(), "")
         encoded = split.flatten().filter(is_word).dictionary_encode()
         owners = split.value_parent_indices().filter(is_word).to_numpy()
