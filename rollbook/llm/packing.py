@@ -35,7 +35,7 @@ _ID = np.dtype("<u4")
 _SEPARATOR = b" \x01 "
 _WORDS_PER_CALL = 256
 # A tokenizer that encodes this as it encodes its words one by one takes no notice of white space.
-_PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e ́. New York  ".encode()
+_PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e \u0301. New York  ".encode()
 
 
 @dataclass(frozen=True)

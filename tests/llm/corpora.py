@@ -38,7 +38,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "x",
-    "It's  <|endoftext|> I'M 12345 ΟΔΟΣ é ́İ 𠮷野家 \x00\x1c\x85 ﻿🙂 \n\n end ",
+    "It's  <|endoftext|> I'M 12345\u00a0ΟΔΟΣ e\u0301 \u0301İ 𠮷野家\u2028\x00\x1c\x85 \ufeff🙂 \n\n end ",
     "z" * 30_000,
     prose(1, 60_000),
 ]

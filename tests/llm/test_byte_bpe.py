@@ -17,7 +17,7 @@ from rollbook.llm.queries import BYTE_BPE_FILE
 from tests.helpers import tuples, values
 from tests.llm.corpora import documents, odd_rows
 
-TRICKY_TEXT = st.text("ab sI'lt.1\n\té中 \x1c", max_size=30)
+TRICKY_TEXT = st.text("ab sI'lt.1\n\té中\u00a0\x1c", max_size=30)
 
 
 def library_encoder(ranks):

@@ -27,7 +27,7 @@ def verdicts_by_hand(rows):
 @pytest.mark.parametrize("filter_words", [1, FILTER_WORDS])
 def test_results_are_exact_even_if_the_filter_is_full(strained_spark, filter_words):
     random = Random(3)
-    texts = ["".join(random.choices("aA𠮷  \t\n\x0b\x0c\r", k=random.randrange(12))) for _ in range(600)]
+    texts = ["".join(random.choices("aA𠮷\u00a0 \t\n\x0b\x0c\r", k=random.randrange(12))) for _ in range(600)]
     rows = [{"doc_id": -number, "text": text} for number, text in enumerate([*texts, *["hot copy"] * 300])]
     docs, expected = documents(strained_spark, rows), verdicts_by_hand(rows)
     assert Counter(tuples(find_duplicates(docs, filter_words))) == expected

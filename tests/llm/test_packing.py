@@ -58,7 +58,7 @@ def assert_packed_whole(packed, rows, capacity):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.text() | st.text("\x01aΣİ's.1 \n\x0b́ \x1c\x85")))
+@given(st.lists(st.text() | st.text("\x01aΣİ's.1 \n\x0b\u0301\u00a0\x1c\x85")))
 def test_texts_get_the_ids_of_the_library_whether_or_not_it_drops_white_space(both_encoders, texts):
     ours, library = both_encoders
     assert ours.encode(pa.array(texts, pa.string())) == [library(text) for text in texts]

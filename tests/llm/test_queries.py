@@ -104,7 +104,8 @@ def test_the_tree_beats_its_root_on_held_out_documents(result, texts):
 
 def test_token_counts_are_those_of_the_whole_texts(result, texts):
     counter = UnigramCounter.load(tokenizer_file(queries.PIECES_FILE))
-    assert all(row["n_tokens"] == counter.count(texts[key]) for key, row in result(queries.unigram_token_counts).items())
+    rows = result(queries.unigram_token_counts)
+    assert all(rows[doc_id]["n_tokens"] == counter.count(text) for doc_id, text in texts.items())
 
 
 def test_packing_needs_at_most_one_sequence_more_than_its_tokens_fill(spark, medium_dir, texts):

@@ -112,14 +112,14 @@ def test_the_copied_forest_predicts_what_the_trained_one_does(spark):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(["key", "Key", "ſecret", "=", "abc", "\x0b", " ", '"', "://a:", "@", " "])))
+@given(st.lists(st.sampled_from(["key", "\u212aey", "ſecret", "=", "abc", "\x0b", "\u00a0", '"', "://a:", "@", " "])))
 def test_the_fast_first_pass_misses_no_candidate(parts):
     text = "".join(parts)
     assert may_have_candidates(pa.array([text]))[0] or not candidates(text)
 
 
 def test_a_text_that_only_the_first_pass_suspects_is_unchanged(secret_filter):
-    assert secret_filter.scan("Key=abcdefgh", "", 0.5) == (0, [], "Key=abcdefgh")
+    assert secret_filter.scan("\u212aey=abcdefgh", "", 0.5) == (0, [], "\u212aey=abcdefgh")
 
 
 def test_odd_rows_and_clashing_columns_come_through_unchanged(odd_docs, no_docs, secret_filter):
