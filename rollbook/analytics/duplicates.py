@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.measures import zero_if_missing
 from rollbook.functions.sql import exprs
-from rollbook.functions.text import FULL_NAME
+from rollbook.functions.text import FULL_NAME, fold_case
 from rollbook.model import Database
 from rollbook.plans.components import connected_components
 from rollbook.plans.joins import lookup
@@ -32,11 +32,11 @@ def repeat_enrollments(db: Database) -> DataFrame:
     return lookup(db.enrollment, repeated, pair, "left_semi").groupBy(*pair).agg(*exprs(*measures))
 
 
-def duplicate_student_groups(db: Database) -> DataFrame:
-    """Group the accounts that probably belong to one person.
+def further_accounts(db: Database) -> DataFrame:
+    """Return the `id` of every account that is not its person's first, and the first as `kept_id`.
 
     Two accounts are linked by their email, or by both names and the registration date, ignoring
-    case and outer spaces. A group is everything connected by links; `group_id` is its lowest id.
+    case and outer spaces. A person has everything connected by links; the first is the lowest id.
     """
     accounts = db.student.selectExpr(
         "id", *(f"lower(trim({text})) AS {text}" for text in ("email", "first_name", "last_name")), "registration_date"
@@ -48,25 +48,29 @@ def duplicate_student_groups(db: Database) -> DataFrame:
         return lookup(accounts, shared, list(key)).selectExpr("id AS a", "b")
 
     members = connected_components(links("email").union(links("first_name", "last_name", "registration_date")))
-    sizes = members.groupBy(F.expr("root AS group_id")).agg(F.expr("count(*) + 1 AS group_size"))
-    grouped = lookup(members.selectExpr("node AS id", "root AS group_id"), sizes, "group_id").unionByName(
-        sizes.selectExpr("*", "group_id AS id")
-    )
+    return members.toDF("id", "kept_id")
+
+
+def duplicate_student_groups(db: Database) -> DataFrame:
+    """Group the accounts that probably belong to one person; see `further_accounts`. `group_id` is the lowest id."""
+    members = further_accounts(db).toDF("id", "group_id")
+    sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
+    grouped = lookup(members, sizes, "group_id").unionByName(sizes.selectExpr("*", "group_id AS id"))
     everyone = db.student.select("id").join(grouped, "id", "left")
     return everyone.selectExpr("id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size")
 
 
 def search_registrants(db: Database, requests: DataFrame) -> DataFrame:
-    """Count for each registration the students whose full name contains the applicant's, in lower case.
+    """Count for each registration the students whose full name contains the applicant's, ignoring case.
 
     `first_match_id` is the lowest matching id. Forms that lack a name are left out.
     """
     applicants = (
         requests.where("first_name <> '' AND last_name <> ''")
-        .selectExpr("request_id", f"lower({FULL_NAME}) AS term")
+        .selectExpr("request_id", f"{fold_case(FULL_NAME)} AS term")
         .distinct()
     )
-    names = db.student.groupBy(F.expr(f"lower({FULL_NAME}) AS name")).agg(
+    names = db.student.groupBy(F.expr(f"{fold_case(FULL_NAME)} AS name")).agg(
         *exprs("count(*) AS students", "min(id) AS first_id")
     )
     matches = (

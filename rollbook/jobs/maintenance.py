@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rollbook.model import Database
-from rollbook.operators import deletes, integrity, merge
-from rollbook.sources.store import ISSUED_IDS, Store
+from rollbook.operators import deduplication, deletes, integrity, merge
+from rollbook.sources.store import Store
 
 _DELETES = {"student": deletes.delete_students, "course": deletes.delete_courses, "teacher": deletes.delete_teachers}
 
@@ -33,7 +33,20 @@ def delete_rows(store: Store, table: str, targets: DataFrame) -> DataFrame:
     db = snapshot.database()
     change = _DELETES[table](db, targets)
     draft = snapshot.write({**change.rewritten, f"delete_{table}_refused": change.refused})
-    draft.commit({ISSUED_IDS: change.applied_to(db).issued_ids})
+    draft.commit(draft.id_counters(change.applied_to(db)))
+    return change.outcomes
+
+
+def merge_duplicate_students(store: Store) -> DataFrame:
+    """Fold each person's accounts into one, drop double submissions, and return what became of every row.
+
+    The removed rows are added to `merged_rows`, each with the `kept_id` of the row that replaces it.
+    """
+    snapshot = store.latest()
+    db = snapshot.database()
+    change = deduplication.merge_duplicate_students(db)
+    draft = snapshot.write(change.rewritten, append={"merged_rows": change.refused})
+    draft.commit(draft.id_counters(change.applied_to(db)))
     return change.outcomes
 
 
@@ -43,8 +56,10 @@ def merge_staged(store: Store, table: str, staged: DataFrame) -> DataFrame:
     Invalid and refused rows are stored with their reasons in `merge_<table>_quarantine`.
     """
     snapshot = store.latest()
-    change = merge.merge_staged(snapshot.database(), staged, table)
-    published = snapshot.write({**change.rewritten, f"merge_{table}_quarantine": change.refused}).commit()
+    db = snapshot.database()
+    change = merge.merge_staged(db, staged, table)
+    draft = snapshot.write({**change.rewritten, f"merge_{table}_quarantine": change.refused}, append=change.added)
+    published = draft.commit(draft.id_counters(change.applied_to(db)))
     return merge.with_merge_outcome(published.table(table), change.outcomes)
 
 

@@ -10,18 +10,19 @@ from pyspark.sql import DataFrame
 from rollbook.analytics import grades
 from rollbook.model import Database
 from rollbook.operators import listings, reports
-from rollbook.operators.changes import distinct_requests
-from rollbook.operators.grading import match_grade_requests, screen_grade_requests
-from rollbook.plans.frames import map_concurrently, row_counts
-from rollbook.plans.joins import lookup
+from rollbook.operators.grading import present_values, screen_grade_requests
+from rollbook.plans.frames import map_concurrently, row_counts, union_all
+from rollbook.plans.joins import lookup, rows_matching
 from rollbook.plans.lineage import pin
 from rollbook.sources.store import Store
 
 DAILY_TOTALS = "course_totals_by_day"
+UNMATCHED = "uncounted_grade_requests"
 
 _MOVEMENTS = "course_total_movements"
 _COUNTED = "counted_grade_requests"
 _OPENING = "course_totals_opening_enrollment"
+_REQUEST = ("request_id", "enrollment_id", "batch_date", "new_status", "new_grade")
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,18 @@ def publish_table(store: Store, name: str, rows: DataFrame) -> DataFrame:
 
 def publish_reports(db: Database, store: Store, about: ReportParameters) -> DataFrame:
     """Store the ten standard reports, each in a folder of its own, and count their stored rows."""
+    counts = reports.tallied(db)
     standard_reports = {
-        "students_per_course": lambda: reports.students_per_course(db),
+        "students_per_course": lambda: reports.students_per_course(counts),
         "course_roster": lambda: listings.course_roster(db, about.course_id),
         "roster_by_title": lambda: listings.roster_by_title(db, about.title_term),
         "transcript_by_email": lambda: listings.transcript_by_email(db, about.email),
-        "status_by_course": lambda: reports.status_by_course(db),
-        "status_by_teacher": lambda: reports.status_by_teacher(db, about.teacher_id),
+        "status_by_course": lambda: reports.status_by_course(counts),
+        "status_by_teacher": lambda: reports.status_by_teacher(counts, about.teacher_id),
         "upcoming_courses": lambda: listings.upcoming_courses(db, about.today),
-        "ongoing_courses": lambda: reports.ongoing_courses(db, about.today),
-        "top_courses_by_completion": lambda: reports.top_courses_by_completion(db, about.top_courses),
-        "average_grade_by_course": lambda: reports.average_grade_by_course(db),
+        "ongoing_courses": lambda: reports.ongoing_courses(counts, about.today),
+        "top_courses_by_completion": lambda: reports.top_courses_by_completion(counts, about.top_courses),
+        "average_grade_by_course": lambda: reports.average_grade_by_course(counts),
     }
     results = map_concurrently(store.spark, lambda report: report(), standard_reports.values())
     published = store.latest().write(dict(zip(standard_reports, results))).commit()
@@ -63,28 +65,38 @@ def publish_reports(db: Database, store: Store, about: ReportParameters) -> Data
 def refresh_course_counts(store: Store, requests: DataFrame) -> DataFrame:
     """Bring the stored status and grade totals per course and day up to date, and return them.
 
-    The first run counts the store's enrollments once. After that, only the grade requests that are
-    not yet counted are worked through. One that comes late for its day may change what later days
-    did to its enrollment, so the movements of the enrollments concerned are cancelled and booked anew.
+    They always equal a recount of the store's present enrollments under all requests so far. Only
+    enrollments and requests that are new are worked through. A request that comes late for its day
+    may change what later days did to its enrollment, so that enrollment's movements are cancelled and
+    booked anew. If the enrollment table was rewritten, as by a delete or a merge, the totals are rebased
+    on it. Valid requests for enrollments that do not exist wait in `UNMATCHED`, and are tried again.
     """
     draft = store.latest()
-    if _COUNTED in draft.tables:
-        counted = draft.table(_COUNTED)
-        new = _countable(lookup(requests, counted, "request_id", "left_anti"), draft.table(_OPENING))
-        earlier = pin(lookup(counted, new.select("enrollment_id").distinct(), "enrollment_id", "left_semi"))
-        cancelled = grades.reversed_movements(grades.daily_movements(earlier))
-        movements = cancelled.unionByName(grades.daily_movements(earlier.unionByName(new)))
+    folders = draft.tables["enrollment"].folders
+    opened = draft.tables[_OPENING].folders if _OPENING in draft.tables else []
+    counted, unmatched = draft.table_if_any(_COUNTED), draft.table_if_any(UNMATCHED)
+    continues = bool(opened) and folders[: len(opened)] == opened
+
+    valid = screen_grade_requests(requests).where("reason IS NULL")
+    sources = valid.selectExpr("*", "date(submitted_at) AS batch_date"), unmatched, None if continues else counted
+    offered = union_all(rows.select(*_REQUEST) for rows in sources if rows is not None)
+    pending = pin((lookup(offered, counted, "request_id", "left_anti") if continues else offered).distinct())
+    present = rows_matching(present_values(draft.table("enrollment")), pending, "enrollment_id")
+    matched = pin(lookup(pending, present, "enrollment_id", "left"))
+    new = matched.where("course_id IS NOT NULL")
+
+    if continues:
+        earlier = pin(rows_matching(counted, new, "enrollment_id"))
+        movements = [grades.reversed_movements(grades.daily_movements(earlier))]
+        movements.append(grades.daily_movements(earlier.unionByName(new)))
     else:
-        draft = draft.with_copy("enrollment", _OPENING)
-        new = _countable(requests, draft.table(_OPENING))
-        movements = grades.opening_movements(draft.table(_OPENING)).unionByName(grades.daily_movements(new))
-
-    draft = draft.write(append={_COUNTED: new, _MOVEMENTS: movements})
-    return draft.write({DAILY_TOTALS: grades.totals_by_day(draft.table(_MOVEMENTS))}).commit().table(DAILY_TOTALS)
-
-
-def _countable(requests: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Keep the valid requests for existing enrollments, with their day and the enrollment's old values."""
-    valid = match_grade_requests(screen_grade_requests(requests), enrollment).where("reason IS NULL")
-    columns = ("request_id", "enrollment_id", "course_id", "old_status", "old_grade", "new_status", "new_grade")
-    return pin(distinct_requests(valid.selectExpr(*columns, "CAST(submitted_at AS date) AS batch_date")))
+        movements, opened = [grades.daily_movements(new)], []
+    if len(folders) > len(opened):
+        added = draft.with_folders("enrollment", slice(len(opened), None)).table("enrollment")
+        movements.append(grades.opening_movements(added))
+
+    ledger = {_COUNTED: new, _MOVEMENTS: union_all(movements)}
+    draft = (draft.write(append=ledger) if continues else draft.write(ledger)).with_copy("enrollment", _OPENING)
+    totals = grades.totals_by_day(draft.table(_MOVEMENTS))
+    draft = draft.write({DAILY_TOTALS: totals, UNMATCHED: matched.where("course_id IS NULL").select(*_REQUEST)})
+    return draft.commit().table(DAILY_TOTALS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +49,7 @@ COLUMNS: dict[str, dict[str, str]] = {
         "record_no": "bigint",
         "record_text": "string",
     },
+    "csv_block": {"block_id": "bigint", "table_name": "string", "file_name": "string", "block_text": "string"},
     "registration_request": {
         **_REQUEST,
         "first_name": "string",
@@ -69,6 +70,9 @@ COLUMNS: dict[str, dict[str, str]] = {
 # An unchecked extract puts each row's arrival number before the columns of its table.
 COLUMNS.update({f"staged_{table}": {"row_no": "bigint", **COLUMNS[table]} for table in TABLES})
 
+# The column by which each table is looked up most. Files sorted by it let a lookup skip most pages.
+LOOKUP_COLUMNS = {"teacher": "id", "student": "email", "course": "teacher_id", "enrollment": "student_id"}
+
 # What a column holds when the input leaves it out altogether.
 DEFAULTS = {("course", "credits"): 3}
 
@@ -93,12 +97,18 @@ class Database:
     """One state of the four tables. A table is opened the first time it is used.
 
     `issued_ids` remembers the highest id that each table ever held, so that the ids of deleted
-    rows are not handed out again.
+    rows are not handed out again. The `counted` tables are known to hold no higher one.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], issued_ids: Mapping[str, int] | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        issued_ids: Mapping[str, int] | None = None,
+        counted: Collection[str] = (),
+    ):
         self._open_table = functools.cache(open_table)
         self.issued_ids = dict(issued_ids or {})
+        self.counted = frozenset(counted)
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Database:
@@ -137,15 +147,14 @@ class Database:
         return Database(
             lambda table: tables[table] if table in tables else self[table],
             {**self.issued_ids, **(issued_ids or {})},
+            self.counted.difference(tables).union(issued_ids or ()),
         )
 
     def last_ids(self, *tables: str) -> dict[str, int]:
         """Return for each table the id after which new rows are numbered, 0 if it never had a row."""
-        largest = stack({table: self[table].selectExpr("max(id) AS id") for table in tables}).collect()
-        return {
-            table: max((value for value in (found, self.issued_ids.get(table)) if value is not None), default=0)
-            for table, found in largest
-        }
+        scans = {table: self[table].selectExpr("max(id) AS id") for table in tables if table not in self.counted}
+        largest = dict(stack(scans).collect()) if scans else {}
+        return {table: max({largest.get(table), self.issued_ids.get(table)} - {None}, default=0) for table in tables}
 
     def last_id(self, table: str) -> int:
         return self.last_ids(table)[table]

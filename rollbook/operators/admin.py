@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.measures import zero_if_missing
 from rollbook.functions.sql import exprs, first_match, one_of
 from rollbook.model import COLUMNS, TABLES, Database, as_table
-from rollbook.operators.changes import Change, distinct_requests, new_enrollments, number_accepted
+from rollbook.operators.changes import Change, distinct_requests, highest_id, new_enrollments, number_accepted
 from rollbook.plans.frames import union_all
 from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
@@ -43,14 +43,17 @@ def enroll_students(db: Database, requests: DataFrame, today: date) -> Change:
         .join(db.keyed("course", "true AS known_course"), "course_id", "left")
         .selectExpr("request_id", f"{outcome} AS outcome", "student_id", "course_id")
     )
-    numbered = number_accepted(decided, _ENROLLED, ["request_id"], "enrollment_id", db.last_id("enrollment"))
+    last_id = db.last_id("enrollment")
+    numbered = number_accepted(decided, _ENROLLED, ["request_id"], "enrollment_id", last_id)
     enrolled = F.expr(_ENROLLED)
+    added = new_enrollments(numbered.where(enrolled), today)
     return Change(
         outcomes=numbered.withColumns(
             {"enrollment_date": F.when(enrolled, F.lit(today)), "status": F.when(enrolled, "active")}
         ),
         refused=numbered.where(~enrolled).selectExpr("request_id", "student_id", "course_id", "outcome AS reason"),
-        added={"enrollment": new_enrollments(numbered.where(enrolled), today)},
+        added={"enrollment": added},
+        issued_ids={"enrollment": highest_id(added, last_id)},
     )
 
 
@@ -85,15 +88,19 @@ def replay_admin_requests(db: Database, requests: DataFrame, today: date) -> Cha
         enrolled.selectExpr("request_id", "'applied' AS verdict", "enrollment_id"),
         teacher_deletes.where("restricted").selectExpr("request_id", "'restricted' AS verdict"),
     ]
-    remaining = {"enrollment": as_table(enrollment.where(f"{_REMOVED_BY} IS NULL"), "enrollment")}
+    remaining = {}
     for table, rows in deleted.items():
-        verdicts.append(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict"))
-        remaining[table] = db[table].join(gone[table].selectExpr(f"{table}_id AS id"), "id", "left_anti")
+        if not rows.isEmpty():
+            verdicts.append(rows.selectExpr(f"{table}_deleted_by AS request_id", "'applied' AS verdict"))
+            remaining[table] = db[table].join(gone[table].selectExpr(f"{table}_id AS id"), "id", "left_anti")
+    if remaining.keys() - {"teacher"}:
+        remaining["enrollment"] = as_table(enrollment.where(f"{_REMOVED_BY} IS NULL"), "enrollment")
 
     decided = pin(_decide_requests(requests, union_all(verdicts), enrollment))
     return Change(
         outcomes=decided.select("request_id", "kind", "outcome", "enrollment_id", "removed_enrollments"),
         refused=decided.where("outcome <> 'applied'").selectExpr(*_REQUEST_COLUMNS, "outcome AS reason"),
+        added={} if "enrollment" in remaining else {"enrollment": new_enrollments(enrolled, today)},
         rewritten=remaining,
         issued_ids={**last_ids, "enrollment": last_ids["enrollment"] + enrolled.count()},
     )

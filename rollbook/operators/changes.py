@@ -26,8 +26,8 @@ class Change:
         refused: The input that was turned down, with a `reason`.
         added: New rows for the tables that only grow.
         rewritten: The whole new content of the other tables that change.
-        issued_ids: The highest id so far of each table that loses rows.
-        receipts: A confirmation for each successful request, where one request makes several rows.
+        issued_ids: The highest id so far of each table that gains or loses rows.
+        receipts: What the successful requests came to, where that is not one row for each of them.
     """
 
     outcomes: DataFrame
@@ -55,8 +55,7 @@ def assign_ids(
 
     `order_by` holds ascending SQL expressions that leave no ties, so every run gives the same ids.
     """
-    last_id = existing.select(F.greatest(F.max("id"), F.lit(floor))).first()[0]
-    return number_rows(rows, order_by, name, after=last_id)
+    return number_rows(rows, order_by, name, after=highest_id(existing, floor))
 
 
 def number_accepted(rows: DataFrame, accepted: str, order_by: Sequence[str], name: str, after: int) -> DataFrame:
@@ -68,6 +67,11 @@ def number_accepted(rows: DataFrame, accepted: str, order_by: Sequence[str], nam
     return numbered.withColumn(name, F.expr(f"IF({accepted}, {name}, NULL)"))
 
 
+def highest_id(rows: DataFrame, floor: int) -> int:
+    """Return the largest `id` of some rows, or `floor` if that is higher."""
+    return rows.select(F.greatest(F.max("id"), F.lit(floor))).first()[0]
+
+
 def new_enrollments(pairs: DataFrame, today: date) -> DataFrame:
     """Make active, ungraded enrollments dated `today` from `enrollment_id`, `student_id` and `course_id`."""
     rows = pairs.selectExpr(

@@ -37,10 +37,11 @@ def delete_teachers(db: Database, targets: DataFrame) -> Change:
     outcome = first_match({"unknown": "present IS NULL", "restricted": "teaches"}, "deleted")
     verdicts = pin(_find(targets, db.teacher).join(teaching, "id", "left").selectExpr("id", f"{outcome} AS outcome"))
     kept = db.teacher.join(verdicts, "id", "left_anti").selectExpr("id", "'kept' AS outcome")
+    deleted = verdicts.where("outcome = 'deleted'")
     return Change(
         outcomes=kept.union(verdicts),
         refused=verdicts.where("outcome <> 'deleted'").selectExpr("id", "outcome AS reason"),
-        rewritten={"teacher": db.teacher.join(verdicts.where("outcome = 'deleted'"), "id", "left_anti")},
+        rewritten={} if deleted.isEmpty() else {"teacher": db.teacher.join(deleted, "id", "left_anti")},
         issued_ids=db.last_ids("teacher"),
     )
 
@@ -62,9 +63,10 @@ def _delete_with_enrollments(db: Database, parent: str, targets: DataFrame) -> C
     fate = "IF(deleted, 'deleted', 'kept') AS outcome"
     fates = {table: rows.selectExpr("id", fate) for table, rows in marked.items()}
     fates[parent] = fates[parent].union(unknown.selectExpr("id", "'unknown' AS outcome"))
+    remaining = {table: as_table(rows.where("deleted IS NULL"), table) for table, rows in marked.items()}
     return Change(
         outcomes=stack(fates),
         refused=unknown.selectExpr("id", "'unknown' AS reason"),
-        rewritten={table: as_table(rows.where("deleted IS NULL"), table) for table, rows in marked.items()},
+        rewritten={} if doomed.isEmpty() else remaining,
         issued_ids=db.last_ids(parent, "enrollment"),
     )

@@ -1,7 +1,8 @@
 """Comparing an unchecked extract with the database, and merging its valid rows in.
 
 An extract is partial and may deliver an id several times. Its higher `row_no` is the later
-delivery, and a row that it lacks is never deleted.
+delivery, and a row that it lacks is never deleted. Stored tables are cut down to the keys that the
+extract names before any join, so a small extract shuffles none of them.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs, first_match
 from rollbook.model import COLUMNS, Database, as_table
-from rollbook.operators.changes import Change
+from rollbook.operators.changes import Change, highest_id
 from rollbook.operators.integrity import with_missing_parent
-from rollbook.plans.joins import broadcast_if_small, lookup
+from rollbook.plans.joins import broadcast_if_small, lookup, rows_matching
 from rollbook.plans.lineage import pin
-from rollbook.rules import cut_to_limits, first_broken_rule
+from rollbook.rules import cut_to_limits, first_broken_rule, foreign_keys_of
 
 
 def reconcile(db: Database, staged: DataFrame, table: str) -> DataFrame:
@@ -23,7 +24,8 @@ def reconcile(db: Database, staged: DataFrame, table: str) -> DataFrame:
 
     `changed_columns` names the differing columns of a changed row, in table order.
     """
-    compared = _compare(_latest_per_id(staged.where("id IS NOT NULL"), table), db, table)
+    latest = _latest_per_id(staged.where("id IS NOT NULL"), table)
+    compared = _compare(latest, rows_matching(db[table], staged, "id"), table)
     return compared.select("id", "row_no", "state", "changed_columns")
 
 
@@ -39,18 +41,23 @@ def merge_staged(db: Database, staged: DataFrame, table: str) -> Change:
     """
     screened = pin(_screen(db, staged, table))
     refused = screened.where("reason IS NOT NULL")
-    accepted = _latest_per_id(cut_to_limits(screened.where("reason IS NULL"), table), table)
+    valid = cut_to_limits(screened.where("reason IS NULL"), table)
+    accepted = _latest_per_id(valid, table)
     if "email" in COLUMNS[table]:
-        claims = pin(_settle_emails(accepted, db[table]))
+        claims = pin(_settle_emails(accepted, rows_matching(db[table], valid, "email")))
         refused = refused.unionByName(claims.where("reason IS NOT NULL"))
         accepted = claims.where("reason IS NULL")
 
-    changes = pin(_compare(accepted, db, table).where("state <> 'same'"))
+    changes = pin(_compare(accepted, rows_matching(db[table], valid, "id"), table).where("state <> 'same'"))
     outcomes = broadcast_if_small(changes.selectExpr("id", "IF(state = 'new', 'inserted', 'updated') AS outcome"))
+    states = {row.state for row in changes.select("state").distinct().collect()}
+    merged = db[table].join(outcomes, "id", "left_anti").unionByName(as_table(changes, table))
     return Change(
         outcomes=outcomes,
         refused=refused,
-        rewritten={table: db[table].join(outcomes, "id", "left_anti").unionByName(as_table(changes, table))},
+        added={table: as_table(changes, table)} if states == {"new"} else {},
+        rewritten={table: merged} if "changed" in states else {},
+        issued_ids={table: highest_id(changes, db.last_id(table))} if table in db.counted else {},
     )
 
 
@@ -69,10 +76,10 @@ def _latest_per_id(staged: DataFrame, table: str) -> DataFrame:
     return staged.groupBy("id").agg(F.expr(latest)).selectExpr("id", "latest.*")
 
 
-def _compare(rows: DataFrame, db: Database, table: str) -> DataFrame:
+def _compare(rows: DataFrame, present: DataFrame, table: str) -> DataFrame:
     """Add `state` and `changed_columns` to rows with unique ids."""
     columns = _value_columns(table)
-    stored = db[table].selectExpr("id", f"struct({', '.join(columns)}) AS stored")
+    stored = present.selectExpr("id", f"struct({', '.join(columns)}) AS stored")
     differing = ", ".join(f"IF({column} <=> stored.{column}, NULL, '{column}')" for column in columns)
     changed_columns = f"IF(stored IS NULL, NULL, nullif(concat_ws(',', {differing}), '')) AS changed_columns"
     state = first_match({"new": "stored IS NULL", "same": "changed_columns IS NULL"}, "changed")
@@ -83,7 +90,11 @@ def _compare(rows: DataFrame, db: Database, table: str) -> DataFrame:
 def _screen(db: Database, staged: DataFrame, table: str) -> DataFrame:
     """Add `reason`: the first row rule or foreign key that a staged row breaks, or null."""
     reason = f"coalesce({first_broken_rule(table)}, missing_parent) AS reason"
-    return with_missing_parent(staged, table, db).selectExpr("row_no", *COLUMNS[table], reason)
+    named = {
+        key.parent: rows_matching(db[key.parent], staged.selectExpr(f"{key.column} AS id"), "id")
+        for key in foreign_keys_of(table)
+    }
+    return with_missing_parent(staged, table, Database.of(**named)).selectExpr("row_no", *COLUMNS[table], reason)
 
 
 def _settle_emails(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -19,12 +19,27 @@ from rollbook.model import Database
 from rollbook.operators.listings import COURSE_HEADING, with_teacher_name
 from rollbook.plans.frames import row_counts
 from rollbook.plans.joins import narrow
+from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows
 
 
+def tallied(db: Database) -> Database:
+    """Return a state on which the reports of this module give the same results without reading the enrollments again.
+
+    Its enrollments are one row per course, status and grade, with a `tally` of the rows that it stands for.
+    """
+    counts = db.enrollment.groupBy("course_id", "status", "final_grade").agg(F.expr("count(*) AS tally"))
+    return db.replace(enrollment=pin(counts))
+
+
+def _rows(enrollment: DataFrame) -> str:
+    """Return the aggregate that counts enrollments, tallied or not."""
+    return "sum(tally)" if "tally" in enrollment.columns else "count(*)"
+
+
 def count_per_course(enrollment: DataFrame, name: str) -> DataFrame:
     """Count enrollment rows per `course_id` in a column called `name`."""
-    return enrollment.groupBy("course_id").agg(F.expr(f"count(*) AS {name}"))
+    return enrollment.groupBy("course_id").agg(F.expr(f"{_rows(enrollment)} AS {name}"))
 
 
 def table_counts(db: Database) -> DataFrame:
@@ -42,7 +57,7 @@ def students_per_course(db: Database) -> DataFrame:
 
 def status_by_course(db: Database) -> DataFrame:
     """Return one count for each course and status that occurs in it, by title and status."""
-    counts = db.enrollment.groupBy("course_id", "status").agg(F.expr("count(*) AS count_status"))
+    counts = db.enrollment.groupBy("course_id", "status").agg(F.expr(f"{_rows(db.enrollment)} AS count_status"))
     report = db.keyed("course", "id", "title").join(counts, "course_id")
     return report.select("id", "title", "status", "count_status").orderBy("title", "status", "id")
 
@@ -50,7 +65,8 @@ def status_by_course(db: Database) -> DataFrame:
 def status_by_teacher(db: Database, teacher_id: int) -> DataFrame:
     """Return one count for each status that occurs in the courses of one teacher."""
     courses = db.keyed("course", "teacher_id").where(F.col("teacher_id") == teacher_id)
-    counts = narrow(db.enrollment, courses, "course_id").groupBy("course_id", "status").count()
+    own = narrow(db.enrollment, courses, "course_id")
+    counts = own.groupBy("course_id", "status").agg(F.expr(f"{_rows(own)} AS count"))
     return (
         with_teacher_name(courses, db)
         .join(counts, "course_id")
@@ -62,7 +78,7 @@ def status_by_teacher(db: Database, teacher_id: int) -> DataFrame:
 
 def status_distribution(db: Database) -> DataFrame:
     """Return the number of enrollments in each status, largest first."""
-    counts = db.enrollment.groupBy("status").agg(F.expr("count(*) AS enrollment_count"))
+    counts = db.enrollment.groupBy("status").agg(F.expr(f"{_rows(db.enrollment)} AS enrollment_count"))
     return counts.orderBy(F.desc("enrollment_count"), "status")
 
 
@@ -89,7 +105,8 @@ def ongoing_courses(db: Database, today: date) -> DataFrame:
     """Return the courses running on `today`, first and last day included, with their enrollments."""
     running = (F.col("start_date") <= today) & (F.col("end_date") >= today)
     courses = db.keyed("course", *COURSE_HEADING).where(running)
-    counted = courses.join(count_per_course(db.enrollment, "enrolled_students"), "course_id", "left")
+    counts = count_per_course(narrow(db.enrollment, courses, "course_id"), "enrolled_students")
+    counted = courses.join(counts, "course_id", "left")
     return counted.selectExpr(*COURSE_HEADING, *zero_if_missing("enrolled_students")).orderBy("start_date", "id")
 
 
@@ -102,8 +119,9 @@ def top_courses_by_completion(db: Database, limit: int = 10) -> DataFrame:
 
 def average_grade_by_course(db: Database) -> DataFrame:
     """Return the mean grade points of each course that has a grade in any status, highest first."""
-    graded = db.enrollment.where("final_grade IS NOT NULL").selectExpr("course_id", f"{grade_points()} AS points")
-    average = f"{rounded_average('sum(points)', 'count(points)')} AS avg_grade_points"
+    graded = db.enrollment.where("final_grade IS NOT NULL").selectExpr("*", f"{grade_points()} AS points")
+    total = "sum(points * tally)" if "tally" in graded.columns else "sum(points)"
+    average = f"{rounded_average(total, f'{_rows(graded)} FILTER (WHERE points IS NOT NULL)')} AS avg_grade_points"
     averages = graded.groupBy("course_id").agg(F.expr(average))
     report = db.keyed("course", "id", "title").join(averages, "course_id").drop("course_id")
     return report.orderBy(F.desc_nulls_first("avg_grade_points"), "id")

@@ -13,6 +13,7 @@ from rollbook.plans.skew import hot_keys, salted, shuffle_partitions
 
 MOST_BROADCAST_BYTES = 32 * 2**20
 MOST_PUSHED_IDS = 10_000
+MOST_PUSHED_TEXTS = 500
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 # With fewer rows than this per partition, a fixed layout costs more in tasks than it saves.
@@ -44,14 +45,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Prepare a large table for a join with `wanted` on the id column `key`.
+    """Prepare a large table for a join with `wanted` on the id or text column `key`.
 
     Spark cannot tell beforehand that a filtered side is small, and would shuffle the whole table.
-    If `wanted` has few ids they become a filter that reaches the scan. Otherwise the table is
+    If `wanted` has few keys they become a filter that reaches the scan. Otherwise the table is
     returned as it is, and the join does all the work.
     """
-    ids = [row[key] for row in wanted.select(key).dropna().take(MOST_PUSHED_IDS + 1)]
-    return table if len(ids) > MOST_PUSHED_IDS else table.where(one_of_ids(key, ids))
+    is_text = dict(wanted.dtypes)[key] == "string"
+    most = MOST_PUSHED_TEXTS if is_text else MOST_PUSHED_IDS
+    keys = [row[key] for row in wanted.select(key).dropna().take(most + 1)]
+    if len(keys) > most:
+        return table
+    return table.where(F.col(key).isin(keys) if is_text else one_of_ids(key, set(keys)))
+
+
+def rows_matching(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows of a large table whose `key` occurs in `wanted`, which should be pinned or cheap to read.
+
+    Few keys are pushed into the scan and more are broadcast. Only very many shuffle the table.
+    """
+    narrowed = narrow(table, wanted, key)
+    return table.join(broadcast_if_small(wanted.select(key)), key, "left_semi") if narrowed is table else narrowed
 
 
 @contextmanager

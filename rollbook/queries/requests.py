@@ -65,6 +65,11 @@ def delete_teachers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _delete(spark, data_dir, "teacher")
 
 
+def merge_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each person's accounts into one and drop double submissions, and tell what became of every row."""
+    return maintenance.merge_duplicate_students(presets.store_of(spark, data_dir))
+
+
 def replay_admin_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the administrators' mixed queue in order, and tell what became of each request."""
     requests = read_table(spark, data_dir, "admin_request")

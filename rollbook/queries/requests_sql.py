@@ -1,5 +1,6 @@
 """The results of the `requests` queries, stated in DuckDB SQL."""
 
+from rollbook.queries.analysis_sql import DUPLICATE_STUDENT_GROUPS
 from rollbook.queries.shared_sql import FORMS, GRADE_REQUESTS, POINTS, STATUS_COUNTS
 
 
@@ -186,3 +187,18 @@ APPLY_REQUEST_BATCH = f"""
     FROM course_life c LEFT JOIN enrollment_life e ON course_id = c.id AND removed_by IS NULL
     WHERE c.until = 9223372036854775807
     GROUP BY ALL"""
+
+MERGE_DUPLICATE_STUDENTS = f"""
+    WITH people AS MATERIALIZED ({DUPLICATE_STUDENT_GROUPS}),
+    moved AS (
+        SELECT e.*, coalesce(group_id, student_id) AS person,
+            min(e.id) OVER (
+                PARTITION BY coalesce(group_id, student_id), course_id, enrollment_date, status, final_grade) AS kept_id
+        FROM enrollment e LEFT JOIN people ON people.id = student_id)
+    SELECT 'student' AS table_name, id, group_id AS kept_id, NULL::BIGINT AS student_id,
+        if(id = group_id, 'kept', 'removed') AS outcome
+    FROM people
+    UNION ALL
+    SELECT 'enrollment', id, kept_id, person,
+        CASE WHEN id <> kept_id THEN 'removed' WHEN person <> student_id THEN 'moved' ELSE 'kept' END
+    FROM moved"""

@@ -27,7 +27,7 @@ GRADE_REQUESTS = rf"""
     SELECT *, final_grade IS NOT NULL AND {GRADE_ALLOWED} AND {STATUS_ALLOWED} AS valid
     FROM (
         SELECT DISTINCT * REPLACE (
-            regexp_replace(final_grade, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS final_grade)
+            regexp_replace(final_grade, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS final_grade)
         FROM grade_request)"""
 
 # The distinct registration forms as they would be stored, and each one's own `defect`.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook import files
-from rollbook.model import TABLES, Database, schema_of
+from rollbook.model import LOOKUP_COLUMNS, TABLES, Database, schema_of
 from rollbook.plans.frames import map_concurrently
 from rollbook.sources.csv_tables import read_csv, write_csv
 from rollbook.sources.parquet import read_database, table_path
@@ -29,6 +29,8 @@ from rollbook.sources.parquet import read_database, table_path
 FileFormat = Literal["parquet", "csv"]
 
 ISSUED_IDS = "issued_ids"
+# The newest folder of each table when its id counter was stored. Any other write makes the counter a mere floor.
+_COUNTED_UP_TO = "ids_counted_up_to"
 
 
 class ConcurrentPublicationError(RuntimeError):
@@ -132,12 +134,27 @@ class Snapshot:
             return read_csv(self.store.spark, schema, *entry.folders)
         return self.store.spark.read.schema(schema).parquet(*entry.folders)
 
+    def table_if_any(self, name: str) -> DataFrame | None:
+        return self.table(name) if name in self.tables else None
+
     def database(self) -> Database:
         """Open the four database tables of this version."""
         missing = [table for table in TABLES if table not in self.tables]
         if missing:
             raise ValueError(f"{self.store.root} holds no database: it lacks {', '.join(missing)}")
-        return Database(self.table, self.properties.get(ISSUED_IDS))
+        counted_up_to = self.properties.get(_COUNTED_UP_TO, {})
+        counted = [table for table, folder in counted_up_to.items() if self.tables[table].folders[-1] == folder]
+        return Database(self.table, self.properties.get(ISSUED_IDS), counted)
+
+    def id_counters(self, db: Database) -> dict[str, Any]:
+        """Return the properties that record the id counters of `db`, whose tables this draft holds.
+
+        A draft that changes none of those tables records nothing, as another job may have moved the counters.
+        """
+        if self._changed_since(self.store.at(self.version)).isdisjoint(TABLES):
+            return {}
+        folders = {table: self.tables[table].folders[-1] for table in sorted(db.counted)}
+        return {ISSUED_IDS: db.issued_ids, _COUNTED_UP_TO: folders}
 
     def emptied(self) -> Snapshot:
         """Return a draft without any table or property."""
@@ -162,6 +179,7 @@ class Snapshot:
         """Return a draft with some tables replaced or appended to, and all others carried over.
 
         Only the given rows are written, so appending to a large table costs no more than the new rows.
+        The files of the four database tables are sorted by their lookup columns.
         """
         append = append or {}
         written = {**(replace or {}), **append}
@@ -176,6 +194,8 @@ class Snapshot:
                 rows, earlier = rows.to(StructType.fromJson(existing.schema)), existing.folders
             if file_format == "csv":
                 write_csv(rows, folder)
+            elif LOOKUP_COLUMNS.get(name) in rows.columns:
+                rows.sortWithinPartitions(LOOKUP_COLUMNS[name]).write.parquet(folder)
             else:
                 rows.write.parquet(folder)
             return StoredTable(rows.schema.toNullable().jsonValue(), [*earlier, folder], file_format)

@@ -1,7 +1,8 @@
 """Applying grade changes as they arrive, late or twice.
 
 A batch stores only the enrollments that it touches. `current_enrollments` lays them over the
-store's enrollment table, and `write_through` rewrites that table now and then.
+store's enrollment table, and `write_through` rewrites that table now and then. Both respect the
+marks of the batch job, so the higher request wins whichever way it came.
 """
 
 from __future__ import annotations
@@ -9,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.jobs.queues import GRADE_MARKS
 from rollbook.model import schema_of
-from rollbook.operators.grading import REQUEST_COLUMNS, match_grade_requests, regrade, screen_grade_requests
+from rollbook.operators import grading
+from rollbook.plans.joins import rows_matching
+from rollbook.plans.lineage import pin
 from rollbook.sources.store import Snapshot, Store
 from rollbook.streaming.live import LiveTable, keep_current
 
@@ -35,7 +39,7 @@ def stream_update_grades(requests: DataFrame, store: Store, every: str | None =
     """Keep `REGRADED` current for the enrollments of a store. Other requests go to `REFUSED_GRADES`."""
 
     def route(batch: DataFrame) -> dict[LiveTable, DataFrame]:
-        matched = match_grade_requests(batch, store.latest().table("enrollment"))
+        matched = pin(grading.match_grade_requests(batch, store.latest().table("enrollment")))
         return {
             REGRADED: matched.where("reason IS NULL").selectExpr(
                 "enrollment_id",
@@ -44,21 +48,34 @@ def stream_update_grades(requests: DataFrame, store: Store, every: str | None =
                 "request_id AS last_request_id",
                 "IF(new_status IS NULL, NULL, request_id) AS status_request_id",
             ),
-            REFUSED_GRADES: matched.where("reason IS NOT NULL").select(*REQUEST_COLUMNS, "reason"),
+            REFUSED_GRADES: matched.where("reason IS NOT NULL").select(*grading.REQUEST_COLUMNS, "reason"),
         }
 
-    return keep_current(screen_grade_requests(requests), store, "update_grades", route, every=every)
+    return keep_current(grading.screen_grade_requests(requests), store, "update_grades", route, every=every)
 
 
 def current_enrollments(snapshot: Snapshot) -> DataFrame:
     """Return the enrollment table with every change that the stream has received."""
-    changes = REGRADED.read(snapshot).selectExpr(
-        "enrollment_id", "final_grade AS new_grade", "IF(status_request_id IS NULL, NULL, status) AS new_status"
-    )
-    return regrade(snapshot.table("enrollment"), changes)
+    db = snapshot.database()
+    return grading.regraded_tables(db, _unwritten_changes(snapshot)).get("enrollment", db.enrollment)
 
 
 def write_through(store: Store) -> Snapshot:
     """Merge the received changes into the enrollment table itself, for readers who know only that."""
     snapshot = store.latest()
-    return snapshot.write({"enrollment": current_enrollments(snapshot)}).commit()
+    db, winners = snapshot.database(), _unwritten_changes(snapshot)
+    draft = snapshot.write(grading.regraded_tables(db, winners), append={GRADE_MARKS: winners})
+    return draft.commit(draft.id_counters(db))
+
+
+def _unwritten_changes(snapshot: Snapshot) -> DataFrame:
+    received = REGRADED.read(snapshot).selectExpr(
+        "enrollment_id",
+        "final_grade AS new_grade",
+        "IF(status_request_id IS NULL, NULL, status) AS new_status",
+        "last_request_id AS grade_mark",
+        "status_request_id AS status_mark",
+    )
+    received = pin(received)
+    present = rows_matching(grading.present_values(snapshot.table("enrollment")), received, "enrollment_id")
+    return grading.winning_changes(received.join(present, "enrollment_id"), snapshot.table_if_any(GRADE_MARKS))

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.model import Database, schema_of
 from rollbook.operators.changes import distinct_requests
 from rollbook.operators.registration import FORM_COLUMNS, screen_forms
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import lookup, rows_matching
+from rollbook.plans.lineage import pin
 from rollbook.sources.store import Store
 from rollbook.streaming.live import LiveTable, keep_current
 
@@ -42,8 +43,9 @@ def stream_registrations(
     def route(batch: DataFrame) -> dict[LiveTable, DataFrame]:
         screened = screen_forms(batch, today or date.today()).selectExpr("*", "student.email AS stored_email")
         emails = db.student.selectExpr("email AS stored_email", "'email_taken' AS conflict")
-        taken = lookup(emails, screened.select("stored_email").distinct(), "stored_email", "left_semi").distinct()
-        decided = lookup(screened, taken, "stored_email", "left").withColumn("reason", F.coalesce("reason", "conflict"))
+        taken = rows_matching(emails, screened, "stored_email").distinct()
+        matched = pin(lookup(screened, taken, "stored_email", "left"))
+        decided = matched.withColumn("reason", F.coalesce("reason", "conflict"))
         return {
             SIGN_UPS: decided.where("reason IS NULL").selectExpr("request_id", "student.*", "1L AS attempts"),
             REFUSED_SIGN_UPS: decided.where("reason IS NOT NULL").select(*FORM_COLUMNS, "reason"),

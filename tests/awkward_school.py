@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from rollbook.model import COLUMNS, GRADES, LEVELS, STATUSES, TABLES
-from tests.helpers import TODAY, Row, Tables, csv_records
+from tests.helpers import TODAY, Row, Tables, csv_blocks, csv_records
 
 _BIG = 2**40
 _MISSING = 987_654
@@ -26,7 +26,8 @@ _FREE_TEXTS = [
     "\n", "\r", "end\r\n", "\ufeffmark", "a\u2028b\x85c", 'long "text", ' * 3000,
 ]
 _TYPED_GRADES = [
-    *GRADES * 3, "\tA ", "\xa0B", "C\u3000", "D\r\n", "\u2028E\x85", "\u200bA", "a", "A+", "A B", "Pass", "", " ", None
+    *GRADES * 3, "\tA ", "\xa0B", "C\u3000", "D\r\n", "\u2028E\x85", "\u200bA", "a", "A+", "A B", "Pass", "", " ", None,
+    "\x1c \x1fF\x1d",
 ]
 
 
@@ -42,6 +43,7 @@ def build_awkward_school(seed: int = 7) -> Tables:
         "registration_request": _queue(random, _registrations(random, tables)),
         "grade_request": _queue(random, _grade_requests(random, tables)),
         "admin_request": _queue(random, _admin_requests(random, tables)),
+        "csv_block": _uploads(random),
     }
 
 
@@ -281,3 +283,13 @@ def _csv_delivery(random: Random) -> list[Row]:
                 files.append((table, f"campus{number}/{name}.csv", _csv_file(random, table, rows)))
     records = csv_records(random.sample(files, len(files)))
     return [record for record in records if record["record_no"] > 1 or "campus3/" not in record["file_name"]]
+
+
+def _uploads(random: Random) -> list[Row]:
+    """Return uncut files, and one that is nothing but a jumble of the characters that matter."""
+    files = {("course_archive", "jumble.csv"): "".join(random.choices('",\r\nx', k=3000)), ("course", "empty.csv"): ""}
+    for number in range(6):
+        for table, rows in _campus(random, number).items():
+            text = random.choice(["\n", "\r\n"]).join(_csv_file(random, table, rows))
+            files[table, f"upload {number}/{table}.csv"] = random.choice(["{}", "{}\n", "\ufeff{}\r\n"]).format(text)
+    return csv_blocks(files, random, longest=200)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 from typing import Any
 
 import duckdb
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.model import COLUMNS, TABLES, Database
+from rollbook.model import COLUMNS, TABLES, Database, schema_of
 
 Row = dict[str, Any]
 Tables = dict[str, list[Row]]
@@ -57,7 +58,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Row]) -> DataFrame:
         {**_FILLERS, "id": n, "row_no": n, "request_id": n, "email": f"{name}{n}@example.org", **row}
         for n, row in enumerate(rows, 1)
     ]
-    return spark.createDataFrame(arrow_table(name, filled))
+    return spark.createDataFrame(arrow_table(name, filled), schema_of(name))
 
 
 def database(spark: SparkSession, **tables: Iterable[Row]) -> Database:
@@ -72,6 +73,19 @@ def csv_records(files: Iterable[tuple[str, str, Sequence[str]]]) -> list[Row]:
     return [dict(zip(COLUMNS["csv_record"], (record_id, *line))) for record_id, line in enumerate(lines, 1)]
 
 
+def csv_blocks(files: dict[tuple[str, str], str], random: Random, longest: int) -> list[Row]:
+    """Cut the text of each table name and file name anywhere. The blocks have gaps in their ids, and are shuffled."""
+    pieces = []
+    for file, text in files.items():
+        start = 0
+        while start <= len(text):
+            size = random.randint(0, longest)
+            pieces.append((*file, text[start : start + size]))
+            start += size
+    blocks = [dict(zip(COLUMNS["csv_block"], (7 * number - 900, *piece))) for number, piece in enumerate(pieces)]
+    return random.sample(blocks, len(blocks))
+
+
 def write_tables(tables: Tables, folder: Path, files_per_table: int = 2) -> str:
     """Write a data folder in which each table is spread over several files."""
     for name, rows in tables.items():

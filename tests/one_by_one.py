@@ -22,6 +22,20 @@ class UnreadableRecord(ValueError):
     pass
 
 
+def cut_file(text: str) -> list[tuple[int, str, bool]]:
+    """Go through a file character by character, and return each record's first line, text, and if it is unclosed."""
+    records, start, line, state = [], 0, 1, "start"
+    for at, character in enumerate(text):
+        if state == "quoted":
+            state = "start" if character == '"' else state
+        elif character == "\n":
+            records.append((line, text[start:at].removesuffix("\r"), False))
+            start, line, state = at + 1, line + text.count("\n", start, at + 1), "start"
+        else:
+            state = "start" if character == "," else "quoted" if (character, state) == ('"', "start") else "plain"
+    return records + [(line, text[start:], state == "quoted")] * (start < len(text))
+
+
 def split_record(text: str) -> list[str | None]:
     """Read a CSV record character by character."""
     fields, field, state = [], "", "start"

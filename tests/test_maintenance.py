@@ -52,6 +52,34 @@ def test_merging_a_dirty_extract_keeps_every_rule_and_merging_again_changes_noth
     assert set(values(maintenance.merge_staged(store, "enrollment", extract.enrollment), "outcome")) == {"unchanged"}
 
 
+def test_duplicates_fold_into_the_lowest_ids_and_a_second_run_rewrites_nothing(spark, store):
+    students = [{"email": "a"}, {"email": " A ", "first_name": "Bo"}, {"email": "c", "last_name": "Other"}]
+    enrollment = [{"student_id": 2}, {}, {"student_id": 2, "final_grade": "A"}, {"student_id": 3}, {"student_id": 99}]
+    store.latest().write(database(spark, student=students, enrollment=enrollment).tables()).commit()
+
+    assert sorted(tuples(maintenance.merge_duplicate_students(store).where("outcome <> 'kept'"))) == [
+        ("enrollment", 1, 1, 1, "moved"),
+        ("enrollment", 2, 1, 1, "removed"),
+        ("enrollment", 3, 3, 1, "moved"),
+        ("student", 2, 1, None, "removed"),
+    ]
+    first = store.latest()
+    assert sorted(tuples(first.table("enrollment"), "id", "student_id")) == [(1, 1), (3, 1), (4, 3), (5, 99)]
+    assert sorted(values(first.table("student"), "id")) == [1, 3]
+    assert set(values(maintenance.merge_duplicate_students(store), "outcome")) == {"kept"}
+    assert all(store.latest().tables[table] == first.tables[table] for table in TABLES)
+    removed = tuples(store.latest().table("merged_rows"), "table_name", "id", "kept_id")
+    assert sorted(removed) == [("enrollment", 2, 1), ("student", 2, 1)]
+
+
+def test_a_delete_or_merge_that_changes_no_stored_row_rewrites_no_table(spark, store):
+    before = store.latest().write(database(spark, enrollment=[{}]).tables()).commit().tables
+    maintenance.delete_rows(store, "student", spark.range(7, 8))
+    maintenance.merge_staged(store, "enrollment", frame(spark, "staged_enrollment", [{}, {}]))
+    assert all(store.latest().tables[table].folders[0] == before[table].folders[0] for table in TABLES)
+    assert sorted(values(store.latest().table("enrollment"), "id")) == [1, 2]
+
+
 def test_an_audit_stores_every_violation_and_gives_one_verdict(spark, store, awkward_dir):
     dirty = maintenance.audit_extract(read_extract(spark, awkward_dir), store)
     assert not dirty.clean

@@ -24,6 +24,11 @@ def test_tables_are_replaced_appended_to_or_carried_over(spark, store):
     assert [ids(store.at(1), name) for name in "ab"] == [[0, 1], [0, 1]]
 
 
+def test_the_files_of_a_database_table_are_sorted_by_its_lookup_column(awkward_db, store):
+    stored = store.latest().write({"enrollment": awkward_db.enrollment.coalesce(1)}).table("enrollment")
+    assert values(stored, "student_id") == sorted(values(awkward_db.enrollment, "student_id"))
+
+
 def test_a_failed_or_uncommitted_write_is_invisible(spark, store):
     first = store.latest().write({"a": spark.range(1), "b": spark.range(1)}).commit()
     with pytest.raises(SparkRuntimeException):

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.jobs import queues
 from rollbook.queries import streams_sql
 from rollbook.sources.parquet import read_stream
 from rollbook.sources.store import Snapshot
 from rollbook.streaming import counts, grades, ingest, live, registrations
-from tests.helpers import TODAY, arrow_table, by_id, duckdb_over, in_any_order, tuples, values
+from tests.helpers import TODAY, arrow_table, by_id, database, duckdb_over, frame, in_any_order, tuples, values
 from tests.one_by_one import School
 
 FILES = 5
@@ -98,6 +99,36 @@ def test_grade_changes(feed, assert_equals_sql, awkward, awkward_store):
     assert by_id(grades.write_through(awkward_store).table("enrollment")) == school.tables["enrollment"]
 
 
+def test_the_higher_request_wins_whether_it_came_by_stream_or_by_batch(spark, store, tmp_path):
+    store.latest().write(database(spark, enrollment=[{}, {}]).tables()).commit()
+    streamed = [{"request_id": 1, "final_grade": "F"}, {"request_id": 4, "enrollment_id": 2, "final_grade": "B"}]
+    batch = [{"request_id": 2, "final_grade": "A"}, {"request_id": 3, "enrollment_id": 2, "final_grade": "E"}]
+    frame(spark, "grade_request", streamed).write.parquet(str(tmp_path / "inbox"))
+
+    grades.stream_update_grades(read_stream(spark, "grade_request", str(tmp_path / "inbox")), store).awaitTermination()
+    grades.write_through(store)
+    after_batch = queues.update_grades(store, frame(spark, "grade_request", batch))
+
+    for enrollment in (grades.current_enrollments(after_batch), grades.write_through(store).table("enrollment")):
+        assert sorted(tuples(enrollment, "id", "final_grade")) == [(1, "A"), (2, "B")]
+
+
+def test_the_writes_of_a_batch_do_not_read_the_stored_tables_again(spark, awkward_dir, awkward_store, monkeypatch):
+    write, inputs = Snapshot.write, []
+
+    def note_inputs(draft, *, append):
+        inputs.extend(rows.inputFiles() for rows in append.values())
+        return write(draft, append=append)
+
+    monkeypatch.setattr(Snapshot, "write", note_inputs)
+    changes, forms = (
+        read_stream(spark, name, f"{awkward_dir}/{name}.parquet") for name in ("grade_request", "registration_request")
+    )
+    grades.stream_update_grades(changes, awkward_store).awaitTermination()
+    registrations.stream_registrations(forms, awkward_store.latest().database(), awkward_store).awaitTermination()
+    assert inputs == [[]] * 4
+
+
 def test_a_stream_that_has_had_no_input_reads_as_empty(spark, store, tmp_path):
     (tmp_path / "inbox").mkdir()
     ingest.stream_csv_ingest(read_stream(spark, "csv_record", str(tmp_path / "inbox")), store).awaitTermination()
