@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.sql import set_fingerprint
 from rollbook.model import COLUMNS, TABLES, Database, as_table, schema_of
-from rollbook.operators.loading import load_single_records, load_whole_files
+from rollbook.operators import imports
+from rollbook.operators.loading import Load, load_single_records, load_whole_files
 from rollbook.plans.frames import literal_rows, stack
 from rollbook.plans.lineage import pin
 from rollbook.sources import csv_records
 from rollbook.sources.catalog import register_tables
-from rollbook.sources.store import ISSUED_IDS, Store
+from rollbook.sources.csv_files import read_csv_folder
+from rollbook.sources.store import Snapshot, Store
 
-# The column by which each table is looked up most. Files sorted by it let a lookup skip most pages.
-_LOOKUP_COLUMNS = {"teacher": "id", "student": "email", "course": "teacher_id", "enrollment": "student_id"}
+_IMPORTED = "imported_deliveries"
 
 
 def create_tables(store: Store, database_name: str, source: Database | None = None) -> Database:
@@ -23,10 +27,24 @@ def create_tables(store: Store, database_name: str, source: Database | None = No
     The rows are stored before the old tables are dropped, so `source` may be those very tables.
     """
     source = source or Database(lambda table: literal_rows(store.spark, [], schema_of(table)))
-    tables = {table: as_table(source[table], table).sortWithinPartitions(_LOOKUP_COLUMNS[table]) for table in TABLES}
+    tables = {table: as_table(source[table], table) for table in TABLES}
     return register_tables(store.latest().emptied().write(tables).commit(), database_name)
 
 
+def refresh_catalog(store: Store, database_name: str) -> Database:
+    """Point a catalog database at the store's newest version. Until then it shows the version it was made from.
+
+    A catalog table has a single folder, so a table that has been appended to is rewritten first.
+    """
+    snapshot = store.latest()
+    db = snapshot.database()
+    scattered = {table: db[table] for table in TABLES if len(snapshot.tables[table].folders) > 1}
+    if scattered:
+        draft = snapshot.write(scattered)
+        snapshot = draft.commit(draft.id_counters(db))
+    return register_tables(snapshot, database_name)
+
+
 def bulk_load_database(records: DataFrame, store: Store, database_name: str | None = None) -> DataFrame:
     """Build the database from raw CSV records, taking each file whole or not at all.
 
@@ -34,21 +52,43 @@ def bulk_load_database(records: DataFrame, store: Store, database_name: str | No
     `table_totals` with each table's counted rows and next id. If `database_name` is given, that
     catalog database is recreated over the new tables. Returns the report with the four totals.
     """
-    load = load_whole_files(records)
-    draft = store.latest().emptied().write({**load.database.tables(), "load_report": load.verdicts})
-    measures = ("count(*) AS table_rows", "coalesce(max(id), 0) AS last_id", "try_add(last_id, 1) AS next_id")
-    draft = draft.write({"table_totals": stack({table: draft.table(table).selectExpr(*measures) for table in TABLES})})
-    totals, report = draft.table("table_totals"), draft.table("load_report")
-
-    expected = report.where("loaded").groupBy("table_name").agg(F.expr("sum(records) AS records"))
-    checked = totals.join(expected, "table_name", "left").fillna({"records": 0}).collect()
-    for table in checked:
-        if table.table_rows != table.records:
-            raise RuntimeError(f"{table.table_name} has {table.table_rows} rows from {table.records} loaded records")
-    published = draft.commit({ISSUED_IDS: {table.table_name: table.last_id for table in checked}})
+    published = _publish_files(load_whole_files(records), store, {})
     if database_name is not None:
         register_tables(published, database_name)
-    return report.join(F.broadcast(totals), "table_name")
+    return published.table("load_report").join(F.broadcast(published.table("table_totals")), "table_name")
+
+
+def load_csv_folder(folder: str, files: Sequence[tuple[str, str]], store: Store) -> DataFrame:
+    """Like `bulk_load_database`, for real files listed in their order by table and name within `folder`.
+
+    `record_no` in the report is a line number, and `row_sources` keeps the file of every id. Returns
+    the stored rows of all four tables, each with its `table_name` and `file_name`.
+    """
+    load = load_whole_files(read_csv_folder(store.spark, folder, files))
+    sources = stack({table: rows.select("file_name", "id") for table, rows in load.accepted.items()})
+    published = _publish_files(load, store, {"row_sources": sources})
+    rows = stack(published.database().tables())
+    return published.table("row_sources").join(rows, ["table_name", "id"]).select(*sources.columns, *rows.columns[2:])
+
+
+def import_campuses(records: DataFrame, store: Store) -> DataFrame:
+    """Add other campuses' raw CSV records to the store's database, and return the map from their ids to the new.
+
+    The map is added to `import_map` and the refused records to `import_quarantine`, both under a
+    fingerprint of the `delivery`. A delivery that was imported before only has its map looked up.
+    """
+    snapshot = store.latest()
+    fingerprint = set_fingerprint(f"struct({', '.join(csv_records.RECORD_COLUMNS)})")
+    delivery = records.selectExpr(f"md5(to_json({fingerprint}))").first()[0]
+    imported = snapshot.properties.get(_IMPORTED, [])
+    if delivery not in imported:
+        db = snapshot.database()
+        change = imports.import_campuses(db, records)
+        logs = {"import_map": change.outcomes, "import_quarantine": change.refused}
+        logs = {name: rows.withColumn("delivery", F.lit(delivery)) for name, rows in logs.items()}
+        draft = snapshot.write(append={**change.added, **logs})
+        snapshot = draft.commit({**draft.id_counters(change.applied_to(db)), _IMPORTED: [*imported, delivery]})
+    return snapshot.table("import_map").where(F.col("delivery") == delivery).drop("delivery")
 
 
 def bulk_load_with_quarantine(records: DataFrame, store: Store) -> DataFrame:
@@ -58,7 +98,7 @@ def bulk_load_with_quarantine(records: DataFrame, store: Store) -> DataFrame:
     """
     load = load_single_records(records)
     quarantine = load.verdicts.where("outcome <> 'loaded'")
-    store.latest().emptied().write({**load.database.tables(), "quarantine": quarantine}).commit()
+    store.latest().emptied().write({**load.tables(), "quarantine": quarantine}).commit()
     return load.verdicts
 
 
@@ -67,8 +107,9 @@ def load_csv(records: DataFrame, store: Store) -> Database:
 
     Each of the other files is stored in `failed_files` with its first unreadable record.
     """
-    published = store.latest().write({"failed_files": csv_records.unreadable_files(records)}).commit()
-    return csv_records.load_csv(records, published.table("failed_files"))
+    parsed = csv_records.parse_all(records)
+    published = store.latest().write({"failed_files": csv_records.unreadable_files(parsed)}).commit()
+    return csv_records.load_csv(parsed, published.table("failed_files"))
 
 
 def conform(records: DataFrame, table: str, store: Store) -> DataFrame:
@@ -81,3 +122,18 @@ def conform(records: DataFrame, table: str, store: Store) -> DataFrame:
     rejected = conformed.where("reason IS NOT NULL").select(*csv_records.RECORD_COLUMNS, "reason")
     store.latest().write({f"rejected_{table}_records": rejected}).commit()
     return conformed.selectExpr("record_id", "IF(reason IS NULL, 'ok', 'rejected') AS outcome", *COLUMNS[table])
+
+
+def _publish_files(load: Load, store: Store, further: Mapping[str, DataFrame]) -> Snapshot:
+    """Replace the store's content by a load of whole files, once the stored rows add up to the loaded records."""
+    draft = store.latest().emptied().write({**load.tables(), "load_report": load.verdicts, **further})
+    measures = ("count(*) AS table_rows", "coalesce(max(id), 0) AS last_id", "try_add(last_id, 1) AS next_id")
+    draft = draft.write({"table_totals": stack({table: draft.table(table).selectExpr(*measures) for table in TABLES})})
+
+    expected = draft.table("load_report").where("loaded").groupBy("table_name").agg(F.expr("sum(records) AS records"))
+    checked = draft.table("table_totals").join(expected, "table_name", "left").fillna({"records": 0}).collect()
+    for table in checked:
+        if table.table_rows != table.records:
+            raise RuntimeError(f"{table.table_name} has {table.table_rows} rows from {table.records} loaded records")
+    last_ids = {table.table_name: table.last_id for table in checked}
+    return draft.commit(draft.id_counters(draft.database().replace(issued_ids=last_ids)))

@@ -7,7 +7,7 @@ delivered ids and settle parents before children.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,11 +30,14 @@ _STEPS = (("teacher", "student"), ("course",), ("enrollment",))
 
 @dataclass(frozen=True)
 class Load:
-    """The database that a delivery yields, and the verdict on each of its files or records."""
+    """The `accepted` records of each table with their typed columns, and the verdict on each file or record."""
 
-    database: Database
+    accepted: Mapping[str, DataFrame]
     verdicts: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {table: as_table(rows, table) for table, rows in self.accepted.items()}
+
 
 def load_whole_files(records: DataFrame) -> Load:
     """Load each file whole or not at all, with the result of loading them one by one as they arrived.
@@ -43,7 +46,7 @@ def load_whole_files(records: DataFrame) -> Load:
     loaded, or repeats an id or email of its own file or of an earlier loaded one.
 
     The verdicts have one row per file: `table_name`, `file_name`, `records`, `loaded`, and for a
-    refused file its `reason` and, where one record is to blame, `record_no`.
+    refused file its `reason` and the `record_no` of a record to blame.
     """
     return _load(records, _decide_files)
 
@@ -63,9 +66,9 @@ def _load(records: DataFrame, decide: Callable[..., tuple[DataFrame, DataFrame]]
     for step in _STEPS:
         decided = map_concurrently(records.sparkSession, partial(decide, records, parents=Database.of(**tables)), step)
         for table, (accepted, verdict) in zip(step, decided):
-            tables[table] = as_table(accepted, table)
+            tables[table] = accepted
             verdicts.append(verdict)
-    return Load(Database.of(**tables), union_all(verdicts))
+    return Load(tables, union_all(verdicts))
 
 
 def _decide_records(records: DataFrame, table: str, parents: Database) -> tuple[DataFrame, DataFrame]:
@@ -110,8 +113,7 @@ def _decide_files(records: DataFrame, table: str, parents: Database) -> tuple[Da
     files = pin(_list_files(records, table).join(_first_defects(rows, key_values), "file_name", "left"))
 
     sound_files = broadcast_if_small(files.where("reason IS NULL").select("file_name", "arrival"))
-    losers = losing_claimants(_claims(key_values.join(sound_files, "file_name")))
-    clashes = losers.selectExpr("claimant AS arrival", "'repeats_loaded_key' AS clash")
+    clashes = _clashes(pin(_claims(key_values.join(sound_files, "file_name"))))
     verdicts = pin(
         files.join(clashes, "arrival", "left").selectExpr(
             f"'{table}' AS table_name",
@@ -119,7 +121,7 @@ def _decide_files(records: DataFrame, table: str, parents: Database) -> tuple[Da
             "records",
             "coalesce(reason, clash) IS NULL AS loaded",
             "coalesce(reason, clash) AS reason",
-            "record_no",
+            "coalesce(record_no, clash_no) AS record_no",
         )
     )
     refused = broadcast_if_small(verdicts.where("NOT loaded").select("file_name"))
@@ -153,4 +155,15 @@ def _claims(key_values: DataFrame) -> DataFrame:
     """
     holders = key_values.groupBy("rule", "value")
     shared = holders.agg(*exprs("count(*) AS files", f"{set_fingerprint('arrival')} AS prize")).where("files > 1")
-    return lookup(key_values, shared, ["rule", "value"]).selectExpr("arrival AS claimant", "prize").distinct()
+    claims = lookup(key_values, shared, ["rule", "value"]).groupBy(F.expr("arrival AS claimant"), "prize")
+    return claims.agg(F.expr("min(record_no) AS record_no"))
+
+
+def _clashes(claims: DataFrame) -> DataFrame:
+    """Return the `arrival` of each file that loses, and as `clash_no` its first record with a key already loaded."""
+    losers = pin(losing_claimants(claims))
+    won = claims.join(losers, "claimant", "left_anti").selectExpr("prize", "claimant AS winner")
+    lost = lookup(claims.join(losers, "claimant", "left_semi"), won, "prize").where("winner < claimant")
+    return lost.groupBy(F.expr("claimant AS arrival")).agg(
+        *exprs("'repeats_loaded_key' AS clash", "min(record_no) AS clash_no")
+    )

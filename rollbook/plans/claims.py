@@ -2,55 +2,69 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.plans.frames import literal_rows, union_all
+from rollbook.plans.components import connected_components
+from rollbook.plans.frames import union_all
 from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin, scratch_tables
 
-MOST_COLLECTED_CLAIMS = 200_000
 
-
-def losing_claimants(claims: DataFrame, most_collected: int = MOST_COLLECTED_CLAIMS) -> DataFrame:
-    """Given distinct rows of `claimant` and `prize`, return each `claimant` that is turned away.
+def losing_claimants(claims: DataFrame) -> DataFrame:
+    """Given pinned, distinct rows of `claimant` and `prize`, return each `claimant` that is turned away.
 
     Claimants are served in ascending order, and one is turned away if an earlier, successful
-    claimant holds any of its prizes. A distributed pass settles everybody who is first in line for
-    all their prizes, together with their rivals. A chain of overlaps needs many such passes, so
-    once at most `most_collected` claims are open they are collected and finished in order.
+    claimant holds any of its prizes. A pass settles everybody who is first in line for all their
+    prizes, together with their rivals, however many those are. Passes go on while they halve the
+    claims. What is left are chains of overlaps, and executors walk each connected group in order.
     """
-    spark, losers = claims.sparkSession, []
-    claims = pin(claims)
-    with scratch_tables(spark) as spill:
-        while len(open_claims := claims.take(most_collected + 1)) > most_collected:
-            waiting = spill(_waiting_claimants(claims))
-            losers.append(pin(waiting.where("beaten").select("claimant")))
+    losers, before, count = [claims.select("claimant").limit(0)], float("inf"), claims.count()
+    with scratch_tables(claims.sparkSession) as spill:
+        while 0 < count <= before / 2:
+            waiting = pin(_waiting_claimants(claims))
+            losers.append(waiting.where("beaten").select("claimant"))
             claims = spill(claims.join(waiting.where("NOT beaten"), "claimant", "left_semi"))
-    last_losers = [{"claimant": claimant} for claimant in _settle_in_order(open_claims)]
-    return union_all([*losers, literal_rows(spark, last_losers, "claimant bigint")])
+            before, count = count, claims.count()
+        if count:
+            losers.append(pin(_settle_groups(claims)))
+    return union_all(losers)
+
+
+def _behind(claims: DataFrame) -> DataFrame:
+    """Pair each `claimant` with every `front` who is first in line for one of its prizes."""
+    fronts = claims.groupBy("prize").agg(F.expr("min(claimant) AS front"))
+    return lookup(claims, fronts, "prize").where("claimant > front").select("claimant", "front").distinct()
 
 
 def _waiting_claimants(claims: DataFrame) -> DataFrame:
     """Return who is not first in line everywhere, and whether they are `beaten` by someone who is."""
-    fronts = claims.groupBy("prize").agg(F.expr("min(claimant) AS front"))
-    behind = lookup(claims, fronts, "prize").where("claimant > front").select("claimant", "front").distinct()
+    behind = _behind(claims)
     also_behind = behind.selectExpr("claimant AS front", "true AS front_waits").distinct()
     prospects = lookup(behind, also_behind, "front", "left").groupBy("claimant")
     return prospects.agg(F.expr("bool_or(front_waits IS NULL) AS beaten"))
 
 
-def _settle_in_order(claims: Iterable[Row]) -> list[int]:
-    wishes = defaultdict(set)
-    for claim in claims:
-        wishes[claim["claimant"]].add(claim["prize"])
-    taken, losers = set(), []
-    for claimant in sorted(wishes):
-        if taken.isdisjoint(wishes[claimant]):
-            taken |= wishes[claimant]
-        else:
-            losers.append(claimant)
-    return losers
+def _settle_groups(claims: DataFrame) -> DataFrame:
+    """Return the losers of each connected group. A task holds only the prizes won in its current group."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, taken = None, set()
+        for batch in batches:
+            losers = []
+            for group, claimant, prizes in zip(*(batch[name].to_pylist() for name in ("root", "claimant", "prizes"))):
+                if group != current:
+                    current, taken = group, set()
+                if taken.isdisjoint(prizes):
+                    taken.update(prizes)
+                else:
+                    losers.append(claimant)
+            yield pa.record_batch({"claimant": pa.array(losers, pa.int64())})
+
+    roots = connected_components(_behind(claims).toDF("a", "b")).toDF("claimant", "root")
+    wishes = claims.groupBy("claimant").agg(F.expr("collect_list(CAST(prize AS string)) AS prizes"))
+    grouped = wishes.join(roots, "claimant", "left").withColumn("root", F.coalesce("root", "claimant"))
+    return grouped.repartition("root").sortWithinPartitions("root", "claimant").mapInArrow(settle, "claimant bigint")

@@ -8,6 +8,7 @@ from rollbook.jobs import exports, loading
 from rollbook.operators import generate, reports
 from rollbook.plans.frames import stack
 from rollbook.queries import presets
+from rollbook.sources.csv_blocks import cut_records
 from rollbook.sources.parquet import read_database, read_table
 
 
@@ -23,6 +24,11 @@ def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("record_id", *(column for column in rows.columns if column != "record_id"))
 
 
+def split_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut uploaded CSV files into records, keeping line breaks inside quoted fields."""
+    return cut_records(read_table(spark, data_dir, "csv_block"))
+
+
 def conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all course files in the declared columns, whatever their headers list."""
     return loading.conform(read_table(spark, data_dir, "csv_record"), "course", presets.empty_store(spark))
@@ -41,6 +47,11 @@ def bulk_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("record_id", "table_name", "outcome", "row_id")
 
 
+def import_campuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the good CSV records to the database under new ids, and map each old id to its new one."""
+    return loading.import_campuses(read_table(spark, data_dir, "csv_record"), presets.store_of(spark, data_dir))
+
+
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four tables as CSV, and read the files back."""
     return stack(exports.export_csv(read_database(spark, data_dir), presets.empty_store(spark)).database().tables())

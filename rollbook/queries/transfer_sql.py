@@ -92,3 +92,51 @@ BULK_LOAD_WITH_QUARANTINE = f"""
         {_record_outcomes("course", ["id"], ["teacher"])},
         {_record_outcomes("enrollment", ["id"], ["student", "course"])}
     {" UNION ALL ".join(f"FROM {table}_records" for table in TABLES)}"""
+
+
+# Each file as one text, cut by one regular expression. A record's last field may be quoted and never closed.
+_CLOSED_RECORD = """(?:"[^"]*"|[^",\n][^,\n]*,|,)*(?:[^",\n][^,\n]*)?(?:\n|$)"""
+_UNCLOSED_RECORD = """(?:"[^"]*"|[^",\n][^,\n]*,|,)*"[^"]*$"""
+
+SPLIT_CSV_FILES = f"""
+    WITH files AS (
+        SELECT table_name, file_name, regexp_extract_all(
+            string_agg(block_text, '' ORDER BY block_id), '{_CLOSED_RECORD}|{_UNCLOSED_RECORD}') AS cut
+        FROM csv_block GROUP BY ALL),
+    records AS (
+        SELECT *, len(string_split(text, chr(10))) - 1 AS breaks,
+            regexp_full_match(text, '{_UNCLOSED_RECORD}') AS unclosed
+        FROM (SELECT table_name, file_name, unnest(range(1, len(cut) + 1)) AS record_no, unnest(cut) AS text FROM files)
+        WHERE text <> '')
+    SELECT table_name, file_name, record_no,
+        (1 + sum(breaks) OVER (PARTITION BY table_name, file_name ORDER BY record_no) - breaks)::BIGINT AS first_line,
+        if(unclosed, text, regexp_replace(text, '\r?\n$', '')) AS record_text, unclosed
+    FROM records"""
+
+
+def _new_ids(table: str) -> str:
+    """Return the loaded records of one table with their `match` by email and their `new_id`."""
+    has_email = "email" in COLUMNS[table]
+    match = f"(SELECT min(id) FROM {table} WHERE {table}.email = delivered.email[:100])" if has_email else "NULL"
+    last_id = f"(SELECT coalesce(max(id), 0) FROM {table})"
+    return f"""new_{table} AS (
+        SELECT *, coalesce(match, {last_id} + row_number() OVER (PARTITION BY match ORDER BY record_id)) AS new_id
+        FROM (
+            SELECT *, {match} AS match FROM {screened_records(table)} delivered
+            WHERE record_id IN (SELECT record_id FROM verdicts WHERE outcome = 'loaded')))"""
+
+
+def _imported(table: str) -> str:
+    references = ", ".join(
+        f"(SELECT new_id FROM new_{parent} WHERE id = own.{parent}_id) AS {parent}_id"
+        if f"{parent}_id" in COLUMNS[table]
+        else f"NULL::BIGINT AS {parent}_id"
+        for parent in TABLES[:3]
+    )
+    outcome = "if(match IS NULL, 'inserted', 'matched') AS outcome"
+    return f"SELECT record_id, table_name, id AS source_id, {outcome}, new_id, {references} FROM new_{table} own"
+
+
+IMPORT_CAMPUSES = f"""
+    WITH verdicts AS MATERIALIZED ({BULK_LOAD_WITH_QUARANTINE}), {", ".join(map(_new_ids, TABLES))}
+    {" UNION ALL ".join(map(_imported, TABLES))}"""

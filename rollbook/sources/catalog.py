@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.model import TABLES, Database, schema_of
 from rollbook.sources.store import Snapshot
 
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+# Quoted text or a comment, which is kept, or a semicolon that only comments follow.
+_FINAL_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+
 
 def register_tables(snapshot: Snapshot, database_name: str) -> Database:
     """Create the catalog database if it is missing, and recreate its tables over one stored version.
 
     Existing tables of the same names are dropped. The new ones are external, so dropping them in
-    turn leaves the store's files alone.
+    turn leaves the store's files alone. They keep showing this version until `refresh_catalog` is run.
     """
     if not re.fullmatch(r"\w+", database_name, re.ASCII):
         raise ValueError(f"Not a plain database name: {database_name!r}")
@@ -48,6 +53,6 @@ def run_sql(db: Database, statement: str, parameters: Mapping[str, Any] | None =
     the session's own views are left alone and anything but a query fails to parse.
     """
     tables = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in TABLES)
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    query = _FINAL_SEMICOLON.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
     spark = db.enrollment.sparkSession
     return spark.sql(f"WITH {tables} (\n{query}\n)", dict(parameters or {}), **db.tables())

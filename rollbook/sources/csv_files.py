@@ -1,31 +1,33 @@
-"""Cutting delivered CSV files into the raw records that `csv_records` reads.
+"""Reading delivered CSV files, uncompressed and in UTF-8, as the raw records that `csv_records` parses.
 
-A quoted field may hold line breaks, which normally forces one task to read a whole file. Here the
-files are read as lines, block by block. A line with an odd number of quotes opens or closes such a
-field, so one summary row per block is enough to tell whether the next block starts inside one.
+Files are read in Spark's usual splits and cut by the rules of `csv_blocks`, so the size of a file
+or a field makes no difference to its records.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.files import qualified
 from rollbook.functions.sql import exprs
-from rollbook.model import COLUMNS, require_table
-from rollbook.plans.frames import stack, union_all
-from rollbook.plans.joins import broadcast_if_small, lookup
+from rollbook.model import COLUMNS, require_table, schema_of
+from rollbook.plans.frames import literal_rows, stack
+from rollbook.plans.joins import broadcast_if_small
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import number_rows
+from rollbook.sources.csv_blocks import LARGEST_RECORD_BYTES, cut_records
 from rollbook.sources.csv_records import IS_HEADER, conform_records
 
-LONGEST_RECORD_BYTES = 16 * 2**20
+Paths = Mapping[str, str | list[str]]
 
 _IDS_PER_FILE = 2**38
+_BLOCK_BYTES = 2**18
 _FILE = ["table_name", "file_name"]
-_BLOCK = [*_FILE, "block"]
-_NUMBERED_FILE = [*_FILE, "file_no"]
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
 def read_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,87 +44,71 @@ def read_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence
     return rows.select(*COLUMNS[table])
 
 
-def read_csv_records(
-    spark: SparkSession, paths: Mapping[str, str], longest_record: int = LONGEST_RECORD_BYTES
-) -> DataFrame:
-    """Read the UTF-8 files that `paths` gives for each table: a file, a folder or a glob pattern.
-
-    `record_no` is the line on which a record starts, and files arrive in the order of their names.
-    A stray quote would swallow the rest of its file, so lines that would make a record of more
-    than `longest_record` bytes are returned as separate records.
-    """
+def split_csv_files(spark: SparkSession, paths: Paths, largest_record: int = LARGEST_RECORD_BYTES) -> DataFrame:
+    """Cut the files that `paths` gives for each table, as files, folders or glob patterns. See `cut_records`."""
     for table in paths:
         require_table(table)
-    lines = pin(stack({table: _read_lines(spark, path) for table, path in paths.items()}))
-    blocks = broadcast_if_small(pin(_block_starts(lines)))
-    lines = lines.join(blocks, _BLOCK).selectExpr("*", "place + line_offset AS line_no")
-    placed = pin(_place_in_records(lines.where("has_line_breaks")))
-    single = union_all([lines.where("NOT has_line_breaks"), placed.where("NOT continued")])
-    records = single.selectExpr(*_NUMBERED_FILE, "line_no AS record_no", "line").union(
-        _join_lines(placed.where("continued"), longest_record)
-    )
-    return records.selectExpr(
-        f"file_no * {_IDS_PER_FILE} + record_no AS record_id",
-        *_FILE,
-        "record_no",
-        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record_text",
-    )
+    return cut_records(_read_blocks(spark, paths), largest_record)
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines with their file, block and `place`, which counts up by one within a block."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS toggles""",
-    )
+def read_csv_records(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read files that arrive in the order of their names. `record_no` is the line on which a record starts."""
+    files = number_rows(_list_files(spark, paths).select(*_FILE), _FILE, "file_no")
+    return _in_order_of_arrival(split_csv_files(spark, paths), files)
 
 
-def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Add each line's `record_no`, and whether that record is `continued` over several lines."""
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_lines = f"OVER (PARTITION BY file_no, block ORDER BY line_no {before})"
-    return lines.selectExpr(
-        "*",
-        f"(toggles_before + count_if(toggles) {earlier_lines}) % 2 = 1 AS inside",
-        f"coalesce(max(IF(toggles, line_no, NULL)) {earlier_lines}, last_toggle_before) AS last_toggle",
-    ).selectExpr(
-        *_NUMBERED_FILE,
-        "line_no",
-        "line",
-        "IF(inside, last_toggle, line_no) AS record_no",
-        "inside OR toggles AS continued",
-    )
+def read_csv_folder(spark: SparkSession, folder: str, files: Sequence[tuple[str, str]]) -> DataFrame:
+    """Like `read_csv_records`, for `files` listed in their order of arrival by table and name within `folder`."""
+    if not files:
+        return literal_rows(spark, [], schema_of("csv_record"))
+    root, paths = qualified(spark, folder), {}
+    for table, name in files:
+        paths.setdefault(table, []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{root}/{name}"))
+    order = [{"table_name": table, "file_name": name, "file_no": no} for no, (table, name) in enumerate(files, 1)]
+    listed = literal_rows(spark, order, "table_name string, file_name string, file_no bigint")
 
+    path = f"url_decode(replace(regexp_replace(file_name, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
+    within_folder = F.expr(f"substr({path}, {len(re.sub(_SCHEME_AND_HOST, '', root)) + 2})")
+    records = split_csv_files(spark, paths).withColumn("file_name", within_folder)
+    return _in_order_of_arrival(records, listed)
 
-def _join_lines(continued: DataFrame, longest_record: int) -> DataFrame:
-    """Join the lines of each record, unless it would be too long. It is measured before it is gathered."""
-    record = [*_NUMBERED_FILE, "record_no"]
-    too_long = F.expr(f"sum(octet_length(line) + 1) > {longest_record:d} AS runaway")
-    measured = lookup(continued, continued.groupBy(*record).agg(too_long), record)
-    text = F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line")
-    joined = measured.where("NOT runaway").groupBy(*record).agg(text)
-    return joined.union(measured.where("runaway").select(*_NUMBERED_FILE, "line_no", "line"))
 
+def _in_order_of_arrival(records: DataFrame, files: DataFrame) -> DataFrame:
+    record_id = f"file_no * {_IDS_PER_FILE} + first_line AS record_id"
+    numbered = records.join(broadcast_if_small(files), _FILE)
+    return pin(numbered.selectExpr(record_id, *_FILE, "first_line AS record_no", "record_text"))
 
-def _block_starts(lines: DataFrame) -> DataFrame:
-    """Return for each block what the earlier ones of its file amount to, and if its fields have line breaks."""
-    summary = exprs(
-        "count(*) AS lines",
-        "min(place) AS first_place",
-        "count_if(toggles) AS toggle_count",
-        "max(IF(toggles, place, NULL)) AS last_toggle_place",
-    )
-    blocks = pin(lines.groupBy(*_BLOCK).agg(*summary))
-    so_far = f"OVER (PARTITION BY {', '.join(_FILE)} ORDER BY block)"
-    starts = blocks.selectExpr("*", f"sum(lines) {so_far} - lines + 1 - first_place AS line_offset").selectExpr(
-        *_BLOCK,
-        "line_offset",
-        "toggle_count",
-        f"sum(toggle_count) {so_far} - toggle_count AS toggles_before",
-        f"lag(last_toggle_place + line_offset) IGNORE NULLS {so_far} AS last_toggle_before",
+
+def _list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Return each file's `length` without reading it."""
+    listings = {table: spark.read.load(path, "binaryFile") for table, path in paths.items()}
+    columns = ("_metadata.file_path AS file_name", "length")
+    return stack({table: listing.selectExpr(*columns) for table, listing in listings.items()})
+
+
+def _read_blocks(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read files as blocks whose texts add up to exactly their content.
+
+    Spark's line reader drops a byte order mark, and does not tell whether the last line was ended.
+    The mark has three bytes and a line end one, so the file's length shows both.
+    """
+    columns = (
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        r"concat(value, '\n') AS line",
     )
-    numbered = starts.join(number_rows(blocks.select(*_FILE).distinct(), _FILE, "file_no"), _FILE)
-    return numbered.selectExpr("*", "toggle_count > 0 OR toggles_before % 2 = 1 AS has_line_breaks")
+    lines = stack({table: spark.read.text(path, lineSep="\n").selectExpr(*columns) for table, path in paths.items()})
+    before = "sum(octet_length(line)) OVER (PARTITION BY table_name, file_name, split ORDER BY place)"
+    placed = lines.selectExpr("*", f"split + ({before} - octet_length(line)) DIV {_BLOCK_BYTES} AS block_id")
+    text = F.expr("concat_ws('', sort_array(collect_list(struct(place, line))).line) AS block_text")
+    blocks = pin(placed.groupBy(*_FILE, "split", "block_id").agg(text).drop("split"))
+
+    read = blocks.groupBy(*_FILE).agg(*exprs("sum(octet_length(block_text)) AS size", "max(block_id) AS last_id"))
+    sized = _list_files(spark, paths).join(read, _FILE, "left")
+    files = pin(sized.selectExpr(*_FILE, "last_id", "length - coalesce(size, 0) AS unread"))
+    unended = "block_id = last_id AND unread IN (-1, 2)"
+    as_written = F.expr(f"IF({unended}, left(block_text, length(block_text) - 1), block_text)")
+    mended = blocks.join(broadcast_if_small(files), _FILE).withColumn("block_text", as_written)
+    marks = files.where("unread IN (2, 3)").selectExpr(*_FILE, "-1L AS block_id", r"'\ufeff' AS block_text")
+    return mended.select(*marks.columns).union(marks)

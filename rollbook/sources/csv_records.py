@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.csv_fields import broken_quoting, field_text, split_fields, typed_value
 from rollbook.functions.sql import computed_once, exprs, first_match, text_list
 from rollbook.model import COLUMNS, DEFAULTS, TABLES, Database, require_table
-from rollbook.plans.frames import union_all
+from rollbook.plans.frames import map_concurrently, union_all
 from rollbook.plans.joins import broadcast_if_small
 from rollbook.plans.lineage import pin
 from rollbook.rules import cut_to_limits, first_broken_rule
@@ -48,18 +48,29 @@ def screen_records(records: DataFrame, table: str) -> DataFrame:
     return cut_to_limits(parse_records(records, table).selectExpr("*", reason), table)
 
 
-def unreadable_files(records: DataFrame) -> DataFrame:
-    """Return the first unreadable record of each file that has one, with its `reason`."""
-    parsed = union_all(parse_records(records, table).select(*RECORD_COLUMNS, "unreadable") for table in TABLES)
+def parse_all(records: DataFrame) -> dict[str, DataFrame]:
+    """Parse the records of each table once, and pin them. Only an unreadable record keeps its raw text."""
+
+    def parse(table: str) -> DataFrame:
+        raw_text = F.expr("IF(unreadable IS NULL, NULL, record_text)")
+        return pin(parse_records(records, table).withColumn("record_text", raw_text))
+
+    return dict(zip(TABLES, map_concurrently(records.sparkSession, parse, TABLES)))
+
+
+def unreadable_files(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """From the result of `parse_all`, return the first unreadable record of each file, with its `reason`."""
+    bad = union_all(rows.select(*RECORD_COLUMNS, "unreadable") for rows in parsed.values()).dropna(subset="unreadable")
     first = "min(struct(record_no, record_id, unreadable AS reason, record_text)) AS first"
-    files = parsed.where("unreadable IS NOT NULL").groupBy("table_name", "file_name").agg(F.expr(first))
-    return files.selectExpr("table_name", "file_name", "first.*")
+    return bad.groupBy("table_name", "file_name").agg(F.expr(first)).selectExpr("table_name", "file_name", "first.*")
 
 
-def load_csv(records: DataFrame, failed_files: DataFrame) -> Database:
+def load_csv(parsed: Mapping[str, DataFrame], failed_files: DataFrame) -> Database:
     """Return the typed rows, led by `record_id`, of every file that `unreadable_files` did not list."""
-    readable = records.join(failed_files, ["table_name", "file_name"], "left_anti")
-    return Database(lambda table: parse_records(readable, table).select("record_id", *COLUMNS[table]))
+    file = ["table_name", "file_name"]
+    return Database(
+        lambda table: parsed[table].join(failed_files, file, "left_anti").select("record_id", *COLUMNS[table])
+    )
 
 
 def conform_records(records: DataFrame, table: str) -> DataFrame:

@@ -12,10 +12,11 @@ import pytest
 from rollbook.jobs import exports, loading
 from rollbook.model import COLUMNS, TABLES
 from rollbook.sources.catalog import open_catalog_database
-from rollbook.sources.csv_files import read_csv_records, read_csv_table
+from rollbook.sources.csv_blocks import cut_records
+from rollbook.sources.csv_files import read_csv_records, read_csv_table, split_csv_files
 from rollbook.sources.csv_records import conform_records, parse_records
-from tests.helpers import by_id, csv_records, database, dicts, frame, tuples, values
-from tests.one_by_one import School, UnreadableRecord, read_record
+from tests.helpers import by_id, csv_blocks, csv_records, database, dicts, frame, tuples, values
+from tests.one_by_one import School, UnreadableRecord, cut_file, read_record
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
@@ -151,11 +152,81 @@ def test_records_with_line_breaks_are_rejoined_across_blocks(small_blocks, tmp_p
     assert values(read.where("record_no = 1"), "record_text") == [files["a"][0], files["b"][0]]
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_its_file(small_blocks, tmp_path):
-    lines = ["id", '1,"never closed', *(f"{n},fine" for n in range(2, 60))]
-    (tmp_path / "a.csv").write_text("\n".join(lines))
-    read = read_csv_records(small_blocks, {"teacher": str(tmp_path / "a.csv")}, longest_record=100)
-    assert tuples(read.orderBy("record_id"), "record_no", "record_text") == list(enumerate(lines, 1))
+def test_every_short_text_is_cut_as_character_by_character_wherever_its_blocks_end(spark):
+    files = {("teacher", repr(text)): text for text in all_texts('",\r\nx', 5)}
+    records = cut_records(frame(spark, "csv_block", csv_blocks(files, Random(1), longest=3)))
+    expected = [(*file, no, *record) for file, text in files.items() for no, record in enumerate(cut_file(text), 1)]
+    assert sorted(tuples(records)) == sorted(expected)
+
+
+def test_real_files_are_cut_by_the_same_rules_with_their_marks_and_last_line_ends(small_blocks, tmp_path):
+    random = Random(2)
+    texts = [mark + text for mark in ("", "\ufeff") for text in ("", "\n", "a\r", '"a\nb"', '"a\r\n', 'x\n"é\n\n')]
+    texts += ["".join(random.choices('",\r\nx\ufeff', k=900)) for _ in range(3)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    records = split_csv_files(small_blocks, {"teacher": str(tmp_path)}).drop("table_name")
+    expected = [(n, no, *record) for n, text in enumerate(texts) for no, record in enumerate(cut_file(text), 1)]
+    assert sorted((int(Path(name).stem), *record) for name, *record in tuples(records)) == expected
+
+
+def test_a_stray_quote_costs_one_record_and_a_field_of_many_megabytes_stays_one_field(spark, store, tmp_path):
+    bio = f"9,looks,like,a,record{'.' * 1000}\n" * 17_000
+    lines = ["header", '1,a,O"Neil,e1,x', f'2,a,b,e2,"{bio}"', *(f"{n},a,b,e{n}," for n in range(10, 2000))]
+    (tmp_path / "teachers.csv").write_text("\n".join(lines))
+    records = read_csv_records(spark, {"teacher": str(tmp_path / "teachers.csv")})
+    verdicts = loading.bulk_load_with_quarantine(records, store)
+
+    assert tuples(verdicts.where("outcome <> 'loaded'"), "record_no", "reason") == [(2, "broken_quoting")]
+    assert dict(tuples(store.latest().table("teacher"), "id", "bio")) == {2: bio, **dict.fromkeys(range(10, 2000))}
+
+
+def test_a_record_too_large_to_hold_fails_with_its_file_and_line(small_blocks, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(['"i\nd"', '1,"never closed', *(f"{n},fine" for n in range(2, 60))]))
+    with pytest.raises(ValueError, match="a.csv, line 3: a record of 471 bytes"):
+        split_csv_files(small_blocks, {"teacher": str(tmp_path)}, largest_record=100)
+
+
+def test_a_folder_loads_in_the_given_order_and_each_refusal_names_a_line(store, tmp_path):
+    files = {
+        "z+1 [a]%.csv": ("teacher", 'h\n1,a,b,one,"two\nlines"\r\n'),
+        "again.csv": ("teacher", 'h\n2,a,b,two,"x\ny"\n3,a,b,one,\n'),
+        "empty.csv": ("student", ""),
+        "orphan.csv": ("course", "h\n1,t,,Beginner,3,,,1\n2,t,,Beginner,3,,,2"),
+        "courses.csv": ("course", "h\n1,t,,Beginner,3,,,1"),
+    }
+    for name, (_, text) in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    rows = loading.load_csv_folder(str(tmp_path), [(table, name) for name, (table, _) in files.items()], store)
+
+    expected = [("course", "courses.csv", 1, None), ("teacher", "z+1 [a]%.csv", 1, "two\nlines")]
+    assert sorted(tuples(rows, "table_name", "file_name", "id", "bio")) == expected
+    refused = tuples(store.latest().table("load_report").where("NOT loaded"), "file_name", "record_no", "reason")
+    assert sorted(refused) == [("again.csv", 4, "repeats_loaded_key"), ("orphan.csv", 3, "fk_course_teacher")]
+
+
+def test_an_import_renumbers_rows_and_their_references_and_happens_only_once(spark, store):
+    db = database(spark, teacher=[{"id": 5, "email": "known"}], enrollment=[{"id": 30}], course=[{"teacher_id": 5}])
+    store.latest().write(db.tables()).commit()
+    files = [
+        ("teacher", "t", ["h", "1,a,b,Known,", "2,a,b,known,"]),
+        ("student", "s", ["h", "1,a,b,new,2024-01-01"]),
+        ("course", "c", ["h", "9,t,,Beginner,3,,,2", "1,t,,Beginner,3,,,1", "3,t,,Beginner,3,,,5"]),
+        ("enrollment", "e", ["h", "1,1,1,2024-01-01,active,"]),
+    ]
+    for _ in range(2):
+        imported = loading.import_campuses(frame(spark, "csv_record", csv_records(files)), store)
+        assert tuples(imported.orderBy("record_id").drop("record_id")) == [
+            ("teacher", 1, "inserted", 6, None, None, None),
+            ("teacher", 2, "matched", 5, None, None, None),
+            ("student", 1, "inserted", 2, None, None, None),
+            ("course", 9, "inserted", 2, 5, None, None),
+            ("course", 1, "inserted", 3, 6, None, None),
+            ("enrollment", 1, "inserted", 31, None, 2, 3),
+        ]
+    published = store.latest()
+    assert sorted(tuples(published.table("enrollment"), "id", "student_id", "course_id")) == [(30, 1, 1), (31, 2, 3)]
+    assert values(published.table("import_quarantine"), "reason") == ["fk_course_teacher"]
 
 
 def test_a_table_is_read_from_a_file_with_the_given_columns_or_not_at_all(spark, tmp_path):

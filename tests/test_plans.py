@@ -119,11 +119,12 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert sorted(tuples(found)) == sorted(expected)
 
 
-@pytest.mark.parametrize("most_collected", [0, 30, 1000])
-def test_claims_are_settled_alike_by_distributed_passes_and_in_order(spark, most_collected):
+@pytest.mark.parametrize(("chain", "crowd"), [(7, 0), (7, 900), (3000, 0)])
+def test_claims_are_settled_as_in_order_whether_they_crowd_or_form_chains(spark, chain, crowd):
     random = Random(2)
     wishes = {claimant: set(random.sample(range(70), 2)) for claimant in range(60)}
-    wishes |= {claimant: {claimant, claimant + 1} for claimant in range(100, 107)}
+    wishes |= {claimant: {claimant, claimant + 1} for claimant in range(100, 100 + chain)}
+    wishes |= {claimant: {-1, claimant} for claimant in range(5000, 5000 + crowd)}
     taken, expected = set(), []
     for claimant, prizes in wishes.items():
         if prizes & taken:
@@ -132,7 +133,7 @@ def test_claims_are_settled_alike_by_distributed_passes_and_in_order(spark, most
             taken |= prizes
 
     claims = [{"claimant": claimant, "prize": prize} for claimant, prizes in wishes.items() for prize in prizes]
-    losers = losing_claimants(literal_rows(spark, claims, "claimant bigint, prize int"), most_collected)
+    losers = losing_claimants(literal_rows(spark, claims, "claimant bigint, prize int"))
     assert sorted(values(losers, "claimant")) == expected
 
 

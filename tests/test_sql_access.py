@@ -12,7 +12,8 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from rollbook.jobs.loading import create_tables
+from rollbook.jobs.loading import create_tables, refresh_catalog
+from rollbook.jobs.maintenance import delete_rows
 from rollbook.model import COLUMNS, TABLES
 from rollbook.sources import jdbc
 from rollbook.sources.catalog import run_sql
@@ -28,6 +29,19 @@ def test_tables_can_be_recreated_from_themselves_or_empty(store, awkward, awkwar
     assert store.at(1).table("course").count() == len(awkward["course"])
 
 
+def test_a_refreshed_catalog_shows_the_deletes_and_appends_since_it_was_made(spark, store):
+    create_tables(store, "refreshed", database(spark, student=[{}, {}]))
+    delete_rows(store, "student", spark.range(1, 2))
+    store.latest().write(append={"student": frame(spark, "student", [{"id": 7}])}).commit()
+    refresh_catalog(store, "refreshed")
+    assert sorted(values(spark.sql("SELECT id FROM refreshed.student"), "id")) == [2, 7]
+
+
+@pytest.mark.parametrize("ending", ["", "; -- it's the end;", " /* ; */ ;; /* done */\n-- really\n"])
+def test_a_final_semicolon_may_have_comments_after_it_and_one_in_text_stays(spark, ending):
+    assert tuples(run_sql(database(spark), f"SELECT 'a; -- b' FROM student{ending}")) == [("a; -- b",)]
+
+
 @pytest.mark.parametrize("name", ["O'Quarn", "x' OR '1'='1", "back\\", "{student} :id ${spark.app.name} --"])
 def test_a_parameter_is_only_ever_data(spark, name):
     db = database(spark, student=[{}, {"last_name": name}])
