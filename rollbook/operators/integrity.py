@@ -6,6 +6,7 @@ per violation: `table_name`, `rule`, `row_no` and `row_id`.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,45 +17,40 @@ from rollbook.functions.measures import zero_if_missing
 from rollbook.functions.sql import exprs, first_match, text_list
 from rollbook.model import TABLES, Database
 from rollbook.plans.frames import stack, union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small
+from rollbook.plans.lineage import pin
 
-_ROW = ("row_no", "id AS row_id")
-_VIOLATION_COLUMNS = ("table_name", "rule", "row_no", "row_id")
+_Key = rules.UniqueKey | rules.ForeignKey
 
 
 def check_not_null(extract: Database) -> DataFrame:
     """Find the missing values in required columns other than the id."""
-    return _broken_row_rules(extract, rules.NOT_NULL_RULES)
+    return _violations(extract, rules.NOT_NULL_RULES)
 
 
 def check_lengths(extract: Database) -> DataFrame:
     """Find text that is too long for its column even without its trailing spaces."""
-    return _broken_row_rules(extract, rules.LENGTH_RULES)
+    return _violations(extract, rules.LENGTH_RULES)
 
 
 def check_domains(extract: Database) -> DataFrame:
     """Find the dates, levels, credits, statuses and grades that are not allowed."""
-    return _broken_row_rules(extract, rules.DOMAIN_RULES)
+    return _violations(extract, rules.DOMAIN_RULES)
 
 
 def check_primary_keys(extract: Database) -> DataFrame:
     """Find the rows without an id, and every holder of a repeated one."""
-    return _broken_row_rules(extract, rules.ID_RULES).union(_repeated_values(extract, rules.PRIMARY_KEYS))
+    return _violations(extract, rules.ID_RULES, rules.PRIMARY_KEYS)
 
 
 def check_unique_emails(extract: Database) -> DataFrame:
     """Find every teacher, and separately every student, whose exact email occurs more than once."""
-    return _repeated_values(extract, rules.UNIQUE_EMAILS)
+    return _violations(extract, (), rules.UNIQUE_EMAILS)
 
 
 def check_foreign_keys(extract: Database) -> DataFrame:
     """Find the courses and enrollments that name a parent which the extract lacks."""
-    return union_all(
-        _orphans(extract[key.table], key, extract).selectExpr(
-            f"'{key.table}' AS table_name", f"'{key.name}' AS rule", *_ROW
-        )
-        for key in rules.FOREIGN_KEYS
-    )
+    return _violations(extract, (), rules.FOREIGN_KEYS)
 
 
 def with_missing_parent(rows: DataFrame, table: str, parents: Database) -> DataFrame:
@@ -68,15 +64,8 @@ def with_missing_parent(rows: DataFrame, table: str, parents: Database) -> DataF
 
 
 def all_violations(extract: Database) -> DataFrame:
-    """Run every check. The row rules of a table share one scan."""
-    return union_all(
-        [
-            _broken_row_rules(extract, rules.ROW_RULES),
-            _repeated_values(extract, rules.PRIMARY_KEYS),
-            check_unique_emails(extract),
-            check_foreign_keys(extract),
-        ]
-    )
+    """Run every check, with one pass over each table's keys and one over its rows."""
+    return _violations(extract, rules.ROW_RULES, (*rules.UNIQUE_KEYS, *rules.FOREIGN_KEYS))
 
 
 def audit_summary(extract: Database, violations: DataFrame) -> DataFrame:
@@ -97,30 +86,42 @@ def audit_summary(extract: Database, violations: DataFrame) -> DataFrame:
     return summary.selectExpr("table_name", "rule", "rows_checked", *zero_if_missing("violations"), "first_row_no")
 
 
-def _broken_row_rules(extract: Database, row_rules: Sequence[rules.RowRule]) -> DataFrame:
-    def violations(table: str) -> DataFrame:
-        own = [rule for rule in row_rules if rule.table == table]
-        verdicts = ", ".join(f"IF({rule.broken}, '{rule.name}', NULL)" for rule in own)
-        offenders = extract[table].where(" OR ".join(rule.broken for rule in own))
-        return offenders.selectExpr(f"'{table}' AS table_name", f"explode(array({verdicts})) AS rule", *_ROW)
-
-    tables = dict.fromkeys(rule.table for rule in row_rules)
-    return union_all(map(violations, tables)).where("rule IS NOT NULL")
-
-
-def _repeated_values(extract: Database, keys: Sequence[rules.UniqueKey]) -> DataFrame:
-    """Count first and join back, because a window would send a placeholder value to one task."""
-    holders = union_all(
-        extract[key.table].selectExpr(
-            f"'{key.table}' AS table_name", f"'{key.name}' AS rule", f"{key.column} AS value", *_ROW
-        )
-        for key in keys
-    ).where("value IS NOT NULL")
-    repeated = holders.groupBy("table_name", "value").count().where("count > 1")
-    return lookup(holders, repeated, ["table_name", "value"]).select(*_VIOLATION_COLUMNS)
-
-
-def _orphans(rows: DataFrame, key: rules.ForeignKey, parents: Database) -> DataFrame:
-    """Keep the rows that break a foreign key. Repeated parent ids are merged before the join."""
-    known = parents.keyed(key.parent).distinct()
-    return lookup(rows.where(f"{key.column} IS NOT NULL"), known, key.column, "left_anti")
+def _violations(extract: Database, row_rules: Sequence[rules.RowRule], keys: Sequence[_Key] = ()) -> DataFrame:
+    """Flag all the given rules of a table in one scan. Unless very many key values are bad, no row is shuffled."""
+    suspects = broadcast_if_small(pin(_suspect_values(extract, keys))) if keys else None
+    found = {}
+    for table in TABLES:
+        rows = extract[table]
+        broken = [(rule.name, rule.broken) for rule in row_rules if rule.table == table]
+        for key in (key for key in keys if key.table == table):
+            value, holders = f"{key.column}_value", f"{key.column}_holders"
+            rows = rows.join(suspects.toDF(value, holders), F.expr(f"{value} = {_value(key)}"), "left")
+            broken.append((key.name, f"{holders} = 0" if isinstance(key, rules.ForeignKey) else f"{holders} > 1"))
+        if broken:
+            verdicts = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in broken)
+            offenders = rows.where(" OR ".join(condition for _, condition in broken))
+            found[table] = offenders.selectExpr(f"explode(array({verdicts})) AS rule", "row_no", "id AS row_id")
+    return stack(found).where("rule IS NOT NULL")
+
+
+def _target(key: _Key) -> rules.UniqueKey:
+    """Return the key whose values `key` takes: the parent's id for a foreign key, and else itself."""
+    return rules.unique_keys_of(key.parent)[0] if isinstance(key, rules.ForeignKey) else key
+
+
+def _value(key: _Key) -> str:
+    """Return SQL for a row's value of a key, marked so that the values of all keys can share one column."""
+    return f"concat('{rules.UNIQUE_KEYS.index(_target(key))}:', {key.column})"
+
+
+def _suspect_values(extract: Database, keys: Sequence[_Key]) -> DataFrame:
+    """Return each key `value` in use whose number of `holders` is not one: it is repeated, or a missing parent."""
+    uses = defaultdict(list)
+    for key in dict.fromkeys([*keys, *map(_target, keys)]):
+        uses[key.table].append(f"{_value(key)}, {key == _target(key)}")
+    values = union_all(
+        extract[table].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (value, held)")
+        for table, pairs in uses.items()
+    )
+    counted = values.where("value IS NOT NULL").groupBy("value").agg(F.expr("count_if(held) AS holders"))
+    return counted.where("holders <> 1")

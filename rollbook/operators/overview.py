@@ -13,7 +13,7 @@ from rollbook.functions.measures import STATUS_COUNT_NAMES, STATUS_COUNTS, zero_
 from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.operators.listings import COURSE_HEADING, resolve_teacher, with_teacher_name
-from rollbook.plans.joins import narrow
+from rollbook.plans.joins import MOST_PUSHED_IDS, narrow
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows
 
@@ -82,7 +82,7 @@ def course_overview_for_teacher(
     else:
         statistics = pin(_course_statistics(db, replace(show, teacher_id=teacher["id"])))
     chart = first_rows(statistics, _LARGEST_FIRST, chart_size, "chart_rank").select("id", "chart_rank")
-    return _by_start_date(statistics.join(F.broadcast(chart), "id", "left"))
+    return _by_start_date(statistics.join(F.broadcast(chart) if chart_size <= MOST_PUSHED_IDS else chart, "id", "left"))
 
 
 def course_start_bounds(db: Database) -> DataFrame:

@@ -22,6 +22,7 @@ from rollbook.operators.listings import (
     STUDENT_LABEL,
     with_course_details,
 )
+from rollbook.plans.joins import rows_matching
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows, first_rows_per_group
 
@@ -87,9 +88,9 @@ def _matching(db: Database, term: str) -> DataFrame:
 
 
 def _page_with_history(db: Database, term: str, limit: int) -> DataFrame:
-    """Search once, then broadcast the page of at most `limit` ids past the enrollments."""
+    """Search once, then read only the enrollments of the page's students."""
     numbered = first_rows(_matching(db, term), _BY_NAME, limit)
     page = pin(numbered.withColumnsRenamed({"id": "student_id", "kept": "found"}))
-    enrollment = db.enrollment.join(F.broadcast(page.select("student_id")), "student_id", "left_semi")
+    enrollment = rows_matching(db.enrollment, page, "student_id")
     with_history = page.join(with_course_details(enrollment, db), "student_id", "left")
     return with_history.orderBy("position", *exprs(*NEWEST_FIRST))

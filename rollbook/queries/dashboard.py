@@ -29,16 +29,33 @@ def course_overview(
     return overview.course_overview(open_database(spark, data_dir), show)
 
 
-def course_overview_for_teacher(spark: SparkSession, data_dir: str, *, name: str = presets.TEACHER_NAME) -> DataFrame:
-    """One teacher's beginner and advanced courses of 2024, with the ten largest ranked for the chart."""
-    show = CourseFilter(levels=("Beginner", "Advanced"), start_from=date(2024, 1, 1), start_to=date(2024, 12, 31))
+def course_overview_for_teacher(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name: str = presets.TEACHER_NAME,
+    levels: Sequence[str] = ("Beginner", "Advanced"),
+    start_from: date | None = date(2024, 1, 1),
+    start_to: date | None = date(2024, 12, 31),
+) -> DataFrame:
+    """One teacher's courses, by default the beginner and advanced ones of 2024, with the ten largest ranked."""
+    show = CourseFilter(None, levels, start_from, start_to)
     return overview.course_overview_for_teacher(open_database(spark, data_dir), name, show)
 
 
-def top_courses_by_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest courses that started in 2023 or 2024."""
-    show = CourseFilter(start_from=date(2023, 1, 1), start_to=date(2024, 12, 31))
-    return overview.top_courses_by_enrollment(open_database(spark, data_dir), show)
+def top_courses_by_enrollment(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    teacher_id: int | None = None,
+    levels: Sequence[str] = (),
+    start_from: date | None = date(2023, 1, 1),
+    start_to: date | None = date(2024, 12, 31),
+    limit: int = 10,
+) -> DataFrame:
+    """The largest courses, by default the ten that started in 2023 or 2024."""
+    show = CourseFilter(teacher_id, levels, start_from, start_to)
+    return overview.top_courses_by_enrollment(open_database(spark, data_dir), show, limit)
 
 
 def course_start_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +113,10 @@ def grading_worksheet(spark: SparkSession, data_dir: str, *, term: str = presets
     return search.grading_worksheet(open_database(spark, data_dir), term)
 
 
-def insight_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten rows and the full size of each of the four insight reports."""
+def insight_preview(
+    spark: SparkSession, data_dir: str, *, insights: Sequence[str] = tuple(reports.INSIGHTS), limit: int = 10
+) -> DataFrame:
+    """The first rows and the full size of the chosen insight reports, by default ten of each of the four."""
     db = open_database(spark, data_dir)
-    return stack({name: reports.insight_preview(db, name) for name in reports.INSIGHTS}, "report")
+    db = reports.tallied(db) if len(insights) > 1 else db
+    return stack({name: reports.insight_preview(db, name, limit) for name in insights}, "report")
