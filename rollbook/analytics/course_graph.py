@@ -1,16 +1,14 @@
-"""The catalog as a graph: where students' paths lead, and which courses belong together."""
+"""The catalog as a graph: where students' paths lead."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.analytics.overlap import strongest_overlaps
-from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.plans.joins import lookup, repeated_join
 from rollbook.plans.lineage import iterate, pin
-from rollbook.plans.ordering import OrderedGroups, first_rows_per_group
+from rollbook.plans.ordering import OrderedGroups
 from rollbook.plans.skew import hot_keys
 
 
@@ -65,44 +63,3 @@ def _moves(db: Database, everywhere: str, courses: int, damping: float) -> DataF
     from_courses = follows.union(jumps)
     average = from_courses.groupBy("target").agg(F.expr(f"sum(chance) / {courses} AS chance"))
     return pin(from_courses.union(average.selectExpr(f"{everywhere} AS source", "target", "chance")))
-
-
-def course_communities(db: Database, neighbours: int = 10, iterations: int = 8) -> DataFrame:
-    """Split the catalog into groups of courses that share many students, by label propagation.
-
-    Each course repeatedly joins the community favoured by its `neighbours` closest courses. Their
-    votes are weighted by similarity, so a course that everybody takes does not glue programmes
-    together. Returns `course_id`, `community_id` (the community's lowest course id) and
-    `community_size`; a course that shares no student is a community of its own.
-    """
-    memberships = db.enrollment.select("student_id", "course_id").distinct().join(db.keyed("course"), "course_id")
-    closest = pin(strongest_overlaps(memberships, neighbours))
-    nearest = first_rows_per_group(closest, "course_id", ["-similarity", "other_course_id"], 1, "place")
-    # A course also votes for itself and starts out with its nearest, so pairs do not swap forever.
-    votes = closest.selectExpr("other_course_id AS voter", "course_id", "similarity AS weight").union(
-        nearest.selectExpr("course_id AS voter", "course_id", "similarity / 2 AS weight")
-    )
-    # Whole-number weights add up to the same sum in any order, which keeps ties repeatable.
-    votes = pin(votes.withColumn("weight", F.expr("ceil(weight * 1e12)")))
-    start = nearest.selectExpr("course_id AS voter", "least(course_id, other_course_id) AS label")
-
-    with repeated_join(votes, "voter", spread_by="course_id") as with_votes:
-
-        def advance(labels: DataFrame) -> DataFrame:
-            ballots = with_votes(labels).select("course_id", "label", "weight").repartition("course_id")
-            tally = ballots.groupBy("course_id", "label").agg(F.expr("sum(weight) AS weight"))
-            elected = tally.groupBy("course_id").agg(F.expr("min(struct(-weight, label)).label AS label"))
-            return elected.withColumnRenamed("course_id", "voter")
-
-        labels = iterate(start, advance, iterations).withColumnRenamed("voter", "course_id")
-
-    communities = labels.groupBy("label").agg(*exprs("min(course_id) AS community_id", "count(*) AS community_size"))
-    return (
-        db.keyed("course")
-        .join(lookup(labels, communities, "label"), "course_id", "left")
-        .selectExpr(
-            "course_id",
-            "coalesce(community_id, course_id) AS community_id",
-            "coalesce(community_size, 1) AS community_size",
-        )
-    )

@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import set_fingerprint
+from rollbook.functions.sql import computed_once, exprs, set_fingerprint
 from rollbook.model import Database
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows_per_group
 from rollbook.plans.skew import shuffle_partitions
 
 MOST_LISTED_COURSES = 200
 
+_TILE_ENTRIES = 2**12
+_BATCH_ENTRIES = 2**17
 _MOST_SHARED_FIRST = ("-shared_students", "other_course_id")
 
 
@@ -39,7 +41,7 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     if heavy_students.isEmpty():
         shared = _both_ways(_count_shared(memberships))
     else:
-        ordinary = _count_shared(lookup(memberships, heavy_students, "student_id", "left_anti"))
+        ordinary = pin(_count_shared(lookup(memberships, heavy_students, "student_id", "left_anti")))
         shared = _add_heavy_students(ordinary, lookup(memberships, heavy_students, "student_id", "left_semi"), limit)
 
     best = first_rows_per_group(shared, "course_id", _MOST_SHARED_FIRST, limit)
@@ -63,56 +65,75 @@ def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> Da
     """Complete the counts of every pair that can be among a course's first `limit`.
 
     Courses with the same heavy students are of one `kind`, named after the lowest of them, and heavy
-    students are counted between kinds instead of courses. A pair without ordinary students can only
-    rank if it ranks by heavy students alone, and within a kind the lowest ids win, so few such pairs
-    need to be formed.
+    students are counted between kinds instead of courses. Ordinary students set a `bar` for each
+    course's last place, and a pair that all its heavy students could not lift to the bar is skipped.
     """
-    audiences = heavy.groupBy("course_id").agg(F.expr(f"{set_fingerprint('student_id')} AS audience"))
-    kinds = pin(lookup(audiences, audiences.groupBy("audience").agg(F.expr("min(course_id) AS kind")), "audience"))
-    kinds, other_kinds = kinds.drop("audience"), kinds.selectExpr("course_id AS other_course_id", "kind AS other_kind")
-    between_kinds = _count_between_kinds(heavy.join(kinds.where("course_id = kind"), "course_id"))
-
-    kind_pairs = (
-        ordinary.join(kinds.selectExpr("course_id AS low", "kind"), "low")
-        .join(kinds.selectExpr("course_id AS high", "kind AS other_kind"), "high")
-        .selectExpr(
-            "low AS course_id",
-            "high AS other_course_id",
-            "shared_students AS ordinary",
-            "least(kind, other_kind) AS low",
-            "greatest(kind, other_kind) AS high",
-        )
-    )
-    needed = between_kinds.join(kind_pairs.select("low", "high").distinct(), ["low", "high"])
-    with_both = lookup(kind_pairs, needed, ["low", "high"]).selectExpr(
-        "course_id AS low", "other_course_id AS high", "ordinary + shared_students AS shared_students"
-    )
-
-    # One more than the limit, because a course may find itself among its kind's partners.
+    audience = f"{set_fingerprint('student_id')} AS audience"
+    audiences = heavy.groupBy("course_id").agg(*exprs(audience, "count(*) AS size"))
+    named = lookup(audiences, audiences.groupBy("audience").agg(F.expr("min(course_id) AS kind")), "audience")
+    leaders = first_rows_per_group(_both_ways(ordinary), "course_id", _MOST_SHARED_FIRST, limit)
+    bars = leaders.where(f"position = {limit:d}").selectExpr("course_id", "shared_students AS bar")
+    kinds = pin(named.join(bars, "course_id", "left").drop("audience").fillna({"bar": 0}))
+    takers = pin(heavy.join(kinds.where("course_id = kind"), "course_id").select("student_id", "kind"))
+
+    # A pair without ordinary students can only rank if it ranks by heavy students alone, and within a
+    # kind the lowest ids win. One more than the limit is kept, as a course may find itself among them.
     keep = limit + 1
-    mirrored = _both_ways(between_kinds).toDF("kind", "other_kind", "shared_students")
-    closest_kinds = first_rows_per_group(mirrored, "kind", ["-shared_students", "other_kind"], keep, "kind_place")
+    closest_kinds = _closest_kinds(takers, kinds.where("size >= bar").select("kind").distinct(), keep)
+    other_kinds = kinds.selectExpr("course_id AS other_course_id", "kind AS other_kind")
     lowest_ids = first_rows_per_group(other_kinds, "other_kind", ["other_course_id"], keep, "id_place")
     partners = first_rows_per_group(lookup(closest_kinds, lowest_ids, "other_kind"), "kind", _MOST_SHARED_FIRST, keep)
     heavy_alone = lookup(kinds, partners, "kind").where("course_id <> other_course_id")
 
-    pairs = union_all([_both_ways(ordinary.union(with_both)), heavy_alone]).groupBy("course_id", "other_course_id")
-    return pairs.agg(F.expr("max(shared_students) AS shared_students"))
+    pairs = union_all([leaders, _both_ways(_lifted(ordinary, kinds, takers)), heavy_alone])
+    return pairs.groupBy("course_id", "other_course_id").agg(F.expr("max(shared_students) AS shared_students"))
+
+
+def _lifted(ordinary: DataFrame, kinds: DataFrame, takers: DataFrame) -> DataFrame:
+    """Add the heavy students to those ordinary pairs that they might lift to a bar, going through the smaller kind."""
+    sides = (kinds.selectExpr(f"course_id AS {end}", f"struct(size, kind, bar) AS at_{end}") for end in ("low", "high"))
+    hopeful = (
+        ordinary.join(next(sides), "low")
+        .join(next(sides), "high")
+        .where("shared_students + least(at_low.size, at_high.size) >= least(at_low.bar, at_high.bar)")
+        .selectExpr(*ordinary.columns, "least(at_low, at_high).kind AS kind", "greatest(at_low, at_high).kind AS other")
+    )
+    asked = lookup(takers, hopeful.select("kind", "other").distinct(), "kind")
+    in_both = asked.join(broadcast_if_small(takers).toDF("student_id", "other"), ["student_id", "other"], "left_semi")
+    lifted = lookup(hopeful, in_both.groupBy("kind", "other").count(), ["kind", "other"])
+    return lifted.selectExpr("low", "high", "shared_students + count AS shared_students")
 
 
-def _count_between_kinds(takers: DataFrame) -> DataFrame:
-    """Count the students who take both of two kinds. A student with many kinds is dealt to many tasks."""
-    per_student = takers.groupBy("student_id").agg(F.expr(f"ceil(count(*) / {MOST_LISTED_COURSES}) AS tiles"))
-    tiled = pin(lookup(takers, per_student, "student_id"))
-    dealt = tiled.selectExpr("student_id", "pmod(xxhash64(kind), tiles) AS tile", "kind AS low")
-    copied = tiled.selectExpr("student_id", "explode(sequence(0L, tiles - 1)) AS tile", "kind AS high")
-    tile = ["student_id", "tile"]
-    # A fixed number of partitions: the input is small, so Spark would otherwise merge them.
-    pairs = copied.repartition(shuffle_partitions(takers.sparkSession), *tile).join(dealt, tile)
-    return pairs.where("low <= high").groupBy("low", "high").agg(F.expr("count(*) AS shared_students"))
+def _closest_kinds(takers: DataFrame, wanted: DataFrame, keep: int) -> DataFrame:
+    """Return for each `wanted` kind the `keep` kinds with which it shares the most heavy students.
+
+    A kind gets its students' lists, and counts them within one row by sorting, so no row per pair is
+    shuffled. If the lists are too many for one row they are counted in batches, which are added up.
+    """
+    sized = pin(lookup(takers, takers.groupBy("student_id").count(), "student_id"))
+    tile = f"pmod(xxhash64(kind), ceil(count / {_TILE_ENTRIES})) AS tile"
+    lists = sized.groupBy("student_id", F.expr(tile)).agg(F.expr("collect_list(kind) AS others"))
+    own = lookup(sized, wanted, "kind", "left_semi")
+    batches = own.groupBy("kind").agg(F.expr(f"ceil(sum(count) / {_BATCH_ENTRIES}) AS batches"))
+    copies = lookup(own, batches, "kind").join(lists, "student_id")
+
+    # A fixed number of partitions, because the work lies in the arrays and not in the number of rows.
+    dealt = copies.selectExpr("kind", "batches", "pmod(xxhash64(student_id, tile), batches) AS batch", "others")
+    dealt = dealt.repartition(shuffle_partitions(takers.sparkSession), "kind", "batch")
+    seen = F.expr("sort_array(flatten(collect_list(others))) AS seen")
+    gathered = dealt.groupBy("kind", "batch", "batches").agg(seen)
+    ends = "filter(sequence(1, size(seen)), place -> seen[place - 1] IS DISTINCT FROM get(seen, place))"
+    runs = "transform(ends, (place, index) -> place - coalesce(get(ends, index - 1), 0))"
+    least_kept = f"IF(batches > 1, 0, sort_array(runs)[greatest(size(runs) - {keep:d}, 0)])"
+    for name, value in {"ends": ends, "runs": runs, "least_kept": least_kept}.items():
+        gathered = gathered.selectExpr("*", f"{computed_once(value)} AS {name}")
+    counted = gathered.selectExpr("*", "posexplode(runs) AS (index, run)").where("run >= least_kept")
+    totals = counted.groupBy("kind", F.expr("seen[ends[index] - 1] AS other_kind"))
+    shared = totals.agg(F.expr("sum(run) AS shared_students"))
+    return first_rows_per_group(shared, "kind", ["-shared_students", "other_kind"], keep, "kind_place")
 
 
 def _both_ways(counted: DataFrame) -> DataFrame:
     """List a pair that was counted once, as `low` and `high`, from each of its two sides."""
-    sides = counted.selectExpr("*", "explode(IF(low = high, array(low), array(low, high))) AS course_id")
+    sides = counted.selectExpr("*", "explode(array(low, high)) AS course_id")
     return sides.selectExpr("course_id", "IF(course_id = low, high, low) AS other_course_id", "shared_students")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs
+from rollbook.functions.sql import exprs, id_list
 from rollbook.model import Database
 from rollbook.operators.reports import count_per_course
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import broadcast_if_small, lookup
+from rollbook.plans.joins import lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import OrderedGroups, first_rows_per_group, number_rows
 from rollbook.plans.skew import hot_keys, salted
@@ -23,19 +24,30 @@ logger = logging.getLogger(__name__)
 SUGGESTIONS = "course_suggestions"
 QUALITY = "course_suggestions_quality"
 
-# The model: a course leads to those taken within the next few steps, of which the commonest are
-# its successors. A student's latest courses speak for their successors, each half as loudly as the
-# one after it.
-_STEPS_AHEAD = 3
-_SUCCESSORS = 8
-_LATEST_COURSES = 2
-# Imagined extra students in every course, so that a tiny course gives only weak evidence.
-_PRIOR_STUDENTS = 5
 # Scores are added up in whole millionths, which gives the same sum in any order.
 _SCORE_UNIT = 1_000_000
+# So many of the most popular courses travel with the plan. Only a student who has more needs a join.
+_CARRIED_RANKS = 1000
 
 
-def recommend_courses(db: Database, store: Store, limit: int = 5, hold_out: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class SuccessorModel:
+    """A course leads to the courses taken within `steps_ahead` after it, and speaks for its commonest `successors`.
+
+    All of a student's courses speak, each `decay` times as loudly as the one after it. The latest also
+    names one further successor for every course that the student has, so its offers are never used up.
+    `prior_students` are imagined in every course, so that a tiny course gives only weak evidence.
+    """
+
+    steps_ahead: int = 3
+    successors: int = 8
+    decay: float = 0.5
+    prior_students: int = 5
+
+
+def recommend_courses(
+    db: Database, store: Store, limit: int = 5, hold_out: bool = True, model: SuccessorModel = SuccessorModel()
+) -> DataFrame:
     """Store and return `limit` suggested courses for every student, best first.
 
     With `hold_out`, the latest course of each student who has several is hidden from the model,
@@ -48,7 +60,9 @@ def recommend_courses(db: Database, store: Store, limit: int = 5, hold_out: bool
 
     sized = db.keyed("course").join(count_per_course(taken, "students"), "course_id", "left")
     courses = number_rows(sized, ["-coalesce(students, 0)", "course_id"], "popularity_rank")
-    offers = union_all([_successor_offers(taken, courses), _popular_offers(db, taken, courses, limit)])
+    longest = taken.selectExpr("coalesce(max(place), 0)").first()[0]
+    popular = _popular_offers(db, taken, courses, longest, limit)
+    offers = union_all([_successor_offers(taken, courses, longest, model), popular])
     draft = store.latest().write({SUGGESTIONS: _best_untaken(offers, taken, limit, hot_students)})
 
     checked = hidden.join(draft.table(SUGGESTIONS), ["student_id", "course_id"], "left")
@@ -69,27 +83,33 @@ def _course_history(db: Database, hot_students: Sequence[int]) -> DataFrame:
     return pin(in_order.with_position("place").with_size("courses").rows().drop("since"))
 
 
-def _successor_offers(taken: DataFrame, courses: DataFrame) -> DataFrame:
-    """Offer the successors of each student's latest courses, with the share who took them as `evidence`."""
-    ahead = taken.where("steps_since > 0").selectExpr(
-        "student_id", "course_id", f"explode(sequence(place + 1, place + least(steps_since, {_STEPS_AHEAD}))) AS place"
-    )
+def _successor_offers(taken: DataFrame, courses: DataFrame, longest: int, model: SuccessorModel) -> DataFrame:
+    """Offer the successors of each student's courses, with the share who took them as `evidence`."""
+    later = f"explode(sequence(place + 1, place + least(steps_since, {model.steps_ahead:d}))) AS place"
+    ahead = taken.where("steps_since > 0").selectExpr("student_id", "course_id", later)
     steps = ahead.join(taken.selectExpr("student_id", "place", "course_id AS successor"), ["student_id", "place"])
     counted = steps.groupBy("course_id", "successor").count()
-    successors = first_rows_per_group(counted, "course_id", ["-count", "successor"], _SUCCESSORS)
+    ranked = first_rows_per_group(counted, "course_id", ["-count", "successor"], model.successors + longest)
+    share = f"count / (students + {model.prior_students:d}) AS share"
+    successors = ranked.join(courses, "course_id").selectExpr("course_id", "position", "successor", share)
 
-    evidence = f"ceil({_SCORE_UNIT} * count / (students + {_PRIOR_STUDENTS}) / pow(2, steps_since)) AS evidence"
-    latest = taken.where(f"steps_since < {_LATEST_COURSES}")
-    offers = lookup(latest, successors.join(courses, "course_id"), "course_id")
+    positions = f"explode(sequence(1, {model.successors:d} + IF(steps_since = 0, int(place), 0))) AS position"
+    offers = lookup(taken.selectExpr("*", positions), successors, ["course_id", "position"])
+    evidence = f"ceil({_SCORE_UNIT} * share * pow({model.decay}D, steps_since)) AS evidence"
     return offers.selectExpr("student_id", "successor AS course_id", evidence)
 
 
-def _popular_offers(db: Database, taken: DataFrame, courses: DataFrame, limit: int) -> DataFrame:
+def _popular_offers(db: Database, taken: DataFrame, courses: DataFrame, longest: int, limit: int) -> DataFrame:
     """Offer a student with n courses the n + `limit` most popular, of which at least `limit` are new."""
     first_ranks = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS popularity_rank")
-    further_ranks = taken.selectExpr("student_id", f"place + {limit:d} AS popularity_rank")
-    ranking = broadcast_if_small(courses.select("popularity_rank", "course_id"))
-    return first_ranks.union(further_ranks).join(ranking, "popularity_rank")
+    wanted = first_ranks.union(taken.selectExpr("student_id", f"place + {limit:d} AS popularity_rank"))
+    ranking = courses.select("popularity_rank", "course_id")
+    leaders = [course_id for _, course_id in sorted(ranking.where(f"popularity_rank <= {_CARRIED_RANKS}").collect())]
+    leader = f"get(CAST(array({id_list(leaders)}) AS array<bigint>), int(popularity_rank) - 1) AS course_id"
+    offers = wanted.where(f"popularity_rank <= {len(leaders)}").selectExpr("*", leader)
+    if longest + limit <= _CARRIED_RANKS:
+        return offers
+    return offers.unionByName(wanted.where(f"popularity_rank > {_CARRIED_RANKS}").join(ranking, "popularity_rank"))
 
 
 def _best_untaken(offers: DataFrame, taken: DataFrame, limit: int, hot_students: Sequence[int]) -> DataFrame:

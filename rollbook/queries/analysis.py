@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.analytics import course_graph, cube, duplicates, grades, overlap, summaries, timelines
+from rollbook.analytics import communities, course_graph, cube, duplicates, grades, overlap, summaries, timelines
 from rollbook.models import predictions, recommendations, segments
 from rollbook.queries import presets
 from rollbook.sources.parquet import read_table
@@ -79,7 +79,7 @@ def course_path_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog split into the programmes that students actually follow."""
-    return course_graph.course_communities(open_database(spark, data_dir))
+    return communities.course_communities(open_database(spark, data_dir))
 
 
 def adjusted_course_grades(spark: SparkSession, data_dir: str) -> DataFrame:

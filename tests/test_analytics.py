@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from rollbook import read_database
-from rollbook.analytics import course_graph, duplicates, overlap, summaries
+from rollbook.analytics import communities, duplicates, overlap, summaries
 from tests.helpers import database, duckdb_over, frame, tuples
 
 
@@ -44,7 +44,9 @@ def test_lead_time_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 
 @pytest.mark.parametrize("most_listed", [0, 8, 1000])
-def test_overlaps_are_exact_however_many_students_count_as_heavy(spark, most_listed):
+def test_overlaps_are_exact_however_many_students_count_as_heavy(spark, most_listed, monkeypatch):
+    monkeypatch.setattr(overlap, "_TILE_ENTRIES", 200)
+    monkeypatch.setattr(overlap, "_BATCH_ENTRIES", 1500)
     random = Random(4)
     audiences = defaultdict(set)
     for student_id, size in enumerate([600, *[300] * 9, 40, 12, *random.choices(range(1, 7), k=250)]):
@@ -87,6 +89,24 @@ def test_applicants_are_found_at_any_place_in_names_full_of_spaces(spark):
     assert sorted(tuples(found)) == expected
 
 
+def test_an_applicant_is_found_in_either_case_where_the_term_ends_in_a_sigma(spark):
+    db = database(spark, student=[{"first_name": "ΑΝΝΑ", "last_name": "ΚΩΣΤΑ"}])
+    forms = [{"first_name": "ΑΝΝΑ", "last_name": "ΚΩΣ"}, {"first_name": "αννα", "last_name": "κωσ"}]
+    found = duplicates.search_registrants(db, frame(spark, "registration_request", forms))
+    assert sorted(tuples(found)) == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_a_label_travels_to_the_end_of_a_chain_however_many_rounds_that_takes(spark, caplog):
+    # All courses have 30 students, and each shares more of them with the one before than with the one after.
+    links = [(course_id, course_id + 1) for course_id in range(1, 14) for _ in range(15 - course_id)]
+    links += [(course_id,) for course_id in range(1, 15) for _ in range(30 - sum(course_id in link for link in links))]
+    enrollment = [{"student_id": n, "course_id": course_id} for n, link in enumerate(links) for course_id in link]
+    with caplog.at_level("INFO", "rollbook"):
+        found = communities.course_communities(database(spark, course=[{}] * 14, enrollment=enrollment))
+    assert set(tuples(found, "community_id", "community_size")) == {(1, 14)}
+    assert caplog.records[-1].args[0] > 8
+
+
 def test_communities_recover_programmes_despite_a_course_that_everybody_takes(spark):
     random = Random(6)
     programmes = [range(start, start + 8) for start in (1, 9, 17, 25)]
@@ -97,7 +117,7 @@ def test_communities_recover_programmes_despite_a_course_that_everybody_takes(sp
         for course_id in [*random.sample(programmes[student_id % 4], 3), welcome, random.randint(1, 150)]
         if course_id != untaken
     ]
-    rows = tuples(course_graph.course_communities(database(spark, course=[{}] * 34, enrollment=enrollment)))
+    rows = tuples(communities.course_communities(database(spark, course=[{}] * 34, enrollment=enrollment)))
 
     community = {course_id: community_id for course_id, community_id, _ in rows}
     assert sorted(community) == list(range(1, 35))

@@ -129,6 +129,20 @@ def test_a_student_who_has_taken_nearly_everything_gets_what_is_left(strained_sp
     assert sorted(suggestions) == [(1, 1), (1, 2), (2, 3), (2, 4), (2, 5), (2, 6), (2, 7)]
 
 
+def test_the_whole_history_speaks_and_successors_already_taken_make_way_for_further_ones(spark, store, monkeypatch):
+    monkeypatch.setattr(recommendations, "_CARRIED_RANKS", 3)
+    paths = [[1, 2, 3, 4], [1, 9], [1, 9], [4, 3], [4, 3], [4, 8], *[[7]] * 9]
+    enrollment = [
+        {"student_id": student_id, "course_id": course_id, "enrollment_date": date(2024, month, 1)}
+        for student_id, path in enumerate(paths, 1)
+        for month, course_id in enumerate(path, 1)
+    ]
+    db = database(spark, student=[{}] * len(paths), course=[{}] * 9, enrollment=enrollment)
+    model = recommendations.SuccessorModel(successors=1)
+    suggested = recommendations.recommend_courses(db, store, hold_out=False, model=model).where("student_id = 1")
+    assert values(suggested.orderBy("position"), "course_id") == [8, 9, 7, 5, 6]
+
+
 def test_segments_are_tight_and_stored_with_their_sizes(db, store):
     students = segments.segment_students(db, store).toPandas()
     traits = students[["enrollments", "completed_share", "dropped_share"]]

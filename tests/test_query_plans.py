@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.operators.deletes import delete_students
 from rollbook.operators.grading import update_grades
-from rollbook.queries import analysis, dashboard, reporting
+from rollbook.queries import analysis, dashboard, extracts, reporting, requests, transfer
 from rollbook.sources.parquet import read_database, read_table
 from tests.helpers import final_plan
 
@@ -22,8 +22,35 @@ def plan_of(spark, small_dir):
     return lambda query: final_plan(query(session, small_dir))
 
 
+@pytest.fixture
+def steps_of(spark, small_dir, monkeypatch):
+    """Run a query in which only measured results are broadcast, and return the plans of all that it pins or writes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    frame_class = type(session.range(0))
+    checkpoint, write, plans = frame_class.checkpoint, frame_class.write.fget, []
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return rows
+
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: write(noted(rows))))
+
+    def run(query):
+        noted(query(session, small_dir))
+        return "\n".join(plans)
+
+    return run
+
+
+def scans(plans: str, table: str) -> list[str]:
+    return [line for line in plans.splitlines() if f"/{table}.parquet" in line]
+
+
 def enrollment_scan(plan: str) -> str:
-    (scan,) = (line for line in plan.splitlines() if "enrollment.parquet" in line)
+    (scan,) = scans(plan, "enrollment")
     return scan
 
 
@@ -41,6 +68,9 @@ def test_the_overview_counts_two_columns_of_the_enrollments_before_any_shuffle(p
         (reporting.transcript_by_email, "EqualTo(student_id,23)"),
         (reporting.status_by_teacher, "In(course_id,"),
         (reporting.roster_by_title, "In(course_id,"),
+        (reporting.ongoing_courses, "In(course_id,"),
+        (dashboard.student_search_with_history, "In(student_id,"),
+        (dashboard.grading_worksheet, "In(student_id,"),
         (reporting.top_courses_by_completion, "EqualTo(status,completed)"),
     ],
 )
@@ -62,6 +92,41 @@ def test_a_short_queue_changes_a_large_table_without_shuffling_it(spark, small_d
         assert not re.search(r"hashpartitioning\((student_)?id#", final_plan(change.rewritten["enrollment"]))
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (requests.register_and_enroll, "student"),
+        (requests.update_grades, "enrollment"),
+        (extracts.merge_staged_students, "student"),
+        (extracts.merge_staged_enrollments, "enrollment"),
+    ],
+)
+def test_a_small_batch_filters_a_stored_table_in_its_scan_or_by_a_broadcast(steps_of, query, table):
+    plans = steps_of(query)
+    assert scans(plans, table)
+    for scan in scans(plans, table):
+        nearest_step = re.findall(r"Exchange|BroadcastHashJoin", plans[: plans.index(scan)])[-1]
+        assert "In(" in scan or nearest_step == "BroadcastHashJoin"
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most"),
+    [
+        (extracts.integrity_audit, "staged_enrollment", 3),
+        (extracts.integrity_audit, "staged_student", 3),
+        (transfer.load_csv, "csv_record", 4),
+        (reporting.publish_reports, "enrollment", 4),
+        (dashboard.insight_preview, "enrollment", 1),
+    ],
+)
+def test_a_job_reads_its_input_only_a_few_times(steps_of, query, table, most):
+    assert 0 < len(scans(steps_of(query), table)) <= most
+
+
+def test_suggestions_do_not_shuffle_students_by_popularity_rank(steps_of):
+    assert "hashpartitioning(popularity_rank" not in steps_of(analysis.recommend_courses)
+
+
 def test_the_cube_shuffles_the_students_once(plan_of):
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*student_id", plan_of(analysis.overview_cube))) == 1
 
