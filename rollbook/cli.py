@@ -12,7 +12,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.jobs import exports, loading, maintenance, queues, reporting
+from rollbook.jobs import exports, loading, maintenance, queues, reporting, write_back
 from rollbook.model import TABLES, Database
 from rollbook.models import predictions, recommendations, segments
 from rollbook.operators import generate, reports
@@ -20,7 +20,7 @@ from rollbook.queries import SavedQuery, saved_queries
 from rollbook.session import build_session
 from rollbook.sources.catalog import run_sql
 from rollbook.sources.csv_files import read_csv_records
-from rollbook.sources.jdbc import Connection, open_jdbc_database
+from rollbook.sources.jdbc import Connection, open_jdbc_database, write_jdbc
 from rollbook.sources.parquet import read_extract, read_parquet, read_stream
 from rollbook.sources.store import Snapshot, Store
 from rollbook.streaming import counts, grades, ingest, registrations
@@ -77,14 +77,42 @@ def _load_records(spark: SparkSession, args: Namespace) -> None:
     _show(verdicts.groupBy("table_name", "outcome").count(), args)
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add other campuses' CSV records to the database under new ids."""
+    imported = loading.import_campuses(_records(spark, args), Store(spark, args.store))
+    _show(imported.groupBy("table_name", "outcome").count(), args)
+
+
+def _refresh_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Point a catalog database at the newest version of the store."""
+    _show(reports.table_counts(loading.refresh_catalog(Store(spark, args.store), args.catalog)), args)
+
+
 def _copy_postgresql(spark: SparkSession, args: Namespace) -> None:
-    """Copy the four tables out of PostgreSQL. The password is read from PGPASSWORD."""
-    password = os.environ.get("PGPASSWORD", "")
-    connection = Connection.postgresql(args.host, args.port, args.database, args.user, password, args.ssl_mode)
-    source = open_jdbc_database(spark, connection, args.connections)
+    """Copy the four tables out of PostgreSQL."""
+    source = open_jdbc_database(spark, _connection(args), args.connections)
     _show(reports.table_counts(loading.create_tables(Store(spark, args.store), args.catalog, source)), args)
 
 
+def _append_postgresql(spark: SparkSession, args: Namespace) -> None:
+    """Append Parquet rows to a table in PostgreSQL, which assigns their ids."""
+    count = write_jdbc(read_parquet(spark, args.table, args.input), _connection(args), args.table, args.connections)
+    print(f"Appended {count} rows to {args.table}")
+
+
+def _write_back(spark: SparkSession, args: Namespace) -> None:
+    """Send the grade and registration queues to PostgreSQL, and keep their outcomes in a store."""
+    published = write_back.write_back_requests(
+        _connection(args),
+        Store(spark, args.output),
+        grades=read_parquet(spark, "grade_request", args.grades),
+        registrations=read_parquet(spark, "registration_request", args.registrations),
+        today=args.today,
+        connections=args.connections,
+    )
+    _show(published.table(write_back.RECEIPTS), args)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the database as CSV."""
     _describe(exports.export_csv(_database(spark, args), Store(spark, args.output)))
@@ -109,6 +137,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     _show(merged.groupBy("outcome").count(), args)
 
 
+def _merge_duplicates(spark: SparkSession, args: Namespace) -> None:
+    """Fold each person's accounts into one, and drop enrollments that were submitted twice."""
+    outcomes = maintenance.merge_duplicate_students(Store(spark, args.store))
+    _show(outcomes.groupBy("table_name", "outcome").count(), args)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Create and enroll students from the registration queue."""
     requests = read_parquet(spark, "registration_request", args.queue)
@@ -206,6 +240,15 @@ def _database(spark: SparkSession, args: Namespace) -> Database:
     return Store(spark, args.store).latest().database()
 
 
+def _connection(args: Namespace) -> Connection:
+    if args.url is not None:
+        return Connection(args.url)
+    if None in (args.database, args.user):
+        raise ArgumentTypeError("--host needs --database and --user")
+    password = os.environ.get("PGPASSWORD", "")
+    return Connection.postgresql(args.host, args.port, args.database, args.user, password, args.ssl_mode)
+
+
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.records is not None:
         return read_parquet(spark, "csv_record", args.records)
@@ -235,8 +278,12 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _query_arguments(query: SavedQuery, assignments: Sequence[tuple[str, str]]) -> dict[str, Any]:
-    """Convert each value to the type that the query declares. A list is given by repeating its name."""
-    types, arguments = get_type_hints(query), {}
+    """Convert each value to the type that the query declares. A list is given by repeating its name.
+
+    A query that depends on the day gets the real one unless `today` is given.
+    """
+    types = get_type_hints(query)
+    arguments = {"today": date.today()} if "today" in types else {}
     for name, text in assignments:
         if name not in (query.__kwdefaults__ or ()):
             raise ArgumentTypeError(f"{query.__name__} takes {', '.join(query.__kwdefaults__ or ['no parameters'])}")
@@ -268,6 +315,10 @@ def _parser() -> ArgumentParser:
         "--data": {"required": True, "help": "a folder of <table>.parquet files or folders"},
         "--extract": {"required": True, "help": "a folder of staged_<table>.parquet files or folders"},
         "--queue": {"required": True, "help": "the Parquet file or folder of the requests"},
+        "--grades": {"required": True, "help": "the Parquet file or folder of the grade queue"},
+        "--registrations": {"required": True, "help": "the Parquet file or folder of the registration queue"},
+        "--admin": {"required": True, "help": "the Parquet file or folder of the administrators' queue"},
+        "--catalog": {"default": "school", "help": "the catalog database to recreate"},
         "--today": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD"},
         "--seed": {"type": int, "default": generate.DEFAULT_SEED},
         "--param": {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -281,6 +332,7 @@ def _parser() -> ArgumentParser:
         return added
 
     _add_transfer_commands(command)
+    _add_postgresql_commands(command)
     _add_change_commands(command)
     _add_reading_commands(command)
     return parser
@@ -294,33 +346,41 @@ def _add_transfer_commands(command: Callable[..., ArgumentParser]) -> None:
 
     by_file = command("load", _load, "--store")
     by_file.add_argument("--catalog", help="a catalog database to recreate over the loaded tables")
-    for loader in (by_file, command("load-records", _load_records, "--store")):
+    for loader in (by_file, command("load-records", _load_records, "--store"), command("import", _import, "--store")):
         source = loader.add_mutually_exclusive_group(required=True)
         source.add_argument("--csv", type=_assignment, action="append", metavar="TABLE=PATH")
         source.add_argument("--export", help="a store written by export or generate")
         source.add_argument("--records", help="a Parquet table of raw CSV records")
 
-    copy = command("copy-postgresql", _copy_postgresql, "--store")
-    for setting in ("--host", "--database", "--user"):
-        copy.add_argument(setting, required=True)
-    copy.add_argument("--port", type=int, default=5432)
-    copy.add_argument("--ssl-mode")
-    copy.add_argument("--connections", type=int, default=8)
-    copy.add_argument("--catalog", default="school", help="the catalog database to recreate")
-
+    command("refresh-catalog", _refresh_catalog, "--store", "--catalog")
     command("export", _export, "--store", "--output")
     command("sample", _sample, "--store", "--output", "--seed").add_argument("--fraction", type=float, default=0.1)
 
 
+def _add_postgresql_commands(command: Callable[..., ArgumentParser]) -> None:
+    copy = command("copy-postgresql", _copy_postgresql, "--store", "--catalog")
+    append = command("append-postgresql", _append_postgresql)
+    append.add_argument("table", choices=TABLES)
+    append.add_argument("--input", required=True, help="a Parquet file or folder of new rows")
+    send = command("write-back", _write_back, "--output", "--grades", "--registrations", "--today")
+    for added in (copy, append, send):
+        target = added.add_mutually_exclusive_group(required=True)
+        target.add_argument("--host", help="the password is read from PGPASSWORD")
+        target.add_argument("--url", help="a complete JDBC URL, in place of the other connection settings")
+        for setting in ("--database", "--user", "--ssl-mode"):
+            added.add_argument(setting)
+        added.add_argument("--port", type=int, default=5432)
+        added.add_argument("--connections", type=int, default=8)
+
+
 def _add_change_commands(command: Callable[..., ArgumentParser]) -> None:
     command("audit", _audit, "--extract", "--output")
     command("merge", _merge, "--store", "--extract").add_argument("table", choices=TABLES)
+    command("merge-duplicates", _merge_duplicates, "--store")
     command("register", _register, "--store", "--queue", "--today")
     command("grade", _grade, "--store", "--queue")
     command("admin", _admin, "--store", "--queue", "--today")
-    nightly = command("nightly", _nightly, "--store", "--today")
-    for queue in ("--grades", "--registrations", "--admin"):
-        nightly.add_argument(queue, required=True, help="the Parquet file or folder of this queue")
+    command("nightly", _nightly, "--store", "--today", "--grades", "--registrations", "--admin")
 
     stream = command("stream", _stream, "--store")
     stream.add_argument("name", choices=_STREAM_INPUTS)

@@ -49,11 +49,14 @@ def test_samples_exports_reports_and_models_go_to_their_own_stores(spark, small_
     run("export", "--store", sample, "--output", files)
     teachers = Store(spark, files).latest().tables["teacher"].folders[0]
     run("load-records", "--csv", f"teacher={teachers}", "--store", copy)
+    run("import", "--csv", f"teacher={teachers}", "--store", copy)
+    run("merge-duplicates", "--store", copy)
+    run("refresh-catalog", "--store", copy, "--catalog", "copied")
     run("reports", "--store", sample, "--output", out, "--course-id=42", "--teacher-id=5", "--title=a", "--email=x")
     run("learn", "course-size", "--store", sample, "--output", out, "--cutoff", "2024-07-01")
 
     sampled, copied, results = (Store(spark, root).latest() for root in (sample, copy, out))
-    assert by_id(copied.table("teacher")) == by_id(sampled.table("teacher"))
+    assert by_id(spark.table("copied.teacher")) == by_id(copied.table("teacher")) == by_id(sampled.table("teacher"))
     assert {"course_roster", "course_size_predictions"} <= set(results.tables)
     assert results.properties["course_size_quality"]["rows"] > 0
 
@@ -67,6 +70,10 @@ def test_a_saved_query_reads_a_store_with_typed_parameters_and_publishes_its_res
     assert set(tuples(courses, "teacher_name", "level")) == {("Tavik Orlund", "Advanced"), ("Tavik Orlund", "beginner")}
     assert min(values(courses, "start_date")) >= date(2024, 2, 1)
     assert 23 in values(result("students_for_grading", "term=23"), "id")
+    assert set(values(result("course_overview_for_teacher", "levels=Intermediate"), "level")) == {"Intermediate"}
+    assert values(result("top_courses_by_enrollment", "levels=Advanced", "limit=2"), "level") == ["Advanced"] * 2
+    assert set(values(result("insight_preview", "insights=active_by_level"), "report")) == {"active_by_level"}
+    assert result("upcoming_courses").isEmpty() and not result("upcoming_courses", "today=2025-01-15").isEmpty()
     with pytest.raises(SystemExit):
         result("course_roster", "course=1")
 
