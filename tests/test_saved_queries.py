@@ -1,4 +1,4 @@
-"""Every saved query that has a statement in SQL returns the same rows as that statement."""
+"""Every saved query that has a statement in SQL returns the same columns, types and rows as that statement."""
 
 from __future__ import annotations
 
@@ -41,6 +41,7 @@ SORTED = {
     "transcript_by_email",
     "upcoming_courses",
 }
+SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 @pytest.fixture(
@@ -55,7 +56,7 @@ def run(request):
 
     def result(name):
         rows = QUERIES[name](session, data_dir)
-        return rows.columns, tuples(rows)
+        return rows.dtypes, tuples(rows)
 
     with ThreadPoolExecutor(6) as pool, duckdb_over(data_dir) as connection:
         yield {name: pool.submit(result, name) for name in dict.fromkeys(selected)}, connection
@@ -71,7 +72,8 @@ def test_query_agrees_with_its_sql(run, name):
     if name not in SORTED:
         actual, expected = in_any_order(actual), in_any_order(expected)
 
-    assert columns == stated.columns
+    types = [SPARK_TYPES.get(kind, kind.lower()) for kind in map(str, stated.types)]
+    assert columns == list(zip(stated.columns, types))
     assert actual == [tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in row) for row in expected]
 
 
