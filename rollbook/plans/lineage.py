@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,8 +22,8 @@ _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
 
-    A single-process session that names none gets a temporary folder. On a cluster that folder
-    would exist on one machine only, so there the setting is required.
+    A single-process session that names none gets a temporary folder, which goes when the process
+    ends. On a cluster that folder would exist on one machine only, so there the setting is required.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -30,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rollbook-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
