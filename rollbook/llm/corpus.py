@@ -29,11 +29,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def corpus_size(docs: DataFrame) -> tuple[int, int]:
-    """Return the number of documents and the UTF-8 bytes of their texts."""
-    return tuple(docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first())
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """Return the path of a vocabulary file. The folder defaults to the one that TOKENIZER_DIR names.
 

@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from rollbook.llm.columns import unwrap, wrap
-from rollbook.llm.corpus import corpus_size
-from rollbook.llm.tasks import Memo, as_bytes, as_lists, map_column, ship_package
+from rollbook.llm.scatter import Scatter
+from rollbook.llm.tasks import Memo, as_bytes, as_lists, map_column
 from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
 
@@ -101,43 +101,43 @@ class DocumentEncoder:
 def pack_documents(
     docs: DataFrame, encoder: DocumentEncoder, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES
 ) -> DataFrame:
-    """Tokenize and pack all documents. Return the columns of `cut_pieces` and of `pack_pieces`.
+    """Tokenize and pack all documents, and return one row per piece.
+
+    A piece has its `doc_id`, its number `piece` from 0, its `start` and `length` in the document's
+    tokens, its `token_ids` and their `ids_crc32`, a `sequence_id`, and its gapless `offset` there. Only
+    a document longer than a sequence is cut. A null or empty text is one piece with just the end id.
+    Rows with null or repeated ids are packed like any other, other columns are ignored, and no rows
+    give no rows.
 
     The pieces are dealt at random into pools of about `pool_pieces`, each packed by one task. A pool
-    has the corpus's mix of lengths, so dividing the work costs about half a sequence per pool.
+    has the corpus's mix of lengths, so dividing the work costs about half a sequence per pool. Equal
+    lengths are taken in the order of a hash, so partitioning does not change the result.
     """
-    rows, size = corpus_size(docs)
-    most_pieces = rows + size // capacity.tokens
+    scatter = Scatter.of(docs.select("doc_id", "text"))
+    most_pieces = scatter.count + scatter.text_bytes // capacity.tokens
     pools = max(math.ceil(most_pieces / pool_pieces), 1)
-    return pack_pieces(cut_pieces(docs, encoder, capacity.tokens), capacity, pools)
-
+    return _pack_pools(_cut_pieces(scatter.rows.select("carried.*", "key"), encoder, capacity.tokens), capacity, pools)
 
-def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, longest: int) -> DataFrame:
-    """Return `doc_id`, `piece` from 0, `start`, `length`, `token_ids` and their `ids_crc32` for every piece.
 
-    Only a document of more than `longest` tokens is cut. A null or empty text is one piece with
-    just the end id. Rows with null or repeated ids are pieces like any other, other columns are
-    ignored, and no rows give no rows.
-    """
+def _cut_pieces(docs: DataFrame, encoder: DocumentEncoder, longest: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    encoded = map_column(docs.select("doc_id", "text"), "text", lambda rows: [shared.value.encode(rows)], "ids binary")
+    encoded = map_column(docs, "text", lambda texts: [shared.value.encode(texts)], "ids binary")
     tokens = f"(octet_length(ids) DIV {_ID.itemsize})"
     starts = encoded.selectExpr("*", f"posexplode(sequence(0L, {tokens} - 1, {longest:d}L)) AS (piece, start)")
-    ids = f"substring(ids, CAST(start * {_ID.itemsize} + 1 AS int), {longest * _ID.itemsize})"
-    length = f"least({tokens} - start, {longest})"
-    pieces = starts.selectExpr("doc_id", "piece", "start", f"{length} AS length", f"{ids} AS token_ids")
+    pieces = starts.selectExpr(
+        "xxhash64(key, piece) AS key",
+        "doc_id",
+        "piece",
+        "start",
+        f"least({tokens} - start, {longest}) AS length",
+        f"substring(ids, CAST(start * {_ID.itemsize} + 1 AS int), {longest * _ID.itemsize}) AS token_ids",
+    )
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
-def pack_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame:
-    """Add to the result of `cut_pieces` each piece's `sequence_id` and its gapless `offset` there.
-
-    Pieces of equal length are taken in the order of a hash, so partitioning does not change the result.
-    """
-    spark = pieces.sparkSession
-    ship_package(spark)
-    key = F.xxhash64("doc_id", "piece", "token_ids")
-    rows = wrap(pieces, length=F.col("length"), key=key, pool=F.pmod(key, F.lit(pools)).cast("int"))
+def _pack_pools(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame:
+    pool = F.expr(f"CAST(pmod(key, {pools}) AS int)")
+    rows = wrap(pieces, without="key", length=F.col("length"), key=F.col("key"), pool=pool)
 
     def pack(pool: pa.Table) -> pa.Table:
         lengths = pool["length"].to_numpy()
@@ -146,7 +146,7 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, pools: int) -> DataFrame:
         return pa.table({"carried": pool["carried"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = StructType([rows.schema["carried"], *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    dealt = rows.repartitionById(min(pools, shuffle_partitions(spark)), "pool")
+    dealt = rows.repartitionById(min(pools, shuffle_partitions(pieces.sparkSession)), "pool")
     return unwrap(dealt.groupBy("pool").applyInArrow(pack, schema), "sequence_id", "offset")
 
 

@@ -91,12 +91,14 @@ def train_quality_model(
         if not len(trusted):
             return model
 
-        shards = math.ceil(corpus.count() / training.shard_rows)
+        # Copies of a text become one weighted row, so no shard grows with them.
+        distinct = spill(corpus.groupBy(*FEATURES).count())
+        shards = math.ceil(distinct.count() / training.shard_rows)
         shared = spark.sparkContext.broadcast(trusted)
-        model = _train_round(model, shared, corpus, shards, training)
+        model = _train_round(model, shared, distinct, shards, training)
         model = replace(model, prior=_estimate_prior(model, trusted, corpus) if prior is None else prior)
         for _ in range(training.rounds):
-            model = _train_round(model, shared, corpus, shards, training)
+            model = _train_round(model, shared, distinct, shards, training)
         return model
 
 
@@ -137,24 +139,27 @@ def _train_round(
     """Let every shard improve the model's weights, and average them by the shards' sizes."""
 
     def descend(shard: pa.Table) -> pa.Table:
-        features = _matrix(shard.sort_by("key").select(FEATURES).columns)
-        weights = _adam(model, model.inputs(trusted.value), model.inputs(features), training)
-        return pa.table({"place": np.arange(len(weights)), "weight": weights, "size": [len(shard)] * len(weights)})
+        shard = shard.sort_by("key")
+        features, counts = _matrix(shard.select(FEATURES).columns), shard["count"].to_numpy()
+        weights = _adam(model, model.inputs(trusted.value), model.inputs(features), counts / counts.sum(), training)
+        return pa.table({"place": np.arange(len(weights)), "weight": weights, "size": [counts.sum()] * len(weights)})
 
     key = F.xxhash64(*FEATURES)
-    keyed = corpus.withColumns({"key": key, "shard": F.pmod(F.xxhash64(key, "doc_id"), F.lit(shards)).cast("int")})
+    keyed = corpus.withColumns({"key": key, "shard": F.pmod(key, F.lit(shards)).cast("int")})
     dealt = keyed.repartitionById(min(shards, shuffle_partitions(corpus.sparkSession)), "shard")
     results = dealt.groupBy("shard").applyInArrow(descend, "place bigint, weight double, size bigint")
     averages = results.groupBy("place").agg(F.expr("sum(weight * size) / sum(size)")).collect()
     return replace(model, weights=np.array([weight for _, weight in sorted(averages)]))
 
 
-def _adam(model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray, training: Training) -> np.ndarray:
+def _adam(
+    model: QualityModel, positive: np.ndarray, unlabelled: np.ndarray, shares: np.ndarray, training: Training
+) -> np.ndarray:
     """Take Adam steps of falling size. Lying outside the trusted range may only ever lower a score."""
     random = np.random.default_rng(training.seed)
     weights, mean, square = model.weights.copy(), 0.0, 0.0
     for step in range(1, training.steps + 1):
-        batches = (random.choice(rows, training.batch_rows) for rows in (positive, unlabelled))
+        batches = random.choice(positive, training.batch_rows), random.choice(unlabelled, training.batch_rows, p=shares)
         gradient = risk_gradient(weights, *batches, model.prior) + training.weight_decay * weights
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -11,20 +11,15 @@ import math
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.functions.sql import id_list
-from rollbook.llm.columns import unwrap, wrap
-from rollbook.plans.lineage import pin
+from rollbook.llm.columns import unwrap
+from rollbook.llm.scatter import Scatter
 from rollbook.plans.skew import shuffle_partitions
 
 BUCKET_ROWS = 512
 BUCKET_BYTES = 16 * 2**20
 
-# Only identical rows can fill a bucket this many times over. Their order makes no difference, so
-# such a bucket is shuffled in several decks, which keeps the work per row bounded.
-_BUCKETS_PER_DECK = 4
-
 
 def assign_shards(
     docs: DataFrame, shards: int, seed: int, bucket_rows: int = BUCKET_ROWS, bucket_bytes: int = BUCKET_BYTES
@@ -34,24 +29,23 @@ def assign_shards(
     Shard sizes are at most one row apart. An average bucket has no more than `bucket_rows` rows
     and `bucket_bytes` of text. The order follows from these, the seed, the ids and the texts, and
     not from how the input is partitioned. Rows with null ids or texts are shuffled like any other,
-    each repeated row gets a slot of its own, and no rows give no rows.
+    repeated rows are scattered independently, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    key = F.expr(f"xxhash64({seed:d}L, doc_id, text)")
-    keys = pin(docs.select(key.alias("key"), F.octet_length("text").alias("bytes")))
-    rows, size = keys.selectExpr("greatest(count(*), 1)", "coalesce(sum(bytes), 0)").first()
-    buckets = math.ceil(max(rows / bucket_rows, size / bucket_bytes))
+    scatter = Scatter.of(docs, seed)
+    rows = max(scatter.count, 1)
+    buckets = math.ceil(max(rows / bucket_rows, scatter.text_bytes / bucket_bytes))
     tasks = min(buckets, shuffle_partitions(docs.sparkSession))
 
     # A task takes consecutive buckets, so one count per task places all of its rows.
     bucket = f"pmod(key, {buckets}L)"
     task = f"CAST({bucket} * {tasks} DIV {buckets}L AS int) AS task"
-    counts = dict(keys.selectExpr(task).groupBy("task").count().collect())
+    counts = dict(scatter.keys.selectExpr(task).groupBy("task").count().collect())
     starts = accumulate((counts.get(index, 0) for index in range(tasks - 1)), initial=0)
 
-    scattered = wrap(docs, key=key).selectExpr("*", f"{bucket} AS bucket", task).repartitionById(tasks, "task")
-    shuffled = _shuffle_buckets(scattered, seed, _BUCKETS_PER_DECK * bucket_rows)
+    scattered = scatter.rows.selectExpr("*", f"{bucket} AS bucket", task).repartitionById(tasks, "task")
+    shuffled = _shuffle_buckets(scattered, seed)
     placed = shuffled.selectExpr("carried", f"array({id_list(starts)})[task] + place_in_task AS position")
     sharded = placed.selectExpr("*", f"CAST(position * {shards} DIV {rows}L AS int) AS shard")
     first_position = f"(shard * {rows}L + {shards - 1}) DIV {shards}"
@@ -68,7 +62,7 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int) -> DataFram
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def _shuffle_buckets(scattered: DataFrame, seed: int, deck_rows: int) -> DataFrame:
+def _shuffle_buckets(scattered: DataFrame, seed: int) -> DataFrame:
     """Add each row's `place_in_task` after a Fisher-Yates shuffle of every bucket.
 
     Step `s` swaps place `s` with a place drawn from 0 to `s`. The draws are hashes of the step, so
@@ -78,12 +72,10 @@ def _shuffle_buckets(scattered: DataFrame, seed: int, deck_rows: int) -> DataFra
     ranked = scattered.selectExpr(
         "*",
         "row_number() OVER (PARTITION BY task ORDER BY bucket, key) - 1 AS rank_in_task",
-        f"row_number() OVER ({in_bucket}) - 1 AS rank",
+        f"row_number() OVER ({in_bucket}) - 1L AS rank",
         f"count(*) OVER ({in_bucket} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS bucket_size",
     )
-    first = f"CAST(rank % {deck_rows} AS bigint)"
-    last = f"least(bucket_size - rank + {first}, {deck_rows}) - 1"
     drawn = f"pmod(xxhash64({seed:d}L, bucket, step), step + 1)"
     swap = f"CASE place WHEN step THEN {drawn} WHEN {drawn} THEN step ELSE place END"
-    final = f"aggregate(sequence({first}, {last}), {first}, (place, step) -> {swap})"
-    return ranked.selectExpr("*", f"rank_in_task - {first} + {final} AS place_in_task")
+    final = f"aggregate(sequence(rank, bucket_size - 1), rank, (place, step) -> {swap})"
+    return ranked.selectExpr("*", f"rank_in_task - rank + {final} AS place_in_task")

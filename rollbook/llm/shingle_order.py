@@ -18,9 +18,8 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.llm.corpus import corpus_size
+from rollbook.llm.scatter import Scatter
 from rollbook.llm.tasks import as_lists, ship_package
 from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
@@ -44,9 +43,9 @@ def ordered_shingles(docs: DataFrame, width: int, least_shared: Fraction, class_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    rows, size = corpus_size(docs)
+    scatter = Scatter.of(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "xxhash64(text) AS text_hash", "text"))
     tasks = shuffle_partitions(spark)
-    groups = tasks * math.ceil((size + rows * _BYTES_PER_ROW + 1) / _GROUP_BYTES / tasks)
+    groups = tasks * math.ceil((scatter.text_bytes + scatter.count * _BYTES_PER_ROW + 1) / _GROUP_BYTES / tasks)
     counters = tasks * math.ceil(groups / _GROUPS_PER_COUNTER / tasks)
 
     def count_group(group: pa.Table) -> pa.Table:
@@ -75,12 +74,11 @@ def ordered_shingles(docs: DataFrame, width: int, least_shared: Fraction, class_
             }
         )
 
-    sender = f"CAST(pmod(xxhash64(doc_id, text), {groups}) AS int) AS sender"
-    texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "xxhash64(text) AS text_hash", "text", sender)
+    texts = scatter.rows.selectExpr("carried.*", f"CAST(pmod(key, {groups}) AS int) AS sender")
     # Both uses of the groups read the same shuffle.
     grouped = texts.repartitionById(tasks, "sender").groupBy("sender")
     counts = grouped.applyInArrow(count_group, _COUNTS).repartitionById(tasks, "counter")
-    answers = counts.groupBy("counter").applyInArrow(_answer, _COUNTS).repartitionById(tasks, F.col("sender"))
+    answers = counts.groupBy("counter").applyInArrow(_answer, _COUNTS).repartitionById(tasks, "sender")
     return grouped.cogroup(answers.groupBy("sender")).applyInArrow(order_group, _ORDERED)
 
 

@@ -49,9 +49,12 @@ def test_only_the_seed_decides_the_order_and_copies_spread_over_all_shards(spark
     assert all(70 < copies < 130 for copies in Counter(values(sharded.where("text = 'copy'"), "shard")).values())
 
 
-def test_a_row_repeated_far_beyond_a_bucket_gets_a_slot_each_time(spark):
-    docs = documents(spark, [{"doc_id": 1, "text": "same"}] * 101 + ["a", "b"])
-    assert_even_and_gapless(assign_shards(docs, 3, seed=0, bucket_rows=4), 3)
+def test_a_row_repeated_far_beyond_a_bucket_is_spread_over_all_shards(spark):
+    docs = documents(spark, [{"doc_id": None, "text": None}] * 400 + [f"text {n}" for n in range(800)])
+    sharded = assign_shards(docs, 4, seed=0, bucket_rows=20)
+    assert_even_and_gapless(sharded, 4)
+    assert all(70 < copies < 130 for copies in Counter(values(sharded.where("text IS NULL"), "shard")).values())
+    assert order_of(sharded) == order_of(assign_shards(docs.coalesce(1), 4, seed=0, bucket_rows=20))
 
 
 def test_odd_rows_are_all_kept_and_clashing_columns_survive_or_are_replaced(odd_docs):
