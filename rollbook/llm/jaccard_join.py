@@ -1,35 +1,31 @@
 """An exact Jaccard self-join on word shingles, by prefixes of token combinations.
 
-Two similar sets must share something among their rarest shingles. Following Wang et al., "Local
-Similarity Search for Unstructured Text" (2016), a rare shingle is a signature by itself, whereas
-frequent ones are indexed in pairs or triples, and the prefix is extended to make up for that.
-Sets that share a signature are candidates, and every link is verified on the whole sets.
+Two similar sets must share something among their rarest shingles. `shingle_order` puts every set in
+that order, and `prefix_signatures` turns its prefix into signatures. Sets that share a signature
+are candidates, and every link is verified on the whole sets. Equal sets take part only once.
 
-The result is the connected groups of the links, so two sets already known to be in one group are
-never compared. That keeps the work in a large group of near copies close to linear.
+To find the connected groups, two sets already known to be in one group are never compared. That
+keeps the work in a large group of near copies close to linear.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import combinations
-from operator import xor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import exprs
+from rollbook.functions.sql import computed_once, exprs
 from rollbook.llm.columns import unwrap, wrap
+from rollbook.llm.prefix_signatures import signatures
 from rollbook.llm.shingle_order import ordered_shingles
 from rollbook.llm.tasks import flat_map
 from rollbook.plans.components import connected_components
+from rollbook.plans.frames import union_all
 from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin, releasing_shuffles, scratch_tables
 from rollbook.plans.ordering import first_rows_per_group
@@ -37,7 +33,9 @@ from rollbook.plans.ordering import first_rows_per_group
 Spill = Callable[[DataFrame], DataFrame]
 
 _POSTING = ("signature", "node", "size", "remaining")
-# Another round of pivots is worth its fixed cost while the last one cut the open pairs to this part.
+_TILE_POSTINGS = 512
+# Another round of pivots is worth its cost while many pairs are open and the last round cut them to a half.
+_FEW_PAIRS_PER_POSTING = 16
 _WORTHWHILE_PROGRESS = 0.5
 
 
@@ -90,73 +88,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrap(kept)
 
 
-def signatures(shared: Sequence[int], class_ends: Sequence[int], size: int, threshold: Fraction) -> dict[int, int]:
-    """Return the signatures of a set of `size` shingles, given those that are `shared` in their global order.
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Return the links themselves as `doc_id`, `other_id` and their Jaccard `similarity`.
 
-    Any two sets that reach the threshold have a signature in common. Each signature maps to the
-    largest overlap that this set can have with one for which it is the earliest in common.
-
-    Combinations are formed within random cells of a class, so that their number stays in proportion
-    to the set. A pair meets under the cell count of its smaller set, so a set uses that of every
-    size that a smaller partner may have.
-    """
-    needed = math.ceil(threshold * size)
-    found: dict[int, int] = {}
-    fewest, most = (_cell_bits(math.ceil(threshold * partner), len(class_ends)) for partner in (needed, size))
-    for bits in range(fewest, most + 1):
-        for signature, remaining in _prefix(shared, class_ends, needed, cells=2**bits // 2):
-            found[signature] = max(remaining, found.get(signature, 0))
-    return found
-
-
-def _cell_bits(needed: int, frequent_classes: int) -> int:
-    """Return the bit length of a cell count that extends a prefix by at most half of the `needed` overlap."""
-    extension_per_cell = max(math.comb(frequent_classes + 1, 2), 1)
-    return (needed // (2 * extension_per_cell)).bit_length()
-
-
-def _prefix(shared: Sequence[int], class_ends: Sequence[int], needed: int, cells: int) -> Iterator[tuple[int, int]]:
-    """Yield signatures until a set that has none of them cannot share `needed` shingles.
-
-    A set without any k-combination of a cell has at most k - 1 of its shingles, so each one after
-    those lowers the `remaining` overlap. Shingles that no other set has are already taken off.
+    Of rows with equal sets, the smallest id stands for all: the others link to it alone. Every link
+    between two such representatives is listed once. Odd rows are treated as in `similar_groups`, which
+    is the one to use if groups of near copies are large, since their links grow with the square.
     """
-    remaining = len(shared)
-    filled: dict[tuple[int, int], list[int]] = defaultdict(list)
-    for position, shingle in enumerate(shared):
-        if remaining < needed:
-            return
-        partners = bisect_right(class_ends, position) if cells else 0
-        cell = filled[partners, shingle % cells] if partners else []
-        for others in combinations(cell, partners):
-            yield reduce(xor, others, shingle), remaining
-        remaining -= len(cell) >= partners
-        cell.append(shingle)
+    with scratch_tables(docs.sparkSession) as spill:
+        rows, nodes, postings = _index(docs, similarity, spill)
+        sizes = postings.groupBy("signature").agg(F.expr("count(*) AS sets")).where("sets > 1")
+        members = lookup(postings, sizes, "signature").selectExpr("*", "node AS root", "true AS outside")
+        links = _verify(spill(_open_pairs(members, similarity)), rows, similarity)
+        copies = lookup(rows.where("digest IS NOT NULL"), nodes, "digest").where("row <> node")
+        between = links.selectExpr("inline(array(ids))", "similarity")
+        return pin(between.union(copies.selectExpr("doc_id", "first.doc_id", "1D")))
+
+
+def _index(docs: DataFrame, similarity: Similarity, spill: Spill) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the ordered set of every `row`, one `node` for each distinct set that may link, and their postings."""
+    ordered = ordered_shingles(docs, similarity.width, similarity.threshold, similarity.class_bounds)
+    with releasing_shuffles(docs.sparkSession):
+        rows = spill(ordered.withColumn("row", F.monotonically_increasing_id()))
+    first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)) AS first"
+    by_set = rows.where("digest IS NOT NULL").groupBy("digest").agg(*exprs(first, "count(*) AS copies"))
+    nodes = spill(by_set.selectExpr("*", "first.row AS node"))
+    sets = rows.withColumnRenamed("row", "node").join(broadcast_if_small(nodes.select("node")), "node", "semi")
+    return rows, nodes, spill(_postings(sets, similarity))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Return the pinned groups, with each row's `text_hash` and whether it `is_first` of its group."""
-    spark = docs.sparkSession
-    with scratch_tables(spark) as spill:
-        ordered = ordered_shingles(docs, similarity.width, similarity.threshold, similarity.class_bounds)
-        with releasing_shuffles(spark):
-            rows = spill(ordered.withColumn("row", F.monotonically_increasing_id()))
-
-        # Rows with equal sets are one node, and only the first of them takes part in the join.
-        linkable = rows.where("digest IS NOT NULL")
-        first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)) AS first"
-        by_set = linkable.groupBy("digest").agg(*exprs(first, "count(*) AS copies"))
-        nodes = spill(by_set.selectExpr("*", "first.row AS node"))
-        sets = linkable.withColumnRenamed("row", "node")
-        postings = _postings(sets.join(broadcast_if_small(nodes.select("node")), "node", "semi"), similarity)
-        roots = _link(spill(postings), sets, similarity, spill)
-
-        rooted = _with_roots(nodes, roots)
+    with scratch_tables(docs.sparkSession) as spill:
+        rows, nodes, postings = _index(docs, similarity, spill)
+        rooted = _with_roots(nodes, _link(postings, rows, similarity, spill))
         groups = rooted.groupBy("root").agg(*exprs("min(first) AS first", "sum(copies) AS members"))
         group_of_set = lookup(rooted.select("digest", "root"), groups, "root")
-        placed = lookup(linkable, group_of_set, "digest").unionByName(rows.where("digest IS NULL"), True)
+        linkable = lookup(rows.where("digest IS NOT NULL"), group_of_set, "digest")
         return pin(
-            placed.selectExpr(
+            union_all([linkable, rows.where("digest IS NULL")]).selectExpr(
                 "doc_id",
                 "text_hash",
                 "size AS n_shingles",
@@ -183,74 +153,77 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return indexed.selectExpr("node", "size", "inline(found)")
 
 
-def _link(postings: DataFrame, sets: DataFrame, similarity: Similarity, spill: Spill) -> DataFrame:
+def _link(postings: DataFrame, rows: DataFrame, similarity: Similarity, spill: Spill) -> DataFrame:
     """Return the `root` of every `node` that is linked to a lower one.
 
     In a round, each signature's most promising set is its pivot. It is compared with the others
-    and then leaves. Signatures whose sets are all in one group are settled. Once rounds stop paying,
-    the pairs that are still open are all verified, so no link between two groups is missed.
+    and then leaves. Signatures whose sets are all in one group are settled. Once few pairs are open,
+    or rounds stop paying, those pairs are all tried, so no link between two groups is missed.
     """
-    members = postings.selectExpr("*", "node AS root")
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        return connected_components(_verify(spill(pairs), rows, similarity).select("a", "b").union(roots))
+
+    members = postings.selectExpr("*", "node AS root", "true AS outside")
     roots = members.select("node", "root").limit(0)
-    open_pairs = math.inf
-    while True:
+    few_pairs, before, open_pairs = _FEW_PAIRS_PER_POSTING * postings.count(), math.inf, math.inf
+    while few_pairs < open_pairs <= _WORTHWHILE_PROGRESS * before:
         matched = spill(_match_pivots(members, similarity))
-        pairs = matched.where(_may_link(similarity, "other")).selectExpr("node", "other.node AS other")
-        roots = _merge(roots, _verify(spill(pairs.distinct()), sets, similarity))
+        roots = merged(roots, _promising_pairs(matched, similarity))
         members = spill(_unsettled(_with_roots(matched.select(*_POSTING), roots)))
-        before = open_pairs
-        count, open_pairs = members.selectExpr("count(*)", "coalesce(sum(rivals), 0)").first()
-        if open_pairs <= count or open_pairs > _WORTHWHILE_PROGRESS * before:
-            break
-    if not open_pairs:
-        return roots
-
-    others = members.where("rivals > 0").selectExpr("signature", "struct(node, root, size, remaining) AS other")
-    pairs = lookup(members, others, "signature").where(_may_link(similarity, "other"))
-    pairs = pairs.where("rivals = 0 OR node < other.node").selectExpr("node", "other.node AS other")
-    return _merge(roots, _verify(spill(pairs.distinct()), sets, similarity))
-
-
-def _may_link(similarity: Similarity, other: str) -> str:
-    """Return SQL that tests whether a posting and an `other` of its signature could join two groups."""
-    overlap = f"least(remaining, {other}.remaining)"
-    return f"root <> {other}.root AND {similarity.reached(overlap, 'size', f'{other}.size')}"
+        before, open_pairs = open_pairs, members.where("outside").selectExpr("coalesce(sum(sets), 0)").first()[0]
+    return merged(roots, _open_pairs(members, similarity)) if open_pairs else roots
 
 
 def _match_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Give each posting its signature's pivot as `other`. Drop the pivots, and postings that can match nothing."""
-    pivot = "min(struct(size / remaining AS handicap, node, root, size, remaining)) AS other"
-    extremes = "min(size) AS smallest", "max(remaining) AS most", "count(*) AS sets"
-    summaries = members.groupBy("signature").agg(*exprs(pivot, *extremes))
-    # The smaller set of a linked pair has enough left to link with one of its own size.
-    hopeful = summaries.where(f"sets > 1 AND {similarity.reached('other.remaining', 'other.size', 'other.size')}")
+    summaries = members.groupBy("signature").agg(
+        *exprs(
+            "min(struct(NOT outside AS inside, size / remaining AS handicap, node, root, size, remaining)) AS other",
+            "min(size) AS smallest",
+            "max(remaining) AS most",
+            # The smaller set of a linked pair has enough left to link with one of its own size.
+            f"count(*) > 1 AND bool_or({similarity.reached('remaining', 'size', 'size')}) AS hopeful",
+        )
+    )
     useful = f"node <> other.node AND {similarity.reached('least(remaining, most)', 'size', 'smallest')}"
-    return lookup(members, hopeful, "signature").where(useful).select(*_POSTING, "root", "other")
+    return lookup(members, summaries.where("hopeful"), "signature").where(useful).select(*_POSTING, "root", "other")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """Keep the signatures that span several groups.
-
-    A set outside its signature's largest group has all the signature's other sets as `rivals`. A set
-    inside has none, since each of its pairs is then counted from the other end.
-    """
+    """Keep the signatures that span several groups, with their number of `sets` and who is `outside` the largest."""
     groups = members.groupBy("signature", "root").count().groupBy("signature")
     mixed = groups.agg(*exprs("max(struct(count, root)).root AS largest", "sum(count) AS sets", "count(*) AS groups"))
-    rivals = "IF(root = largest, 0, sets - 1) AS rivals"
-    return lookup(members, mixed.where("groups > 1"), "signature").selectExpr(*_POSTING, "root", rivals)
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return as `a` and `b` the pairs of `node` and `other` whose whole sets reach the threshold."""
-    wanted = broadcast_if_small(pairs.selectExpr("explode(array(node, other)) AS node"))
-    own = sets.join(wanted, "node", "semi").select("node", "size", "shingles")
-    both = lookup(lookup(pairs, own, "node"), own.toDF("other", "other_size", "other_shingles"), "other")
-    linked = similarity.reached("size(array_intersect(shingles, other_shingles))", "size", "other_size")
-    return both.where(linked).selectExpr("node AS a", "other AS b")
-
-
-def _merge(roots: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(links.union(roots))
+    spanning = lookup(members, mixed.where("groups > 1"), "signature")
+    return spanning.selectExpr(*_POSTING, "root", "sets", "root <> largest AS outside")
+
+
+def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the `outside` postings of each signature with all its others. A long list is dealt into tiles."""
+    tiles = f"ceil(sets / {_TILE_POSTINGS})"
+    dealt = members.selectExpr("*", f"pmod(xxhash64(node), {tiles}) AS tile")
+    copied = members.where("outside").selectExpr(
+        "signature", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, size, remaining) AS other"
+    )
+    met = lookup(dealt, copied, ["signature", "tile"])
+    return _promising_pairs(met.where("NOT outside OR node < other.node"), similarity)
+
+
+def _promising_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return the distinct pairs of `node` and `other` that are in two groups and have enough left to link."""
+    enough = similarity.reached("least(remaining, other.remaining)", "size", "other.size")
+    return met.where(f"root <> other.root AND {enough}").selectExpr("node", "other.node AS other").distinct()
+
+
+def _verify(pairs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the pairs whose whole sets reach the threshold, as nodes `a` and `b` with `ids` and `similarity`."""
+    wanted = broadcast_if_small(pairs.selectExpr("explode(array(node, other)) AS row"))
+    sets = rows.join(wanted, "row", "semi").selectExpr("row AS node", "doc_id", "size", "shingles")
+    both = lookup(lookup(pairs, sets, "node"), sets.toDF("other", "other_id", "other_size", "other_shingles"), "other")
+    compared = both.selectExpr("*", f"{computed_once('size(array_intersect(shingles, other_shingles))')} AS overlap")
+    return compared.where(similarity.reached("overlap", "size", "other_size")).selectExpr(
+        "node AS a", "other AS b", "(doc_id, other_id) AS ids", "overlap / (size + other_size - overlap) AS similarity"
+    )
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

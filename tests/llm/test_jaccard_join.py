@@ -8,14 +8,19 @@ from random import Random
 import pytest
 
 from rollbook.llm import jaccard_join
-from rollbook.llm.jaccard_join import Similarity, drop_near_duplicates, signatures, similar_groups
+from rollbook.llm.jaccard_join import Similarity, drop_near_duplicates, similar_groups, similar_pairs
+from rollbook.llm.prefix_signatures import signatures
 from tests.helpers import tuples, values
 from tests.llm.corpora import documents, odd_rows, prose, windows, words_of
 
 
+def shingle_set(row, width=5):
+    words = words_of(row["text"])
+    return frozenset(windows(words, min(width, len(words))) if words else ())
+
+
 def groups_by_all_pairs(rows, similarity):
-    texts = [words_of(row["text"]) for row in rows]
-    sets = [set(windows(words, min(similarity.width, len(words)))) if words else set() for words in texts]
+    sets = [shingle_set(row, similarity.width) for row in rows]
     groups = [{index} for index in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b]):
@@ -46,13 +51,27 @@ def drifting_families(seed):
 
 
 @pytest.mark.parametrize(
-    "similarity", [Similarity(), Similarity(class_bounds=(3, 20)), Similarity(2, Fraction(9, 10), class_bounds=(1,))]
+    ("similarity", "few_pairs"),
+    [(Similarity(), 16), (Similarity(class_bounds=(3, 20)), 0), (Similarity(2, Fraction(9, 10), (1,)), 16)],
 )
-def test_groups_equal_those_from_comparing_all_pairs(spark, similarity):
+def test_groups_equal_those_from_comparing_all_pairs(spark, similarity, few_pairs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_FEW_PAIRS_PER_POSTING", few_pairs)
+    monkeypatch.setattr(jaccard_join, "_TILE_POSTINGS", 10)
     rows = drifting_families(sum(similarity.class_bounds))
     assert Counter(tuples(similar_groups(documents(spark, rows), similarity))) == groups_by_all_pairs(rows, similarity)
 
 
+def test_pairs_are_every_link_between_different_sets_and_one_link_for_each_copy(spark):
+    rows, firsts, expected = sorted(drifting_families(1), key=lambda row: row["doc_id"]), {}, []
+    for row in rows:
+        if (first := firsts.setdefault(shingle_set(row), row["doc_id"])) != row["doc_id"] and shingle_set(row):
+            expected.append((first, row["doc_id"], 1.0))
+    measured = [(firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2)]
+    expected += [pair for pair in measured if pair[2] >= 0.75]
+    pairs = tuples(similar_pairs(documents(spark, rows), Similarity(class_bounds=(8,))))
+    assert sorted((min(a, b), max(a, b), value) for a, b, value in pairs) == sorted(expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(2, 5), Fraction(1)])
 def test_sets_at_the_threshold_share_a_signature_that_admits_their_overlap(threshold):
     random = Random(4)
