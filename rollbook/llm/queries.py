@@ -108,6 +108,20 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packed.drop("token_ids")
 
 
+SAVED_QUERIES = (
+    host_quality_rules,
+    quality_scores,
+    suffix_tree_scores,
+    exact_duplicates,
+    near_duplicate_groups,
+    secret_findings,
+    unigram_token_counts,
+    byte_bpe_round_trip,
+    packed_pieces,
+    shuffled_shards,
+)
+
+
 def packing_encoder(tokenizer_dir: str | None = None) -> DocumentEncoder:
     return DocumentEncoder.load(tokenizer_file(PACKING_FILE, tokenizer_dir), PACKING_END_ID)
 

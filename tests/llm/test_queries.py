@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from rollbook.llm import queries, queries_sql
+from rollbook.llm.__main__ import main
 from rollbook.llm.byte_bpe import ByteBpe
 from rollbook.llm.corpus import TOKENIZER_FOLDER_VARIABLE, tokenizer_file
 from rollbook.llm.tasks import Memo
@@ -115,6 +116,11 @@ def test_packing_needs_at_most_one_sequence_more_than_its_tokens_fill(spark, med
     assert packed[0] == tokens and packed[1] <= tokens // 4096 + 2
 
 
+def test_a_query_runs_from_the_command_line(spark, medium_dir, texts, tmp_path):
+    main(["exact_duplicates", "--data", medium_dir, "--output", str(tmp_path / "verdicts.parquet")])
+    assert stored(str(tmp_path), "verdicts", "doc_id", "kept").keys() == texts.keys()
+
+
 def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
     monkeypatch.delenv(TOKENIZER_FOLDER_VARIABLE)
     with pytest.raises(RuntimeError, match=TOKENIZER_FOLDER_VARIABLE):
