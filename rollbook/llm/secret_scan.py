@@ -26,7 +26,7 @@ from rollbook.plans.lineage import pin, shared_folder
 
 MASK = "[REDACTED_SECRET]"
 THRESHOLD = 0.5
-DICTIONARY_WORDS = 50_000
+DICTIONARY_SHARE = 2e-6
 MOST_FINDINGS = 100_000
 
 _CANDIDATES = "array<struct<start: bigint, end: bigint, kind: string, before: string, value: string, after: string>>"
@@ -87,10 +87,14 @@ class SecretFilter:
         return len(found), secrets, MASK.join(text[end:start] for end, start in zip(ends, starts))
 
 
-def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """Return the `size` most frequent words of 4 to 12 letters a-z, counted over all documents."""
-    words = word_counts(docs).where(F.col("word").rlike("^[a-z]{4,12}$") & (F.col("count") > 1))
-    return [row.word for row in words.orderBy(F.desc("count"), "word").take(size)]
+def corpus_dictionary(docs: DataFrame, least_share: float = DICTIONARY_SHARE) -> list[str]:
+    """Return the repeated words of 4 to 12 letters a-z that make up `least_share` of all such words or more.
+
+    They are counted over all documents, and there cannot be more than 1 / `least_share` of them.
+    """
+    words = pin(word_counts(docs).where(F.col("word").rlike("^[a-z]{4,12}$")))
+    least_count = max(least_share * words.selectExpr("coalesce(sum(count), 0)").first()[0], 2)
+    return sorted(words.where(F.col("count") >= least_count).toArrow()["word"].to_pylist())
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
