@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -24,21 +25,26 @@ Compute = Callable[..., Sequence[Any]]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_SHIPPING = threading.Lock()
 _SLICE_BYTES = 3 * 2**20
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
+            path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+            create_file(spark, path, _zipped_package())
+            context.addPyFile(path)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def flat_map(rows: DataFrame, compute: Compute, outputs: str | StructType) -> DataFrame:
