@@ -34,7 +34,7 @@ Spill = Callable[[DataFrame], DataFrame]
 
 _POSTING = ("signature", "node", "size", "remaining")
 _TILE_POSTINGS = 512
-# Another round of pivots is worth its cost while many pairs are open and the last round cut them to a half.
+# Another pass of pivots is worth its cost while many pairs are open and the last one cut them to a half.
 _FEW_PAIRS_PER_POSTING = 16
 _WORTHWHILE_PROGRESS = 0.5
 
@@ -156,9 +156,9 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _link(postings: DataFrame, rows: DataFrame, similarity: Similarity, spill: Spill) -> DataFrame:
     """Return the `root` of every `node` that is linked to a lower one.
 
-    In a round, each signature's most promising set is its pivot. It is compared with the others
+    In a pass, each signature's most promising set is its pivot. It is compared with the others
     and then leaves. Signatures whose sets are all in one group are settled. Once few pairs are open,
-    or rounds stop paying, those pairs are all tried, so no link between two groups is missed.
+    or passes stop paying, those pairs are all tried, so no link between two groups is missed.
     """
 
     def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Risk Estimator" (2017). The loss on bad text is what the unlabelled text has bey
 good text, and is not allowed below zero. That share, the class prior, comes from the best-bin
 estimator of Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 
-All unlabelled rows take part. In each round, every shard of them takes gradient steps from the
+All unlabelled rows take part. In each epoch, every shard of them takes gradient steps from the
 current weights, and the results are averaged.
 """
 
@@ -40,13 +40,13 @@ class Training:
     """How the classifier is fitted.
 
     At most `most_positives` trusted documents are used, chosen by hash, because every task gets
-    them all. Each of `rounds` takes `steps` Adam steps on `batch_rows` of each kind in every shard of
+    them all. Each of `epochs` takes `steps` Adam steps on `batch_rows` of each kind in every shard of
     about `shard_rows` unlabelled documents.
     """
 
     most_positives: int = 50_000
     shard_rows: int = 50_000
-    rounds: int = 2
+    epochs: int = 2
     steps: int = 200
     batch_rows: int = 4096
     learning_rate: float = 0.1
@@ -95,10 +95,10 @@ def train_quality_model(
         distinct = spill(corpus.groupBy(*FEATURES).count())
         shards = math.ceil(distinct.count() / training.shard_rows)
         shared = spark.sparkContext.broadcast(trusted)
-        model = _train_round(model, shared, distinct, shards, training)
+        model = _train_epoch(model, shared, distinct, shards, training)
         model = replace(model, prior=_estimate_prior(model, trusted, corpus) if prior is None else prior)
-        for _ in range(training.rounds):
-            model = _train_round(model, shared, distinct, shards, training)
+        for _ in range(training.epochs):
+            model = _train_epoch(model, shared, distinct, shards, training)
         return model
 
 
@@ -133,7 +133,7 @@ def _matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns])
 
 
-def _train_round(
+def _train_epoch(
     model: QualityModel, trusted: Broadcast, corpus: DataFrame, shards: int, training: Training
 ) -> QualityModel:
     """Let every shard improve the model's weights, and average them by the shards' sizes."""

@@ -1,4 +1,4 @@
-"""Labelled findings to start a secret filter from, before anyone has reviewed real ones.
+"""Labelled findings to start a secret filter from, before anyone has labelled real ones.
 
 Every value is made up from a seed: random strings in the shapes of credentials, and the things
 that get mistaken for them. They stand among words of the corpus, so that its language is familiar.

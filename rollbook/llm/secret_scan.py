@@ -98,7 +98,7 @@ def corpus_dictionary(docs: DataFrame, least_share: float = DICTIONARY_SHARE) ->
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """List every candidate for review. With a column `is_secret` added, the rows can train a filter."""
+    """List every candidate for labelling. With a column `is_secret` added, the rows can train a filter."""
 
     def find(texts: pa.Array) -> tuple[list]:
         return ([candidates(text) if hit else [] for text, hit in zip(as_strings(texts), may_have_candidates(texts))],)
@@ -136,7 +136,7 @@ def train_secret_filter(
 
 
 def starter_filter(docs: DataFrame) -> SecretFilter:
-    """Train a filter for a corpus of which no finding has been reviewed yet, from `starter_findings`."""
+    """Train a filter for a corpus of which no finding has been labelled yet, from `starter_findings`."""
     dictionary = corpus_dictionary(docs)
     return train_secret_filter(starter_findings(docs.sparkSession, dictionary), dictionary)
 

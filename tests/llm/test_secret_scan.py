@@ -92,14 +92,14 @@ def test_held_out_findings_are_told_apart(spark, dictionary, secret_filter):
     assert np.mean((secret_filter.forest.probabilities(features) >= 0.5) == [row[-1] for row in findings]) >= 0.97
 
 
-def test_reviewed_findings_teach_the_filter_which_paths_are_harmless(spark):
+def test_labelled_findings_teach_the_filter_which_paths_are_harmless(spark):
     paths = ["deploy/config", "docs/examples"] * 30
     docs = documents(spark, [{"source": path, "text": f"key={noise(n, 30)}"} for n, path in enumerate(paths)])
-    reviewed = find_candidates(docs).withColumn("is_secret", F.expr("IF(doc_id < 40, path LIKE 'deploy%', NULL)"))
-    scanned = scan_secrets(docs.where("doc_id >= 40"), train_secret_filter(reviewed, [], depth=3))
+    labelled = find_candidates(docs).withColumn("is_secret", F.expr("IF(doc_id < 40, path LIKE 'deploy%', NULL)"))
+    scanned = scan_secrets(docs.where("doc_id >= 40"), train_secret_filter(labelled, [], depth=3))
     assert {(row["source"], len(row["secrets"])) for row in dicts(scanned)} == {(paths[0], 1), (paths[1], 0)}
     with pytest.raises(ValueError, match="both true and false"):
-        train_secret_filter(reviewed.where("is_secret"), [])
+        train_secret_filter(labelled.where("is_secret"), [])
 
 
 def test_the_copied_forest_predicts_what_the_trained_one_does(spark):
