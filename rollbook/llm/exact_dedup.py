@@ -31,7 +31,7 @@ _LENGTH = "coalesce(char_length(text), 0)"
 
 # A digest sets three bits of one 64-bit word, so that testing it takes a single lookup.
 _WORD = "shiftrightunsigned(xxhash64(text_sha256), 24)"
-_BITS = [f"shiftleft(1L, CAST(shiftright(xxhash64(text_sha256), {shift}) & 63 AS int))" for shift in (0, 6, 12)]
+_BITS = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(text_sha256), {shift}) & 63))" for shift in (0, 6, 12))
 
 
 def find_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFrame:
@@ -67,18 +67,20 @@ def drop_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) -> DataFr
 def _repeat_filter(rows: DataFrame, filter_words: int) -> DataFrame:
     """Return the non-zero words of a Bloom filter that matches every repeated `text_sha256`.
 
-    The bits are first counted in a filter so wide that different texts hardly ever meet; only the
-    counters in use exist. Those that reach two are folded into at most `filter_words` words, which
-    bounds the broadcast. A filter that is too small lets more rows through, and never loses one.
+    All digests first go into a filter so wide that different ones hardly ever meet; only its words in
+    use exist. A word that ends up with fewer bits than were set in it had a bit set twice. Those words
+    are folded into at most `filter_words`, which bounds the broadcast. A filter that is too small lets
+    more rows through, and never loses one.
     """
-    counters = rows.selectExpr(f"{_WORD} AS word", f"explode(array_distinct(array({', '.join(_BITS)}))) AS bit")
-    twice = counters.groupBy("word", "bit").count().where("count > 1")
-    return pin(twice.groupBy(F.expr(f"word % {filter_words:d} AS word")).agg(F.expr("bit_or(bit) AS bits")))
+    wide = rows.selectExpr(f"{_WORD} AS word", f"{_BITS} AS own").groupBy("word")
+    merged = wide.agg(*exprs("bit_or(own) AS bits", "sum(bit_count(own)) AS settings"))
+    twice = merged.where("settings > bit_count(bits)")
+    return pin(twice.groupBy(F.expr(f"word % {filter_words:d} AS word")).agg(F.expr("bit_or(bits) AS bits")))
 
 
 def _split_by_filter(rows: DataFrame, filter_words: int) -> tuple[DataFrame, DataFrame]:
     """Split rows, without moving them, into those whose text is surely single and those whose text may repeat."""
     words = F.broadcast(_repeat_filter(rows, filter_words))
     tested = rows.selectExpr("*", f"{_WORD} % {filter_words:d} AS word").join(words, "word", "left")
-    matches = f"({' | '.join(_BITS)}) & ~coalesce(bits, 0) = 0"
+    matches = f"({_BITS}) & ~coalesce(bits, 0) = 0"
     return tested.where(f"NOT ({matches})").select(*rows.columns), tested.where(matches).select(*rows.columns)
