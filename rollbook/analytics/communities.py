@@ -1,6 +1,6 @@
 """Which courses belong together, found by passing labels from course to student to course.
 
-No pairs of courses are formed, so a round costs the same for every enrollment however many
+No pairs of courses are formed, so a vote costs the same for every enrollment however many
 courses its student has.
 """
 
@@ -27,7 +27,7 @@ def course_communities(db: Database) -> DataFrame:
     Every course starts with a label of its own. Each student tells each of their courses which
     label is strongest among their other courses, and a course takes the label that it hears most.
     A large course speaks more softly, so one that everybody takes does not glue programmes
-    together. Rounds go on until no course wants another label.
+    together. Voting goes on until no course wants another label.
 
     Returns `course_id`, `community_id` (the community's lowest course id) and `community_size`; a
     course that shares no student is a community of its own.
@@ -39,11 +39,11 @@ def course_communities(db: Database) -> DataFrame:
         voices = memberships.groupBy("course_id").agg(F.expr("ceil(1e6 / sqrt(count(*))) AS voice"))
         start = "course_id AS label", "array(course_id) AS tried", "0L AS returned_for"
         labels = spill(voices.selectExpr("*", *start))
-        for rounds in itertools.count(1):
-            labels = spill(_vote(memberships, labels, only_downwards=rounds % 2 == 1))
+        for iteration in itertools.count(1):
+            labels = spill(_vote(memberships, labels, only_downwards=iteration % 2 == 1))
             if labels.where("restless").isEmpty():
                 break
-        logger.info("Course communities settled after %d rounds", rounds)
+        logger.info("Course communities settled after %d iterations", iteration)
         labels = pin(labels.select("course_id", "label"))
 
     communities = labels.groupBy("label").agg(*exprs("min(course_id) AS community_id", "count(*) AS community_size"))
@@ -53,10 +53,10 @@ def course_communities(db: Database) -> DataFrame:
 
 
 def _vote(memberships: DataFrame, labels: DataFrame, only_downwards: bool) -> DataFrame:
-    """Return the labels after one round, and which courses were `restless` under the old ones.
+    """Return the labels after one vote, and which courses were `restless` under the old ones.
 
     A course goes back to a label that it has `tried` only for more votes than it last `returned_for`,
-    so the moving has to end. In every other round it may move only to a lower label, which keeps two
+    so the moving has to end. In every other vote it may move only to a lower label, which keeps two
     courses from swapping theirs.
     """
     held = lookup(memberships, labels.select("course_id", "label", "voice"), "course_id")

@@ -96,7 +96,7 @@ def test_an_applicant_is_found_in_either_case_where_the_term_ends_in_a_sigma(spa
     assert sorted(tuples(found)) == [(1, 1, 1), (2, 1, 1)]
 
 
-def test_a_label_travels_to_the_end_of_a_chain_however_many_rounds_that_takes(spark, caplog):
+def test_a_label_travels_to_the_end_of_a_chain_however_many_votes_that_takes(spark, caplog):
     # All courses have 30 students, and each shares more of them with the one before than with the one after.
     links = [(course_id, course_id + 1) for course_id in range(1, 14) for _ in range(15 - course_id)]
     links += [(course_id,) for course_id in range(1, 15) for _ in range(30 - sum(course_id in link for link in links))]
