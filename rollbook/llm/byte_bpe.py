@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.tasks import Memo, as_lists, as_strings, map_column
 
 # The pattern that cuts text into pieces for the 50,000-token rank files. Merges stay within a piece.
+# What is a letter follows the Unicode version of `regex`, which for the newest scripts may be ahead of tiktoken's.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NEVER = sys.maxsize

@@ -35,8 +35,8 @@ def expected(bpe):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.one_of(st.text(), TRICKY_TEXT))
-def test_any_text_gets_the_ids_that_tiktoken_gives(bpe, expected, text):
+@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | TRICKY_TEXT)
+def test_any_text_of_assigned_characters_gets_the_ids_that_tiktoken_gives(bpe, expected, text):
     assert bpe.encode(text).tolist() == expected(text)
 
 
