@@ -24,7 +24,7 @@ from rollbook.llm.tasks import as_lists, ship_package
 from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
 
-_GROUP_BYTES = 4 * 2**20
+_GROUP_BYTES = (4 * 2**20, 64 * 2**20)
 _BYTES_PER_ROW = 100
 _GROUPS_PER_COUNTER = 3
 
@@ -45,7 +45,10 @@ def ordered_shingles(docs: DataFrame, width: int, least_shared: Fraction, class_
     ship_package(spark)
     scatter = Scatter.of(docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "xxhash64(text) AS text_hash", "text"))
     tasks = shuffle_partitions(spark)
-    groups = tasks * math.ceil((scatter.text_bytes + scatter.count * _BYTES_PER_ROW + 1) / _GROUP_BYTES / tasks)
+    size = scatter.text_bytes + scatter.count * _BYTES_PER_ROW + 1
+    # Every group writes to every counting task. Growing with the root of the corpus keeps those arrays long.
+    group_bytes = np.clip(8 * math.isqrt(size), *_GROUP_BYTES)
+    groups = tasks * math.ceil(size / group_bytes / tasks)
     counters = tasks * math.ceil(groups / _GROUPS_PER_COUNTER / tasks)
 
     def count_group(group: pa.Table) -> pa.Table:
