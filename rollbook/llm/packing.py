@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from rollbook.llm.columns import unwrap, wrap
 from rollbook.llm.scatter import Scatter
-from rollbook.llm.tasks import Memo, as_bytes, as_lists, map_column
+from rollbook.llm.tasks import as_bytes, as_lists, map_column
 from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
 
@@ -34,6 +34,8 @@ POOL_PIECES = 8192
 _ID = np.dtype("<u4")
 _SEPARATOR = b" \x01 "
 _WORDS_PER_CALL = 256
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_KNOWN_BYTES = 64 * 2**20
 # A tokenizer that encodes this as it encodes its words one by one takes no notice of white space.
 _PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e \u0301. New York  ".encode()
 
@@ -64,7 +66,7 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array(end_id, _ID).tobytes()
-        self._known = Memo(self._whole)
+        self._known = _KNOWN_WORDS.empty_table()
         self._drops_white_space = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
 
     def __reduce__(self) -> tuple:
@@ -78,10 +80,21 @@ class DocumentEncoder:
         if not self._drops_white_space:
             return [self._whole(text) + self._end for text in as_bytes(texts)]
         words = Words.of(texts, lower=False)
-        distinct = pa.array(self._known.get_all(as_bytes(words.distinct), self._each), pa.binary())
-        joined = pc.binary_join(as_lists(distinct.take(words.codes), words.counts), b"")
+        joined = pc.binary_join(as_lists(self._look_up(words.distinct).take(words.codes), words.counts), b"")
         return [ids + self._end for ids in as_bytes(joined)]
 
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words. A full table of known words keeps its older, more frequent half."""
+        if self._known.nbytes > _KNOWN_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        places = pc.index_in(self._known["word"], words)
+        found, remembered = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = pa.array(self._each(as_bytes(new_words)), pa.binary())
+        self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], schema=_KNOWN_WORDS)])
+        return pa.concat_arrays([*remembered.chunks, new_ids]).take(np.argsort(np.concatenate([found, missing])))
+
     def _each(self, words: Sequence[bytes]) -> Iterator[bytes]:
         """Encode words many to a call, which is twice as fast, with a separator to tell their ids apart."""
         mark = self._whole(_SEPARATOR)

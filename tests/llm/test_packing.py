@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from rollbook.llm import packing
 from rollbook.llm.corpus import tokenizer_file
 from rollbook.llm.packing import Capacity, DocumentEncoder, assemble_sequences, best_fit, pack_documents
 from rollbook.llm.queries import PACKING_FILE, packing_encoder
@@ -64,6 +65,13 @@ def test_texts_get_the_ids_of_the_library_whether_or_not_it_drops_white_space(bo
     assert ours.encode(pa.array(texts, pa.string())) == [library(text) for text in texts]
 
 
+def test_ids_stay_right_when_the_table_of_known_words_overflows(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN_BYTES", 3000)
+    ours, library = packing_encoder(), library_encoder(PACKING_FILE)
+    for text in (prose(seed % 5, 150) for seed in range(15)):
+        assert ours.encode(pa.array([text])) == [library(text)]
+
+
 @pytest.mark.parametrize(
     ("lengths", "capacity", "expected"),
     [
