@@ -6,7 +6,7 @@ are aggregated per course before they meet another table, which leaves no hot ke
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -17,18 +17,18 @@ from rollbook.functions.measures import grade_points, rounded_average, zero_if_m
 from rollbook.functions.text import FULL_NAME
 from rollbook.model import Database
 from rollbook.operators.listings import COURSE_HEADING, with_teacher_name
-from rollbook.plans.frames import row_counts
+from rollbook.plans.frames import map_concurrently, row_counts, stack
 from rollbook.plans.joins import narrow
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows
 
 
-def tallied(db: Database) -> Database:
+def tallied(db: Database, by: Sequence[str] = ("status", "final_grade")) -> Database:
     """Return a state on which the reports of this module give the same results without reading the enrollments again.
 
-    Its enrollments are one row per course, status and grade, with a `tally` of the rows that it stands for.
+    Its enrollments are one row per course and values of `by`, with a `tally` of the rows that it stands for.
     """
-    counts = db.enrollment.groupBy("course_id", "status", "final_grade").agg(F.expr("count(*) AS tally"))
+    counts = db.enrollment.groupBy("course_id", *by).agg(F.expr("count(*) AS tally"))
     return db.replace(enrollment=pin(counts))
 
 
@@ -158,3 +158,10 @@ def insight_preview(db: Database, name: str, limit: int = 10) -> DataFrame:
     total_rows = bars.selectExpr("count_if(amount >= 0)").scalar().alias("total_rows")
     preview = first_rows(bars, ("-amount", "label", "id"), limit)
     return preview.select("position", "id", "label", "amount", total_rows)
+
+
+def insight_previews(db: Database, names: Sequence[str], limit: int = 10) -> DataFrame:
+    """Return several previews, each under its name as `report`, from one reading of the enrollments."""
+    counts = tallied(db, ["status"]) if len(names) > 1 else db
+    previews = map_concurrently(db.course.sparkSession, lambda name: pin(insight_preview(counts, name, limit)), names)
+    return stack(dict(zip(names, previews)), "report")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.model import LEVELS
 from rollbook.operators import listings, overview, reports, search
 from rollbook.operators.overview import CourseFilter
-from rollbook.plans.frames import stack
 from rollbook.queries import presets
 from rollbook.sources.store import open_database
 
@@ -117,6 +116,4 @@ def insight_preview(
     spark: SparkSession, data_dir: str, *, insights: Sequence[str] = tuple(reports.INSIGHTS), limit: int = 10
 ) -> DataFrame:
     """The first rows and the full size of the chosen insight reports, by default ten of each of the four."""
-    db = open_database(spark, data_dir)
-    db = reports.tallied(db) if len(insights) > 1 else db
-    return stack({name: reports.insight_preview(db, name, limit) for name in insights}, "report")
+    return reports.insight_previews(open_database(spark, data_dir), insights, limit)
