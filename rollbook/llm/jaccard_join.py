@@ -34,6 +34,7 @@ Spill = Callable[[DataFrame], DataFrame]
 
 _POSTING = ("signature", "node", "size", "remaining")
 _TILE_POSTINGS = 512
+_SKETCH_WORDS = 4
 # Another pass of pivots is worth its cost while many pairs are open and the last one cut them to a half.
 _FEW_PAIRS_PER_POSTING = 16
 _WORTHWHILE_PROGRESS = 0.5
@@ -99,7 +100,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         rows, nodes, postings = _index(docs, similarity, spill)
         sizes = postings.groupBy("signature").agg(F.expr("count(*) AS sets")).where("sets > 1")
         members = lookup(postings, sizes, "signature").selectExpr("*", "node AS root", "true AS outside")
-        links = _verify(spill(_open_pairs(members, similarity)), rows, similarity)
+        links = _verify(spill(_open_pairs(members, rows, similarity)), rows, similarity)
         copies = lookup(rows.where("digest IS NOT NULL"), nodes, "digest").where("row <> node")
         between = links.selectExpr("inline(array(ids))", "similarity")
         return pin(between.union(copies.selectExpr("doc_id", "first.doc_id", "1D")))
@@ -113,8 +114,7 @@ def _index(docs: DataFrame, similarity: Similarity, spill: Spill) -> tuple[DataF
     first = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)) AS first"
     by_set = rows.where("digest IS NOT NULL").groupBy("digest").agg(*exprs(first, "count(*) AS copies"))
     nodes = spill(by_set.selectExpr("*", "first.row AS node"))
-    sets = rows.withColumnRenamed("row", "node").join(broadcast_if_small(nodes.select("node")), "node", "semi")
-    return rows, nodes, spill(_postings(sets, similarity))
+    return rows, nodes, spill(_postings(_sets_of(nodes.select("node"), rows), similarity))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -172,7 +172,7 @@ def _link(postings: DataFrame, rows: DataFrame, similarity: Similarity, spill: S
         roots = merged(roots, _promising_pairs(matched, similarity))
         members = spill(_unsettled(_with_roots(matched.select(*_POSTING), roots)))
         before, open_pairs = open_pairs, members.where("outside").selectExpr("coalesce(sum(sets), 0)").first()[0]
-    return merged(roots, _open_pairs(members, similarity)) if open_pairs else roots
+    return merged(roots, _open_pairs(members, rows, similarity)) if open_pairs else roots
 
 
 def _match_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -198,15 +198,31 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return spanning.selectExpr(*_POSTING, "root", "sets", "root <> largest AS outside")
 
 
-def _open_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the `outside` postings of each signature with all its others. A long list is dealt into tiles."""
+def _open_pairs(members: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair the `outside` postings of each signature with all its others. A long list is dealt into tiles.
+
+    Sets that are alike but not alike enough meet here in numbers, so their sketches are compared on the spot.
+    """
     tiles = f"ceil(sets / {_TILE_POSTINGS})"
-    dealt = members.selectExpr("*", f"pmod(xxhash64(node), {tiles}) AS tile")
-    copied = members.where("outside").selectExpr(
-        "signature", f"explode(sequence(0L, {tiles} - 1)) AS tile", "struct(node, root, size, remaining) AS other"
+    sketched = pin(lookup(members, _sketches(_sets_of(members.select("node"), rows)), "node"))
+    dealt = sketched.selectExpr("*", f"pmod(xxhash64(node), {tiles}) AS tile")
+    other = "struct(node, root, size, remaining, shared, sketch) AS other"
+    copied = sketched.where("outside").selectExpr("signature", f"explode(sequence(0L, {tiles} - 1)) AS tile", other)
+
+    differing = " + ".join(f"bit_count(sketch[{word}] ^ other.sketch[{word}])" for word in range(_SKETCH_WORDS))
+    close = similarity.reached(f"((shared + other.shared - ({differing})) DIV 2)", "size", "other.size")
+    met = lookup(dealt, copied, ["signature", "tile"]).where("NOT outside OR node < other.node")
+    return _promising_pairs(met.where(close), similarity)
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """Flip one bit for each `shared` shingle. Sets differ in no fewer shingles than their sketches do in bits."""
+    words = (
+        f"aggregate(filter(shingles, one -> pmod(shiftright(one, 6), {_SKETCH_WORDS}) = {word}),"
+        " 0L, (bits, one) -> bits ^ shiftleft(1L, int(one & 63)))"
+        for word in range(_SKETCH_WORDS)
     )
-    met = lookup(dealt, copied, ["signature", "tile"])
-    return _promising_pairs(met.where("NOT outside OR node < other.node"), similarity)
+    return sets.selectExpr("node", "size(shingles) AS shared", f"array({', '.join(words)}) AS sketch")
 
 
 def _promising_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,8 +233,8 @@ def _promising_pairs(met: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verify(pairs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Keep the pairs whose whole sets reach the threshold, as nodes `a` and `b` with `ids` and `similarity`."""
-    wanted = broadcast_if_small(pairs.selectExpr("explode(array(node, other)) AS row"))
-    sets = rows.join(wanted, "row", "semi").selectExpr("row AS node", "doc_id", "size", "shingles")
+    ends = pairs.selectExpr("explode(array(node, other)) AS node")
+    sets = _sets_of(ends, rows).select("node", "doc_id", "size", "shingles")
     both = lookup(lookup(pairs, sets, "node"), sets.toDF("other", "other_id", "other_size", "other_shingles"), "other")
     compared = both.selectExpr("*", f"{computed_once('size(array_intersect(shingles, other_shingles))')} AS overlap")
     return compared.where(similarity.reached("overlap", "size", "other_size")).selectExpr(
@@ -226,5 +242,9 @@ def _verify(pairs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
+def _sets_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("row", "node").join(broadcast_if_small(nodes), "node", "semi")
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

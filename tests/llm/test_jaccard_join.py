@@ -101,14 +101,32 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert values(similar_groups(documents(spark, texts)).orderBy("doc_id"), "component_id") == [0, 0, 2, 3, 4, 5, 6, 6]
 
 
-def test_a_large_group_of_near_copies_needs_only_a_few_comparisons_each(strained_spark, monkeypatch):
-    verify, compared = jaccard_join._verify, []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each verification of whole sets."""
+    verify, counts = jaccard_join._verify, []
 
     def counting_verify(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting_verify)
+    return counts
+
+
+def test_variants_of_a_template_that_just_miss_the_threshold_are_not_all_compared(spark, compared):
+    random, words = Random(7), prose(6, 240).split()
+    slots = [set(random.sample(range(4, 236, 5), 3)) for _ in range(500)]
+    rows = [
+        {"doc_id": n, "text": " ".join(f"edit{n}" if at in own else word for at, word in enumerate(words))}
+        for n, own in enumerate(slots)
+    ]
+    strict = Similarity(threshold=Fraction(87, 100))
+    assert Counter(tuples(similar_groups(documents(spark, rows), strict))) == groups_by_all_pairs(rows, strict)
+    assert sum(compared) < 10_000
+
+
+def test_a_large_group_of_near_copies_needs_only_a_few_comparisons_each(strained_spark, compared):
     words = prose(6, 150).split()
     copies = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(1000)]
     quoting = [f"{' '.join(words[:100])} {prose(n, 25)}" for n in range(1000, 2000)]
