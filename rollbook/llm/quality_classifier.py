@@ -31,8 +31,6 @@ _TRUSTED_RANGE = (0.05, 0.95)
 _LEAST_SPREAD = 0.01
 _SCORE_BINS = 200
 _ERROR_CHANCE = 0.1
-# Below any plausible share of good text, so that the first model only ranks.
-_FIRST_PRIOR = 0.5
 
 
 @dataclass(frozen=True)
@@ -61,7 +59,7 @@ class QualityModel:
     low: np.ndarray
     high: np.ndarray
     weights: np.ndarray
-    prior: float
+    prior: float | None = None
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         spread = np.maximum(self.high - self.low, _LEAST_SPREAD)
@@ -87,7 +85,7 @@ def train_quality_model(
         positives = corpus.join(good.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id"), *FEATURES)
         trusted = _matrix(positives.limit(training.most_positives).select(*FEATURES).toArrow().columns)
         low, high = np.quantile(trusted, _TRUSTED_RANGE, axis=0) if len(trusted) else np.zeros((2, len(FEATURES)))
-        model = QualityModel(low, high, np.zeros(1 + 2 * len(FEATURES)), _FIRST_PRIOR)
+        model = QualityModel(low, high, np.zeros(1 + 2 * len(FEATURES)))
         if not len(trusted):
             return model
 
@@ -110,14 +108,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_column(docs, "text", lambda texts: [model.scores(text_features(texts))], "score double")
 
 
-def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def risk_gradient(weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float | None) -> np.ndarray:
     """Return the direction in which the non-negative risk under the sigmoid loss rises.
 
     If the estimated loss on bad text is negative, the model has overfitted, and the step undoes that.
+    While the prior is unknown, the risk is simply that of telling trusted from unlabelled text.
     """
     on_positive, on_unlabelled = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
-    good = -prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
-    bad = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled) + good
+    raises_positive = (on_positive * (1 - on_positive)) @ positive / len(positive)
+    raises_unlabelled = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled)
+    if prior is None:
+        return raises_unlabelled - raises_positive
+    good, bad = -prior * raises_positive, raises_unlabelled - prior * raises_positive
     return good + bad if on_unlabelled.mean() >= prior * on_positive.mean() else -bad
 
 

@@ -30,6 +30,15 @@ def test_the_prior_is_estimated_and_unseen_texts_are_told_apart(spark, model):
     assert np.mean([(score >= 0.3) == (doc_id % 10 > 2) for doc_id, score in scores]) >= 0.98
 
 
+def test_a_corpus_that_is_mostly_junk_gets_a_low_prior(spark):
+    numbers = [number for number in range(2000) if number % 10 < 3 or number % 20 == 5]
+    docs = documents(spark, [{"doc_id": number, "text": text_of(number)} for number in numbers])
+    model = train_quality_model(docs, docs.where("doc_id % 20 = 5 AND doc_id < 1500"))
+    assert model.prior == pytest.approx(1 / 7, abs=0.03)
+    scores = tuples(score_quality(docs, model), "doc_id", "score")
+    assert np.mean([(score >= 0.3) == (doc_id % 10 > 2) for doc_id, score in scores]) >= 0.98
+
+
 @pytest.mark.parametrize(("prior", "overfitted"), [(0.2, False), (0.95, True)])
 def test_a_step_follows_the_risk_unless_the_loss_on_bad_text_is_negative(prior, overfitted):
     random = np.random.default_rng(0)
