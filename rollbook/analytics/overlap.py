@@ -71,7 +71,7 @@ def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> Da
     audience = f"{set_fingerprint('student_id')} AS audience"
     audiences = heavy.groupBy("course_id").agg(*exprs(audience, "count(*) AS size"))
     named = lookup(audiences, audiences.groupBy("audience").agg(F.expr("min(course_id) AS kind")), "audience")
-    leaders = first_rows_per_group(_both_ways(ordinary), "course_id", _MOST_SHARED_FIRST, limit)
+    leaders = pin(first_rows_per_group(_both_ways(ordinary), "course_id", _MOST_SHARED_FIRST, limit))
     bars = leaders.where(f"position = {limit:d}").selectExpr("course_id", "shared_students AS bar")
     kinds = pin(named.join(bars, "course_id", "left").drop("audience").fillna({"bar": 0}))
     takers = pin(heavy.join(kinds.where("course_id = kind"), "course_id").select("student_id", "kind"))
@@ -92,14 +92,16 @@ def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> Da
 def _lifted(ordinary: DataFrame, kinds: DataFrame, takers: DataFrame) -> DataFrame:
     """Add the heavy students to those ordinary pairs that they might lift to a bar, going through the smaller kind."""
     sides = (kinds.selectExpr(f"course_id AS {end}", f"struct(size, kind, bar) AS at_{end}") for end in ("low", "high"))
-    hopeful = (
+    hopeful = pin(
         ordinary.join(next(sides), "low")
         .join(next(sides), "high")
         .where("shared_students + least(at_low.size, at_high.size) >= least(at_low.bar, at_high.bar)")
         .selectExpr(*ordinary.columns, "least(at_low, at_high).kind AS kind", "greatest(at_low, at_high).kind AS other")
     )
-    asked = lookup(takers, hopeful.select("kind", "other").distinct(), "kind")
-    in_both = asked.join(broadcast_if_small(takers).toDF("student_id", "other"), ["student_id", "other"], "left_semi")
+    takers = broadcast_if_small(takers)
+    # A fixed number of partitions: the pairs are few, but each fans out to all students of its kind.
+    spread = hopeful.select("kind", "other").repartition(shuffle_partitions(takers.sparkSession), "kind", "other")
+    in_both = spread.distinct().join(takers, "kind").join(takers.toDF("student_id", "other"), ["student_id", "other"])
     lifted = lookup(hopeful, in_both.groupBy("kind", "other").count(), ["kind", "other"])
     return lifted.selectExpr("low", "high", "shared_students + count AS shared_students")
 
