@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from rollbook.analytics import grades
 from rollbook.model import Database
 from rollbook.operators import listings, reports
+from rollbook.operators.changes import distinct_requests
 from rollbook.operators.grading import present_values, screen_grade_requests
 from rollbook.plans.frames import map_concurrently, row_counts, union_all
 from rollbook.plans.joins import lookup, rows_matching
@@ -80,7 +81,7 @@ def refresh_course_counts(store: Store, requests: DataFrame) -> DataFrame:
     valid = screen_grade_requests(requests).where("reason IS NULL")
     sources = valid.selectExpr("*", "date(submitted_at) AS batch_date"), unmatched, None if continues else counted
     offered = union_all(rows.select(*_REQUEST) for rows in sources if rows is not None)
-    pending = pin((lookup(offered, counted, "request_id", "left_anti") if continues else offered).distinct())
+    pending = pin(distinct_requests(lookup(offered, counted, "request_id", "left_anti") if continues else offered))
     present = rows_matching(present_values(draft.table("enrollment")), pending, "enrollment_id")
     matched = pin(lookup(pending, present, "enrollment_id", "left"))
     new = matched.where("course_id IS NOT NULL")

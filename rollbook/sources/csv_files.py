@@ -46,13 +46,13 @@ def read_csv_table(spark: SparkSession, table: str, path: str, columns: Sequence
 
 def split_csv_files(spark: SparkSession, paths: Paths, largest_record: int = LARGEST_RECORD_BYTES) -> DataFrame:
     """Cut the files that `paths` gives for each table, as files, folders or glob patterns. See `cut_records`."""
-    for table in paths:
-        require_table(table)
     return cut_records(_read_blocks(spark, paths), largest_record)
 
 
 def read_csv_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files that arrive in the order of their names. `record_no` is the line on which a record starts."""
+    for table in paths:
+        require_table(table)
     files = number_rows(_list_files(spark, paths).select(*_FILE), _FILE, "file_no")
     return _in_order_of_arrival(split_csv_files(spark, paths), files)
 
@@ -63,6 +63,9 @@ def read_csv_folder(spark: SparkSession, folder: str, files: Sequence[tuple[str,
         return literal_rows(spark, [], schema_of("csv_record"))
     root, paths = qualified(spark, folder), {}
     for table, name in files:
+        require_table(table)
+        if name.rpartition("/")[2].startswith(("_", ".")):
+            raise ValueError(f"Spark would skip {name} as a hidden file; rename it")
         paths.setdefault(table, []).append(re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{root}/{name}"))
     order = [{"table_name": table, "file_name": name, "file_no": no} for no, (table, name) in enumerate(files, 1)]
     listed = literal_rows(spark, order, "table_name string, file_name string, file_no bigint")

@@ -203,6 +203,8 @@ def test_a_folder_loads_in_the_given_order_and_each_refusal_names_a_line(store,
     assert sorted(tuples(rows, "table_name", "file_name", "id", "bio")) == expected
     refused = tuples(store.latest().table("load_report").where("NOT loaded"), "file_name", "record_no", "reason")
     assert sorted(refused) == [("again.csv", 4, "repeats_loaded_key"), ("orphan.csv", 3, "fk_course_teacher")]
+    with pytest.raises(ValueError, match="hidden file"):
+        loading.load_csv_folder(str(tmp_path), [("teacher", "campus/_teachers.csv")], store)
 
 
 def test_an_import_renumbers_rows_and_their_references_and_happens_only_once(spark, store):
