@@ -51,7 +51,7 @@ class Capacity:
     tokens: int = 4096
     documents: int = 512
     attention_share: float = 1.0
-    weights: tuple[float, float, float] = (1.0, 0.001, 0.001)
+    weights: tuple[float, float, float] = (1.0, 0.25, 0.25)
 
 
 class DocumentEncoder:
@@ -118,9 +118,9 @@ def pack_documents(
 
     A piece has its `doc_id`, its number `piece` from 0, its `start` and `length` in the document's
     tokens, its `token_ids` and their `ids_crc32`, a `sequence_id`, and its gapless `offset` there. Only
-    a document longer than a sequence is cut. A null or empty text is one piece with just the end id.
-    Rows with null or repeated ids are packed like any other, other columns are ignored, and no rows
-    give no rows.
+    a document longer than a sequence is cut, and nothing of it is lost. A null or empty text is one
+    piece with just the end id. Rows with null or repeated ids are packed like any other, other columns
+    are ignored, and no rows give no rows.
 
     The pieces are dealt at random into pools of about `pool_pieces`, each packed by one task. A pool
     has the corpus's mix of lengths, so dividing the work costs about half a sequence per pool. Equal
