@@ -38,7 +38,8 @@ _NEVER = sys.maxsize
 def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Replace `text` by its `token_ids`, without special tokens. Other columns are handed on.
 
-    Every row is encoded on its own and in whole, however long. A null or empty text has no ids.
+    Every row is encoded on its own and in whole, however long, whether or not it is repeated. A null
+    or empty text has no ids. An input column `token_ids` is replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 

@@ -3,9 +3,9 @@
 The first pass builds a filter of the text hashes that may occur twice. In the second, only the
 rows that the filter matches are shuffled and compared; all others pass straight through.
 
-Texts are equal if they are identical without their ASCII white space, so null, empty and blank
-texts are all equal. Of equal texts the one with the most characters stays, then the one with the
-smallest id, a null id last. Exactly one row stays even if rows tie in all of that.
+Texts of any length are equal if they are identical without their ASCII white space, so null, empty
+and blank texts are all equal. Of equal texts the one with the most characters stays, then the one
+with the smallest id, a null id last. Exactly one row stays even if rows are repeated or tie in all that.
 """
 
 from __future__ import annotations

@@ -66,11 +66,11 @@ class Similarity:
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Return `doc_id`, `n_shingles`, `component_id` and `component_size` for every row.
 
-    `component_id` is the smallest id that links lead to, the row's own included. Words are compared
-    with A-Z lowered. A text with fewer words than a shingle is one shingle, and a null or blank text
-    has none and links with nothing. Rows link by their texts alone, so repeated rows share a group,
-    and a null id names a group only if it has no other. Other columns are ignored, and no rows give
-    no rows.
+    `component_id` is the smallest id that links lead to, the row's own included. Texts of any length
+    are compared in whole, with A-Z lowered. One with fewer words than a shingle is one shingle, and a
+    null or blank text has none and links with nothing. Rows link by their texts alone, so repeated rows
+    share a group, and a null id names a group only if it has no other. Other columns are ignored, and
+    no rows give no rows.
     """
     return _grouped(docs, similarity).select("doc_id", "n_shingles", "component_id", "component_size")
 

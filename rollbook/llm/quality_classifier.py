@@ -103,7 +103,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Replace `text` by its `score` from 0 to 1, which is higher for better text. Other columns are handed on.
 
-    Every row is scored on its own and in whole. A null text scores as an empty one.
+    Every row is scored on its own and in whole, however long, so equal texts get equal scores. A null
+    text scores as an empty one. An input column `score` is replaced, and no rows give no rows.
     """
     return map_column(docs, "text", lambda texts: [model.scores(text_features(texts))], "score double")
 

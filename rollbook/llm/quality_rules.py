@@ -66,8 +66,9 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     - `base_failed` says that the text fails on length or repeated windows, `failed` that it breaks any rule.
     - `host_failure_rate` and `host_blocked` are as in `judge_hosts`, and `kept` is the outcome.
 
-    A null or empty text has no words and is rejected. A row without a source has no host and is
-    judged on its own. Repeated rows each count, other columns are ignored, and no rows give no rows.
+    A text of any length is measured in whole; a null or empty one has no words and is rejected. A row
+    without a source has no host and is judged on its own. Repeated rows each count, whatever their ids.
+    Other columns are ignored, and no rows give no rows.
     """
     return _verdicts(docs, limits).drop("fingerprint")
 

@@ -146,8 +146,9 @@ def scan_secrets(docs: DataFrame, secret_filter: SecretFilter, threshold: float
 
     `secrets` has the `start`, `end`, `kind` and `score` of each candidate that reaches the threshold,
     in characters of the original text, and `redacted` has `MASK` in their places. `source` serves as
-    the path and may be null. Every row is scanned on its own and in whole. A null text has no
-    candidates and stays null, and no rows give no rows.
+    the path and may be null. Every row is scanned on its own and in whole, however long, whether or
+    not it is repeated. A null or empty text has no candidates and stays as it is. An input column named
+    like an output is replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(secret_filter)
 

@@ -28,8 +28,9 @@ def assign_shards(
 
     Shard sizes are at most one row apart. An average bucket has no more than `bucket_rows` rows
     and `bucket_bytes` of text. The order follows from these, the seed, the ids and the texts, and
-    not from how the input is partitioned. Rows with null ids or texts are shuffled like any other,
-    repeated rows are scattered independently, and no rows give no rows.
+    not from how the input is partitioned. Rows with nulls, or with empty or very long texts, are
+    shuffled like any other, and repeated rows are scattered independently. All columns are handed on
+    but ones called `shard` or `slot`, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

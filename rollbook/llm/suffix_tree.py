@@ -145,7 +145,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     `n_known` counts the tokens seen in training. `score` is the log10 probability of the whole text,
     and `base_score` the same under the root alone. A null or empty text is one end. Every row is
-    scored on its own, whatever its id, and no rows give no rows.
+    scored on its own, whatever its id or length and whether or not it is repeated. An input column named
+    like an output is replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((tree.runs, tree.levels, tree.symbol_counts))
     outputs = "n_tokens bigint, known bigint, log_counts double, lift double, rare array<string>"

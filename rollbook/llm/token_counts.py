@@ -27,7 +27,8 @@ _UNKNOWN_PENALTY = 10.0
 def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
     """Replace `text` by its `n_tokens`, without special tokens. Other columns are handed on.
 
-    Every row is counted on its own and in whole, however long. A null or empty text counts 0.
+    Every row is counted on its own and in whole, however long, whether or not it is repeated. A null
+    or empty text counts 0. An input column `n_tokens` is replaced, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 

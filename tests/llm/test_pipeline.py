@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha1
 
+import pytest
+
 import corpus_pipeline
 from rollbook.llm.queries import PACKING_FILE
 from rollbook.llm.secret_scan import MASK
@@ -39,6 +41,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert dict(tuples(packed, "doc_id", "token_ids"))[104] == masked
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [0, 1, 2, 3, 4, 5, None]),
+        ("exact_dedup", [0, 1, None, -5, -5]),
+        ("jaccard_join", [-5, -5]),
+        ("secret_scan", []),
+        ("best_fit_packing", []),
+    ],
+)
+def test_each_stage_takes_the_odd_rows_on_its_own(spark, odd_docs, name, dropped):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, "unused")
+    remaining = values(result.where("piece = 0") if name == "best_fit_packing" else result, "doc_id")
+    assert Counter(remaining + dropped) == Counter(row["doc_id"] for row in odd_rows())
+
+
 def test_an_empty_corpus_runs_through_to_an_empty_table(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "sequences"))
