@@ -1,7 +1,7 @@
 """Reading delivered CSV files, uncompressed and in UTF-8, as the raw records that `csv_records` parses.
 
 Files are read in Spark's usual splits and cut by the rules of `csv_blocks`, so the size of a file
-or a field makes no difference to its records.
+or a field makes no difference to its records. Bytes that are not UTF-8 become U+FFFD.
 """
 
 from __future__ import annotations
@@ -111,7 +111,8 @@ def _read_blocks(spark: SparkSession, paths: Paths) -> DataFrame:
     sized = _list_files(spark, paths).join(read, _FILE, "left")
     files = pin(sized.selectExpr(*_FILE, "last_id", "length - coalesce(size, 0) AS unread"))
     unended = "block_id = last_id AND unread IN (-1, 2)"
-    as_written = F.expr(f"IF({unended}, left(block_text, length(block_text) - 1), block_text)")
-    mended = blocks.join(broadcast_if_small(files), _FILE).withColumn("block_text", as_written)
+    as_written = F.expr(f"IF({unended}, left(valid, length(valid) - 1), valid)")
+    decoded = blocks.selectExpr("*", "make_valid_utf8(block_text) AS valid")
+    mended = decoded.join(broadcast_if_small(files), _FILE).withColumn("block_text", as_written)
     marks = files.where("unread IN (2, 3)").selectExpr(*_FILE, "-1L AS block_id", r"'\ufeff' AS block_text")
     return mended.select(*marks.columns).union(marks)

@@ -170,6 +170,12 @@ def test_real_files_are_cut_by_the_same_rules_with_their_marks_and_last_line_end
     assert sorted((int(Path(name).stem), *record) for name, *record in tuples(records)) == expected
 
 
+def test_bytes_that_are_not_utf8_move_no_record_boundary(small_blocks, tmp_path):
+    (tmp_path / "latin.csv").write_bytes("\n".join(['é,"é\né"'] * 60).encode("latin-1"))
+    records = split_csv_files(small_blocks, {"course_archive": str(tmp_path)})
+    assert values(records, "record_text") == ['é,"é\né"'.replace("é", chr(0xFFFD))] * 60
+
+
 def test_a_stray_quote_costs_one_record_and_a_field_of_many_megabytes_stays_one_field(spark, store, tmp_path):
     bio = f"9,looks,like,a,record{'.' * 1000}\n" * 17_000
     lines = ["header", '1,a,O"Neil,e1,x', f'2,a,b,e2,"{bio}"', *(f"{n},a,b,e{n}," for n in range(10, 2000))]
