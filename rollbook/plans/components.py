@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs
 from rollbook.plans.joins import lookup
-from rollbook.plans.lineage import pin, scratch_tables
+from rollbook.plans.lineage import pin, rolling_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The roots themselves have no row.
     """
-    with scratch_tables(links.sparkSession) as spill:
-        edges = spill(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    with rolling_table(links.sparkSession) as advance:
+        edges = advance(links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
         while not _is_star_forest(edges):
-            edges = spill(_small_star(_large_star(edges)))
+            edges = advance(_small_star(_large_star(edges)))
         return pin(edges.selectExpr("high AS node", "low AS root"))
 
 

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +66,21 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield spill
 
 
+@contextmanager
+def rolling_table(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like `scratch_tables`, for a chain of steps: a table lasts only until the next one is complete."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with ExitStack() as new:
+                written = new.enter_context(scratch_tables(spark))(rows)
+                latest.close()
+                latest.push(new.pop_all())
+            return written
+
+        yield advance
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block when it ends, not at some later collection."""

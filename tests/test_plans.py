@@ -7,8 +7,10 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rollbook.files import exists
 from rollbook.plans.claims import losing_claimants
 from rollbook.plans.components import connected_components
 from rollbook.plans.frames import literal_rows
@@ -20,7 +22,7 @@ from rollbook.plans.joins import (
     narrow,
     repeated_join,
 )
-from rollbook.plans.lineage import shared_folder
+from rollbook.plans.lineage import rolling_table, shared_folder
 from rollbook.plans.ordering import OrderedGroups, number_rows
 from rollbook.plans.skew import hot_keys
 from tests.helpers import final_plan, tuples, values
@@ -141,3 +143,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_rolling_table_keeps_only_its_latest_complete_step(spark):
+    with rolling_table(spark) as advance:
+        first = advance(spark.range(0, 3, 1, 1))
+        second = advance(first.selectExpr("id + 1 AS id"))
+        (first_file,), (second_file,) = first.inputFiles(), second.inputFiles()
+        with pytest.raises(SparkRuntimeException):
+            advance(second.where("assert_true(id < 0) IS NULL"))
+        assert not exists(spark, first_file) and values(second, "id") == [1, 2, 3]
+    assert not exists(spark, second_file)
