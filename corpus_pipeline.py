@@ -22,7 +22,7 @@ from rollbook.llm.packing import pack_documents
 from rollbook.llm.quality_rules import drop_rejected
 from rollbook.llm.queries import packing_encoder
 from rollbook.llm.secret_scan import redact_secrets, starter_filter
-from rollbook.plans.lineage import scratch_folder, scratch_tables
+from rollbook.plans.lineage import rolling_table, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,14 +63,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the documents of a data folder, writing each result as Parquet for the next to read.
 
     The last result goes to the new folder `output`, by default in the shared folder, and is returned
-    as read from there. The results in between are removed.
+    as read from there. Each result in between is removed once the next is complete, so no more than two
+    copies of the corpus are kept at a time.
     """
     output = output or scratch_folder(spark, "sequences")
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last_stage) = STAGES
-    with scratch_tables(spark) as spill:
+    with rolling_table(spark) as advance:
         for _, stage in cleaning:
-            docs = spill(stage(spark, docs, sf_dir))
+            docs = advance(stage(spark, docs, sf_dir))
         packed = last_stage(spark, docs, sf_dir)
         packed.write.parquet(output)
     return spark.read.schema(packed.schema).parquet(output)
