@@ -41,6 +41,7 @@ _PATTERNS = {
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _PATTERNS.items()}
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNMENT = re.compile(r"""[:=][ \t]*["']?\Z""")
+_VALUE_START = re.compile(r"""["']?\w""")
 _NEIGHBOURS = 4
 
 CONTEXT_CHARACTERS = 48
@@ -93,12 +94,17 @@ class Describer:
             *(_distance(side, words) for side in (earlier, later) for words in (CREDENTIAL_WORDS, HARMLESS_WORDS)),
             float(bool(_ASSIGNMENT.search(before))),
             float(after.startswith("@")),
+            # A final "=" is the padding of base64, unless a value follows and makes the candidate its name.
+            float(value.endswith("=") and bool(_VALUE_START.match(after))),
         ]
 
     def _coverage(self, value: str) -> float:
         """Return the share of characters that lie inside a dictionary word."""
-        covered = {at for last, length in self._words.iter(value.lower()) for at in range(last - length, last)}
-        return len(covered) / max(len(value), 1)
+        lowered = value.lower()
+        covered = bytearray(len(lowered))
+        for last, length in self._words.iter(lowered):
+            covered[last + 1 - length : last + 1] = b"\x01" * length
+        return covered.count(1) / max(len(lowered), 1)
 
 
 def _name_parts(text: str) -> list[str]:
@@ -112,7 +118,7 @@ def _distance(neighbours: list[str], words: tuple[str, ...]) -> int:
 
 def _transitions(value: str) -> list[float]:
     """Return how often each class of character follows each, how often one repeats or counts on, and the entropy."""
-    classes = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in value]
+    classes = ("a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in value)
     pairs, steps = Counter(pairwise(classes)), Counter(ord(b) - ord(a) for a, b in pairwise(value))
     counts = [*(pairs[first, second] for first in "aA0-" for second in "aA0-"), steps[0], steps[1]]
     entropy = sum(count / len(value) * math.log2(len(value) / count) for count in Counter(value).values())

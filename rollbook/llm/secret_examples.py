@@ -45,7 +45,7 @@ _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ("='", "'"),
 
 
 def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int = 8000, seed: int = 0) -> DataFrame:
-    """Return `count` findings with `before`, `value`, `after`, `path` and `is_secret`, about half of them secrets."""
+    """Return `count` findings with `before`, `value`, `after`, `path` and `is_secret`, nearly half of them secrets."""
     examples = _Examples(random.Random(seed), [*dictionary, *PLACEHOLDER_WORDS])
     return spark.createDataFrame(pa.Table.from_pylist(list(islice(examples.findings(), count))))
 
@@ -56,7 +56,10 @@ class _Examples:
         self._words = words
 
     def findings(self) -> Iterator[dict]:
-        """Scan made-up passages as a document would be scanned, and label what is found in their middle."""
+        """Scan made-up passages as a document would be scanned, and label all that is found.
+
+        A long name is a candidate of its own, and is no secret even if its value is one.
+        """
         while True:
             is_secret = self._draws.random() < 0.5
             lead, value, trail = self._secret() if is_secret else self._look_alike()
@@ -64,9 +67,9 @@ class _Examples:
             text = f"{before}{value}{trail} {self._prose()}".rstrip()
             path = self._path(is_secret)
             for found in candidates(text.upper() if self._draws.random() < 0.08 else text):
-                if found.start < len(before) + len(value) and found.end > len(before):
-                    context = {"before": found.before, "value": found.value, "after": found.after}
-                    yield {**context, "path": path, "is_secret": is_secret}
+                holds_value = found.start < len(before) + len(value) and found.end > len(before)
+                context = {"before": found.before, "value": found.value, "after": found.after}
+                yield {**context, "path": path, "is_secret": is_secret and holds_value}
 
     def _secret(self) -> tuple[str, str, str]:
         prefix, alphabet, length = self._one(*_ISSUED_FORMATS)
@@ -88,8 +91,7 @@ class _Examples:
         )
 
     def _look_alike(self) -> tuple[str, str, str]:
-        # Names also hold words that no dictionary has, for which reversed ones stand in.
-        words = [self._word()[:: self._one(1, 1, -1)] for _ in range(self._draws.randint(3, 6))]
+        words = [self._one(self._word(), self._word(), self._unknown_word()) for _ in range(self._draws.randint(3, 6))]
         name = self._one("", "", "_", "-", "/").join(self._one(words, words, [word.title() for word in words]))
         hint = self._one("_", "-", "").join([self._one(*PLACEHOLDER_WORDS), self._one(*CREDENTIAL_WORDS)])
         placeholder = self._one(
@@ -106,13 +108,18 @@ class _Examples:
             ("", self._one(digest, self._string(string.digits, 20, 30), self._one("-", "_") * len(digest)), ""),
             (f"{self._one(*HARMLESS_WORDS)} ", self._one(digest, self._opaque()), ""),
             self._assigned(HARMLESS_WORDS, self._one(digest, self._opaque())),
+            self._assigned([self._unknown_word()], self._one(self._word(), self._string(string.digits, 1, 5))),
             self._assigned(CREDENTIAL_WORDS, placeholder),
             self._assigned(CREDENTIAL_WORDS, self._one(placeholder, name)),
         )
 
     def _assigned(self, names: Sequence[str], value: str) -> tuple[str, str, str]:
         between, trail = self._one(*_ASSIGNMENTS)
-        return f"{self._one('', f'{self._word()}_')}{self._one(*names)}{between}", value, trail
+        numbered = self._unknown_word() + self._string(string.digits, 1, 2)
+        qualifiers = self._word(), self._unknown_word(), numbered, self._one(*names)
+        first, *others = parts = [*self._draws.sample(qualifiers, self._one(0, 0, 1, 2, 3, 4)), self._one(*names)]
+        name = self._one("_".join(parts), "_".join(parts).upper(), first + "".join(map(str.title, others)))
+        return name + between, value, trail
 
     def _path(self, is_secret: bool) -> str:
         likely = SETTINGS_PATH_WORDS if is_secret else EXAMPLE_PATH_WORDS
@@ -131,6 +138,10 @@ class _Examples:
     def _word(self) -> str:
         return self._draws.choice(self._words)
 
+    def _unknown_word(self) -> str:
+        """Names also hold words that no dictionary has, for which reversed ones stand in."""
+        return self._word()[::-1]
+
     def _string(self, alphabet: str, shortest: int, longest: int) -> str:
         return "".join(self._draws.choices(alphabet, k=self._draws.randint(shortest, longest)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import tracemalloc
 from collections import Counter
 from hashlib import sha512
 
@@ -16,7 +17,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rollbook.llm.secret_candidates import candidates, may_have_candidates
+from rollbook.llm.secret_candidates import Describer, candidates, may_have_candidates
 from rollbook.llm.secret_examples import starter_findings
 from rollbook.llm.secret_scan import (
     MASK,
@@ -41,6 +42,10 @@ SECRETS = [
     ("password=", noise(3, 18).lower(), ""),
     ("", "AKIA" + noise(4, 16, base64.b32encode), ""),
     ("aws_secret_access_key: ", noise(5, 40, base64.b64encode), ""),
+    ("AWS_SECRET_ACCESS_KEY=", noise(12, 40, base64.b64encode), ""),
+    ('export GRAFANA_ADMIN_PASSWORD="', noise(13, 16, base64.b64encode), '"'),
+    ("oauth2ClientAccessToken=", noise(14, 32).lower(), ""),
+    ("secret: ", noise(15, 43, base64.b64encode) + "=", ""),
     ("Authorization: Bearer ", noise(6, 48, base64.urlsafe_b64encode), ""),
     ("postgres://admin:", noise(7, 14, base64.urlsafe_b64encode), "@db.example"),
     ("-----BEGIN PRIVATE KEY-----\n", "\n".join(noise(n, 64, base64.b64encode) for n in (8, 9)), "\n-----END"),
@@ -52,6 +57,7 @@ LOOK_ALIKES = [
     "api_key = <your-api-key>",
     "password: xxxxxxxxxxxx",
     "token = ${INSERT_TOKEN}",
+    "HTTP2_MAX_FRAME_SIZE_KB=16",
     "tarenlomisurvekandopetaren",
     "SurvekanDopeTarenLomiFactory",
     "-" * 40,
@@ -86,6 +92,15 @@ def test_spans_count_characters_to_the_end_of_a_long_text(spark, secret_filter):
     assert [text[secret.start : secret.end] for secret in secrets] == [SECRETS[0][1], SECRETS[2][1]]
 
 
+def test_a_very_long_candidate_is_described_in_a_few_bytes_per_character():
+    describer, value = Describer(["taren", "renlo"]), "tarenlo7" * 10_000
+    tracemalloc.start()
+    features = describer.features("", value, "", "")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert 7 / 8 in features and peak < 10 * len(value)
+
+
 def test_held_out_findings_are_told_apart(spark, dictionary, secret_filter):
     findings = tuples(starter_findings(spark, dictionary, count=1500, seed=99))
     features = np.array([secret_filter.describer.features(*context) for *context, _ in findings])
