@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from rollbook.llm.scatter import Scatter
-from rollbook.llm.tasks import as_lists, ship_package
+from rollbook.llm.tasks import as_lists, release_memory, ship_package, slices
 from rollbook.llm.words import Words
 from rollbook.plans.skew import shuffle_partitions
 
@@ -86,7 +86,11 @@ def ordered_shingles(docs: DataFrame, width: int, least_shared: Fraction, class_
 
 
 def _sets(group: pa.Table, width: int) -> list[np.ndarray]:
-    return Words.of(group["text"].combine_chunks()).shingle_sets(width)
+    """Return each text's shingle set. The words of only a few megabytes are held at a time."""
+    parts = (part for batch in group.select(["text"]).to_batches() for part in slices(batch))
+    sets = [shingles for part in parts for shingles in Words.of(part["text"]).shingle_sets(width)]
+    release_memory()
+    return sets
 
 
 def _keys(shingles: np.ndarray, counters: int) -> np.ndarray:

@@ -55,8 +55,9 @@ def flat_map(rows: DataFrame, compute: Compute, outputs: str | StructType) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in slices(batch):
                 yield pa.record_batch(list(compute(*part.columns)), schema=arrow_schema)
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -69,15 +70,20 @@ def map_column(rows: DataFrame, column: str, compute: Compute, outputs: str) ->
     return unwrap(flat_map(wrapped, lambda carried, values: (carried, *compute(values)), schema), *added.names)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each part is small or a single row."""
     if batch.num_rows > 1 and batch.nbytes > _SLICE_BYTES:
-        yield from _slices(batch.slice(0, batch.num_rows // 2))
-        yield from _slices(batch.slice(batch.num_rows // 2))
+        yield from slices(batch.slice(0, batch.num_rows // 2))
+        yield from slices(batch.slice(batch.num_rows // 2))
     elif batch.num_rows:
         yield batch
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Its allocator would otherwise hold on to it while the worker is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def as_bytes(texts: pa.Array) -> np.ndarray:
     """Return each text's UTF-8 bytes, none for null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
