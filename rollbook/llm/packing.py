@@ -10,6 +10,7 @@ Token ids are kept as trainers read them: binary, as little-endian unsigned 32-b
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
@@ -38,6 +39,9 @@ _KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _KNOWN_BYTES = 64 * 2**20
 # A tokenizer that encodes this as it encodes its words one by one takes no notice of white space.
 _PROBE = " It's  one\ttwo,\nthree\r\n4 5\x0b6\x0c(é) e \u0301. New York  ".encode()
+# One that encodes these two alike also takes no notice of case, and reads a closing mark as a word of its own.
+_VARIANTS_PROBE = b"The END. Of, McCoy! Qzx?! A; it: So...", b"the end . of , mccoy ! qzx ?! a ; it : so ..."
+_CLOSING_MARKS = ".,!?;:"
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,7 @@ class DocumentEncoder:
         self._end = np.array(end_id, _ID).tobytes()
         self._known = _KNOWN_WORDS.empty_table()
         self._drops_white_space = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._folds_variants = len(set(map(self._whole, _VARIANTS_PROBE))) == 1
 
     def __reduce__(self) -> tuple:
         return type(self), self._arguments
@@ -80,9 +85,20 @@ class DocumentEncoder:
         if not self._drops_white_space:
             return [self._whole(text) + self._end for text in as_bytes(texts)]
         words = Words.of(texts, lower=False)
-        joined = pc.binary_join(as_lists(self._look_up(words.distinct).take(words.codes), words.counts), b"")
+        joined = pc.binary_join(as_lists(self._word_ids(words.distinct).take(words.codes), words.counts), b"")
         return [ids + self._end for ids in as_bytes(joined)]
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Return the ids of distinct words. If the model reads "Word," as "word" and ",", those are looked up."""
+        if not self._folds_variants:
+            return self._look_up(words)
+        stems, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.ascii_ltrim(words, string.ascii_letters)
+        plain = pc.ascii_is_alpha(stems)
+        halves = [pc.if_else(plain, pc.ascii_lower(stems), words), pc.if_else(plain, marks, "")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Return the ids of distinct words. A full table of known words keeps its older, more frequent half."""
         if self._known.nbytes > _KNOWN_BYTES:
