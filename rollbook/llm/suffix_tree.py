@@ -6,35 +6,37 @@ a node if what follows it diverges enough from what its parent predicts. Each to
 the node of the longest suffix of the words before it.
 
 Tokens are words with A-Z lowered, and one end per text. The root gives a token with count `c` the
-probability (c + 1) / (N + V + 1), for N training tokens of which V are distinct. Its vocabulary
-grows with the corpus and stays a distributed table. Every other node lists its frequent
-continuations and shares the rest of its probability in its parent's proportions. "Frequent" is a
-share of N, so those lists have a bounded size and can be broadcast.
+probability (c + 1) / (N + V + 1), for N training tokens of which V are distinct. Every other node
+lists its frequent continuations and shares the rest of its probability in its parent's proportions.
+"Frequent" is a fixed count, so the whole model grows with the corpus and stays a distributed table.
+Scoring broadcasts the most common rows of that table and joins the rest.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs
 from rollbook.llm.columns import unwrap, wrap
-from rollbook.llm.tasks import as_bytes, as_lists, flat_map, map_column
-from rollbook.llm.words import Words, word_counts
+from rollbook.llm.runs import END, RunFilter, Tokens, frequent_runs, hash_runs
+from rollbook.llm.tasks import as_lists, flat_map, map_column
+from rollbook.llm.words import word_counts
+from rollbook.plans.frames import union_all
 from rollbook.plans.joins import lookup
-from rollbook.plans.lineage import pin
+from rollbook.plans.lineage import pin, releasing_shuffles, scratch_tables
 
-# The end of a text is the first symbol. It is spelled as a line break, which no word can be.
-END = b"\n"
-_END_SYMBOL = 0
-_ABSENT = -1
+MOST_BROADCAST_RUNS = 500_000
+# A long run takes up one place in the broadcast for each so many bytes.
+_BYTES_PER_PLACE = 64
 
 
 @dataclass(frozen=True)
@@ -42,76 +44,33 @@ class Growth:
     """How a tree is grown.
 
     A context has at most `depth` words. A run of tokens is frequent if it occurs `least_count`
-    times and makes up `least_share` of all tokens, so each length has at most 1 / `least_share` of
-    them. Words of more than `longest_word` bytes are left to the root. A context is retained if its
-    log-likelihood gain exceeds `penalty` times ln N per listed continuation; 0.5 is the Bayesian
-    information criterion. A node is smoothed with `parent_weight` tokens drawn from its parent.
+    times, whatever the size of the corpus. A context is retained if its log-likelihood gain exceeds
+    `penalty` times ln N per listed continuation; 0.5 is the Bayesian information criterion. A node
+    is smoothed with `parent_weight` tokens drawn from its parent.
     """
 
     depth: int = 3
-    least_share: float = 1e-6
     least_count: int = 5
-    longest_word: int = 64
     penalty: float = 0.5
     parent_weight: float = 20.0
 
-
-@dataclass(frozen=True)
-class Runs:
-    """The frequent runs of tokens, numbered within each length.
-
-    Runs of one token are the `symbols`. `keys[0]` holds the runs of two, `keys[1]` of three, and so
-    on. A key is the number of the run without its last token, times the symbol count, plus that token.
-    """
-
-    symbols: pd.Index
-    keys: tuple[pd.Index, ...] = ()
-
-    def tokens(self, words: Words) -> np.ndarray:
-        """Return the symbol of each word and end of several texts, or `_ABSENT` for a rare word."""
-        tokens = np.full(len(words.codes) + len(words.counts), _END_SYMBOL)
-        symbols = self.symbols.get_indexer(as_bytes(words.distinct))
-        tokens[np.arange(len(words.codes)) + words.owners] = symbols[words.codes]
-        return tokens
-
-    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For contexts of growing length, yield the run before each token, and that run with the token."""
-        runs = tokens
-        for keys in self.keys:
-            contexts, at, wanted = self.extensions(tokens, runs)
-            runs = np.full(len(tokens), _ABSENT)
-            runs[at] = keys.get_indexer(wanted)
-            yield contexts, runs
-
-    def extensions(self, tokens: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From the run that ends at each token, return the run before each, and where which longer key ends.
-
-        A longer run can only be frequent if both of the runs inside it are. None continues past an end.
-        """
-        contexts = np.roll(np.where(tokens == _END_SYMBOL, _ABSENT, runs), 1)
-        at = np.flatnonzero((contexts != _ABSENT) & (runs != _ABSENT))
-        return contexts, at, contexts[at] * len(self.symbols) + tokens[at]
-
-
-@dataclass(frozen=True)
-class Level:
-    """The contexts of one length. Each lift is log10 of a node's probability over its parent's."""
-
-    is_node: np.ndarray
-    listed_lifts: np.ndarray
-    other_lifts: np.ndarray
+    def __post_init__(self) -> None:
+        if self.parent_weight <= 0:
+            raise ValueError("parent_weight must be positive, or some tokens would have no probability")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. `rare_words` has the `word` and `count` of every training word that is no symbol."""
+    """A trained model. `runs` has every training token, every node, and every node with a listed continuation.
+
+    Its columns are `run`, `length`, `count`, `is_node` and `lift`. The lifts of all runs in a text
+    add up to log10 of the text's probability under the tree over that under the root.
+    """
 
     train_tokens: int
     distinct_tokens: int
-    rare_words: DataFrame
-    symbol_counts: np.ndarray
-    runs: Runs
-    levels: Sequence[Level]
+    depth: int
+    runs: DataFrame
 
 
 def train_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -119,115 +78,165 @@ def train_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
 
     Repeated rows each count, and a null or empty text is one end. No rows give a bare root.
     """
-    vocabulary, ends = pin(word_counts(docs)), docs.count()
-    words, distinct_words = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    total, distinct = words + ends, distinct_words + min(ends, 1)
-    support = max(growth.least_count, math.ceil(growth.least_share * total))
-
-    is_symbol = f"count >= {support} AND octet_length(word) <= {growth.longest_word:d}"
-    frequent = vocabulary.where(is_symbol).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    runs = Runs(pd.Index([END, *as_bytes(frequent["word"].combine_chunks())], dtype=object))
-    counts = [np.array([ends, *frequent["count"].to_numpy()])]
-    for _ in range(growth.depth):
-        longer = _count_extensions(docs, runs).where(f"count >= {support}").toArrow().sort_by("key")
-        if not longer.num_rows:
-            break
-        runs = replace(runs, keys=(*runs.keys, pd.Index(longer["key"].to_numpy())))
-        counts.append(longer["count"].to_numpy())
-
-    root = (counts[0] + 1) / (total + distinct + 1)
-    levels = _grow(runs, counts, root, growth.penalty * math.log(max(total, 1)), growth.parent_weight)
-    return SuffixTree(total, distinct, vocabulary.where(f"NOT ({is_symbol})"), counts[0], runs, levels)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    spark = docs.sparkSession
+    with releasing_shuffles(spark), scratch_tables(spark) as spill:
+        ends = docs.groupBy(F.lit(END).alias("word")).count()
+        tokens = spill(word_counts(docs).unionByName(ends).withColumnRenamed("word", "run"))
+        total, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
+
+        root = f"(count + 1) / {total + distinct + 1} AS probability"
+        shorter, levels = tokens.where(f"count >= {growth.least_count}").selectExpr("*", root), []
+        for depth in range(1, growth.depth + 1):
+            longer = spill(frequent_runs(docs, depth + 1, growth.least_count, shorter, total))
+            if longer.isEmpty():
+                break
+            shorter = spill(_smooth(longer, shorter, depth, growth.parent_weight))
+            levels.append(shorter)
+
+        parts = [tokens.selectExpr("run", "count", "false AS is_node", "0D AS lift")]
+        if levels:
+            parts.append(_grow(union_all(levels), growth.penalty * math.log(total), growth.parent_weight, spill))
+        merged = exprs("max(count) AS count", "bool_or(is_node) AS is_node", "sum(lift) AS lift")
+        runs = pin(union_all(parts).groupBy("run").agg(*merged).withColumn("length", F.size(F.split("run", " "))))
+    return SuffixTree(total, distinct, len(levels), runs)
+
+
+def score_documents(docs: DataFrame, tree: SuffixTree, most_broadcast: int = MOST_BROADCAST_RUNS) -> DataFrame:
     """Replace `text` by `n_tokens`, `n_known`, `base_score` and `score`. Other columns are handed on.
 
     `n_known` counts the tokens seen in training. `score` is the log10 probability of the whole text,
     and `base_score` the same under the root alone. A null or empty text is one end. Every row is
     scored on its own, whatever its id or length and whether or not it is repeated. An input column named
-    like an output is replaced, and no rows give no rows.
+    like an output is replaced, and no rows give no rows. Up to `most_broadcast` runs are broadcast
+    rather than joined, which only affects speed.
+    """
+    spark, lengths = docs.sparkSession, range(1, tree.depth + 2)
+    with releasing_shuffles(spark), scratch_tables(spark) as spill:
+        common, longer = _most_common(tree.runs, most_broadcast), RunFilter.of(tree.runs.where("length > 1"))
+        shared = spark.sparkContext.broadcast((common, longer))
+        rare_columns = ", ".join(f"rare_{length} string" for length in lengths)
+        outputs = f"n_tokens bigint, known bigint, log_counts double, lift double, {rare_columns}"
+        texts = wrap(docs, without="text", text=F.col("text"))
+        walked = map_column(texts, "text", lambda texts: _walk_texts(Tokens.of(texts), lengths, *shared.value), outputs)
+        partial = pin(walked.withColumn("row", F.monotonically_increasing_id()))
+
+        # One length at a time, so that only one of these shuffles is on disk.
+        joined = union_all([spill(_join_rare(partial, tree.runs, length)) for length in lengths])
+        rare = joined.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in joined.columns[1:]))
+        scale = f"log10({tree.train_tokens + tree.distinct_tokens + 1})"
+        base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {scale}"
+        scored = partial.join(rare, "row", "left").selectExpr(
+            "*",
+            "known + coalesce(rare_known, 0) AS n_known",
+            f"{base} AS base_score",
+            f"{base} + lift + coalesce(rare_lift, 0) AS score",
+        )
+        return pin(unwrap(scored, "n_tokens", "n_known", "base_score", "score"))
+
+
+def _smooth(longer: DataFrame, shorter: DataFrame, depth: int, weight: float) -> DataFrame:
+    """Add to each run its `context` of `depth` words and that context's `total` count.
+
+    The last token gets the probability `expected` from the context's parent, and `probability` from the context.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.runs, tree.levels, tree.symbol_counts))
-    outputs = "n_tokens bigint, known bigint, log_counts double, lift double, rare array<string>"
-    texts = wrap(docs, without="text", text=F.col("text"))
-    walked = map_column(texts, "text", lambda texts: _walk_texts(Words.of(texts), *shared.value), outputs)
-    partial = pin(walked.withColumn("row", F.monotonically_increasing_id()))
-
-    # The frequent words are settled by now, so no common word takes part in this join.
-    seen = lookup(partial.selectExpr("row", "explode(rare) AS word"), tree.rare_words, "word")
-    rare = seen.groupBy("row").agg(*exprs("count(*) AS rare_known", "sum(log10(count + 1)) AS rare_log_counts"))
-    scale = f"log10({tree.train_tokens + tree.distinct_tokens + 1})"
-    base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {scale}"
-    scored = partial.join(rare, "row", "left").selectExpr(
-        "*", "known + coalesce(rare_known, 0) AS n_known", f"{base} AS base_score", f"{base} + lift AS score"
+    split = longer.selectExpr(
+        "*", f"substring_index(run, ' ', {depth}) AS context", f"substring_index(run, ' ', -{depth}) AS suffix"
     )
-    return unwrap(scored, "n_tokens", "n_known", "base_score", "score")
-
-
-def _count_extensions(docs: DataFrame, runs: Runs) -> DataFrame:
-    """Return the `key` and `count` of every run that is one token longer than the known ones and may be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(runs)
-
-    def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known = shared.value
-        tokens = known.tokens(Words.of(texts))
-        longest = [tokens, *(found for _, found in known.walk(tokens))][-1]
-        return np.unique(known.extensions(tokens, longest)[2], return_counts=True)
-
-    partial = flat_map(docs.select("text"), count, "key bigint, count bigint")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _grow(runs: Runs, counts: Sequence[np.ndarray], root: np.ndarray, cost: float, weight: float) -> list[Level]:
-    """Smooth every frequent context towards its parent, and make nodes of those that gain more than they cost."""
-    width = len(runs.symbols)
-    levels, parents = [], []
-    # For each run of the current length: its last token's probability, and its number without its first token.
-    probabilities, suffixes = root, None
-    for depth, keys in enumerate(runs.keys):
-        contexts, symbols = np.divmod(keys.to_numpy(), width)
-        parents.append(suffixes)
-        suffixes = runs.keys[depth - 1].get_indexer(suffixes[contexts] * width + symbols) if depth else symbols
-        seen, totals, expected = counts[depth + 1], counts[depth], probabilities[suffixes]
-        probabilities = (seen + weight * expected) / (totals[contexts] + weight)
-
-        others = totals - np.bincount(contexts, seen, len(totals))
-        others_expected = 1 - np.bincount(contexts, expected, len(totals))
-        other_lifts = np.log10((others / others_expected + weight) / (totals + weight))
-        gains = np.bincount(contexts, _divergence(seen, totals[contexts] * expected) - cost, len(totals))
-        gains += _divergence(others, totals * others_expected)
-        levels.append(Level(gains > 0, np.log10(probabilities / expected), other_lifts))
+    inherited = lookup(split, shorter.selectExpr("run AS suffix", "probability AS expected"), "suffix").drop("suffix")
+    counted = lookup(inherited, shorter.selectExpr("run AS context", "count AS total"), "context")
+    return counted.selectExpr("*", f"(count + {weight}D * expected) / (total + {weight}D) AS probability")
 
-    # The way from the root to a retained context consists of nodes too.
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].is_node[parents[depth][levels[depth].is_node]] = True
-    return levels
 
+def _grow(listed: DataFrame, cost: float, weight: float, spill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make nodes of the contexts that gain more than they cost, and return them and their listed continuations.
 
-def _divergence(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Return the terms of a Kullback-Leibler divergence that is weighted by the number of observations."""
-    return seen * np.log(np.divide(seen, expected, out=np.ones(len(seen)), where=seen > 0))
+    A lift is log10 of a node's probability over its parent's. A node carries the lift of the tokens
+    that it does not list, and a listed continuation carries the difference to that.
+    """
+    sums = exprs(
+        "total - sum(count) AS others",
+        "1 - sum(expected) AS others_expected",
+        f"sum({_divergence('count', 'expected')} - {cost}D) AS listed_gain",
+    )
+    other_weight = f"IF(others > 0, others / others_expected, 0) + {weight}D"
+    other_lift = f"log10(({other_weight}) / (total + {weight}D)) AS other_lift"
+    gain = f"listed_gain + {_divergence('others', 'others_expected')} AS gain"
+    contexts = spill(listed.groupBy("context", "total").agg(*sums).selectExpr("context", "total", other_lift, gain))
 
+    # The way from the root to a retained context consists of nodes too.
+    suffixes = "transform(sequence(1, size(split(context, ' '))), n -> substring_index(context, ' ', -n))"
+    on_the_way = contexts.where("gain > 0").selectExpr(f"explode({suffixes}) AS context").distinct()
+    nodes = spill(contexts.join(on_the_way, "context", "left_semi"))
+    continuations = lookup(listed, nodes.select("context", "other_lift"), "context").selectExpr(
+        "run", "count", "false AS is_node", "log10(probability / expected) - other_lift AS lift"
+    )
+    return continuations.unionByName(
+        nodes.selectExpr("context AS run", "total AS count", "true AS is_node", "other_lift AS lift")
+    )
 
-def _walk_texts(words: Words, runs: Runs, levels: Sequence[Level], symbol_counts: np.ndarray) -> tuple:
-    """Return what the broadcast part of a model says about each text, and the rare words that it leaves open.
 
-    The lifts on the way from the root to a token's longest context add up to that node's lift over the root.
-    """
-    tokens = runs.tokens(words)
-    lifts = np.zeros(len(tokens))
-    for level, (contexts, continued) in zip(levels, runs.walk(tokens)):
-        in_tree = (contexts != _ABSENT) & level.is_node[contexts]
-        listed, other = in_tree & (continued != _ABSENT), in_tree & (continued == _ABSENT)
-        lifts[listed] += level.listed_lifts[continued[listed]]
-        lifts[other] += level.other_lifts[contexts[other]]
-
-    sizes = words.counts + 1
-    counts = np.where(tokens == _ABSENT, 0, symbol_counts[tokens])
-    known, log_counts, lift, rare = (
-        np.add.reduceat(values, np.cumsum(sizes) - sizes)
-        for values in (counts > 0, np.log10(counts + 1), lifts, tokens == _ABSENT)
-    )
-    rare_words = words.distinct.take(words.codes[tokens[tokens != _END_SYMBOL] == _ABSENT])
-    return sizes, known, log_counts, lift, as_lists(rare_words, rare)
+def _divergence(seen: str, expected: str) -> str:
+    """Return one term of a Kullback-Leibler divergence that is weighted by the `total` of observations."""
+    return f"IF({seen} > 0, {seen} * ln({seen} / (total * {expected})), 0)"
+
+
+@dataclass(frozen=True)
+class _Common:
+    """The broadcast rows of a model, in the order of their `hashes`."""
+
+    hashes: pd.Index
+    rows: pa.RecordBatch
+
+    def find(self, runs: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the count and the lift of each run, or zeros if no row here is spelled like it."""
+        at = self.hashes.get_indexer(hashes)
+        found = self.rows.take(pa.array(at, mask=at < 0))
+        same = pc.equal(found["run"], runs).fill_null(False)
+        return pc.if_else(same, found["count"], 0).to_numpy(), pc.if_else(same, found["lift"], 0.0).to_numpy()
+
+
+def _most_common(runs: DataFrame, most: int) -> _Common:
+    """Collect up to `most` of the most common runs. Of two with the same hash, one is left to the join."""
+    places = runs.groupBy("count").agg(F.expr(f"sum(1 + octet_length(run) DIV {_BYTES_PER_PLACE})")).collect()
+    counts, sizes = np.array(sorted(places, reverse=True), np.int64).reshape(-1, 2).T
+    highest_joined = counts[np.cumsum(sizes) > most].max(initial=0)
+    common = runs.where(f"count > {highest_joined}").select("run", "count", "lift").toArrow()
+    rows = pa.record_batch({name: common[name].combine_chunks() for name in common.column_names})
+    hashes, firsts = np.unique(hash_runs(rows["run"]), return_index=True)
+    return _Common(pd.Index(hashes), rows.take(firsts))
+
+
+def _walk_texts(tokens: Tokens, lengths: range, common: _Common, longer: RunFilter) -> tuple:
+    """Return what the broadcast part of a model says about each text, and by length the rare runs left open."""
+    n_texts = len(tokens.counts)
+
+    def packed(runs: pa.Array, owners: np.ndarray) -> pa.Array:
+        return pc.binary_join(as_lists(runs, np.bincount(owners, minlength=n_texts)), "\t")
+
+    hashes = np.empty(len(tokens.distinct), np.uint64)
+    hashes[tokens.codes] = tokens.hashes
+    counts, lifts = (values[tokens.codes] for values in common.find(tokens.distinct, hashes))
+    rare = [packed(tokens.distinct.take(tokens.codes[counts == 0]), tokens.owners[counts == 0])]
+    for length in lengths[1:]:
+        ends = np.flatnonzero(tokens.may_end(length, longer))
+        runs = tokens.spell(length, ends)
+        run_counts, run_lifts = common.find(runs, tokens.run_hashes(length)[ends])
+        lifts[ends] += run_lifts
+        rare.append(packed(runs.filter(run_counts == 0), tokens.owners[ends[run_counts == 0]]))
+
+    starts = np.cumsum(tokens.counts) - tokens.counts
+    sums = (np.add.reduceat(values, starts) for values in (counts > 0, np.log10(counts + 1), lifts))
+    return tokens.counts, *sums, *rare
+
+
+def _join_rare(partial: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Return for each `row` what its rare runs of `length` tokens add to `known`, `log_counts` and `lift`."""
+
+    def unpack(rows: pa.Array, packed: pa.Array) -> tuple[pa.Array, pa.Array]:
+        split = pc.split_pattern(packed, "\t")
+        return rows.take(split.value_parent_indices()), split.flatten()
+
+    packed = partial.select("row", f"rare_{length}").where(f"rare_{length} != ''")
+    seen = lookup(flat_map(packed, unpack, "row bigint, run string"), runs.where(f"length = {length}"), "run")
+    known, log_counts = ("count(*)", "sum(log10(count + 1))") if length == 1 else ("0L", "0D")
+    return seen.groupBy("row").agg(*exprs(f"{known} AS known", f"{log_counts} AS log_counts", "sum(lift) AS lift"))

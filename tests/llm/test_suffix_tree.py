@@ -5,8 +5,10 @@ from collections import Counter
 from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 
+from rollbook.llm.runs import RunFilter
 from rollbook.llm.suffix_tree import Growth, score_documents, train_suffix_tree
 from tests.helpers import tuples
 from tests.llm.corpora import documents, odd_rows, windows, words_of
@@ -25,10 +27,9 @@ class PlainTree:
         self.counts = Counter(run for tokens in streams for length in lengths for run in windows(tokens, length))
         self.total = sum(map(len, streams))
         self.vocabulary = {token for tokens in streams for token in tokens}
-        support = max(growth.least_count, math.ceil(growth.least_share * self.total))
         self.listed = {}
         for run, count in self.counts.items():
-            if len(run) > 1 and count >= support:
+            if len(run) > 1 and count >= growth.least_count:
                 self.listed.setdefault(run[:-1], {})[run[-1]] = count
         self.probability = cache(self._probability)
         retained = filter(self._diverges, self.listed)
@@ -70,7 +71,7 @@ def made_up_texts(seed, count):
     ]
 
 
-@pytest.mark.parametrize("growth", [Growth(), Growth(depth=2, least_share=0.01, parent_weight=1)])
+@pytest.mark.parametrize("growth", [Growth(), Growth(depth=2, least_count=109, parent_weight=1)])
 def test_scores_equal_those_of_a_tree_built_by_hand(strained_spark, growth):
     training, unseen = made_up_texts(1, 300), made_up_texts(2, 40)
     tree, plain = train_suffix_tree(documents(strained_spark, training), growth), PlainTree(training, growth)
@@ -78,10 +79,41 @@ def test_scores_equal_those_of_a_tree_built_by_hand(strained_spark, growth):
 
     assert scores == [plain.scores(text) for text in unseen]
     assert (tree.train_tokens, tree.distinct_tokens) == (plain.total, len(plain.vocabulary))
-    assert 1 + sum(level.is_node.sum() for level in tree.levels) == len(plain.nodes)
+    assert 1 + tree.runs.where("is_node").count() == len(plain.nodes)
     assert sum(score for *_, score in scores) > 0.7 * sum(base for *_, base, _ in scores)
 
 
+def test_a_pair_seen_five_times_is_learned_among_six_million_tokens(spark):
+    training = ["filler " * 60_000] * 100 + ["seldom seen"] * 5
+    tree = train_suffix_tree(documents(spark, training))
+    [(base, score)] = tuples(score_documents(documents(spark, ["seldom seen"]), tree), "base_score", "score")
+
+    def smoothed(inherited):
+        """Five of five cases, and twenty tokens drawn from the parent."""
+        return (5 + 20 * inherited) / 25
+
+    word, end = ((count + 1) / (6_000_115 + 4 + 1) for count in (5, 105))
+    assert base == pytest.approx(math.log10(word * word * end), rel=1e-9)
+    assert score == pytest.approx(math.log10(word * smoothed(word) * smoothed(smoothed(end))), rel=1e-9)
+
+
+def test_long_words_are_contexts_and_continuations_too(spark):
+    training = [*made_up_texts(1, 50), *[f"before {'long' * 50} after"] * 9]
+    tree, plain = train_suffix_tree(documents(spark, training)), PlainTree(training, Growth())
+    assert tuples(score_documents(documents(spark, training[-1:]), tree), *SCORES) == [plain.scores(training[-1])]
+
+
+@pytest.mark.parametrize("full_filter", [False, True])
+def test_scores_depend_neither_on_what_is_broadcast_nor_on_the_filter(strained_spark, monkeypatch, full_filter):
+    if full_filter:
+        monkeypatch.setattr(RunFilter, "of", lambda runs: RunFilter(np.array([-1])))
+    training, unseen = made_up_texts(1, 300), made_up_texts(2, 40)
+    tree, plain = train_suffix_tree(documents(strained_spark, training)), PlainTree(training, Growth())
+    for most_broadcast in (0, 40):
+        scored = score_documents(documents(strained_spark, unseen), tree, most_broadcast)
+        assert tuples(scored.orderBy("doc_id"), *SCORES) == [plain.scores(text) for text in unseen]
+
+
 def test_only_telling_contexts_become_nodes_and_each_node_is_a_distribution():
     plain = PlainTree(made_up_texts(1, 300), Growth())
     assert {("one", "and", "the"), ("and", "the"), ("the",)} <= plain.nodes
