@@ -1,25 +1,38 @@
 """Which courses belong together, found by passing labels from course to student to course.
 
 No pairs of courses are formed, so a vote costs the same for every enrollment however many
-courses its student has.
+courses its student has. Nearly all courses settle in the first few votes. From then on only the
+students of courses that moved are asked again, and the tally is corrected by what they now say.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.sql import exprs
 from rollbook.model import Database
-from rollbook.plans.joins import lookup
+from rollbook.plans.frames import union_all
+from rollbook.plans.joins import fits_broadcast, hashed, lookup, repeated_join, rows_matching
 from rollbook.plans.lineage import pin, scratch_tables
 from rollbook.plans.ordering import first_rows_per_group
+from rollbook.plans.skew import distinct_rows, hot_keys, partitions_for, split_off_hot
 
 logger = logging.getLogger(__name__)
 
+Spill = Callable[[DataFrame], DataFrame]
+ToStudents = Callable[[DataFrame], list[DataFrame]]
+
+# If the courses that moved hold more than this share of the memberships, counting anew costs less than correcting.
+_RECOUNT_SHARE = 0.05
+_SPOKEN = ("course_id", "label", "voice")
+
 
 def course_communities(db: Database) -> DataFrame:
     """Split the catalog into groups of courses that share many students.
@@ -32,17 +45,33 @@ def course_communities(db: Database) -> DataFrame:
     Returns `course_id`, `community_id` (the community's lowest course id) and `community_size`; a
     course that shares no student is a community of its own.
     """
-    with scratch_tables(db.course.sparkSession) as spill:
-        enrolled = db.enrollment.select("student_id", "course_id").distinct()
-        memberships = spill(enrolled.join(db.keyed("course"), "course_id"))
+    spark = db.course.sparkSession
+    enrolled = db.enrollment.select("student_id", "course_id")
+    partitions = partitions_for(spark, enrolled.count())
+    hot = hot_keys(enrolled, "student_id")
+    with scratch_tables(spark) as spill:
+        memberships = spill(distinct_rows(enrolled, partitions).join(hashed(db.keyed("course")), "course_id"))
+        sizes = memberships.groupBy("course_id").agg(F.expr("count(*) AS size"))
         # Whole-number weights add up to the same sum in any order, which keeps ties repeatable.
-        voices = memberships.groupBy("course_id").agg(F.expr("ceil(1e6 / sqrt(count(*))) AS voice"))
+        voices = sizes.selectExpr("*", "ceil(1e6 / sqrt(size)) AS voice")
         start = "course_id AS label", "array(course_id) AS tried", "0L AS returned_for"
-        labels = spill(voices.selectExpr("*", *start))
-        for iteration in itertools.count(1):
-            labels = spill(_vote(memberships, labels, only_downwards=iteration % 2 == 1))
-            if labels.where("restless").isEmpty():
-                break
+        labels = spill(voices.selectExpr("*", *start, "struct(course_id AS heard, 0L AS votes) AS best"))
+        by_student = partial(split_off_hot, key="student_id", hot=hot, partitions=partitions)
+        with _handing_out(memberships, labels.select(*_SPOKEN), by_student) as hand_out:
+            moved_share, tallies = 1.0, []
+            for iteration in itertools.count(1):
+                if moved_share > _RECOUNT_SHARE:
+                    held = [part.selectExpr("*", "1 AS sign") for part in hand_out(labels.select(*_SPOKEN))]
+                    tallies = [spill(_tally(_ballots(*held), "is_other"))]
+                    labels = _with_best(labels, tallies[0], spill)
+                elif moved_share > 0:
+                    tallies.append(spill(_corrections(memberships, labels, hot, spill)))
+                    labels = _with_best(labels, _corrected(tallies, labels), spill)
+                labels = spill(_move(labels, only_downwards=iteration % 2 == 1))
+                outcome = labels.selectExpr("any(restless)", "sum(IF(label = last_label, 0, size)) / sum(size)")
+                restless, moved_share = outcome.first()
+                if not restless:
+                    break
         logger.info("Course communities settled after %d iterations", iteration)
         labels = pin(labels.select("course_id", "label"))
 
@@ -52,31 +81,105 @@ def course_communities(db: Database) -> DataFrame:
     return placed.selectExpr("course_id", *or_alone)
 
 
-def _vote(memberships: DataFrame, labels: DataFrame, only_downwards: bool) -> DataFrame:
-    """Return the labels after one vote, and which courses were `restless` under the old ones.
+@contextmanager
+def _handing_out(memberships: DataFrame, labels: DataFrame, by_student: ToStudents) -> Iterator[ToStudents]:
+    """Lay the memberships out once, and yield a function that gives them labels and splits them `by_student`.
+
+    If the labels can be broadcast, the memberships lie by student and never move again. Otherwise they
+    lie by course, and move once for each vote.
+    """
+    if not fits_broadcast(labels):
+        with repeated_join(memberships, "course_id", spread_by="student_id") as join:
+            yield lambda current: by_student(join(current))
+        return
+
+    parts = [part.persist() for part in by_student(memberships)]
+    try:
+        yield lambda current: [part.join(F.broadcast(current), "course_id") for part in parts]
+    finally:
+        for part in parts:
+            part.unpersist()
+
+
+def _ballots(ordinary: DataFrame, *hot: DataFrame) -> DataFrame:
+    """Return the label that each course has `heard` from each student, and its `votes` times their `sign`."""
+    options = []
+    for one in ("two[0]", "element_at(two, -1)"):
+        against = f"IF({one}.label = label, voice, 0) - {one}.strength"
+        options.append(f"struct({against} AS against, -{one}.loudest AS quietest, {one}.label AS heard)")
+    informed = union_all([_with_favourites(ordinary), *map(_with_favourites_of_hot, hot)])
+    advised = informed.selectExpr("course_id", "label", "sign", f"inline(array(least({', '.join(options)})))")
+    return advised.where("against < 0").selectExpr(
+        "course_id", "heard", "heard <> label AS is_other", "-sign * against AS votes"
+    )
+
+
+def _with_favourites(held: DataFrame) -> DataFrame:
+    """Add each student's `two` strongest labels to rows that lie by student, without a shuffle."""
+    student, label = "OVER (PARTITION BY student_id, sign)", "OVER (PARTITION BY student_id, sign, label)"
+    weighed = held.selectExpr("*", f"struct(sum(voice) {label}, max(voice) {label}, ~label) AS weight")
+    led = weighed.selectExpr("*", f"max(weight) {student} AS leader")
+    ranked = led.selectExpr("*", f"coalesce(max(IF(weight = leader, NULL, weight)) {student}, leader) AS runner_up")
+    two = (f"struct({x}.col1 AS strength, {x}.col2 AS loudest, ~{x}.col3 AS label)" for x in ("leader", "runner_up"))
+    return ranked.selectExpr(*held.columns, f"array({', '.join(two)}) AS two")
+
+
+def _with_favourites_of_hot(held: DataFrame) -> DataFrame:
+    """Like `_with_favourites`, for students whose rows are too many for one task."""
+    student = ["student_id", "sign"]
+    strengths = held.groupBy(*student, "label").agg(*exprs("sum(voice) AS strength", "max(voice) AS loudest"))
+    leading = first_rows_per_group(strengths, ", ".join(student), ["-strength", "-loudest", "label"], 2)
+    favourites = leading.groupBy(*student).agg(F.expr("collect_list(struct(strength, loudest, label)) AS two"))
+    return lookup(held, favourites, student)
+
+
+def _tally(ballots: DataFrame, *carried: str) -> DataFrame:
+    return ballots.groupBy("course_id", "heard", *carried).agg(F.expr("sum(votes) AS votes")).where("votes <> 0")
+
+
+def _corrections(memberships: DataFrame, labels: DataFrame, hot: list[int], spill: Spill) -> DataFrame:
+    """Return what the last moves add to the tally: their students' new ballots, less their former ones."""
+    moved = labels.where("label <> last_label")
+    students = spill(rows_matching(memberships, moved, "course_id").select("student_id"))
+    asked = spill(rows_matching(memberships, students, "student_id"))
+    held = asked.join(hashed(rows_matching(labels.select(*_SPOKEN, "last_label"), asked, "course_id")), "course_id")
+    parts = split_off_hot(held, "student_id", hot, partitions_for(asked.sparkSession, 2 * asked.count()))
+    now_and_before = "stack(2, 1, label, -1, last_label) AS (sign, label)"
+    return _tally(_ballots(*(part.selectExpr("student_id", "course_id", "voice", now_and_before) for part in parts)))
+
+
+def _corrected(tallies: list[DataFrame], labels: DataFrame) -> DataFrame:
+    """Add up a full count and its corrections, for the courses that the last correction names."""
+    named = tallies[-1]
+    tally = _tally(rows_matching(union_all(tallies), named, "course_id"))
+    own = hashed(rows_matching(labels.select("course_id", "label"), named, "course_id"))
+    return tally.join(own, "course_id").selectExpr(*tally.columns, "heard <> label AS is_other")
+
+
+def _with_best(labels: DataFrame, tally: DataFrame, spill: Spill) -> DataFrame:
+    """Renew the `best` label of the courses in `tally`. A tie goes to a course's own label, then to the lowest."""
+    best = F.expr("min_by(struct(heard, votes), struct(-votes, is_other, heard)) AS best")
+    winners = spill(tally.groupBy("course_id").agg(best).select("course_id", "best.*"))
+    renewed = F.expr("IF(heard IS NULL, best, struct(heard, votes))")
+    return labels.join(hashed(winners), "course_id", "left").withColumn("best", renewed).select(*labels.columns)
+
+
+def _move(labels: DataFrame, only_downwards: bool) -> DataFrame:
+    """Return the labels after one vote, and which courses were `restless` under their `last_label`.
 
     A course goes back to a label that it has `tried` only for more votes than it last `returned_for`,
     so the moving has to end. In every other vote it may move only to a lower label, which keeps two
     courses from swapping theirs.
     """
-    held = lookup(memberships, labels.select("course_id", "label", "voice"), "course_id")
-    strengths = held.groupBy("student_id", "label").agg(*exprs("sum(voice) AS strength", "max(voice) AS loudest"))
-    leading = first_rows_per_group(strengths, "student_id", ["-strength", "-loudest", "label"], 2).groupBy("student_id")
-    favourites = leading.agg(F.expr("collect_list(struct(strength, loudest, label)) AS two"))
-
-    without_own = "one.strength - IF(one.label = label, voice, 0)"
-    advice = f"array_min(transform(two, one -> struct(-({without_own}) AS against, -one.loudest, one.label AS heard)))"
-    ballots = lookup(held, favourites, "student_id").selectExpr("course_id", f"inline(array({advice}))")
-    tally = ballots.where("against < 0").groupBy("course_id", "heard").agg(F.expr("-sum(against) AS votes"))
-
-    options = lookup(tally, labels.select("course_id", "label"), "course_id").groupBy("course_id")
-    best = options.agg(F.expr("min(struct(-votes, heard <> label, heard, votes)) AS best"))
     back = "array_contains(tried, best.heard)"
-    restless = f"coalesce(best.heard <> label AND (NOT {back} OR best.votes > returned_for), false)"
+    restless = f"best.heard <> label AND (NOT {back} OR best.votes > returned_for)"
     moves = f"{restless} AND best.heard < label" if only_downwards else restless
-    return labels.join(best, "course_id", "left").selectExpr(
+    return labels.selectExpr(
         "course_id",
+        "size",
         "voice",
+        "best",
+        "label AS last_label",
         f"IF({moves}, best.heard, label) AS label",
         f"IF({moves}, array_union(tried, array(best.heard)), tried) AS tried",
         f"IF({moves} AND {back}, best.votes, returned_for) AS returned_for",

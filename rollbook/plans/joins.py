@@ -37,11 +37,23 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Spark takes a pinned result to be as large as the tables that it came from. It would learn the
     true size only after shuffling the other side of the join, which may be the largest table.
     """
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether flat rows are small enough to broadcast, in a session that allows it."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return rows
+        return False
     widths = (f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in rows.dtypes)
-    size = rows.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0]
-    return F.broadcast(rows) if size <= MOST_BROADCAST_BYTES else rows
+    return rows.selectExpr(f"coalesce(sum(8L + {' + '.join(widths)}), 0)").first()[0] <= MOST_BROADCAST_BYTES
+
+
+def hashed(parents: DataFrame) -> DataFrame:
+    """Mark flat rows, about one per key, as the hash table of a join: whole if small, else partition by partition.
+
+    Their many children then stream past. A merge join would sort them, all those of a hot key in one task.
+    """
+    return parents.hint("broadcast" if fits_broadcast(parents) else "shuffle_hash")
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

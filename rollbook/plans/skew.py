@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from rollbook.functions.sql import one_of_ids
 
 HOT_ROWS_SETTING = "spark.rollbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.rollbook.taskRows"
+DEFAULT_TASK_ROWS = 700_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -19,6 +22,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Return how many partitions keep all cores busy and give a task about `spark.rollbook.taskRows` rows at most.
+
+    Adaptive execution sizes a task by compressed bytes. Rows of a few ids take ten times as much in a
+    sort or a hash table, and more if they fan out, so such steps are sized by their rows instead.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / task_rows))
+
+
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """Estimate which values of the id column `key` have more rows than `spark.rollbook.hotKeyRows`.
 
@@ -34,6 +47,22 @@ def hot_keys(rows: DataFrame, key: str) -> list[int]:
     return [row[key] for row in largest.take(shuffle_partitions(spark))]
 
 
+def split_off_hot(rows: DataFrame, key: str, hot: Sequence[int], partitions: int) -> list[DataFrame]:
+    """Return the rows of the ordinary keys and then, if any key is hot, the rows of the hot ones.
+
+    The first part is partitioned by `key`, so that no step within a key shuffles it again. The second
+    is left as it lies, for each step to spread by its own finer groups.
+    """
+    is_hot = one_of_ids(key, hot)
+    ordinary = rows.where(f"({is_hot}) IS NOT TRUE").repartition(partitions, key)
+    return [ordinary, rows.where(is_hot)] if hot else [ordinary]
+
+
+def distinct_rows(rows: DataFrame, partitions: int) -> DataFrame:
+    """Drop repeats where they are rare. A plain `distinct` would first fill a hash table with each input split."""
+    return rows.repartition(partitions, *rows.columns).distinct()
+
+
 def salted(rows: DataFrame, key: str, hot: Sequence[int], spread_by: str) -> tuple[DataFrame, list[str]]:
     """Return `rows` and the columns to partition them by: `key`, and a `_salt` if any key is hot.
 
