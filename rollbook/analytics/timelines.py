@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.sql import exprs
 from rollbook.model import Database
 from rollbook.operators.reports import count_per_course
+from rollbook.plans.frames import union_all
+from rollbook.plans.joins import hashed
+from rollbook.plans.skew import distinct_rows, hot_keys, partitions_for, split_off_hot
 
 
 def ongoing_by_day(db: Database) -> DataFrame:
@@ -30,15 +33,14 @@ def ongoing_by_day(db: Database) -> DataFrame:
 
 def student_peak_load(db: Database) -> DataFrame:
     """Return the most undropped courses each student has at once, the first such day, and its credits."""
-    held = (
-        db.enrollment.where("status <> 'dropped'")
-        .select("student_id", "course_id")
-        .distinct()
-        .join(_dated_courses(db, "credits"), "course_id")
-    )
-    steps = _running_sums(held, "student_id", courses="1", credits="credits")
+    partitions = partitions_for(db.enrollment.sparkSession, 2 * db.enrollment.count())
+    undropped = db.enrollment.where("status <> 'dropped'").select("student_id", "course_id")
+    held = distinct_rows(undropped, partitions).join(hashed(_dated_courses(db, "credits")), "course_id")
     peak = "min(struct(-courses AS fewer, day, courses, credits)) AS peak"
-    peaks = steps.groupBy("student_id").agg(F.expr(peak))
+    peaks = union_all(
+        _running_sums(part, "student_id", courses="1", credits="credits").groupBy("student_id").agg(F.expr(peak))
+        for part in split_off_hot(held, "student_id", hot_keys(undropped, "student_id"), partitions)
+    )
     return peaks.selectExpr(
         "student_id", "peak.courses AS peak_courses", "peak.day AS peak_date", "peak.credits AS peak_credits"
     )

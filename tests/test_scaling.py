@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from random import Random
 
 import pytest
 
 from rollbook import Database
-from rollbook.analytics import communities
+from rollbook.analytics import communities, timelines
 from tests.helpers import database, frame, tuples
 
 TASK_ROWS = 500
@@ -88,3 +89,16 @@ def test_corrected_tallies_and_hot_students_give_the_communities_of_a_full_count
         return sorted(tuples(communities.course_communities(db)))
 
     assert found(strained_spark, recount_share=0.99) == found(spark, recount_share=0)
+
+
+def rows_per_sorting_task(rows) -> float:
+    """Return the most shuffled rows per task of any step that sorts them or gathers them in lists."""
+    sorting = (node for node in executed(rows) if re.search("^Sort |collect_list", node.simpleString(99)))
+    shares = (shuffled_rows(nodes_below(node, True)) / max(node.execute().getNumPartitions(), 1) for node in sorting)
+    return max(shares, default=0)
+
+
+def test_peak_loads_are_found_in_bounded_tasks(session):
+    peaks = timelines.student_peak_load(school(session))
+    assert sorted(tuples(peaks)) == [(student_id, 4, date(2024, 3, 1), 12) for student_id in range(1, 3001)]
+    assert 0 < rows_per_sorting_task(peaks) <= TASK_ROWS
