@@ -10,7 +10,8 @@ from rollbook.functions.sql import exprs, one_of_ids
 from rollbook.model import Database
 from rollbook.operators.overview import status_counts_per_course
 from rollbook.plans.frames import union_all
-from rollbook.plans.skew import hot_keys
+from rollbook.plans.joins import hashed
+from rollbook.plans.skew import hot_keys, partitions_for
 
 _AXES = ("teacher_id", "level", "start_month")
 _ADDITIVE = ("course_count", *STATUS_COUNT_NAMES)
@@ -28,12 +29,14 @@ def overview_cube(db: Database) -> DataFrame:
         .where("start_month IS NOT NULL")
         .join(db.keyed("teacher"), "teacher_id", "left_semi")
     )
-    students = db.enrollment.join(courses, "course_id").select("student_id", *_AXES)
+    students = db.enrollment.join(hashed(courses), "course_id").select("student_id", *_AXES)
     is_hot = one_of_ids("student_id", hot_keys(db.enrollment, "student_id"))
+    # A task sorts its rows once for each axis.
+    partitions = partitions_for(db.enrollment.sparkSession, len(_AXES) * db.enrollment.count())
     counted = courses.join(status_counts_per_course(db.enrollment), "course_id", "left")
     parts = [
         counted.cube(*_AXES).agg(*exprs(*sums(*_ADDITIVE))),
-        _count_first_sightings(students.where(f"NOT ({is_hot})")),
+        _count_first_sightings(students.where(f"NOT ({is_hot})").repartition(partitions, "student_id")),
         students.where(is_hot).cube(*_AXES).agg(F.expr("count(DISTINCT student_id) AS distinct_students")),
     ]
     merged = (f"coalesce(sum({column}), 0) AS {column}" for column in (*_ADDITIVE, "distinct_students"))

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from rollbook import Database
-from rollbook.analytics import communities, timelines
+from rollbook.analytics import communities, cube, timelines
 from tests.helpers import database, frame, tuples
 
 TASK_ROWS = 500
@@ -102,3 +102,9 @@ def test_peak_loads_are_found_in_bounded_tasks(session):
     peaks = timelines.student_peak_load(school(session))
     assert sorted(tuples(peaks)) == [(student_id, 4, date(2024, 3, 1), 12) for student_id in range(1, 3001)]
     assert 0 < rows_per_sorting_task(peaks) <= TASK_ROWS
+
+
+def test_the_cube_counts_students_in_bounded_tasks(session):
+    totals = cube.overview_cube(school(session))
+    assert tuples(totals, "total_enrollments", "distinct_students") == [(12_000, 3000)] * 8
+    assert 0 < rows_per_sorting_task(totals) <= TASK_ROWS
