@@ -13,10 +13,10 @@ from rollbook.functions.sql import exprs, id_list
 from rollbook.model import Database
 from rollbook.operators.reports import count_per_course
 from rollbook.plans.frames import union_all
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import hashed, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import OrderedGroups, first_rows_per_group, number_rows
-from rollbook.plans.skew import hot_keys, salted
+from rollbook.plans.skew import hot_keys, partitions_for, salted, split_off_hot
 from rollbook.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,10 @@ QUALITY = "course_suggestions_quality"
 _SCORE_UNIT = 1_000_000
 # So many of the most popular courses travel with the plan. Only a student who has more needs a join.
 _CARRIED_RANKS = 1000
+# Offers travel to their student in lists of at most so many courses, which is far cheaper than a row for each.
+_LISTED_OFFERS = 16
+# A long history is read in stretches of so many courses, which different tasks can take.
+_STRETCH = 1000
 
 
 @dataclass(frozen=True)
@@ -61,9 +65,15 @@ def recommend_courses(
     sized = db.keyed("course").join(count_per_course(taken, "students"), "course_id", "left")
     courses = number_rows(sized, ["-coalesce(students, 0)", "course_id"], "popularity_rank")
     longest = taken.selectExpr("coalesce(max(place), 0)").first()[0]
+    ranking = courses.select("popularity_rank", "course_id")
+    leaders = [course_id for _, course_id in sorted(ranking.where(f"popularity_rank <= {_CARRIED_RANKS}").collect())]
     popular = _popular_offers(db, taken, courses, longest, limit)
-    offers = union_all([_successor_offers(taken, courses, longest, model), popular])
-    draft = store.latest().write({SUGGESTIONS: _best_untaken(offers, taken, limit, hot_students)})
+    own = taken.selectExpr("student_id", "array(course_id) AS offered", "true AS taken")
+    offers = union_all([_successor_offers(taken, courses, longest, model), popular, own])
+    offer_count = db.enrollment.count() * model.successors + db.student.count() * limit
+    parts = split_off_hot(offers, "student_id", hot_students, partitions_for(offers.sparkSession, offer_count))
+    best = union_all(_best_untaken(_one_by_one(part, leaders, model), limit) for part in parts)
+    draft = store.latest().write({SUGGESTIONS: best})
 
     checked = hidden.join(draft.table(SUGGESTIONS), ["student_id", "course_id"], "left")
     quality = checked.selectExpr("count(*) AS held_out", "try_divide(count(position), count(*)) AS hit_rate").first()
@@ -73,55 +83,91 @@ def recommend_courses(
 
 def _course_history(db: Database, hot_students: Sequence[int]) -> DataFrame:
     """Return each student's distinct courses, with their `place` in time among that student's `courses`."""
+    enrollment, student = salted(db.enrollment, "student_id", hot_students, spread_by="course_id")
     pairs = (
-        db.enrollment.groupBy("student_id", "course_id")
+        enrollment.repartition(partitions_for(enrollment.sparkSession, enrollment.count()), *student)
+        .groupBy(*student, "course_id")
         .agg(F.expr("min(enrollment_date) AS since"))
-        .join(db.keyed("course"), "course_id")
+        .drop("_salt")
+        .join(hashed(db.keyed("course")), "course_id")
         .join(db.keyed("student"), "student_id")
     )
     in_order = OrderedGroups.of(pairs, "student_id", ["since", "course_id"], hot_students)
     return pin(in_order.with_position("place").with_size("courses").rows().drop("since"))
 
 
+def _steps(taken: DataFrame, steps_ahead: int) -> DataFrame:
+    """Pair each course with every `successor` that its student took within `steps_ahead` after it."""
+    # A row is copied into the earlier stretches from which it is within reach.
+    stretches = f"explode(sequence(greatest(place - {steps_ahead:d}, 0) DIV {_STRETCH}, place DIV {_STRETCH}))"
+    rows = taken.selectExpr("student_id", "place", "course_id", f"{stretches} AS stretch")
+    reach = f"PARTITION BY student_id, stretch ORDER BY place ROWS BETWEEN CURRENT ROW AND {steps_ahead:d} FOLLOWING"
+    return (
+        rows.repartition(partitions_for(taken.sparkSession, taken.count()), "student_id", "stretch")
+        .selectExpr("*", f"collect_list(struct(place, course_id)) OVER ({reach}) AS ahead")
+        .where(f"stretch = place DIV {_STRETCH}")
+        .selectExpr("course_id", "place", "inline(ahead) AS (later_place, successor)")
+        .where("later_place > place")
+    )
+
+
 def _successor_offers(taken: DataFrame, courses: DataFrame, longest: int, model: SuccessorModel) -> DataFrame:
-    """Offer the successors of each student's courses, with the share who took them as `evidence`."""
-    later = f"explode(sequence(place + 1, place + least(steps_since, {model.steps_ahead:d}))) AS place"
-    ahead = taken.where("steps_since > 0").selectExpr("student_id", "course_id", later)
-    steps = ahead.join(taken.selectExpr("student_id", "place", "course_id AS successor"), ["student_id", "place"])
-    counted = steps.groupBy("course_id", "successor").count()
+    """List as `offered` the successors of each student's courses, with the `takers` among that course's `students`."""
+    counted = _steps(taken, model.steps_ahead).groupBy("course_id", "successor").count()
     ranked = first_rows_per_group(counted, "course_id", ["-count", "successor"], model.successors + longest)
-    share = f"count / (students + {model.prior_students:d}) AS share"
-    successors = ranked.join(courses, "course_id").selectExpr("course_id", "position", "successor", share)
-
-    positions = f"explode(sequence(1, {model.successors:d} + IF(steps_since = 0, int(place), 0))) AS position"
-    offers = lookup(taken.selectExpr("*", positions), successors, ["course_id", "position"])
-    evidence = f"ceil({_SCORE_UNIT} * share * pow({model.decay}D, steps_since)) AS evidence"
-    return offers.selectExpr("student_id", "successor AS course_id", evidence)
+    skipped = F.expr(f"position - 1 - (position - 1) % {_LISTED_OFFERS} AS skipped")
+    listed = F.expr("sort_array(collect_list(struct(position, successor, count))) AS listed")
+    lists = ranked.join(courses, "course_id").groupBy("course_id", "popularity_rank", "students", skipped).agg(listed)
+    successors = lists.selectExpr("course_id", "students", "skipped", "listed.successor", "listed.count")
+
+    wanting = taken.selectExpr("*", f"{model.successors:d} + IF(steps_since = 0, int(place), 0) AS wanted")
+    asking = wanting.selectExpr("*", f"explode(sequence(0, greatest(wanted - 1, 0), {_LISTED_OFFERS})) AS skipped")
+    return lookup(asking, successors, ["course_id", "skipped"]).selectExpr(
+        "student_id",
+        "slice(successor, 1, wanted - skipped) AS offered",
+        "slice(count, 1, wanted - skipped) AS takers",
+        "students",
+        "steps_since",
+    )
 
 
 def _popular_offers(db: Database, taken: DataFrame, courses: DataFrame, longest: int, limit: int) -> DataFrame:
-    """Offer a student with n courses the n + `limit` most popular, of which at least `limit` are new."""
-    first_ranks = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS popularity_rank")
-    wanted = first_ranks.union(taken.selectExpr("student_id", f"place + {limit:d} AS popularity_rank"))
-    ranking = courses.select("popularity_rank", "course_id")
-    leaders = [course_id for _, course_id in sorted(ranking.where(f"popularity_rank <= {_CARRIED_RANKS}").collect())]
-    leader = f"get(CAST(array({id_list(leaders)}) AS array<bigint>), int(popularity_rank) - 1) AS course_id"
-    offers = wanted.where(f"popularity_rank <= {len(leaders)}").selectExpr("*", leader)
+    """Offer a student with n courses the n + `limit` most popular, of which at least `limit` are new.
+
+    A row stands for the ranks from `first_rank` to `last_rank`. Only those beyond the carried ones are `offered` by id.
+    """
+    first_ranks = db.keyed("student", "1L AS first_rank", f"{limit:d}L AS last_rank")
+    further_ranks = taken.where("steps_since = 0").selectExpr("student_id", f"{limit + 1:d}L", f"place + {limit:d}")
+    offers = first_ranks.union(further_ranks)
     if longest + limit <= _CARRIED_RANKS:
         return offers
-    return offers.unionByName(wanted.where(f"popularity_rank > {_CARRIED_RANKS}").join(ranking, "popularity_rank"))
+    each_first = db.keyed("student", f"explode(sequence(1L, {limit:d}L)) AS first_rank")
+    wanted = each_first.union(taken.selectExpr("student_id", f"place + {limit:d}"))
+    ranking = courses.selectExpr("popularity_rank AS first_rank", "array(course_id) AS offered")
+    return union_all([offers, wanted.where(f"first_rank > {_CARRIED_RANKS}").join(ranking, "first_rank")])
+
+
+def _one_by_one(offers: DataFrame, leaders: Sequence[int], model: SuccessorModel) -> DataFrame:
+    """Unpack lists of offers. A successor's `evidence` is the share who took it, and fades with the steps since."""
+    carried = f"slice(CAST(array({id_list(leaders)}) AS array<bigint>), first_rank, last_rank - first_rank + 1)"
+    share = f"takers[index] / (students + {model.prior_students:d})"
+    return offers.selectExpr("*", f"posexplode(coalesce(offered, {carried})) AS (index, course_id)").selectExpr(
+        "student_id",
+        "course_id",
+        f"ceil({_SCORE_UNIT} * ({share}) * pow({model.decay}D, steps_since)) AS evidence",
+        "first_rank + index AS popularity_rank",
+        "taken",
+    )
 
 
-def _best_untaken(offers: DataFrame, taken: DataFrame, limit: int, hot_students: Sequence[int]) -> DataFrame:
+def _best_untaken(offers: DataFrame, limit: int) -> DataFrame:
     """Rank each student's offers by their summed evidence, then by popularity."""
-    rows = union_all([offers, taken.selectExpr("student_id", "course_id", "true AS taken")])
-    rows, student = salted(rows, "student_id", hot_students, spread_by="course_id")
     measures = (
         f"coalesce(sum(evidence), 0) / {_SCORE_UNIT} AS score",
         "min(popularity_rank) AS popularity_rank",
         "count(taken) AS times_taken",
     )
-    scored = rows.repartition(*student).groupBy(*student, "course_id").agg(*exprs(*measures))
+    scored = offers.groupBy("student_id", "course_id").agg(*exprs(*measures))
     best_first = ["-score", "popularity_rank IS NULL", "popularity_rank", "course_id"]
     best = first_rows_per_group(scored.where("times_taken = 0"), "student_id", best_first, limit)
     return best.select("student_id", "position", "course_id", "score")

@@ -10,6 +10,7 @@ import pytest
 
 from rollbook import Database
 from rollbook.analytics import communities, cube, timelines
+from rollbook.models import recommendations
 from tests.helpers import database, frame, tuples
 
 TASK_ROWS = 500
@@ -108,3 +109,17 @@ def test_the_cube_counts_students_in_bounded_tasks(session):
     totals = cube.overview_cube(school(session))
     assert tuples(totals, "total_enrollments", "distinct_students") == [(12_000, 3000)] * 8
     assert 0 < rows_per_sorting_task(totals) <= TASK_ROWS
+
+
+def test_suggestions_shuffle_no_row_per_offer(session, store, shuffled):
+    db = school(session)
+    assert recommendations.recommend_courses(db, store).count() == 5 * db.student.count()
+    assert sum(shuffled) < 12 * db.enrollment.count()
+
+
+def test_suggestions_do_not_depend_on_how_histories_and_offers_are_divided(spark, store, monkeypatch):
+    db = school(spark, students=60, courses=40, each_takes=12)
+    whole = sorted(tuples(recommendations.recommend_courses(db, store)))
+    for setting, value in {"_STRETCH": 2, "_LISTED_OFFERS": 3, "_CARRIED_RANKS": 4}.items():
+        monkeypatch.setattr(recommendations, setting, value)
+    assert sorted(tuples(recommendations.recommend_courses(db, store))) == whole
