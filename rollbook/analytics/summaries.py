@@ -16,7 +16,7 @@ from rollbook.functions.measures import (
 from rollbook.functions.sql import exprs
 from rollbook.functions.text import FULL_NAME
 from rollbook.model import Database
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import hashed, lookup
 from rollbook.plans.lineage import pin
 
 # 2^14 registers give a standard error of about 0.8%. Smaller sets are kept in a sparse form.
@@ -110,7 +110,7 @@ def approx_lead_time_quantiles(db: Database) -> DataFrame:
     courses = db.keyed("course", "level", "start_date").where("start_date IS NOT NULL")
     lead = "datediff(start_date, enrollment_date)"
     quantiles = f"percentile_approx({lead}, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY}) AS leads"
-    groups = db.enrollment.join(courses, "course_id").groupBy("level", "status")
+    groups = db.enrollment.join(hashed(courses), "course_id").groupBy("level", "status")
     return groups.agg(*exprs("count(*) AS enrollments", quantiles)).selectExpr(
         "level", "status", "enrollments", "leads[0] AS p10", "leads[1] AS p50", "leads[2] AS p90"
     )

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from rollbook import Database
-from rollbook.analytics import communities, cube, timelines
+from rollbook.analytics import communities, cube, summaries, timelines
 from rollbook.models import recommendations
 from tests.helpers import database, frame, tuples
 
@@ -123,3 +123,9 @@ def test_suggestions_do_not_depend_on_how_histories_and_offers_are_divided(spark
     for setting, value in {"_STRETCH": 2, "_LISTED_OFFERS": 3, "_CARRIED_RANKS": 4}.items():
         monkeypatch.setattr(recommendations, setting, value)
     assert sorted(tuples(recommendations.recommend_courses(db, store))) == whole
+
+
+def test_lead_times_of_a_course_that_everybody_takes_are_not_sorted(session):
+    leads = summaries.approx_lead_time_quantiles(school(session, courses=1, each_takes=1))
+    assert tuples(leads) == [("Beginner", "active", 3000, 29, 29, 29)]
+    assert rows_per_sorting_task(leads) == 0
