@@ -2,7 +2,8 @@
 
 An extract is partial and may deliver an id several times. Its higher `row_no` is the later
 delivery, and a row that it lacks is never deleted. Stored tables are cut down to the keys that the
-extract names before any join, so a small extract shuffles none of them.
+extract names before any join, so a small extract shuffles none of them. A large one meets the stored
+table in partitions of a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from rollbook.functions.sql import exprs, first_match
 from rollbook.model import COLUMNS, Database, as_table
 from rollbook.operators.changes import Change, highest_id
 from rollbook.operators.integrity import with_missing_parent
-from rollbook.plans.joins import broadcast_if_small, lookup, rows_matching
+from rollbook.plans.joins import fits_broadcast, lookup, narrow, rows_matching
 from rollbook.plans.lineage import pin
+from rollbook.plans.skew import partitions_for
 from rollbook.rules import cut_to_limits, first_broken_rule, foreign_keys_of
 
 
@@ -25,7 +27,7 @@ def reconcile(db: Database, staged: DataFrame, table: str) -> DataFrame:
     `changed_columns` names the differing columns of a changed row, in table order.
     """
     latest = _latest_per_id(staged.where("id IS NOT NULL"), table)
-    compared = _compare(latest, rows_matching(db[table], staged, "id"), table)
+    compared = _compare(*_counterparts(latest, db[table], staged), table)
     return compared.select("id", "row_no", "state", "changed_columns")
 
 
@@ -48,10 +50,14 @@ def merge_staged(db: Database, staged: DataFrame, table: str) -> Change:
         refused = refused.unionByName(claims.where("reason IS NOT NULL"))
         accepted = claims.where("reason IS NULL")
 
-    changes = pin(_compare(accepted, rows_matching(db[table], valid, "id"), table).where("state <> 'same'"))
-    outcomes = broadcast_if_small(changes.selectExpr("id", "IF(state = 'new', 'inserted', 'updated') AS outcome"))
+    changes = pin(_compare(*_counterparts(accepted, db[table], valid), table).where("state <> 'same'"))
+    outcomes = changes.selectExpr("id", "IF(state = 'new', 'inserted', 'updated') AS outcome")
+    if fits_broadcast(outcomes):
+        stored, outcomes = db[table], F.broadcast(outcomes)
+    else:
+        stored, outcomes = _by_id(db[table], outcomes, row_count=db[table].count() + outcomes.count())
     states = {row.state for row in changes.select("state").distinct().collect()}
-    merged = db[table].join(outcomes, "id", "left_anti").unionByName(as_table(changes, table))
+    merged = stored.join(outcomes, "id", "left_anti").unionByName(as_table(changes, table))
     return Change(
         outcomes=outcomes,
         refused=refused,
@@ -76,6 +82,19 @@ def _latest_per_id(staged: DataFrame, table: str) -> DataFrame:
     return staged.groupBy("id").agg(F.expr(latest)).selectExpr("id", "latest.*")
 
 
+def _counterparts(rows: DataFrame, stored: DataFrame, named: DataFrame) -> tuple[DataFrame, ...]:
+    """Prepare `rows` and the `stored` table for a join on id. `named` has all ids of `rows`, and is cheap to read."""
+    if fits_broadcast(named.select("id")):
+        return rows, rows_matching(stored, named, "id")
+    return _by_id(rows, narrow(stored, named, "id"), row_count=stored.count() + named.count())
+
+
+def _by_id(*sides: DataFrame, row_count: int) -> tuple[DataFrame, ...]:
+    """Partition the sides of a join alike, finely enough for a task to sort its share of their `row_count` rows."""
+    partitions = partitions_for(sides[0].sparkSession, row_count)
+    return tuple(side.repartition(partitions, "id") for side in sides)
+
+
 def _compare(rows: DataFrame, present: DataFrame, table: str) -> DataFrame:
     """Add `state` and `changed_columns` to rows with unique ids."""
     columns = _value_columns(table)

@@ -11,6 +11,7 @@ import pytest
 from rollbook import Database
 from rollbook.analytics import communities, cube, summaries, timelines
 from rollbook.models import recommendations
+from rollbook.operators import merge
 from tests.helpers import database, frame, tuples
 
 TASK_ROWS = 500
@@ -129,3 +130,10 @@ def test_lead_times_of_a_course_that_everybody_takes_are_not_sorted(session):
     leads = summaries.approx_lead_time_quantiles(school(session, courses=1, each_takes=1))
     assert tuples(leads) == [("Beginner", "active", 3000, 29, 29, 29)]
     assert rows_per_sorting_task(leads) == 0
+
+
+def test_a_merge_too_large_to_broadcast_rewrites_the_table_in_bounded_tasks(session):
+    staged = frame(session, "staged_enrollment", [{"status": "dropped"}] * 200)
+    merged = merge.merge_staged(school(session), staged, "enrollment").rewritten["enrollment"]
+    assert sorted(tuples(merged, "id", "status")) == [(n, "active" if n > 200 else "dropped") for n in range(1, 12_001)]
+    assert 0 < rows_per_sorting_task(merged) <= TASK_ROWS
