@@ -7,16 +7,18 @@ enrolled in everything, are counted in another way, with the same exact result.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.sql import computed_once, exprs, set_fingerprint
+from rollbook.functions.sql import computed_once, exprs, one_of_ids, set_fingerprint
 from rollbook.model import Database
 from rollbook.plans.frames import union_all
 from rollbook.plans.joins import broadcast_if_small, lookup
 from rollbook.plans.lineage import pin
 from rollbook.plans.ordering import first_rows_per_group
-from rollbook.plans.skew import shuffle_partitions
+from rollbook.plans.skew import distinct_rows, hot_keys, partitions_for, salted, shuffle_partitions
 
 MOST_LISTED_COURSES = 200
 
@@ -27,7 +29,8 @@ _MOST_SHARED_FIRST = ("-shared_students", "other_course_id")
 
 def courses_taken_together(db: Database, limit: int = 5) -> DataFrame:
     """Return for each course the `limit` others with which it shares the most students."""
-    return strongest_overlaps(db.enrollment.select("student_id", "course_id").distinct(), limit)
+    enrolled = db.enrollment.select("student_id", "course_id")
+    return strongest_overlaps(distinct_rows(enrolled, partitions_for(enrolled.sparkSession, enrolled.count())), limit)
 
 
 def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MOST_LISTED_COURSES) -> DataFrame:
@@ -37,14 +40,25 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     the shared students' part of those who take either course. Ties go to the lower id.
     """
     memberships = pin(memberships)
-    heavy_students = pin(memberships.groupBy("student_id").count().where(f"count > {most_listed:d}"))
+    loads = pin(memberships.groupBy("student_id").count())
+    is_heavy = f"count > {most_listed:d}"
+    heavy_students = pin(loads.where(is_heavy))
+    pair_count = loads.where(f"NOT {is_heavy}").selectExpr("coalesce(sum(count * (count + 1) DIV 2), 0)").first()[0]
+    partitions = partitions_for(memberships.sparkSession, pair_count)
+    hot_courses = hot_keys(memberships, "course_id")
+
+    def strongest(pairs: DataFrame) -> DataFrame:
+        pairs, course = salted(pairs, "course_id", hot_courses, spread_by="other_course_id")
+        spread = pairs.repartition(partitions, *course).drop("_salt")
+        return first_rows_per_group(spread, "course_id", _MOST_SHARED_FIRST, limit)
+
     if heavy_students.isEmpty():
-        shared = _both_ways(_count_shared(memberships))
+        shared = _both_ways(_count_shared(memberships, partitions, hot_courses))
     else:
-        ordinary = pin(_count_shared(lookup(memberships, heavy_students, "student_id", "left_anti")))
-        shared = _add_heavy_students(ordinary, lookup(memberships, heavy_students, "student_id", "left_semi"), limit)
+        others, heavy = (lookup(memberships, heavy_students, "student_id", how) for how in ("left_anti", "left_semi"))
+        shared = _add_heavy_students(pin(_count_shared(others, partitions, hot_courses)), heavy, limit, strongest)
 
-    best = first_rows_per_group(shared, "course_id", _MOST_SHARED_FIRST, limit)
+    best = strongest(shared)
     audiences = memberships.groupBy("course_id").agg(F.expr("count(*) AS audience"))
     other_audiences = audiences.selectExpr("course_id AS other_course_id", "audience AS other_audience")
     sized = lookup(best.join(audiences, "course_id"), other_audiences, "other_course_id")
@@ -52,16 +66,31 @@ def strongest_overlaps(memberships: DataFrame, limit: int, most_listed: int = MO
     return sized.selectExpr("course_id", "position", "other_course_id", "shared_students", similarity)
 
 
-def _count_shared(memberships: DataFrame) -> DataFrame:
-    """Count the students, all with short lists, that a `low` and a `high` course id share."""
-    lists = memberships.groupBy("student_id").agg(F.expr("sort_array(collect_list(course_id)) AS courses"))
-    pairs = lists.selectExpr("courses", "posexplode(courses) AS (index, high)").selectExpr(
+def _count_shared(memberships: DataFrame, partitions: int, hot_courses: Sequence[int]) -> DataFrame:
+    """Count the students, all with short lists, that a `low` and a `high` course id share.
+
+    Most pairs occur once, and are dealt out as they are. Only a pair of hot courses can be too common
+    for one task, so those are counted before the shuffle.
+    """
+    both_hot = " AND ".join(one_of_ids(end, hot_courses) for end in ("low", "high"))
+    parts = [
+        _pairs(memberships, partitions).where(f"NOT ({both_hot})").repartition(partitions, "low", "high"),
+        _pairs(memberships.where(one_of_ids("course_id", hot_courses)), partitions),
+    ]
+    return union_all(part.groupBy("low", "high").agg(F.expr("count(*) AS shared_students")) for part in parts)
+
+
+def _pairs(memberships: DataFrame, partitions: int) -> DataFrame:
+    students = memberships.repartition(partitions, "student_id").groupBy("student_id")
+    lists = students.agg(F.expr("sort_array(collect_list(course_id)) AS courses"))
+    return lists.selectExpr("courses", "posexplode(courses) AS (index, high)").selectExpr(
         "high", "explode(slice(courses, 1, index)) AS low"
     )
-    return pairs.groupBy("low", "high").agg(F.expr("count(*) AS shared_students"))
 
 
-def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> DataFrame:
+def _add_heavy_students(
+    ordinary: DataFrame, heavy: DataFrame, limit: int, strongest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Complete the counts of every pair that can be among a course's first `limit`.
 
     Courses with the same heavy students are of one `kind`, named after the lowest of them, and heavy
@@ -71,7 +100,7 @@ def _add_heavy_students(ordinary: DataFrame, heavy: DataFrame, limit: int) -> Da
     audience = f"{set_fingerprint('student_id')} AS audience"
     audiences = heavy.groupBy("course_id").agg(*exprs(audience, "count(*) AS size"))
     named = lookup(audiences, audiences.groupBy("audience").agg(F.expr("min(course_id) AS kind")), "audience")
-    leaders = pin(first_rows_per_group(_both_ways(ordinary), "course_id", _MOST_SHARED_FIRST, limit))
+    leaders = pin(strongest(_both_ways(ordinary)))
     bars = leaders.where(f"position = {limit:d}").selectExpr("course_id", "shared_students AS bar")
     kinds = pin(named.join(bars, "course_id", "left").drop("audience").fillna({"bar": 0}))
     takers = pin(heavy.join(kinds.where("course_id = kind"), "course_id").select("student_id", "kind"))

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from rollbook import Database
-from rollbook.analytics import communities, cube, summaries, timelines
+from rollbook.analytics import communities, cube, overlap, summaries, timelines
 from rollbook.models import recommendations
 from rollbook.operators import merge
 from tests.helpers import database, frame, tuples
@@ -126,6 +126,12 @@ def test_suggestions_do_not_depend_on_how_histories_and_offers_are_divided(spark
     assert sorted(tuples(recommendations.recommend_courses(db, store))) == whole
 
 
+def test_course_pairs_are_formed_and_ranked_in_bounded_tasks(session):
+    partners = overlap.courses_taken_together(school(session))
+    assert len(tuples(partners)) == 20 * 5
+    assert 0 < rows_per_sorting_task(partners) <= TASK_ROWS
+
+
 def test_lead_times_of_a_course_that_everybody_takes_are_not_sorted(session):
     leads = summaries.approx_lead_time_quantiles(school(session, courses=1, each_takes=1))
     assert tuples(leads) == [("Beginner", "active", 3000, 29, 29, 29)]
